@@ -3,7 +3,7 @@
 from barloom.features.averages import MovingAverages, QuartileBands
 from barloom.features.calendar import Calendar
 from barloom.features.correlation import RollingCorrelations
-from barloom.features.family import FeatureFamily, add_features, only_features
+from barloom.features.family import FeatureFamily, add_features, latest_features, only_features
 from barloom.features.matrix import FeatureRecipe, build_feature_matrix
 from barloom.features.offsets import ChangeEvents, Differences, Lags, LogReturns, returns_of
 from barloom.features.stress import MarketRegimes
@@ -29,6 +29,7 @@ __all__ = [
     "add_features",
     "add_volatility_across_gaps",
     "build_feature_matrix",
+    "latest_features",
     "only_features",
     "returns_of",
 ]

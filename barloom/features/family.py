@@ -17,7 +17,8 @@ class FeatureFamily(ABC):
     """A group of related columns, declared rather than computed.
 
     Families that are added together share their steps: first all `helpers`, then all `scans`,
-    then all `outputs`. Each step can read the columns of those before it.
+    then all `outputs`. Each step can read the columns of those before it, except that an output
+    with a window cannot read a scan: all windows run first, while the rows are still partitioned.
     """
 
     inputs: tuple[str, ...] = ()
@@ -40,6 +41,16 @@ class FeatureFamily(ABC):
         """The columns to add, in order, and their SQL expressions."""
 
 
+class _SeriesEnd(FeatureFamily):
+    @property
+    def lookback(self) -> int:
+        raise ValueError("the end of a series cannot be seen from inside its chunks")
+
+    def outputs(self, timeline: Timeline) -> dict[str, str]:
+        next_time = timeline.lag(quote(timeline.time), -1)
+        return {"n_rows": f"bigint({timeline.position()})", "_is_last": f"{next_time} IS NULL"}
+
+
 def add_features(df: DataFrame, timeline: Timeline, *families: FeatureFamily) -> DataFrame:
     """Append the columns of the families, which may build on those of earlier ones.
 
@@ -50,6 +61,7 @@ def add_features(df: DataFrame, timeline: Timeline, *families: FeatureFamily) ->
     for family in families:
         require_columns(df, [name for name in (*timeline.columns, *family.inputs) if name not in available])
         available.update(family.outputs(timeline))
+    require_distinct(available.union(df.columns))
     return transform_series(df, timeline, feature_stage(timeline, families))
 
 
@@ -59,6 +71,11 @@ def only_features(df: DataFrame, timeline: Timeline, *families: FeatureFamily) -
     return add_features(df, timeline, *families).selectExpr(*map(quote, (*timeline.columns, *names)))
 
 
+def latest_features(df: DataFrame, timeline: Timeline, *families: FeatureFamily) -> DataFrame:
+    """Like `add_features`, keeping only each series' last row, with its length as `n_rows`."""
+    return add_features(df, timeline, *families, _SeriesEnd()).where("_is_last").drop("_is_last")
+
+
 def feature_stage(timeline: Timeline, families: Iterable[FeatureFamily]) -> Stage:
     """The families as one stage for `transform_series`."""
     layers = _layers(families)
@@ -102,5 +119,9 @@ def _add_layer(df: DataFrame, timeline: Timeline, families: Sequence[FeatureFami
 
     stale = [name for scan in scans for name in scan.outputs if name in df.columns]
     df = nan_to_null(df.drop(*stale) if stale else df, inputs)
-    df = scan_series(with_expressions(df, helpers), timeline, scans)
+    df = with_expressions(df, helpers)
+    if scans:
+        windowed = {name: expression for name, expression in outputs.items() if " OVER (" in expression}
+        df = scan_series(df, timeline, scans, windowed)
+        outputs |= passed_through(windowed)
     return df.selectExpr(*map(quote, kept), *aliased(outputs))

@@ -1,14 +1,16 @@
-"""Rolling correlations and quantiles in time that does not grow with the window.
+"""Rolling correlations and quantiles.
 
-Spark aggregates every sliding frame from scratch. That is cheap for a sum, but a hundredfold
-cost for these two. The arrays hold whole series one after another; `position` counts each one's
-rows from 1, and NaN marks a missing value.
+Spark aggregates every sliding frame from scratch. That is fine for a sum, but makes these two many
+times slower than they need be. The arrays hold whole series one after another; `position` counts
+each one's rows from 1, and NaN marks a missing value.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+
+# Windows sorted in one go; few enough to stay in the processor's cache.
+SORT_BLOCK = 512
 
 
 def rolling_correlations(
@@ -36,13 +38,27 @@ def rolling_quantiles(
 ) -> list[np.ndarray]:
     """Exact, linearly interpolated quantiles of the last `rows` rows, given `min_values` values."""
     # With this much padding, no window that is old enough to count reaches the series before it.
-    slots = np.arange(len(values)) + (rows - min_values) * np.cumsum(position == 1)
-    padded = np.full(slots[-1] + 1, np.nan)
-    padded[slots] = values
-    windows = pd.Series(padded).rolling(rows, min_periods=min_values)
-    return [
-        np.where(position < min_values, np.nan, windows.quantile(level).to_numpy()[slots]) for level in levels
-    ]
+    ends = np.arange(len(values)) + (rows - min_values) * np.cumsum(position == 1) + rows
+    padded = np.full(ends[-1] + 1, np.nan)
+    padded[ends] = np.where(np.isfinite(values), values, np.nan)
+    seen = np.cumsum(~np.isnan(padded))
+    counts = seen[ends] - seen[ends - rows]
+
+    # Windows are sorted as small integer ranks, among which missing values come last.
+    order = np.argsort(padded)
+    ascending, ranks = padded[order], np.empty(len(order), np.int32)
+    ranks[order] = np.arange(len(order))
+    windows = np.lib.stride_tricks.sliding_window_view(ranks, rows)
+
+    quantiles = np.full((len(levels), len(values)), np.nan)
+    wanted = np.flatnonzero((position >= min_values) & (counts >= min_values))
+    for block in np.split(wanted, range(SORT_BLOCK, len(wanted), SORT_BLOCK)):
+        ordered = windows[ends[block] - rows + 1]
+        ordered.sort(axis=1)
+        place, each = np.outer(levels, counts[block] - 1), np.arange(len(block))
+        below, above = (ascending[ordered[each, side(place).astype(int)]] for side in (np.floor, np.ceil))
+        quantiles[:, block] = below + (above - below) * (place % 1)
+    return list(quantiles)
 
 
 def _around_anchors(values: np.ndarray, rows: int) -> np.ndarray:

@@ -8,7 +8,8 @@ Finding the cuts runs jobs while the plan is built: a count per series, and for
 count per hour. Only those hourly counts, which the calendar bounds, ever meet in one task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from barloom.functions.expressions import hour_number, named, quote
 from barloom.partitioning import broadcast_if_small
 from barloom.timeline import Timeline
-from barloom.workspace import materialize
+from barloom.workspace import cached, materialize
 
 CHUNK = "_chunk"
 IS_OVERLAP = "_is_overlap"
@@ -42,9 +43,9 @@ def transform_series(df: DataFrame, timeline: Timeline, *stages: Stage) -> DataF
     stage may drop any number of rows without leaving the next one short of history.
     """
     if timeline.chunk_rows is not None:
-        long_series = _long_series(df, timeline)
-        if long_series is not None:
-            return _transform_chunks(df, timeline, long_series, stages)
+        with _long_series(df, timeline) as long_series:
+            if long_series is not None:
+                return _transform_chunks(df, timeline, long_series, stages)
         timeline = Timeline(timeline.keys, timeline.time)
         df = _gather_distinct(df, timeline)
     for stage in stages:
@@ -58,24 +59,24 @@ def split_series(df: DataFrame, timeline: Timeline, lookback: int) -> tuple[Data
     Returns the rows and the timeline on which each chunk is a series. The rows gain `CHUNK`
     (0 at a series' start), `IS_OVERLAP` and `SERIES_ROWS` (null for a series that stays whole).
     """
-    long_series = _long_series(df, timeline)
-    chunks = _chunk_timeline(timeline)
-    if long_series is not None:
-        return _split(df, timeline, long_series, lookback, "true"), chunks
-    whole = _gather_distinct(df, timeline)
-    return whole.selectExpr("*", f"0L AS {CHUNK}", f"false AS {IS_OVERLAP}", f"bigint(NULL) AS {SERIES_ROWS}"), chunks
+    with _long_series(df, timeline) as long_series:
+        if long_series is not None:
+            return _split(df, timeline, long_series, lookback, "true"), _chunk_timeline(timeline)
+    unsplit = f"0L AS {CHUNK}", f"false AS {IS_OVERLAP}", f"bigint(NULL) AS {SERIES_ROWS}"
+    return _gather_distinct(df, timeline).selectExpr("*", *unsplit), _chunk_timeline(timeline)
 
 
 def _chunk_timeline(timeline: Timeline) -> Timeline:
     return Timeline((*timeline.keys, CHUNK), timeline.time)
 
 
-def _long_series(df: DataFrame, timeline: Timeline) -> DataFrame | None:
+@contextmanager
+def _long_series(df: DataFrame, timeline: Timeline) -> Iterator[DataFrame | None]:
     """The keys of the series that need cutting, or None if there are none."""
     sizes = df.groupBy(*timeline.quoted_keys).agg(*named(_rows="count(*)"))
-    keys = sizes.where(f"_rows > {timeline.chunk_rows}").drop("_rows")
-    count = keys.count()
-    return broadcast_if_small(keys, count) if count else None
+    with cached(sizes.where(f"_rows > {timeline.chunk_rows}").drop("_rows")) as keys:
+        count = keys.count()
+        yield broadcast_if_small(keys, count) if count else None
 
 
 def _transform_chunks(

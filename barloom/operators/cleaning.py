@@ -14,6 +14,8 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame
     """`withColumns` for SQL expressions: add the named columns, or replace them in place."""
     if not expressions:
         return df
+    if expressions.keys().isdisjoint(df.columns):
+        return df.selectExpr("*", *aliased(expressions))
     columns = {name: quote(name) for name in df.columns} | dict(zip(expressions, aliased(expressions)))
     return df.selectExpr(*columns.values())
 
@@ -21,8 +23,7 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame
 def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Turn NaN into null in the floating-point columns among `columns` (default: all)."""
     chosen = set(df.columns if columns is None else columns)
-    floats = [field.name for field in df.schema if isinstance(field.dataType, (DoubleType, FloatType))]
-    return with_expressions(df, {name: without_nan(quote(name)) for name in floats if name in chosen})
+    return with_expressions(df, {name: without_nan(quote(name)) for name in _floats(df) if name in chosen})
 
 
 def blank_non_finite(df: DataFrame, column: str = "adj_close") -> DataFrame:
@@ -59,5 +60,12 @@ def in_date_range(start: date | None = None, end: date | None = None, time: str
 
 def complete_rows(df: DataFrame) -> DataFrame:
     """The rows without null or NaN in any column. Infinities stay."""
-    nullable = [quote(field.name) for field in df.schema if field.nullable or field.dataType == DoubleType()]
-    return df.dropna(subset=nullable) if nullable else df
+    floats = _floats(df)
+    values = [without_nan(quote(name)) if name in floats else quote(name) for name in df.columns]
+    # One test per column, not `dropna`: the optimiser restates a condition on many columns for
+    # every combination of their aliases, which on a feature matrix exhausts any memory.
+    return df.where(" AND ".join(f"{value} IS NOT NULL" for value in values))
+
+
+def _floats(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, (DoubleType, FloatType))]

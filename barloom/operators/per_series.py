@@ -4,7 +4,7 @@ Both hold a whole series in memory at a time, so the series must be bounded: by
 by `barloom.operators.chunking`.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barloom.functions.expressions import quote
+from barloom.operators.cleaning import with_expressions
 from barloom.timeline import Timeline
 
 
@@ -26,15 +27,14 @@ class Scan(NamedTuple):
     outputs: tuple[str, ...]
 
 
-def scan_series(df: DataFrame, timeline: Timeline, scans: Iterable[Scan]) -> DataFrame:
-    """Add the outputs of all scans in one Arrow pass. A scan may read those of earlier ones.
+def scan_series(df: DataFrame, timeline: Timeline, scans: Iterable[Scan], windows: Mapping[str, str]) -> DataFrame:
+    """Add the window columns, then the outputs of all scans in one Arrow pass.
 
-    Only the inputs cross over to Python, and the rows keep their partitioning and order, so
-    windows before and after this step share one shuffle and one sort.
+    A scan may read the outputs of earlier ones. Only the inputs cross over to Python, straight
+    from the windows' shuffle and sort. Spark forgets both behind a Python step, so any window
+    that is added afterwards costs another shuffle.
     """
     steps = list({scan.outputs: tuple(scan) for scan in scans}.values())
-    if not steps:
-        return df
     produced = [name for _, _, outputs in steps for name in outputs]
     sources = sorted({name for _, inputs, _ in steps for name in inputs}.difference(produced))
 
@@ -50,11 +50,8 @@ def scan_series(df: DataFrame, timeline: Timeline, scans: Iterable[Scan]) -> Dat
     result_type = StructType([StructField(name, DoubleType()) for name in produced])
     scanner = F.arrow_udf(run_scans, result_type).asNondeterministic()
     arguments = ", ".join(f"double({value})" for value in [timeline.position(), *map(quote, sources)])
-    return (
-        df.selectExpr("*", f"struct({arguments}) AS _scan")
-        .withColumn("_scan", scanner("_scan"))
-        .selectExpr(*map(quote, df.columns), "_scan.*")
-    )
+    ordered = with_expressions(df, {**windows, "_scan": f"struct({arguments})"})
+    return ordered.withColumn("_scan", scanner("_scan")).selectExpr("* EXCEPT (_scan)", "_scan.*")
 
 
 def summarize_series(

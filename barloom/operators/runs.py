@@ -1,4 +1,4 @@
-"""Ends, unbroken stretches and gaps of daily series."""
+"""Unbroken stretches and gaps of daily series."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +7,6 @@ from barloom.functions.expressions import is_missing, named, quote
 from barloom.timeline import DAILY, Timeline
 
 
-def last_rows(df: DataFrame, timeline: Timeline) -> DataFrame:
-    """The last row of each series, with the series' length as `n_rows`."""
-    is_last = f"{timeline.lag(quote(timeline.time), -1)} IS NULL"
-    marked = df.selectExpr("*", f"bigint({timeline.position()}) AS n_rows", f"{is_last} AS _is_last")
-    return marked.where("_is_last").drop("_is_last")
-
-
 def summarize_runs(df: DataFrame, timeline: Timeline, state: str, **totals: str) -> DataFrame:
     """One row per maximal run of consecutive rows in the same non-null `state`.
 
@@ -33,15 +26,17 @@ def summarize_runs(df: DataFrame, timeline: Timeline, state: str, **totals: str)
 def find_gaps(bars: DataFrame, market_bars: DataFrame, market_symbol: str) -> DataFrame:
     """Each symbol's runs of market days without a price, between its first and last bar.
 
-    Market days are the dates of `market_symbol`. Gaps are read off the distance between
-    neighbouring bars, so the missing days themselves are never generated.
+    Market days are the dates of `market_symbol`; a price on any other day does not end a gap. Gaps
+    are read off the distance between neighbouring bars, so the missing days are never generated.
+    Everything that is broadcast has at most one row per calendar day.
     """
     market = market_bars.where(F.col("symbol") == market_symbol).select("symbol", "dt")
     first_day, last_day = (market.selectExpr(f"{edge}(dt)").scalar() for edge in ("min", "max"))
-    has_price = f"NOT {is_missing('adj_close')}"
+    has_price = f"(is_market_day IS NOT NULL AND NOT {is_missing('adj_close')})"
     last_priced = DAILY.earlier(f"max(IF({has_price}, dt, NULL))")
     unpriced_stretches = (
-        bars.selectExpr(
+        bars.join(F.broadcast(market.selectExpr("dt", "true AS is_market_day")), "dt", "left")
+        .selectExpr(
             "symbol",
             f"coalesce(date_add({last_priced}, 1), {DAILY.running('min(dt)')}) AS since",
             f"IF({has_price}, date_sub(dt, 1), dt) AS until",

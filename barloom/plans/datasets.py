@@ -6,8 +6,7 @@ from barloom.operators import specs
 from barloom.operators.datasets import DatasetRecipe, assemble_dataset, check_series, compare_datasets, count_row_losses
 from barloom.plans.market import FULL_DATASET, ONE_YEAR_DATASET, PRICE_DATASET, WHOLE_HISTORY_DATASET
 from barloom.sources.downloads import current_bars, overlay
-from barloom.sources.files import write_ordered_files
-from barloom.sources.symbol_csv import csv_text_field, read_symbol_csv, write_symbol_csv
+from barloom.sources.symbol_csv import read_symbol_csv, write_dated_csv, write_symbol_csv
 from barloom.sources.tables import Tables
 from barloom.workspace import materialize, new_folder, save_table
 
@@ -75,7 +74,7 @@ def save_datasets(tables: Tables, recipe: DatasetRecipe, folder: str) -> DataFra
     """Write one file per target, warning of listed series without rows. Returns the unsaved plan."""
     bars, market_bars, observations = tables.daily_bars, tables.market_bars, tables.indicator_obs
     dataset = assemble_dataset(check_series(recipe, market_bars, observations), bars, market_bars, observations)
-    write_symbol_csv(dataset, folder, recipe.target_bars(bars).select("symbol").distinct())
+    write_symbol_csv(dataset, folder, recipe.target_bars(bars))
     return dataset
 
 
@@ -101,10 +100,6 @@ def rewrite_changed(tables: Tables, recipe: DatasetRecipe, folder: str) -> DataF
 
 
 def _write_spec_files(layouts: DataFrame, rows: DataFrame, folder: str) -> None:
-    """One CSV file per spec, each with a header of its own."""
     file_name = "spec_id || '.csv' AS file_name"
-    titles = f"transform(concat(array('Date', target_name, 'Volume'), extras.series), name -> {csv_text_field('name')})"
-    fields = "string(dt), string(price), string(volume), CAST(readings AS ARRAY<STRING>)"
-    headers = layouts.selectExpr(file_name, "date(NULL) AS order", f"concat_ws(',', {titles}) || '\\n' AS text")
-    lines = rows.selectExpr(file_name, "dt AS order", f"concat_ws(',', {fields}) || '\\n' AS text")
-    write_ordered_files(headers.union(lines), folder)
+    headers = layouts.selectExpr(file_name, "concat(array('Date', target_name, 'Volume'), extras.series) AS titles")
+    write_dated_csv(rows.selectExpr(file_name, "* EXCEPT (spec_id)"), folder, headers)

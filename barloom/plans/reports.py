@@ -12,13 +12,14 @@ from barloom.features import (
     VolatilityRegimes,
     VolumeActivity,
     add_features,
+    latest_features,
     returns_of,
 )
 from barloom.functions.expressions import named, pearson, text
 from barloom.operators.alignment import with_indicators
 from barloom.operators.cleaning import priced, to_log_volume
 from barloom.operators.profiling import approximate_quantiles
-from barloom.operators.runs import last_rows, summarize_runs
+from barloom.operators.runs import summarize_runs
 from barloom.plans.market import daily_returns
 from barloom.sources.tables import Tables
 from barloom.timeline import DAILY
@@ -119,7 +120,7 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest feature values of every instrument, as the input for scoring the next day."""
-    bars = add_features(
+    bars = latest_features(
         _active_bars(Tables(spark, data_dir)),
         DAILY,
         LogReturns(target="adj_close"),
@@ -128,7 +129,7 @@ def latest_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         VolumeActivity(spans=21),
     )
     values = ["adj_close", "log_return", "log_return_ma_22", "log_return_vol_63", "log_volume_buzz_21"]
-    return last_rows(bars, DAILY).select("symbol", "dt", "n_rows", *values)
+    return bars.select("symbol", "dt", "n_rows", *values)
 
 
 def approx_volatility_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ folder, and none is mistaken for a hidden file.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote as percent_encode
@@ -20,32 +20,43 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from barloom.partitioning import spread
 from barloom.workspace import make_folder
 
 # The original name of the file that a row was read from. Spark adds URL-encoding of its own.
-SOURCE_FILE_NAME = (
-    "coalesce(try_url_decode(url_decode(replace(_metadata.file_name, '+', '%252B'))), _metadata.file_name)"
-)
+SOURCE_FILE_NAME = """
+    coalesce(
+        IF(contains(_metadata.file_name, '%'),
+           try_url_decode(url_decode(replace(_metadata.file_name, '+', '%252B'))),
+           NULL),
+        _metadata.file_name)"""
 
 
 def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """`file_name` and `text` of each file in a folder, from `spark.read` or `spark.readStream`."""
-    return reader.schema("text string").text(folder, wholetext=True).selectExpr(f"{SOURCE_FILE_NAME} AS file_name", "text")
-
-
-def write_files(pieces: DataFrame, folder: str, *, preamble: str = "", replace: bool = True) -> None:
-    """Write the `text` of each row to the file called `file_name`, after the `preamble`.
-
-    Rows of one file must be neighbours in one partition; `write_ordered_files` sees to that. Other
-    files in the folder are never touched, and without `replace` neither are existing ones.
+    texts = reader.schema("text string").text(folder, wholetext=True)
+    return texts.selectExpr(f"{SOURCE_FILE_NAME} AS file_name", "text")
+
+
+def write_files(
+    rows: DataFrame,
+    folder: str,
+    render: Callable[[pa.RecordBatch], pa.Array] = itemgetter("text"),
+    *,
+    preamble: str = "",
+    replace: bool = True,
+) -> None:
+    """Write each row's text, as `render` gives it, to the file called `file_name`, after the `preamble`.
+
+    The rows of one file must be neighbours in one partition. Other files in the folder are never
+    touched, and without `replace` neither are existing ones.
     """
-    location = make_folder(pieces.sparkSession, folder)
+    location = make_folder(rows.sparkSession, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _open_folder(location)
+        pieces = (piece for batch in batches for piece in _join_by_file(batch["file_name"], render(batch)))
         written = 0
-        for name, texts in groupby(_texts_by_file(batches), key=itemgetter(0)):
+        for name, texts in groupby(pieces, key=itemgetter(0)):
             path = f"{root}/{name_on_disk(name)}"
             if replace or file_system.get_file_info(path).type == fs.FileType.NotFound:
                 draft = f"{root}/.{uuid.uuid4().hex}"
@@ -57,14 +68,7 @@ def write_files(pieces: DataFrame, folder: str, *, preamble: str = "", replace:
                 written += 1
         yield pa.record_batch({"n_files": pa.array([written], pa.int64())})
 
-    receipts = pieces.select("file_name", "text").mapInArrow(write_partition, "n_files bigint")
-    receipts.write.format("noop").mode("overwrite").save()
-
-
-def write_ordered_files(pieces: DataFrame, folder: str, *, preamble: str = "", replace: bool = True) -> None:
-    """`write_files` for scattered rows, which appear in each file by their `order`, nulls first."""
-    ordered = spread(pieces, ["file_name"]).sortWithinPartitions("file_name", "order")
-    write_files(ordered, folder, preamble=preamble, replace=replace)
+    rows.mapInArrow(write_partition, "n_files bigint").write.format("noop").mode("overwrite").save()
 
 
 def name_on_disk(name: str) -> str:
@@ -79,10 +83,9 @@ def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(percent_encode(location.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
-def _texts_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """The joined bytes of each run of rows with one file name."""
-    for batch in batches:
-        runs = pc.run_end_encode(batch["file_name"])
-        texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
-        joined = pc.binary_join(texts, pa.scalar("", batch["text"].type))
-        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in joined))
+def _join_by_file(names: pa.Array, texts: pa.Array) -> Iterator[tuple[str, pa.Buffer]]:
+    """The name and joined bytes of each run of rows with one file name."""
+    runs = pc.run_end_encode(names)
+    grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
+    joined = pc.binary_join(grouped, pa.scalar("", texts.type))
+    return zip(runs.values.to_pylist(), (text.as_buffer() for text in joined))

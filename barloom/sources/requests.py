@@ -1,9 +1,14 @@
 """Answering requests for a symbol's bars from `start_date` up to, but not including, `end_date`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom import defaults
+from barloom.arguments import Names, as_names
 from barloom.functions.expressions import named
+from barloom.operators.cleaning import in_date_range
 from barloom.partitioning import fan_out
 from barloom.sources import cache
 from barloom.sources.downloads import current_bars
@@ -17,6 +22,11 @@ START_OR_DEFAULT = f"coalesce(start_date, DATE '{defaults.START_DATE}')"
 END_OR_DEFAULT = f"coalesce(end_date, DATE '{defaults.END_DATE}')"
 
 
+def select_bars(bars: DataFrame, symbols: Names, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The bars of a few symbols in one date range; both conditions reach the scan."""
+    return bars.where(F.col("symbol").isin(*as_names(symbols, "symbols"))).where(in_date_range(start, end))
+
+
 def resolve(requests: DataFrame) -> DataFrame:
     """Fill in the default dates and add the `file_name` under which each request is cached."""
     dated = requests.selectExpr(

@@ -1,13 +1,14 @@
 """Daily tables as one CSV file per symbol, for people and tools outside Spark."""
 
-from collections.abc import Iterable
-
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from barloom.functions.expressions import quote
+from barloom.functions.expressions import aliased, quote, text
 from barloom.operators.cleaning import nan_to_null
-from barloom.sources.files import SOURCE_FILE_NAME, write_ordered_files
+from barloom.partitioning import spread
+from barloom.sources.files import SOURCE_FILE_NAME, write_files
 
 # The customary header of each bar column; other columns appear under their own names.
 TITLES = {
@@ -21,41 +22,34 @@ TITLES = {
 }
 
 
-def csv_line(values: Iterable[str]) -> str:
-    """An expression for one line of numbers and dates. Null is an empty field; doubles stay exact."""
-    fields = ", ".join(f"coalesce(string({value}), '')" for value in values)
-    return f"concat_ws(',', {fields}) || '\\n'"
-
-
-def csv_text_field(text: str) -> str:
-    """An expression for free text as one field, in quotes where it needs them."""
-    return f"""IF({text} RLIKE '[",\\r\\n]', '"' || replace({text}, '"', '""') || '"', {text})"""
+def write_dated_csv(rows: DataFrame, folder: str, headers: DataFrame | None = None, *, replace: bool = True) -> None:
+    """Write the numbers and dates of each row to the file `file_name`, with `dt` ascending.
 
-
-def write_dated_csv(
-    rows: DataFrame, folder: str, *, all_files: DataFrame | None = None, replace: bool = True
-) -> None:
-    """Write the other columns of `rows` to the file `file_name`, with a header and `dt` ascending.
-
-    Each `file_name` in `all_files` gets a file even if it has no rows.
+    Null and NaN become empty fields, an array becomes one field per element, and doubles stay
+    exact. The header follows from the columns, unless `headers` lists each `file_name` once with
+    its array of `titles`; a file that has no rows is then written too.
     """
     columns = [name for name in rows.columns if name != "file_name"]
-    pieces = nan_to_null(rows).selectExpr("file_name", "dt AS order", f"{csv_line(map(quote, columns))} AS text")
-    if all_files is not None:
-        pieces = pieces.unionByName(all_files.selectExpr("file_name", "'' AS text"), allowMissingColumns=True)
-    header = ",".join(_escape(TITLES.get(name, name)) for name in columns)
-    write_ordered_files(pieces, folder, preamble=f"{header}\n", replace=replace)
+    fields = {f"field_{place}": quote(name) for place, name in enumerate(columns)}
+    rows = nan_to_null(rows).selectExpr("file_name", "dt", *aliased(fields))
+    if headers is not None:
+        rows = rows.unionByName(headers.select("file_name", "titles"), allowMissingColumns=True)
+    ordered = spread(rows, ["file_name"]).sortWithinPartitions("file_name", "dt").drop("dt")
+    preamble = _header(_titles(columns)) if headers is None else ""
+    write_files(ordered, folder, _render, preamble=preamble, replace=replace)
 
 
 def write_symbol_csv(rows: DataFrame, folder: str, symbols: DataFrame | None = None) -> None:
     """Write or replace `{symbol}.csv` for each symbol in `rows`, and touch no other file.
 
-    Those in `symbols` that have no rows get a file with only the header, so that an earlier
-    version of their data cannot linger.
+    `symbols` may list those and others. The others get a file with only the header, so that an
+    earlier version of their data cannot linger.
     """
-    file_name = "symbol || '.csv' AS file_name"
-    all_files = None if symbols is None else symbols.selectExpr(file_name)
-    write_dated_csv(rows.selectExpr("*", file_name).drop("symbol"), folder, all_files=all_files)
+    file_name, headers = "symbol || '.csv' AS file_name", None
+    if symbols is not None:
+        titles = ", ".join(map(text, _titles(rows.drop("symbol").columns)))
+        headers = symbols.select("symbol").distinct().selectExpr(file_name, f"array({titles}) AS titles")
+    write_dated_csv(rows.selectExpr("* EXCEPT (symbol)", file_name), folder, headers)
 
 
 def read_symbol_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -65,11 +59,35 @@ def read_symbol_csv(spark: SparkSession, folder: str, schema: StructType) -> Dat
     sources = {field.name: quote(title) for field, title in zip(fields, titled.names)}
     sources["symbol"] = "left(_file, length(_file) - length('.csv'))"
     return (
-        spark.read.csv(folder, titled, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+        spark.read.options(escape='"', positiveInf="inf", negativeInf="-inf")
+        .csv(folder, titled, header=True, enforceSchema=False, mode="FAILFAST")
         .selectExpr("*", f"{SOURCE_FILE_NAME} AS _file")
         .selectExpr(*(f"{sources[name]} AS {quote(name)}" for name in schema.names))
     )
 
 
-def _escape(title: str) -> str:
-    return '"' + title.replace('"', '""') + '"' if set(title) & set('",\r\n') else title
+def _titles(columns: list[str]) -> list[str]:
+    return [TITLES.get(name, name) for name in columns]
+
+
+def _header(titles: list[str]) -> str:
+    fields = ('"' + title.replace('"', '""') + '"' if set(title) & set('",\r\n') else title for title in titles)
+    return ",".join(fields) + "\n"
+
+
+def _render(batch: pa.RecordBatch) -> pa.Array:
+    """One line per row. They are made here because Arrow prints doubles much faster than the JVM."""
+    fields = [_printed(batch[name]) for name in batch.column_names if name.startswith("field_")]
+    lines = pc.binary_join_element_wise(pc.binary_join_element_wise(*fields, ",", null_handling="skip"), "", "\n")
+    if "titles" not in batch.column_names:
+        return lines
+    headers = pa.array(map(_header, batch["titles"].drop_null().to_pylist()), pa.string())
+    return pc.replace_with_mask(lines, batch["titles"].is_valid(), headers)
+
+
+def _printed(column: pa.Array) -> pa.Array:
+    """A column as text. An array without elements gives null, which stands for no field at all."""
+    if not pa.types.is_list(column.type):
+        return column.cast(pa.string()).fill_null("")
+    joined = pc.binary_join(column.cast(pa.list_(pa.string())), ",")
+    return pc.if_else(pc.equal(joined, ""), None, joined)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.expressions import named
 from barloom.sources import cache
 from barloom.sources.tables import Tables
-from barloom.streaming.job import StreamJob, waves_in_any_order
+from barloom.streaming.job import StreamJob
+from barloom.streaming.replay import MIN_WAVES, WAVE, in_any_order
 from barloom.workspace import make_folder, new_folder
 
 
@@ -32,8 +33,9 @@ def stream_cache_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Ingest the cache as its files appear in waves, then summarise the ingested bars per file key."""
     job = CacheIngest(spark, out_dir or new_folder(spark, "cache-ingest"))
     watched = f"{job.folder}/watched"
-    for wave in waves_in_any_order(Tables(spark, data_dir).cache_files, "file_name"):
-        cache.lay_out(wave, watched)
+    files = in_any_order(Tables(spark, data_dir).cache_files, "file_name", MIN_WAVES)
+    for wave in range(MIN_WAVES):
+        cache.lay_out(files.where(f"{WAVE} = {wave}"), watched)
         job.catch_up(watch(spark, watched))
     summary = named(
         n_files="count(DISTINCT file_name)",

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom import defaults
-from barloom.features import LogReturns, Volatility, only_features
+from barloom.features import LogReturns, Volatility, latest_features
 from barloom.operators.cleaning import priced
 from barloom.operators.datasets import DatasetRecipe, assemble_dataset
-from barloom.operators.runs import last_rows
 from barloom.plans.market import LIVE_DATASET
 from barloom.sources.downloads import BAR_KEY, RECENCY, current_bars, overlay, undated_rows
 from barloom.sources.tables import BAR_FIELDS, SCHEMAS, Tables
 from barloom.sources.versioned import REMOVED
-from barloom.streaming.job import StreamJob, replay, waves_in_any_order
+from barloom.streaming.job import StreamJob
+from barloom.streaming.replay import in_any_order, replay
 from barloom.timeline import DAILY
 from barloom.workspace import new_folder
 
@@ -57,7 +57,7 @@ class LatestVolatility(CurrentBars):
     """Also keeps `volatility`: each symbol's last value, over its `history` overlaid with the downloads.
 
     A restated price changes every later value, so the symbols that a batch touches are computed
-    anew and the others are left alone. Version 0 is the history by itself.
+    anew and the others are left alone. The seed is version 0, so batch n commits version n + 1.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
@@ -66,9 +66,9 @@ class LatestVolatility(CurrentBars):
         values = ", ".join(f"log_return_vol_{span} double" for span in defaults.WINDOWS)
         self.volatility = self.table("volatility", f"symbol string, dt date, n_rows bigint, {values}", ["symbol"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def seed(self) -> None:
+        """Commit the volatility of the history by itself. Do this before the stream first starts."""
         self.volatility.commit(_last_volatility(self.history), 0)
-        return stream
 
     def process(self, batch: DataFrame, version: int) -> None:
         super().process(batch, version)
@@ -98,14 +98,14 @@ def stream_latest_volatility(spark: SparkSession, data_dir: str, out_dir: str |
     """Keep each symbol's current volatility while new and restated bars land on its stored history."""
     tables = Tables(spark, data_dir)
     job = LatestVolatility(spark, out_dir or new_folder(spark, "latest-volatility"), tables.daily_bars)
+    job.seed()
     _replay_downloads(tables, job)
     return job.volatility.read()
 
 
 def _replay_downloads(tables: Tables, job: StreamJob) -> None:
-    replay(waves_in_any_order(tables.bar_downloads, "download_id"), job)
+    replay(in_any_order(tables.bar_downloads, "download_id"), job)
 
 
 def _last_volatility(prices: DataFrame) -> DataFrame:
-    families = LogReturns(target="adj_close"), Volatility("log_return")
-    return last_rows(only_features(priced(prices), DAILY, *families), DAILY)
+    return latest_features(priced(prices), DAILY, LogReturns(target="adj_close"), Volatility("log_return"))

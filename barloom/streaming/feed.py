@@ -9,7 +9,8 @@ from barloom.operators.resampling import merge_bars, roll_up_bars
 from barloom.plans.market import BENCHMARK
 from barloom.sources.tables import BAR_VALUES, SCHEMAS, Tables
 from barloom.sources.versioned import VersionedTable
-from barloom.streaming.job import StreamJob, replay, waves_in_order
+from barloom.streaming.job import StreamJob
+from barloom.streaming.replay import in_arrival_order, replay
 from barloom.workspace import new_folder
 
 HOUR_KEY = ["symbol", "hour_start"]
@@ -29,10 +30,10 @@ def distinct_bars(feed: DataFrame, disorder: str = "2 hours") -> DataFrame:
     )
 
 
-def feed_waves(tables: Tables, *values: str) -> list[DataFrame]:
+def feed_waves(tables: Tables, *values: str) -> DataFrame:
     """The stored feed in the order in which it arrived, with the given bar values or all of them."""
     feed = tables.intraday_bars.select("symbol", "ts", *(values or BAR_VALUES), "received_at")
-    return waves_in_order(feed, "received_at")
+    return in_arrival_order(feed, "received_at")
 
 
 class PriceChecks(StreamJob):

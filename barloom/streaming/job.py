@@ -1,28 +1,24 @@
-"""What all streaming jobs share: exactly-once commits, and replaying a table as a stream."""
+"""What all streaming jobs share: batches that take effect exactly once."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.functions.expressions import hour_number, quote
 from barloom.sources.versioned import VersionedTable
-from barloom.workspace import finished_tables
+from barloom.workspace import cached
 
-MIN_WAVES = 3
-WAVE_ROWS = 1_000_000_000
+ADAPTIVE = "spark.sql.adaptive.enabled"
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class StreamJob(ABC):
     """A stream whose batches become versions of the tables in `folder`.
 
-    Batch n reads only versions before n and commits only version n. A batch that Spark runs again
-    after a stop therefore sees the same state and fills in just the commits that are missing.
+    Batch n reads the state before version n and commits only version n. A batch that Spark runs
+    again after a stop therefore sees the same state and fills in just the commits that are missing.
     Whatever must be remembered for good lives in those tables, not in the stream's state store.
     """
 
@@ -42,70 +38,24 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; `trigger` is passed to `DataStreamWriter.trigger`."""
-
-        def process_batch(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                self.process(batch, batch_id)
-
-        writer = self.prepare(stream).writeStream.foreachBatch(process_batch)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         # A moving watermark releases no rows here, so a batch without input would only cost time.
-        with _setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        with _setting(self.spark, EMPTY_BATCHES, "false"):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-
-def replay(waves: Sequence[DataFrame], job: StreamJob, streams: Sequence[str] = ("true",)) -> None:
-    """Land each wave as files and let the job resume from its checkpoint to take them in.
-
-    Each condition in `streams` picks the rows of a source of its own; the job gets their union.
-    """
-    landing = f"{job.folder}/landing"
-    landed = finished_tables(job.spark, landing)
-    reader = job.spark.readStream.schema(waves[0].schema)
-    stream = reduce(DataFrame.union, (reader.parquet(f"{landing}/wave-*").where(rows) for rows in streams))
-    pending = {f"wave-{index}": wave for index, wave in enumerate(waves) if f"wave-{index}" not in landed}
-    for name, wave in pending.items():
-        wave.write.mode("overwrite").parquet(f"{landing}/{name}")
-        job.catch_up(stream)
-    if not pending:
-        job.catch_up(stream)
-
-
-def waves_in_order(df: DataFrame, arrival: str) -> list[DataFrame]:
-    """Cut a table into waves of similar size by its non-null arrival time. Equal times stay together."""
-    time, kind, n_waves = quote(arrival), df.schema[arrival].dataType.simpleString(), _wave_count(df)
-    shares = ", ".join(f"{index} / {n_waves}" for index in range(1, n_waves))
-    # Exact quantiles of the hours are cheap, and a resumed replay must find the same cuts again.
-    hours = df.selectExpr(f"{hour_number(time)} AS hour")
-    (quantiles,) = hours.selectExpr(f"percentile(hour, array({shares}))").first()
-    cuts = [f"timestampadd(HOUR, {int(hour)}, CAST('1970-01-01' AS {kind}))" for hour in quantiles or ()]
-    after = ["true", *(f"{time} >= {cut}" for cut in cuts), "false"]
-    return [df.where(f"{this} AND NOT {following}") for this, following in pairwise(after)]
-
-
-def waves_in_any_order(df: DataFrame, unit: str) -> list[DataFrame]:
-    """Deal a table into waves regardless of time. Rows with the same `unit` land together."""
-    n_waves = _wave_count(df)
-    return [df.where(f"pmod(xxhash64({quote(unit)}), {n_waves}) = {index}") for index in range(n_waves)]
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` for several actions. Lost blocks are recomputed from its lineage."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
-def _wave_count(df: DataFrame) -> int:
-    return max(MIN_WAVES, math.ceil(df.count() / WAVE_ROWS))
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # The stream's own state only advances if every row is read, even when no commit is missing.
+            batch.count()
+            # Streams switch adaptive execution off, and with it the handling of skewed joins.
+            with _setting(batch.sparkSession, ADAPTIVE, self.spark.conf.get(ADAPTIVE)):
+                self.process(batch, batch_id)
 
 
 @contextmanager

@@ -14,9 +14,10 @@ from barloom.operators.cleaning import priced, traded
 from barloom.sources.tables import Tables
 from barloom.sources.versioned import VERSION
 from barloom.streaming.feed import distinct_bars, feed_waves
-from barloom.streaming.job import StreamJob, cached, replay
+from barloom.streaming.job import StreamJob
+from barloom.streaming.replay import replay
 from barloom.timeline import INTRADAY, Timeline
-from barloom.workspace import new_folder
+from barloom.workspace import cached, new_folder
 
 
 class RollingFeatures(StreamJob):

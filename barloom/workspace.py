@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,16 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return save_table(df, new_folder(df.sparkSession, label))
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` for the actions inside the block. Lost blocks are recomputed from its lineage."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if need be and return its path with the file system's scheme."""
     file_system, folder = _resolve(spark, path)
@@ -53,12 +64,25 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(folder).toString()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below `path`."""
+    file_system, pattern = _resolve(spark, f"{path}/*")
+    return [entry.getPath().getName() for entry in file_system.globStatus(pattern) or () if entry.isDirectory()]
+
+
 def finished_tables(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below `path` that Spark has finished writing."""
     file_system, pattern = _resolve(spark, f"{path}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    file_system, destination = _resolve(spark, target)
+    if file_system.exists(destination) or not file_system.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

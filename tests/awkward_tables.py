@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,6 +51,12 @@ def write_awkward_tables(folder: Path) -> str:
     )
 
 
+def panel(spark: SparkSession, symbol: str = "A", **columns) -> DataFrame:
+    """One daily series with the given columns."""
+    length = len(next(iter(columns.values())))
+    return spark.createDataFrame(pa.table({"symbol": [symbol] * length, "dt": ALL_DAYS[:length]} | columns))
+
+
 def bar(price: float | None, volume: int | None = 100) -> tuple:
     """Six bar values around one price."""
     return (None,) * 5 + (volume,) if price is None else (price - 0.25, price + 1, price - 1, price + 0.5, price, volume)
@@ -71,7 +78,7 @@ def _daily_bars(random):
 
     return [
         *series("PLAIN", WEEKDAYS),
-        *series("WEEKENDS", ALL_DAYS[:500], volume=5_000_000_000),
+        *series("WEEKENDS", ALL_DAYS[:500], faults={13: None, 16: None}, volume=5_000_000_000),
         *series("SUSPENDED", WEEKDAYS[:150] + WEEKDAYS[230:]),
         *series("HOLES", WEEKDAYS, faults={0: None, 90: NAN, 91: None, 92: None, 300: NAN, len(WEEKDAYS) - 1: None}),
         *series("ZERO", WEEKDAYS[:300], faults={201: 0.0}, volume=10),

@@ -29,3 +29,24 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def small_arrow_batches(spark):
+    yield from _with_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    yield from _with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+def _with_setting(spark, key, value):
+    spark.conf.set(key, value)
+    yield
+    spark.conf.unset(key)
