@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -63,23 +64,31 @@ def assemble_dataset(
 
 def check_series(
     recipe: DatasetRecipe,
+    bars: DataFrame,
     auxiliary_bars: DataFrame,
     observations: DataFrame,
     if_absent: Literal["warn", "skip", "fail"] = "warn",
 ) -> DatasetRecipe:
-    """Report auxiliary symbols and indicators without rows in range, which would empty every dataset.
+    """Report the targets, auxiliary symbols and indicators that a recipe names but that have no rows in range.
 
-    Returns the recipe to go on with: unchanged after a warning, or without them on 'skip'.
+    Either of the last two would empty every dataset. Returns the recipe to go on with: unchanged
+    on 'warn', and without those on 'skip'.
     """
     if if_absent not in ("warn", "skip", "fail"):
         raise ValueError(f"if_absent must be 'warn', 'skip' or 'fail', got {if_absent!r}")
-    symbols = recipe.in_range(auxiliary_bars).where(F.col("symbol").isin(list(recipe.auxiliaries)))
-    series = recipe.observed(observations).where(F.col("series_name").isin(list(recipe.indicators)))
-    both = symbols.select("symbol").unionByName(series.select("series_name"), allowMissingColumns=True)
-    found_symbols, found_series = both.selectExpr("collect_set(symbol)", "collect_set(series_name)").first()
+    roles = {
+        "target": (recipe.targets, recipe.in_range(bars).select("symbol")),
+        "auxiliary symbol": (recipe.auxiliaries, recipe.in_range(auxiliary_bars).select("symbol")),
+        "indicator": (recipe.indicators, recipe.observed(observations).select("series_name")),
+    }
+    sightings = [
+        rows.toDF("name").where(F.col("name").isin(list(names))).select(F.lit(role), "name")
+        for role, (names, rows) in roles.items()
+    ]
+    # At most one row per name in the recipe.
+    found = set(reduce(DataFrame.union, sightings).distinct().collect())
+    absent = [f"{role} {name!r}" for role, (names, _) in roles.items() for name in names if (role, name) not in found]
 
-    absent = [f"auxiliary symbol {symbol!r}" for symbol in recipe.auxiliaries if symbol not in found_symbols]
-    absent += [f"indicator {name!r}" for name in recipe.indicators if name not in found_series]
     if absent and if_absent == "fail":
         raise LookupError(f"no rows for {', '.join(absent)}")
     for description in absent:
@@ -88,8 +97,8 @@ def check_series(
         return recipe
     return replace(
         recipe,
-        auxiliaries={symbol: alias for symbol, alias in recipe.auxiliaries.items() if symbol in found_symbols},
-        indicators=[name for name in recipe.indicators if name in found_series],
+        auxiliaries={name: alias for name, alias in recipe.auxiliaries.items() if ("auxiliary symbol", name) in found},
+        indicators=[name for name in recipe.indicators if ("indicator", name) in found],
     )
 
 

@@ -118,7 +118,8 @@ class Ordered:
         return f"CASE WHEN {varying} THEN corr({x}, {y}) {self.over(rows)} END"
 
     def quartile(self, value: str, level: float) -> str:
-        return f"CASE WHEN count({value}) {self.over(252)} >= 201 THEN quantile_cont({value}, {level}) {self.over(252)} END"
+        last_year = self.over(252)
+        return f"CASE WHEN count({value}) {last_year} >= 201 THEN quantile_cont({value}, {level}) {last_year} END"
 
     def returns(self, target: str, others: Sequence[str] = ()) -> list[str]:
         names = {target: "log_return", **{other: f"{other}_logreturns" for other in others}}

@@ -8,7 +8,7 @@ from barloom.plans.market import FULL_DATASET, ONE_YEAR_DATASET, PRICE_DATASET,
 from barloom.sources.downloads import current_bars, overlay
 from barloom.sources.symbol_csv import read_symbol_csv, write_dated_csv, write_symbol_csv
 from barloom.sources.tables import Tables
-from barloom.workspace import materialize, new_folder, save_table
+from barloom.workspace import materialize, output_folder, save_table
 
 
 def build_dataset(
@@ -19,7 +19,7 @@ def build_dataset(
     By default that is every symbol's traded days since 2016, beside five market series and the
     policy rate. A run replaces the files of its own targets and no others.
     """
-    out_dir = out_dir or new_folder(spark, "datasets")
+    out_dir = output_folder(spark, out_dir, "datasets")
     dataset = save_datasets(Tables(spark, data_dir), recipe, out_dir)
     return read_symbol_csv(spark, out_dir, dataset.schema)
 
@@ -42,7 +42,7 @@ def dataset_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the datasets of the stored bars, then rewrite only those that the downloads change."""
-    tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "refreshed-datasets")
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "refreshed-datasets")
     save_datasets(tables, WHOLE_HISTORY_DATASET, out_dir)
     return rewrite_changed(tables, WHOLE_HISTORY_DATASET, out_dir)
 
@@ -53,7 +53,7 @@ def build_datasets_from_specs(spark: SparkSession, data_dir: str, out_dir: str |
     A listed series without rows in range is left out of its dataset, and a spec whose target has no
     bars yields only a header. Both are reported in `omissions/`.
     """
-    tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "spec-datasets")
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "spec-datasets")
     wanted, bars, observations = tables.dataset_specs, tables.daily_bars, tables.indicator_obs
     stored = tables.stored_bars
     listed = materialize(specs.listed_series(wanted, stored, observations), "listed-series")
@@ -72,9 +72,9 @@ def build_datasets_from_specs(spark: SparkSession, data_dir: str, out_dir: str |
 
 def save_datasets(tables: Tables, recipe: DatasetRecipe, folder: str) -> DataFrame:
     """Write one file per target, warning of listed series without rows. Returns the unsaved plan."""
-    bars, market_bars, observations = tables.daily_bars, tables.market_bars, tables.indicator_obs
-    dataset = assemble_dataset(check_series(recipe, market_bars, observations), bars, market_bars, observations)
-    write_symbol_csv(dataset, folder, recipe.target_bars(bars))
+    sources = tables.daily_bars, tables.market_bars, tables.indicator_obs
+    dataset = assemble_dataset(check_series(recipe, *sources), *sources)
+    write_symbol_csv(dataset, folder, recipe.target_bars(tables.daily_bars))
     return dataset
 
 

@@ -10,7 +10,9 @@ def _dataset(markets: tuple[str, ...], start: str, end: str, bars: str = "daily_
         SELECT symbol, dt, {clean('adj_close')} AS price, volume FROM {bars}
         WHERE volume > 0 AND dt >= DATE '{start}' AND dt < DATE '{end}'"""
     rows = with_markets(targets, markets)
-    return f"SELECT * FROM ({with_indicator(rows, 'policy_rate', start) if rate else rows}) WHERE COLUMNS(*) IS NOT NULL"
+    if rate:
+        rows = with_indicator(rows, "policy_rate", start)
+    return f"SELECT * FROM ({rows}) WHERE COLUMNS(*) IS NOT NULL"
 
 
 FULL_DATASET_ROWS = _dataset(_FIVE_MARKETS, "2016-01-01", "2025-11-13", rate=True)

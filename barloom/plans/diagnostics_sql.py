@@ -5,6 +5,12 @@ from barloom.plain_sql import IS_PRICED, STORED_BARS, Ordered, extend, pick
 _BY_MARKET = Ordered("symbol, market_symbol", "dt")
 _BY_PEER = Ordered("target_symbol, aux_symbol", "dt")
 
+
+def _score(value: str) -> str:
+    varies = f"min({value}) OVER pair < max({value}) OVER pair"
+    return f"CASE WHEN {varies} THEN ({value} - avg({value}) OVER pair) / stddev_pop({value}) OVER pair END"
+
+
 CROSS_CORRELATIONS = f"""
     WITH returns AS (
         SELECT symbol, market_symbol, row_number() {_BY_MARKET.over()} AS i,
@@ -14,9 +20,7 @@ CROSS_CORRELATIONS = f"""
               WHERE {IS_PRICED} AND symbol IN ('^HOME', '^WORLD', 'OIL=F', 'FX=X')) USING (dt)
         QUALIFY i > 1),
     scores AS (
-        SELECT symbol, market_symbol, i, count(*) OVER pair AS n_obs,
-               CASE WHEN min(y) OVER pair < max(y) OVER pair THEN (y - avg(y) OVER pair) / stddev_pop(y) OVER pair END y,
-               CASE WHEN min(x) OVER pair < max(x) OVER pair THEN (x - avg(x) OVER pair) / stddev_pop(x) OVER pair END x
+        SELECT symbol, market_symbol, i, count(*) OVER pair AS n_obs, {_score('y')} AS y, {_score('x')} AS x
         FROM returns WINDOW pair AS (PARTITION BY symbol, market_symbol))
     SELECT symbol, market_symbol, lag_rows::INT AS lag_rows, n_obs, avg(y * x) AS ccf
     FROM (SELECT symbol, market_symbol, n_obs, y, lag_rows, i - lag_rows AS i FROM scores, range(23) lags(lag_rows))

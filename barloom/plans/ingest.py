@@ -9,7 +9,7 @@ from barloom.sources.downloads import BAR_KEY, delivery_status
 from barloom.sources.store import BarStore
 from barloom.sources.symbol_csv import read_symbol_csv, write_symbol_csv
 from barloom.sources.tables import Tables
-from barloom.workspace import new_folder, save_table
+from barloom.workspace import output_folder, save_table
 
 
 def download_bars_cached(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def download_bars_cached(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns each request's status and row count. Those that brought nothing are also listed in
     `unserved/`; they never stop the others.
     """
-    tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "downloads")
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "downloads")
     outcomes = requests.serve(tables.download_requests, tables.cache_files, tables.bar_downloads, f"{out_dir}/cache")
     outcomes = save_table(outcomes, f"{out_dir}/outcomes")
     save_table(outcomes.where("status IN ('failed', 'empty')"), f"{out_dir}/unserved")
@@ -69,7 +69,7 @@ def upsert_restated_bars(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def sink_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the daily bars as one CSV file per symbol, and return them as read back."""
-    bars, out_dir = Tables(spark, data_dir).daily_bars, out_dir or new_folder(spark, "bars-csv")
+    bars, out_dir = Tables(spark, data_dir).daily_bars, output_folder(spark, out_dir, "bars-csv")
     write_symbol_csv(bars, out_dir)
     return read_symbol_csv(spark, out_dir, bars.schema)
 
@@ -82,6 +82,6 @@ def approx_download_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seeded_store(tables: Tables, out_dir: str | None) -> BarStore:
-    store = BarStore(tables.spark, out_dir or new_folder(tables.spark, "bar-store"))
+    store = BarStore(tables.spark, output_folder(tables.spark, out_dir, "bar-store"))
     store.seed(tables.daily_bars)
     return store

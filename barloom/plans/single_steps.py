@@ -1,7 +1,4 @@
-"""Jobs for one dataset step or one feature at a time, to inspect it or to feed it elsewhere.
-
-Spark drops the windows of the columns that are not asked for, so each costs only its own part.
-"""
+"""Jobs for one dataset step or one feature at a time, to inspect it or to feed it elsewhere."""
 
 from pyspark.sql import DataFrame, SparkSession
 

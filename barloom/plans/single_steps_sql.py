@@ -13,11 +13,13 @@ from barloom.plans.daily_features_sql import (
 )
 from barloom.plans.ingest_sql import CLEAN_DAILY_BARS
 
-ALIASED_SERIES = f"SELECT 'price' AS alias, symbol, dt, {clean('adj_close')} AS price, volume FROM daily_bars" + "".join(
-    f" UNION ALL SELECT '{name}', symbol, dt, {clean('adj_close')}, NULL"
-    f" FROM market_bars WHERE symbol = '{MARKETS[name]}'"
+_TARGET_SERIES = f"SELECT 'price' AS alias, symbol, dt, {clean('adj_close')} AS price, volume FROM daily_bars"
+_MARKET_SERIES = [
+    f"SELECT '{name}', symbol, dt, {clean('adj_close')}, NULL FROM market_bars WHERE symbol = '{MARKETS[name]}'"
     for name in ("home", "world", "oil", "fx", "vix")
-)
+]
+
+ALIASED_SERIES = " UNION ALL ".join([_TARGET_SERIES, *_MARKET_SERIES])
 
 TRADED_BARS = f"SELECT * FROM ({CLEAN_DAILY_BARS}) WHERE volume > 0"
 

@@ -7,7 +7,7 @@ from barloom.sources import cache
 from barloom.sources.tables import Tables
 from barloom.streaming.job import StreamJob
 from barloom.streaming.replay import MIN_WAVES, WAVE, in_any_order
-from barloom.workspace import make_folder, new_folder
+from barloom.workspace import make_folder, output_folder
 
 
 class CacheIngest(StreamJob):
@@ -31,7 +31,7 @@ def watch(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_cache_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the cache as its files appear in waves, then summarise the ingested bars per file key."""
-    job = CacheIngest(spark, out_dir or new_folder(spark, "cache-ingest"))
+    job = CacheIngest(spark, output_folder(spark, out_dir, "cache-ingest"))
     watched = f"{job.folder}/watched"
     files = in_any_order(Tables(spark, data_dir).cache_files, "file_name", MIN_WAVES)
     for wave in range(MIN_WAVES):

@@ -13,7 +13,7 @@ from barloom.sources.versioned import REMOVED
 from barloom.streaming.job import StreamJob
 from barloom.streaming.replay import in_any_order, replay
 from barloom.timeline import DAILY
-from barloom.workspace import new_folder
+from barloom.workspace import output_folder
 
 
 class CurrentBars(StreamJob):
@@ -81,14 +81,14 @@ class LatestVolatility(CurrentBars):
 
 def stream_upsert_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the current daily bars while downloads land; an older download never overwrites a newer one."""
-    job = CurrentBars(spark, out_dir or new_folder(spark, "current-bars"))
+    job = CurrentBars(spark, output_folder(spark, out_dir, "current-bars"))
     _replay_downloads(Tables(spark, data_dir), job)
     return job.bars.read()
 
 
 def stream_dataset_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an aligned dataset of the downloaded bars, including corrections that withdraw a row."""
-    tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "live-dataset")
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "live-dataset")
     job = DatasetRows(spark, out_dir, LIVE_DATASET, tables.market_bars, tables.indicator_obs)
     _replay_downloads(tables, job)
     return job.dataset.read()
@@ -97,7 +97,7 @@ def stream_dataset_rows(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_latest_volatility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each symbol's current volatility while new and restated bars land on its stored history."""
     tables = Tables(spark, data_dir)
-    job = LatestVolatility(spark, out_dir or new_folder(spark, "latest-volatility"), tables.daily_bars)
+    job = LatestVolatility(spark, output_folder(spark, out_dir, "latest-volatility"), tables.daily_bars)
     job.seed()
     _replay_downloads(tables, job)
     return job.volatility.read()

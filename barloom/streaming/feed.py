@@ -11,7 +11,7 @@ from barloom.sources.tables import BAR_VALUES, SCHEMAS, Tables
 from barloom.sources.versioned import VersionedTable
 from barloom.streaming.job import StreamJob
 from barloom.streaming.replay import in_arrival_order, replay
-from barloom.workspace import new_folder
+from barloom.workspace import output_folder
 
 HOUR_KEY = ["symbol", "hour_start"]
 
@@ -113,21 +113,21 @@ class BenchmarkAlignment(StreamJob):
 
 def stream_price_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Divert bars with a missing or zero price from the feed, and count them per symbol and day."""
-    job = PriceChecks(spark, out_dir or new_folder(spark, "price-checks"))
+    job = PriceChecks(spark, output_folder(spark, out_dir, "price-checks"))
     replay(feed_waves(Tables(spark, data_dir)), job)
     return job.counts.read()
 
 
 def stream_hourly_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build hourly bars from the feed, corrected as late bars arrive."""
-    job = HourlyBars(spark, out_dir or new_folder(spark, "hourly-bars"))
+    job = HourlyBars(spark, output_folder(spark, out_dir, "hourly-bars"))
     replay(feed_waves(Tables(spark, data_dir), *job.VALUES), job)
     return job.hours.read().select(*HOUR_KEY, *job.VALUES, "n_bars")
 
 
 def stream_align_benchmark(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Align the streams of the instruments and of the benchmark on the hours in which both have a price."""
-    job = BenchmarkAlignment(spark, out_dir or new_folder(spark, "aligned-hours"), BENCHMARK)
+    job = BenchmarkAlignment(spark, output_folder(spark, out_dir, "aligned-hours"), BENCHMARK)
     replay(feed_waves(Tables(spark, data_dir), "adj_close"), job, streams=[job.is_benchmark, f"NOT {job.is_benchmark}"])
     return job.aligned.read()
 

@@ -9,7 +9,7 @@ from barloom.features.family import feature_stage
 from barloom.features.volume import SPIKE_FACTOR, VOLUME_SPANS
 from barloom.functions.expressions import hour_number, named, number
 from barloom.functions.weighted import decay
-from barloom.operators.chunking import transform_series
+from barloom.operators.chunking import Stage, transform_series
 from barloom.operators.cleaning import priced, traded
 from barloom.sources.tables import Tables
 from barloom.sources.versioned import VERSION
@@ -17,7 +17,7 @@ from barloom.streaming.feed import distinct_bars, feed_waves
 from barloom.streaming.job import StreamJob
 from barloom.streaming.replay import replay
 from barloom.timeline import INTRADAY, Timeline
-from barloom.workspace import cached, new_folder
+from barloom.workspace import cached, output_folder
 
 
 class RollingFeatures(StreamJob):
@@ -47,7 +47,7 @@ class RollingFeatures(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         known = self._neighbours(batch, version).selectExpr("*", "false AS is_new")
         bars = known.union(batch.selectExpr("*", "true"))
-        affected = transform_series(bars, self.timeline, self.stage._replace(transform=self._affected_rows))
+        affected = transform_series(bars, self.timeline, Stage(self._affected_rows, self.stage.lookback))
         self.features.commit(affected, version)
 
         candidates = self._tails(version - 1).union(batch)
@@ -75,22 +75,22 @@ class VolumeSpikes(StreamJob):
     """Appends to `alerts` each bar whose volume is more than twice its symbol's weighted level.
 
     An alert cannot be taken back, so a bar that arrives after a later bar of its symbol goes to
-    `late_bars` and takes no part. `levels` carries each symbol's state from batch to batch. That
-    state is merged in afterwards, so even one symbol's share of a batch can be split over tasks.
+    `late_bars` and takes no part. `levels` carries each symbol's last time, weighted mean and total
+    weight from batch to batch. That state enters a batch as one more row of the series, so even a
+    single symbol's share of a batch can be split over tasks.
     """
 
     SPAN = max(VOLUME_SPANS)
+    BUZZ = f"log_volume_buzz_{SPAN}"
 
     def __init__(self, spark: SparkSession, folder: str, timeline: Timeline = INTRADAY):
         super().__init__(spark, folder)
         self.timeline = timeline
         self.stage = feature_stage(timeline, [VolumeActivity(spans=self.SPAN)])
-        self.buzz = f"log_volume_buzz_{self.SPAN}"
-        bar = "symbol string, ts timestamp_ntz, volume bigint"
-        self.alerts = self.table("alerts", f"{bar}, {self.buzz} double")
-        self.late_bars = self.table("late_bars", f"{bar}, received_at timestamp_ntz")
-        state = "symbol string, last_ts timestamp_ntz, n_bars bigint, level double"
-        self.levels = self.table("levels", state, ["symbol"])
+        bar = "symbol string, ts timestamp_ntz"
+        self.alerts = self.table("alerts", f"{bar}, volume bigint, {self.BUZZ} double")
+        self.late_bars = self.table("late_bars", f"{bar}, volume bigint, received_at timestamp_ntz")
+        self.levels = self.table("levels", f"{bar}, level double, weight double", ["symbol"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return distinct_bars(traded(stream).select("symbol", "ts", "volume", "received_at"))
@@ -99,41 +99,42 @@ class VolumeSpikes(StreamJob):
         state = self.levels.read(before=version)
         with cached(_mark_late(batch, state)) as bars:
             self.late_bars.commit(bars.where("is_late"), version)
-            with cached(self._with_levels(bars.where("NOT is_late"), state)) as timely:
-                buzzing = timely.selectExpr("*", f"ln(volume) - level AS {self.buzz}")
-                self.alerts.commit(buzzing.where(f"{self.buzz} > {number(math.log(SPIKE_FACTOR))}"), version)
-                new_state = named(last_ts="max(ts)", n_bars="max(n_before) + count(*)", level="max_by(level, ts)")
-                self.levels.commit(timely.groupBy("symbol").agg(*new_state), version)
-
-    def _with_levels(self, bars: DataFrame, state: DataFrame) -> DataFrame:
-        """Blend the weighted mean within the batch with the level before it, by their total weights."""
-
-        def weigh(rows: DataFrame, series: Timeline) -> DataFrame:
-            # Past a chunk's overlap the position is too small, but the fade is zero either way.
-            fade = f"pow({number(decay(self.SPAN))}, {series.position()})"
-            return self.stage.transform(rows.selectExpr("*", f"{fade} AS fade"), series)
-
-        volumes = bars.selectExpr("symbol", "ts", "volume", "ln(volume) AS log_volume")
-        old_weight = f"fade * (1 - pow({number(decay(self.SPAN))}, n_bars))"
-        level = f"((1 - fade) * log_volume_ewm_{self.SPAN} + {old_weight} * level) / (1 - fade + {old_weight})"
-        return (
-            transform_series(volumes, self.timeline, self.stage._replace(transform=weigh))
-            .join(state, "symbol", "left")
-            .fillna(0, ["n_bars", "level"])
-            .selectExpr("symbol", "ts", "volume", "n_bars AS n_before", f"{level} AS level")
+            volumes = bars.where("NOT is_late").selectExpr("symbol", "ts", "volume", "ln(volume) AS log_volume")
+            series = volumes.unionByName(state, allowMissingColumns=True)
+            with cached(transform_series(series, self.timeline, Stage(self._levels, self.stage.lookback))) as timely:
+                buzzing = timely.selectExpr("*", f"ln(volume) - level AS {self.BUZZ}")
+                self.alerts.commit(buzzing.where(f"{self.BUZZ} > {number(math.log(SPIKE_FACTOR))}"), version)
+                last = named(ts="max(ts)", level="max_by(level, ts)", weight="max_by(weight, ts)")
+                self.levels.commit(timely.groupBy("symbol").agg(*last), version)
+
+    def _levels(self, rows: DataFrame, series: Timeline) -> DataFrame:
+        """Blend the weighted mean of the batch's bars with the state row's level, by their weights.
+
+        A chunk whose overlap does not reach back to the state row needs none: it has faded away.
+        """
+        kept = rows.drop("level", "weight").columns
+        rows = rows.selectExpr(
+            *kept,
+            f"pow({number(decay(self.SPAN))}, {series.running('count(volume)')}) AS fade",
+            f"coalesce({series.running('max(level)')}, 0) AS old_level",
+            f"coalesce({series.running('max(weight)')}, 0) AS old_weight",
         )
+        weight = "(1 - fade + fade * old_weight)"
+        level = f"((1 - fade) * log_volume_ewm_{self.SPAN} + fade * old_weight * old_level) / {weight}"
+        bars = self.stage.transform(rows, series).where("volume IS NOT NULL")
+        return bars.selectExpr(*kept, f"{level} AS level", f"{weight} AS weight")
 
 
 def stream_rolling_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep return, lags and a moving average current for every bar; the end result equals one batch's."""
-    job = RollingFeatures(spark, out_dir or new_folder(spark, "rolling-features"))
+    job = RollingFeatures(spark, output_folder(spark, out_dir, "rolling-features"))
     replay(feed_waves(Tables(spark, data_dir), "adj_close"), job)
     return job.features.read().drop("adj_close")
 
 
 def stream_volume_spikes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise a final alert for each live bar whose volume is more than twice its recent weighted level."""
-    job = VolumeSpikes(spark, out_dir or new_folder(spark, "volume-spikes"))
+    job = VolumeSpikes(spark, output_folder(spark, out_dir, "volume-spikes"))
     replay(feed_waves(Tables(spark, data_dir), "volume"), job)
     return job.alerts.read()
 
@@ -148,9 +149,9 @@ def _mark_late(bars: DataFrame, state: DataFrame) -> DataFrame:
     hours, arrivals = Timeline("symbol", "hour"), Timeline(("symbol", "hour"), "arrival")
     openings = (
         bars.groupBy("symbol", "hour")
-        .agg(*named(last_ts="max(ts)"))
-        .unionByName(state.select("symbol", "last_ts"), allowMissingColumns=True)
-        .selectExpr("symbol", "hour", f"{hours.earlier('max(last_ts)')} AS ts")
+        .agg(*named(ts="max(ts)"))
+        .unionByName(state.select("symbol", "ts"), allowMissingColumns=True)
+        .selectExpr("symbol", "hour", f"{hours.earlier('max(ts)')} AS ts")
         .where("ts IS NOT NULL")
     )
     return (

@@ -9,13 +9,17 @@ ROLLING_FEATURES = extend(
     f"{BY_SECOND.rolling('avg', 'log_return', 22)} AS log_return_ma_22",
 )
 
-_TIMELY_BARS = f"""
-    SELECT symbol, ts, volume, ln(volume) AS log_volume FROM {FEED} bar
-    WHERE volume > 0 AND NOT EXISTS (
+LATE_BARS = f"""
+    SELECT symbol, ts, volume, received_at FROM {FEED} bar
+    WHERE volume > 0 AND EXISTS (
         SELECT 1 FROM intraday_bars other
         WHERE other.symbol = bar.symbol AND other.volume > 0
           AND other.ts > bar.ts AND other.received_at < bar.received_at)"""
 
+_TIMELY_BARS = f"""
+    SELECT symbol, ts, volume, ln(volume) AS log_volume
+    FROM {FEED} ANTI JOIN ({LATE_BARS}) USING (symbol, ts) WHERE volume > 0"""
+
 VOLUME_ALERTS = f"""
     SELECT symbol, ts, volume, log_volume_buzz_21 FROM ({BY_SECOND.with_volume_features(_TIMELY_BARS)})
     WHERE volume_spike = 1"""

@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, for results and for cutting lineage."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,6 +38,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/barloom/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
+    """Where a job keeps its files: the folder that the caller chose, or else a new one."""
+    folder = chosen or new_folder(spark, label)
+    log.info("writing %s to %s", label, folder)
+    return folder
+
+
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `df` as the whole Parquet table at `path` and return that table."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -59,7 +59,8 @@ def panel(spark: SparkSession, symbol: str = "A", **columns) -> DataFrame:
 
 def bar(price: float | None, volume: int | None = 100) -> tuple:
     """Six bar values around one price."""
-    return (None,) * 5 + (volume,) if price is None else (price - 0.25, price + 1, price - 1, price + 0.5, price, volume)
+    prices = [None if price is None else price + offset for offset in (-0.25, 1, -1, 0.5, 0)]
+    return *prices, volume
 
 
 def walk(random: np.random.Generator, length: int, start: float = 50.0, step: float = 0.02) -> list[float]:

@@ -28,7 +28,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = TOLERANCE) -> None:
     """Same columns, types and rows. Null and NaN are told apart."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
     fields = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(pc.field(field.name), "ascending") for field in fields]

@@ -94,7 +94,8 @@ def test_verdicts_on_series_of_a_known_kind(spark, timeline):
 @pytest.mark.parametrize("lags", [0, 3])
 def test_fixed_lag_order(spark, lags):
     walk = np.random.default_rng(6).normal(size=60).cumsum()
-    assert_rows(dickey_fuller(panel(spark, x=walk), DAILY, "x", lags=lags), [("A", "x", *dickey_fuller_row(walk, lags))])
+    report = dickey_fuller(panel(spark, x=walk), DAILY, "x", lags=lags)
+    assert_rows(report, [("A", "x", *dickey_fuller_row(walk, lags))])
 
 
 def test_the_shortest_testable_series_has_four_values(spark):

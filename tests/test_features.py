@@ -93,7 +93,8 @@ def test_quartiles_need_four_fifths_of_a_year(spark):
 
 
 def test_an_unknown_change_counts_as_an_event(spark):
-    result = computed(spark, Differences("x", [0, 1]), ChangeEvents("x", 1), x=[13.75, 13.75, 13.25, 13.25, None, 13.25])
+    rates = [13.75, 13.75, 13.25, 13.25, None, 13.25]
+    result = computed(spark, Differences("x", [0, 1]), ChangeEvents("x", 1), x=rates)
     assert result["diff_1_x"] == [None, 0, -0.5, 0, None, None]
     assert result["diff_1_x_lag_1"] == [None, None, 0, -0.5, 0, None]
     assert result["x_event"] == [1, 0, 1, 0, 1, 1]
@@ -152,7 +153,7 @@ def test_adding_features_again_replaces_them(spark):
     ],
 )
 def test_bad_arguments_are_rejected_before_any_work(spark, declare):
-    unreadable = spark.range(1).selectExpr(*(f"raise_error('read') AS {name}" for name in ("symbol", "ts", "x", "Month")))
+    unreadable = spark.range(1).selectExpr(*["raise_error('read')"] * 4).toDF("symbol", "ts", "x", "Month")
     with pytest.raises(ValueError):
         add_features(unreadable, INTRADAY, declare())
 

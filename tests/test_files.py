@@ -59,10 +59,12 @@ def test_a_dataset_run_replaces_its_own_targets_only(spark, awkward_dir, tmp_pat
 
 def test_series_without_rows_are_reported(spark, awkward_dir, caplog):
     tables = Tables(spark, awkward_dir)
-    recipe = DatasetRecipe({"^HOME": "home", "^GONE": "gone"}, ["jobless", "policy_rate"], start=date(2023, 6, 1))
-    sources = tables.market_bars, tables.indicator_obs
+    auxiliaries, indicators = {"^HOME": "home", "^GONE": "gone"}, ["jobless", "policy_rate"]
+    recipe = DatasetRecipe(auxiliaries, indicators, start=date(2023, 6, 1), targets=["PLAIN", "ZERO"])
+    sources = tables.daily_bars, tables.market_bars, tables.indicator_obs
     assert check_series(recipe, *sources) == recipe
-    assert caplog.messages == ["no rows for auxiliary symbol '^GONE'", "no rows for indicator 'jobless'"]
+    absent = "target 'ZERO'", "auxiliary symbol '^GONE'", "indicator 'jobless'"
+    assert caplog.messages == [f"no rows for {series}" for series in absent]
     without = replace(recipe, auxiliaries={"^HOME": "home"}, indicators="policy_rate")
     assert check_series(recipe, *sources, "skip") == without
     with pytest.raises(LookupError, match="GONE.*jobless"):
@@ -118,7 +120,8 @@ def test_fetched_requests_are_cached_once(spark, awkward_dir, tmp_path):
     header, *lines = cache["A_F_2023-01-01_2023-12-31.csv"].splitlines()
     assert header == "Date,Open,High,Low,Close,Adj Close,Volume"
     assert [line[10:] for line in lines] == [",0.75,2,0,1.5,1,100"] * 4, "the first request with bars supplies the file"
-    assert spark.read.parquet(f"{tmp_path}/unserved").count() == sum(row.status in ("failed", "empty") for row in outcomes)
+    unserved = [row for row in outcomes if row.status in ("failed", "empty")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/unserved"), unserved)
     ingest.download_bars_cached(spark, awkward_dir, str(tmp_path))
     assert stamps(tmp_path / "cache") == before
 

@@ -21,9 +21,9 @@ from tests.compare import assert_matches_sql
 
 def designs(data_dir, ar_order=2):
     """Per symbol: the dates, the regressors (constant, own lags, home, oil) and the returns."""
-    terms = [*(BY_DAY.lag("log_return", lag + 1) for lag in range(ar_order))]
+    terms = ["1", *(BY_DAY.lag("log_return", lag + 1) for lag in range(ar_order))]
     terms += [BY_DAY.lag("home_logreturns"), BY_DAY.lag("oil_logreturns")]
-    rows = f"SELECT *, [1, {', '.join(terms)}] AS x FROM ({daily_returns('home', 'oil')}) QUALIFY list_count(x) = len(x)"
+    rows = f"SELECT *, [{', '.join(terms)}] AS x FROM ({daily_returns('home', 'oil')}) QUALIFY list_count(x) = len(x)"
     return series_of(rows, data_dir, "symbol", "dt", "dt", "x", "log_return")
 
 
@@ -44,8 +44,8 @@ def test_linear_model(spark, data_dir):
         n = 4 * len(y) // 5
         if n >= 30 and has_full_rank(x[:n]):
             weights, _ = least_squares(x[:n], y[:n])
-            errors = y - x @ weights
-            expected.append((*key, n, len(y) - n, *weights, rms(errors[:n]), rms(errors[n:]), rms(y[n:] - y[:n].mean())))
+            errors, baseline = y - x @ weights, y - y[:n].mean()
+            expected.append((*key, n, len(y) - n, *weights, rms(errors[:n]), rms(errors[n:]), rms(baseline[n:])))
     assert_rows(forecasts.linear_return_model(spark, data_dir), expected)
 
 
@@ -132,9 +132,8 @@ def test_boosted_trees_predict_unseen_dates(spark, sample_dir, tmp_path):
 
 def test_test_labels_never_reach_the_trees(spark):
     def predict(test_label):
-        rows = spark.range(0, 200, 1, 1).selectExpr(
-            "id", "id % 10 AS x", "IF(id < 160, 'train', 'test') AS split", f"IF(id < 160, x * x, {test_label}) AS label"
-        )
+        rows = spark.range(0, 200, 1, 1).selectExpr("id", "id % 10 AS x", "IF(id < 160, 'train', 'test') AS split")
+        rows = rows.selectExpr("*", f"IF(split = 'train', x * x, {test_label}) AS label")
         predictions = boosting.predict_with_boosted_trees(boosting.with_feature_vector(rows, ["x"]), maxIter=2)
         return predictions.select("id", "prediction").collect()
 

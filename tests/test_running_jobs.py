@@ -1,5 +1,8 @@
 """Running jobs by name, from the command line and on tables without rows."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from barloom.__main__ import main
@@ -31,3 +34,13 @@ def test_an_output_folder_needs_a_job_that_writes(capsys):
     with pytest.raises(SystemExit):
         main(["lags", "tables", "--out-dir", "out"])
     assert "use --save" in capsys.readouterr().err
+
+
+def test_the_examples_in_the_readme(spark, awkward_dir):
+    readme = Path(__file__).parents[1] / "README.md"
+    examples = re.findall(r"```python\n(.*?)```", readme.read_text(), re.DOTALL)
+    assert examples
+    for example in examples:
+        names = {"spark": spark, "data_dir": awkward_dir}
+        exec(example, names)
+        assert names["result"].collect()

@@ -55,7 +55,8 @@ def test_chunks_stay_small_beside_a_flood_of_copies(spark):
     flood = series.where("price = 1234").selectExpr("*", "explode(sequence(1, 1500))").drop("col")
     rows, _ = split_series(series.union(flood), SMALL_CHUNKS, lookback=25)
     sizes = rows.groupBy(CHUNK, IS_OVERLAP, SERIES_ROWS).count()
-    own, overlap = [(chunk, False, 3000, 150) for chunk in range(20)], [(chunk, True, 3000, 30) for chunk in range(1, 20)]
+    own = [(chunk, False, 3000, 150) for chunk in range(20)]
+    overlap = [(chunk, True, 3000, 30) for chunk in range(1, 20)]
     assert_rows(sizes, own + overlap)
 
 

@@ -21,7 +21,7 @@ from barloom.streaming import (
     live_features_sql,
 )
 from barloom.streaming.replay import WAVE, in_arrival_order, replay
-from tests.compare import assert_matches_sql, run_sql
+from tests.compare import assert_matches_sql
 
 # Per job: its result, and the last table that a batch commits to.
 STOPS = {
@@ -75,8 +75,7 @@ def test_volume_levels_carry_across_many_batches(spark, awkward_dir, tmp_path, r
     job = live_features.VolumeSpikes(spark, str(tmp_path), replace(INTRADAY, chunk_rows=300))
     replay(redelivered_feed, job)
     assert_matches_sql(job.alerts.read(), live_features_sql.VOLUME_ALERTS, awkward_dir)
-    n_timely, n_late = job.levels.read().agg({"n_bars": "sum"}).first()[0], job.late_bars.read().count()
-    assert n_late > 0 and n_timely + n_late == len(run_sql(f"FROM {FEED} WHERE volume > 0", awkward_dir))
+    assert_matches_sql(job.late_bars.read(), live_features_sql.LATE_BARS, awkward_dir)
 
 
 def test_each_bar_is_either_clean_or_quarantined_once(spark, awkward_dir, tmp_path, redelivered_feed):
