@@ -95,7 +95,7 @@ def _split(df: DataFrame, timeline: Timeline, long_series: DataFrame, lookback:
     long_rows = df.join(long_series, list(timeline.keys), "left_semi")
     routes = materialize(_route_hours(long_rows, timeline, lookback, history), "chunk-routes")
     n_routes, most_copies = routes.selectExpr("count(*)", "coalesce(max(_copies), 0)").first()
-    if most_copies > timeline.chunk_rows / 24:
+    if most_copies > timeline.chunk_rows:
         # A few copies are cheapest to drop inside their chunk; a flood must shrink before it gets there.
         df = df.dropDuplicates(list(timeline.columns))
     columns = list(map(quote, df.columns))
@@ -113,7 +113,8 @@ def _split(df: DataFrame, timeline: Timeline, long_series: DataFrame, lookback:
 
 
 def _route_hours(df: DataFrame, timeline: Timeline, lookback: int, history: str) -> DataFrame:
-    """Per series and hour: the chunk it belongs to (`_home`) and the last that needs it (`_reach`)."""
+    """Per series and hour: the chunk that it belongs to (`_home`), the last chunk that needs it as
+    overlap (`_reach`), and how many rows of its own chunk are repeats (`_copies`)."""
     keys, time = timeline.quoted_keys, quote(timeline.time)
     hours = Timeline(timeline.keys, "_hour")
     in_reach = (
@@ -133,7 +134,14 @@ def _route_hours(df: DataFrame, timeline: Timeline, lookback: int, history: str)
         )
         # The last chunk that looks back beyond the start of an hour needs the hour before it.
         .selectExpr("*", f"max(_home) OVER ({in_reach}) AS _looks_beyond")
-        .selectExpr(*keys, "_hour", "_home", f"{hours.lag('_looks_beyond', -1)} AS _reach", SERIES_ROWS, "_copies")
+        .selectExpr(
+            *keys,
+            "_hour",
+            "_home",
+            f"{hours.lag('_looks_beyond', -1)} AS _reach",
+            f"sum(_copies) OVER (PARTITION BY {', '.join(keys)}, _home) AS _copies",
+            SERIES_ROWS,
+        )
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.sources import cache
 from barloom.sources.tables import Tables
-from barloom.workspace import output_folder, save_table
+from barloom.workspace import output_folder, save_table, write_table
 
 
 def scan_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -15,8 +15,8 @@ def scan_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = output_folder(spark, out_dir, "cache-scan")
     cache.lay_out(Tables(spark, data_dir).cache_files, f"{out_dir}/files")
     files = cache.read_folder(spark.read, f"{out_dir}/files")
-    save_table(cache.bad_lines(files), f"{out_dir}/quarantine")
-    save_table(cache.unusable_files(files), f"{out_dir}/unusable")
+    write_table(cache.bad_lines(files), f"{out_dir}/quarantine")
+    write_table(cache.unusable_files(files), f"{out_dir}/unusable")
     return cache.good_lines(files).select(*cache.CACHED_BAR_COLUMNS)
 
 
@@ -28,5 +28,5 @@ def audit_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold the overlapping files into the table `bars/`; invalid lines go to `quarantine/`."""
     files, out_dir = Tables(spark, data_dir).cache_files, output_folder(spark, out_dir, "cache-table")
-    save_table(cache.bad_lines(files), f"{out_dir}/quarantine")
+    write_table(cache.bad_lines(files), f"{out_dir}/quarantine")
     return save_table(cache.consolidate(files), f"{out_dir}/bars")

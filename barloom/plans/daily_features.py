@@ -26,7 +26,7 @@ from barloom.operators.price_checks import accepted_series, audit_prices, reject
 from barloom.plans.market import EXOGENOUS, daily_returns, markets
 from barloom.sources.tables import Tables
 from barloom.timeline import DAILY
-from barloom.workspace import output_folder, save_table
+from barloom.workspace import output_folder, write_table
 
 
 def check_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def log_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Log returns of every symbol without a missing or zero price; the others are listed in `rejected/`."""
     prices = Tables(spark, data_dir).daily_bars.select("symbol", "dt", "adj_close")
     out_dir = output_folder(spark, out_dir, "returns")
-    save_table(rejected_series(prices, DAILY, "adj_close"), f"{out_dir}/rejected")
+    write_table(rejected_series(prices, DAILY, "adj_close"), f"{out_dir}/rejected")
     return add_features(accepted_series(prices, DAILY, "adj_close"), DAILY, LogReturns("adj_close"))
 
 

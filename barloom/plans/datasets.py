@@ -8,7 +8,7 @@ from barloom.plans.market import FULL_DATASET, ONE_YEAR_DATASET, PRICE_DATASET,
 from barloom.sources.downloads import current_bars, overlay
 from barloom.sources.symbol_csv import read_symbol_csv, write_dated_csv, write_symbol_csv
 from barloom.sources.tables import Tables
-from barloom.workspace import materialize, output_folder, save_table
+from barloom.workspace import materialize, output_folder, write_table
 
 
 def build_dataset(
@@ -62,7 +62,7 @@ def build_datasets_from_specs(spark: SparkSession, data_dir: str, out_dir: str |
         bars.selectExpr("symbol AS series").distinct(), "series", "left_anti"
     )
     omitted = listed.where("NOT has_rows").select("spec_id", "series_role", "series")
-    save_table(omitted.unionByName(unknown_targets), f"{out_dir}/omissions")
+    write_table(omitted.unionByName(unknown_targets), f"{out_dir}/omissions")
 
     layouts = specs.spec_layouts(wanted, listed)
     rows = materialize(specs.spec_rows(layouts, bars, stored, observations), "spec-rows")

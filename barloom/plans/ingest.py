@@ -9,7 +9,7 @@ from barloom.sources.downloads import BAR_KEY, delivery_status
 from barloom.sources.store import BarStore
 from barloom.sources.symbol_csv import read_symbol_csv, write_symbol_csv
 from barloom.sources.tables import Tables
-from barloom.workspace import output_folder, save_table
+from barloom.workspace import output_folder, save_table, write_table
 
 
 def download_bars_cached(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def download_bars_cached(spark: SparkSession, data_dir: str, out_dir: str | None
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "downloads")
     outcomes = requests.serve(tables.download_requests, tables.cache_files, tables.bar_downloads, f"{out_dir}/cache")
     outcomes = save_table(outcomes, f"{out_dir}/outcomes")
-    save_table(outcomes.where("status IN ('failed', 'empty')"), f"{out_dir}/unserved")
+    write_table(outcomes.where("status IN ('failed', 'empty')"), f"{out_dir}/unserved")
     return outcomes
 
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
+def local_session(cores: int | None = None, memory: str = "4g") -> SparkSession:
     """Start or reuse a local session. On a cluster, let `spark-submit` configure the session."""
     cores = cores or os.cpu_count()
     return (
@@ -14,6 +14,8 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.session.timeZone", "UTC")
+        # The JVM only interprets longer methods, and wide feature tables generate them.
+        .config("spark.sql.codegen.hugeMethodLimit", 8000)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

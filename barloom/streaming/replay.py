@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import quote
 from barloom.streaming.job import StreamJob
-from barloom.workspace import finished_tables, make_folder, move_folder, save_table, subfolders
+from barloom.workspace import finished_tables, make_folder, move_folder, subfolders, write_table
 
 WAVE = "wave"
 MIN_WAVES = 3
@@ -39,7 +39,7 @@ def replay(waves: DataFrame, job: StreamJob, streams: Sequence[str] = ("true",))
     """
     spark, staged, landing = job.spark, f"{job.folder}/staged", f"{job.folder}/landing"
     if "staged" not in finished_tables(spark, job.folder):
-        save_table(waves, staged, partition_by=[WAVE])
+        write_table(waves, staged, partition_by=[WAVE])
     make_folder(spark, landing)
     reader = spark.readStream.schema(waves.drop(WAVE).schema)
     stream = reduce(DataFrame.union, (reader.parquet(f"{landing}/*").where(rows) for rows in streams))

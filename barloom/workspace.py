@@ -45,10 +45,15 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return folder
 
 
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write `df` as the whole Parquet table at `path`, marked as finished whatever the session's defaults."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    df.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+
+
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write `df` as the whole Parquet table at `path` and return that table."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    """`write_table`, returning the table as read back."""
+    write_table(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,11 +8,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from barloom.operators.datasets import DatasetRecipe, check_series
 from barloom.plain_sql import MERGED_BARS
 from barloom.plans import cache_upkeep, cache_upkeep_sql, daily_features, datasets, ingest, ingest_sql
 from barloom.plans.market import FULL_DATASET, WHOLE_HISTORY_DATASET
+from barloom.sources.files import read_files, write_files
 from barloom.sources.symbol_csv import read_symbol_csv, write_symbol_csv
 from barloom.sources.tables import Tables
 from barloom.sources.versioned import REMOVED, VersionedTable
@@ -47,6 +49,16 @@ def test_extreme_numbers_and_odd_names_survive_the_export(spark, tmp_path, small
     assert_same(read_symbol_csv(spark, folder, rows.schema), rows, tolerance=0)
 
 
+def test_a_task_that_dies_inside_a_file_leaves_the_earlier_version(spark, tmp_path, small_arrow_batches):
+    def lines(text):
+        return spark.range(0, 500, 1, 1).selectExpr("'a.csv' AS file_name", f"{text} AS text")
+
+    write_files(lines("'old'"), str(tmp_path))
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        write_files(lines("IF(id < 400, 'new', raise_error('lost'))"), str(tmp_path))
+    assert_rows(read_files(spark.read, str(tmp_path)), [("a.csv", "old" * 500)])
+
+
 def test_a_dataset_run_replaces_its_own_targets_only(spark, awkward_dir, tmp_path):
     datasets.build_dataset(spark, awkward_dir, str(tmp_path))
     before = stamps(tmp_path)
