@@ -4,9 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from barloom.timeline import DAILY, INTRADAY, Timeline
+from barloom.timeline import DAILY, HOURLY, INTRADAY, Timeline
 
 # Task functions travel with the helpers they call, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["DAILY", "INTRADAY", "Timeline"]
+__all__ = ["DAILY", "HOURLY", "INTRADAY", "Timeline"]

@@ -28,6 +28,10 @@ class FeatureFamily(ABC):
         """How many earlier rows a result depends on."""
         return 0
 
+    @property
+    def column_names(self) -> list[str]:
+        return list(self.outputs(DAILY))
+
     def helpers(self, timeline: Timeline) -> dict[str, str]:
         """Intermediate columns and their SQL expressions."""
         return {}
@@ -60,14 +64,14 @@ def add_features(df: DataFrame, timeline: Timeline, *families: FeatureFamily) ->
     available = set()
     for family in families:
         require_columns(df, [name for name in (*timeline.columns, *family.inputs) if name not in available])
-        available.update(family.outputs(timeline))
+        available.update(family.column_names)
     require_distinct(available.union(df.columns))
     return transform_series(df, timeline, feature_stage(timeline, families))
 
 
 def only_features(df: DataFrame, timeline: Timeline, *families: FeatureFamily) -> DataFrame:
     """Like `add_features`, keeping only the keys, the time and the new columns."""
-    names = [name for family in families for name in family.outputs(timeline)]
+    names = [name for family in families for name in family.column_names]
     return add_features(df, timeline, *families).selectExpr(*map(quote, (*timeline.columns, *names)))
 
 
@@ -103,7 +107,7 @@ def _layers(families: Iterable[FeatureFamily]) -> list[list[FeatureFamily]]:
             layers.append([])
             produced = set()
         layers[-1].append(family)
-        produced.update(family.outputs(DAILY))
+        produced.update(family.column_names)
     return layers
 
 
@@ -121,7 +125,7 @@ def _add_layer(df: DataFrame, timeline: Timeline, families: Sequence[FeatureFami
     df = nan_to_null(df.drop(*stale) if stale else df, inputs)
     df = with_expressions(df, helpers)
     if scans:
-        windowed = {name: expression for name, expression in outputs.items() if " OVER (" in expression}
+        windowed = {name: expression for name, expression in outputs.items() if timeline.has_window(expression)}
         df = scan_series(df, timeline, scans, windowed)
         outputs |= passed_through(windowed)
     return df.selectExpr(*map(quote, kept), *aliased(outputs))

@@ -12,6 +12,7 @@ from barloom.features.offsets import TARGET_RETURN, ChangeEvents, Differences, L
 from barloom.features.stress import MarketRegimes
 from barloom.features.volatility import RelativeVolatility, Volatility, VolatilityRegimes
 from barloom.features.volume import VolumeActivity
+from barloom.functions.expressions import quote, without_nan
 from barloom.operators.chunking import Stage, transform_series
 from barloom.operators.cleaning import complete_rows, to_log_volume
 from barloom.timeline import DAILY, Timeline
@@ -90,4 +91,5 @@ def build_feature_matrix(dataset: DataFrame, recipe: FeatureRecipe, timeline: Ti
         return to_log_volume(df, recipe.volume) if recipe.volume else df
 
     stages = Stage(add_returns, lookback=1), feature_stage(timeline, recipe.families())
-    return complete_rows(transform_series(dataset, timeline, *stages))
+    untraded = f"({without_nan(quote(recipe.volume))} > 0) IS NOT TRUE" if recipe.volume else "false"
+    return complete_rows(transform_series(dataset, timeline, *stages, holes=untraded))

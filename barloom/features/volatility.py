@@ -11,7 +11,7 @@ from barloom.arguments import Names, RowCounts, as_names, as_windows, require_co
 from barloom.features.averages import QuartileBands
 from barloom.features.family import FeatureFamily, add_features, feature_stage, passed_through
 from barloom.features.offsets import TARGET_RETURN, LogReturns
-from barloom.functions.expressions import TIE, number, only_if, quote
+from barloom.functions.expressions import TIE, is_priced, number, only_if, quote
 from barloom.functions.sliding import rolling_correlations
 from barloom.functions.weighted import horizon, weighted_deviation
 from barloom.operators.chunking import Stage, transform_series
@@ -29,7 +29,10 @@ class Volatility(FeatureFamily):
 
     Volatility is the annualised, bias-corrected weighted standard deviation, null until w returns
     exist. A null return adds age and repeats the previous value. The ratio is null where the long
-    volatility is zero but for rounding. `gaps` is for `add_volatility_across_gaps`.
+    volatility is zero but for rounding.
+
+    The overlap of chunks is sized for returns that are rarely null. Where a long series can lack
+    them for thousands of rows, use `add_volatility_across_gaps`, which also supplies `gaps`.
     """
 
     def __init__(
@@ -145,7 +148,7 @@ def add_volatility_across_gaps(
     """Add `log_return` and its `Volatility` to chunked series whose prices may be null for long.
 
     A fixed overlap of rows could hold too few returns there. So returns come first, each with its
-    distance from the one before, and the overlap is then made of returns alone.
+    distance from the one before, and the overlap can then be made of returns alone.
     """
     require_columns(df, [*timeline.columns, price])
     volatility = feature_stage(timeline, [Volatility(TARGET_RETURN, spans, gaps="_gap")])
@@ -157,5 +160,5 @@ def add_volatility_across_gaps(
         return rows.selectExpr("*", f"_row - {last_observed} AS _gap").drop("_row")
 
     # A gap longer than this lookback comes out null, which is as good: nothing outlasts it.
-    returns = Stage(add_returns, volatility.lookback + 1)
-    return transform_series(df, timeline, returns, volatility._replace(history=is_observed)).drop("_gap")
+    stages = Stage(add_returns, volatility.lookback + 1), volatility._replace(history=is_observed)
+    return transform_series(df, timeline, *stages, holes=f"{is_priced(quote(price))} IS NOT TRUE").drop("_gap")

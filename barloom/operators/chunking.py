@@ -1,14 +1,14 @@
 """Windows over series that are too long for one task.
 
 A long series is cut at clock hours into chunks of about `Timeline.chunk_rows` rows. Each chunk
-also receives copies of the rows just before it, as many as the computation looks back, so it can
-be treated as a series of its own; the copies are dropped afterwards. Short series stay whole.
+also receives an overlap, copies of the rows just before it, so it can be treated as a series of
+its own; the overlap is dropped afterwards. Short series stay whole.
 
 Finding the cuts runs jobs while the plan is built: a count per series, and for the long ones a
 count per hour. Only those hourly counts, which the calendar bounds, ever meet in one task.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -36,21 +36,28 @@ class Stage(NamedTuple):
     history: str = "true"
 
 
-def transform_series(df: DataFrame, timeline: Timeline, *stages: Stage) -> DataFrame:
+def transform_series(df: DataFrame, timeline: Timeline, *stages: Stage, holes: str = "true") -> DataFrame:
     """Apply the stages in turn to every series, in chunks where the timeline asks for it.
 
-    Without long series all stages share one shuffle. With them, each stage is cut afresh, so a
-    stage may drop any number of rows without leaving the next one short of history.
+    A stage may drop rows or leave them without a value, and the next one must then look further
+    back. `holes` tells the input rows to which that can happen, together with at most one
+    neighbour. While they are rare, one shuffle with twice the overlap serves all stages. Otherwise
+    the result of each stage is written out and cut afresh.
     """
-    if timeline.chunk_rows is not None:
-        with _long_series(df, timeline) as long_series:
-            if long_series is not None:
-                return _transform_chunks(df, timeline, long_series, stages)
-        timeline = Timeline(timeline.keys, timeline.time)
-        df = _gather_distinct(df, timeline)
-    for stage in stages:
-        df = stage.transform(df, timeline)
-    return df
+    if timeline.chunk_rows is None:
+        return _apply(df, timeline, stages)
+    with _long_series(df, timeline) as long_series:
+        if long_series is None:
+            return _apply(_gather_distinct(df, _whole(timeline)), _whole(timeline), stages)
+        if len(stages) > 1:
+            lookback = sum(stage.lookback for stage in stages)
+            cuts = _Cuts(df, timeline, long_series, 2 * lookback, holes=holes)
+            if 2 * cuts.most_holes() <= lookback:
+                return cuts.transform(stages)
+        for stage in stages[:-1]:
+            cuts = _Cuts(df, timeline, long_series, stage.lookback, stage.history)
+            df = materialize(cuts.transform([stage]), "series-stage")
+        return _Cuts(df, timeline, long_series, stages[-1].lookback, stages[-1].history).transform(stages[-1:])
 
 
 def split_series(df: DataFrame, timeline: Timeline, lookback: int) -> tuple[DataFrame, Timeline]:
@@ -61,13 +68,56 @@ def split_series(df: DataFrame, timeline: Timeline, lookback: int) -> tuple[Data
     """
     with _long_series(df, timeline) as long_series:
         if long_series is not None:
-            return _split(df, timeline, long_series, lookback, "true"), _chunk_timeline(timeline)
+            return _Cuts(df, timeline, long_series, lookback).chunks(), _by_chunk(timeline)
     unsplit = f"0L AS {CHUNK}", f"false AS {IS_OVERLAP}", f"bigint(NULL) AS {SERIES_ROWS}"
-    return _gather_distinct(df, timeline).selectExpr("*", *unsplit), _chunk_timeline(timeline)
-
+    return _gather_distinct(df, _whole(timeline)).selectExpr("*", *unsplit), _by_chunk(timeline)
+
+
+class _Cuts:
+    """Where the rows of `df` go so that every chunk starts with `lookback` rows of history."""
+
+    def __init__(
+        self,
+        df: DataFrame,
+        timeline: Timeline,
+        long_series: DataFrame,
+        lookback: int,
+        history: str = "true",
+        holes: str = "false",
+    ):
+        self.df, self.timeline, self.history = df, timeline, history
+        hours = _count_hours(df.join(long_series, list(timeline.keys), "left_semi"), timeline, history, holes)
+        self.routes = materialize(_route_hours(hours, timeline, lookback), "chunk-routes")
+
+    def most_holes(self) -> int:
+        """The greatest number of holes in any chunk's overlap."""
+        overlaps = (
+            self.routes.where("_reach > _home")
+            .selectExpr("*", f"explode(sequence(_home + 1, _reach)) AS {CHUNK}")
+            .groupBy(*self.timeline.quoted_keys, CHUNK)
+            .agg(*named(_holes="sum(_holes)"))
+        )
+        return overlaps.selectExpr("coalesce(max(_holes), 0)").first()[0]
+
+    def chunks(self) -> DataFrame:
+        df, timeline, columns = self.df, self.timeline, list(map(quote, self.df.columns))
+        n_routes, most_repeats = self.routes.selectExpr("count(*)", "coalesce(max(_repeats), 0)").first()
+        if most_repeats > timeline.chunk_rows:
+            # A few repeats are cheapest to drop inside their chunk; a flood must shrink on the way.
+            df = df.dropDuplicates(list(timeline.columns))
+        destinations = "sequence(coalesce(_home, 0), coalesce(_reach, _home, 0))"
+        routed = (
+            df.selectExpr("*", f"{hour_number(quote(timeline.time))} AS _hour")
+            .join(broadcast_if_small(self.routes, n_routes), [*timeline.keys, "_hour"], "left")
+            .selectExpr(*columns, SERIES_ROWS, f"posexplode({destinations}) AS (_copy, {CHUNK})")
+            .selectExpr(*columns, CHUNK, f"_copy > 0 AS {IS_OVERLAP}", SERIES_ROWS)
+            .where(f"NOT {IS_OVERLAP} OR ({self.history})")
+        )
+        return _gather_distinct(routed, _by_chunk(timeline))
 
-def _chunk_timeline(timeline: Timeline) -> Timeline:
-    return Timeline((*timeline.keys, CHUNK), timeline.time)
+    def transform(self, stages: Sequence[Stage]) -> DataFrame:
+        transformed = _apply(self.chunks().drop(SERIES_ROWS), _by_chunk(self.timeline), stages)
+        return transformed.where(f"NOT {IS_OVERLAP}").drop(CHUNK, IS_OVERLAP)
 
 
 @contextmanager
@@ -79,67 +129,34 @@ def _long_series(df: DataFrame, timeline: Timeline) -> Iterator[DataFrame | None
         yield broadcast_if_small(keys, count) if count else None
 
 
-def _transform_chunks(
-    df: DataFrame, timeline: Timeline, long_series: DataFrame, stages: tuple[Stage, ...]
-) -> DataFrame:
-    for index, stage in enumerate(stages):
-        if index:
-            df = materialize(df, "series-stage")
-        chunks = _split(df, timeline, long_series, stage.lookback, stage.history).drop(SERIES_ROWS)
-        transformed = stage.transform(chunks, _chunk_timeline(timeline))
-        df = transformed.where(f"NOT {IS_OVERLAP}").drop(CHUNK, IS_OVERLAP)
-    return df
-
-
-def _split(df: DataFrame, timeline: Timeline, long_series: DataFrame, lookback: int, history: str) -> DataFrame:
-    long_rows = df.join(long_series, list(timeline.keys), "left_semi")
-    routes = materialize(_route_hours(long_rows, timeline, lookback, history), "chunk-routes")
-    n_routes, most_copies = routes.selectExpr("count(*)", "coalesce(max(_copies), 0)").first()
-    if most_copies > timeline.chunk_rows:
-        # A few copies are cheapest to drop inside their chunk; a flood must shrink before it gets there.
-        df = df.dropDuplicates(list(timeline.columns))
-    columns = list(map(quote, df.columns))
-    routed = (
-        df.selectExpr("*", f"{hour_number(quote(timeline.time))} AS _hour")
-        .join(broadcast_if_small(routes, n_routes), [*timeline.keys, "_hour"], "left")
-        .selectExpr(
-            *columns,
-            SERIES_ROWS,
-            f"posexplode(sequence(coalesce(_home, 0), coalesce(_reach, _home, 0))) AS (_copy, {CHUNK})",
-        )
-        .selectExpr(*columns, CHUNK, f"_copy > 0 AS {IS_OVERLAP}", SERIES_ROWS)
-    )
-    return _gather_distinct(routed.where(f"NOT {IS_OVERLAP} OR ({history})"), _chunk_timeline(timeline))
+def _count_hours(df: DataFrame, timeline: Timeline, history: str, holes: str) -> DataFrame:
+    """Per series and hour: its distinct rows, those that are history or holes, and the repeats."""
+    keys, time = timeline.quoted_keys, quote(timeline.time)
+    per_row = named(_history=f"bool_or({history})", _hole=f"bool_or({holes})", _repeats="count(*) - 1")
+    totals = named(_rows="count(*)", _history="count_if(_history)", _holes="count_if(_hole)", _repeats="sum(_repeats)")
+    return df.groupBy(*keys, time).agg(*per_row).groupBy(*keys, *named(_hour=hour_number(time))).agg(*totals)
 
 
-def _route_hours(df: DataFrame, timeline: Timeline, lookback: int, history: str) -> DataFrame:
-    """Per series and hour: the chunk that it belongs to (`_home`), the last chunk that needs it as
-    overlap (`_reach`), and how many rows of its own chunk are repeats (`_copies`)."""
-    keys, time = timeline.quoted_keys, quote(timeline.time)
-    hours = Timeline(timeline.keys, "_hour")
-    in_reach = (
-        f"PARTITION BY {', '.join(keys)} ORDER BY _history_before "
-        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {max(lookback - 1, 0)} FOLLOWING"
-    )
+def _route_hours(counts: DataFrame, timeline: Timeline, lookback: int) -> DataFrame:
+    """Give each hour the chunk that it belongs to (`_home`) and the last one that needs it as
+    overlap (`_reach`). `_repeats` becomes the total of its whole chunk."""
+    hours, keys = Timeline(timeline.keys, "_hour"), ", ".join(timeline.quoted_keys)
+    in_reach = f"ORDER BY _history_before RANGE BETWEEN UNBOUNDED PRECEDING AND {max(lookback - 1, 0)} FOLLOWING"
     return (
-        df.groupBy(*keys, time)
-        .agg(*named(_copies="count(*) - 1", _is_history=f"bool_or({history})"))
-        .groupBy(*keys, *named(_hour=hour_number(time)))
-        .agg(*named(_rows="count(*)", _history="count_if(_is_history)", _copies="sum(_copies)"))
-        .selectExpr(
+        counts.selectExpr(
             "*",
             f"coalesce({hours.earlier('sum(_rows)')}, 0) DIV {timeline.chunk_rows} AS _home",
             f"coalesce({hours.earlier('sum(_history)')}, 0) AS _history_before",
             f"{hours.overall('sum(_rows)')} AS {SERIES_ROWS}",
         )
         # The last chunk that looks back beyond the start of an hour needs the hour before it.
-        .selectExpr("*", f"max(_home) OVER ({in_reach}) AS _looks_beyond")
+        .selectExpr("*", f"max(_home) OVER (PARTITION BY {keys} {in_reach}) AS _looks_beyond")
         .selectExpr(
-            *keys,
-            "_hour",
+            *map(quote, hours.columns),
             "_home",
             f"{hours.lag('_looks_beyond', -1)} AS _reach",
-            f"sum(_copies) OVER (PARTITION BY {', '.join(keys)}, _home) AS _copies",
+            f"sum(_repeats) OVER (PARTITION BY {keys}, _home) AS _repeats",
+            "_holes",
             SERIES_ROWS,
         )
     )
@@ -148,5 +165,19 @@ def _route_hours(df: DataFrame, timeline: Timeline, lookback: int, history: str)
 def _gather_distinct(df: DataFrame, timeline: Timeline) -> DataFrame:
     """Shuffle by series and drop repeated times, on the sort that the windows need anyway."""
     time = quote(timeline.time)
-    marked = timeline.gather(df).selectExpr("*", f"{timeline.lag(time)} <=> {time} AS _repeats")
-    return marked.where("NOT _repeats").drop("_repeats")
+    marked = timeline.gather(df).selectExpr("*", f"{timeline.lag(time)} <=> {time} AS _is_repeat")
+    return marked.where("NOT _is_repeat").drop("_is_repeat")
+
+
+def _whole(timeline: Timeline) -> Timeline:
+    return Timeline(timeline.keys, timeline.time)
+
+
+def _by_chunk(timeline: Timeline) -> Timeline:
+    return Timeline((*timeline.keys, CHUNK), timeline.time)
+
+
+def _apply(df: DataFrame, timeline: Timeline, stages: Sequence[Stage]) -> DataFrame:
+    for stage in stages:
+        df = stage.transform(df, timeline)
+    return df

@@ -66,6 +66,7 @@ def summarize_series(
     It yields any number of rows as dictionaries of the fields in `schema`; absent fields are
     null. The result has the timeline's keys in front.
     """
+    timeline.require_whole()
     keys, values = timeline.keys, [f"_value_{index}" for index in range(len(columns))]
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)

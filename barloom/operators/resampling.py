@@ -1,4 +1,4 @@
-"""Moving series to a coarser interval."""
+"""Other views of the same series: at a coarser interval, or adjusted for dividends."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from barloom.arguments import require_columns
 from barloom.functions.expressions import is_missing, named, only_if, quote
-from barloom.operators.cleaning import nan_to_null
+from barloom.operators.cleaning import nan_to_null, with_expressions
 from barloom.timeline import Timeline
 
 # The prices that come from a period's first or last bar that has them.
@@ -58,3 +58,9 @@ def merge_bars(parts: DataFrame, period: Sequence[str]) -> DataFrame:
         totals[f"{price}_at"] = f"{edge}({price}_at)"
     present = {name: totals[name] for name in parts.columns if name in totals}
     return parts.groupBy(*map(quote, period)).agg(*named(**present))
+
+
+def adjust_prices(bars: DataFrame) -> DataFrame:
+    """Scale each bar by `adj_close / close_px`, so that its close becomes the adjusted close."""
+    scaled = {name: f"{name} * try_divide(adj_close, close_px)" for name in ("open_px", "high_px", "low_px")}
+    return nan_to_null(with_expressions(bars, scaled | {"close_px": "adj_close"}).drop("adj_close"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.expressions import quote
+from barloom.functions.expressions import named, quote
 
 LANE = "_lane"
 MAX_BROADCAST_ROWS = 1_000_000
@@ -35,18 +35,19 @@ def assign_lanes(
     rows in `few` are copied to each of its lanes. Other keys have one lane and nothing is copied.
     A row's lane follows from its content, so a retried task deals the same way.
     """
-    sizes = many.groupBy(*map(quote, keys)).agg(F.expr("count(*) AS _size"))
+    hot_keys = {f"_hot_{place}": quote(key) for place, key in enumerate(keys)}
+    sizes = many.groupBy(*named(**hot_keys)).agg(*named(_size="count(*)"))
     # Fewer than N keys can each hold more than 1/N of the rows, which bounds the broadcast.
     fair_share = sizes.selectExpr(f"sum(_size) / {MAX_BROADCAST_ROWS}").scalar()
     hot = F.broadcast(
         sizes.where(f"_size > {lane_rows}")
         .where(F.col("_size") > fair_share)
-        .selectExpr(*map(quote, keys), f"ceil(_size / {lane_rows}) AS _lanes")
+        .selectExpr(*hot_keys, f"ceil(_size / {lane_rows}) AS _lanes")
     )
+    is_hot = F.expr(" AND ".join(f"{key} <=> {hot_key}" for hot_key, key in hot_keys.items()))
 
     def with_lane(df: DataFrame, lane: str) -> DataFrame:
-        sized = df.join(hot, list(keys), "left")
-        return sized.selectExpr(*map(quote, df.columns), f"{lane} AS {LANE}")
+        return df.join(hot, is_hot, "left").selectExpr(*map(quote, df.columns), f"{lane} AS {LANE}")
 
     content = f"xxhash64({', '.join(map(quote, many.columns))})"
     return (

@@ -6,7 +6,7 @@ from barloom.defaults import POLICY_RATE
 from barloom.operators.alignment import align_series, with_indicators
 from barloom.operators.cleaning import traded
 from barloom.operators.datasets import DatasetRecipe
-from barloom.operators.resampling import month_end_values
+from barloom.operators.resampling import adjust_prices, month_end_values, roll_up_bars
 from barloom.operators.runs import find_gaps
 from barloom.plans.market import ALL_SERIES, MARKET_SYMBOLS, markets, prices_and_indicators
 from barloom.sources.tables import Tables
@@ -44,6 +44,12 @@ def resample_month_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_end_values(prices_and_indicators(tables.daily_bars, tables.indicator_obs), ALL_SERIES, "obs_value")
 
 
+def weekly_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dividend-adjusted bars for each week from Monday, for analyses that want less noise than daily bars have."""
+    days = adjust_prices(Tables(spark, data_dir).daily_bars).selectExpr("*", "trunc(dt, 'WEEK') AS week_start")
+    return roll_up_bars(days, ["symbol", "week_start"], "dt").drop("open_px_at", "close_px_at")
+
+
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of home market days on which a symbol has no price, as ranges to download again."""
     tables = Tables(spark, data_dir)

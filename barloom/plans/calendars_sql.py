@@ -25,6 +25,14 @@ MONTH_END_VALUES = month_ends(
     "series_kind, series",
 )
 
+_ADJUSTED = {name: clean(f"{name}_px * (adj_close / nullif(close_px, 0))") for name in ("open", "high", "low")}
+
+ADJUSTED_WEEKS = f"""
+    SELECT symbol, date_trunc('week', dt)::DATE AS week_start, arg_min({_ADJUSTED['open']}, dt) AS open_px,
+           max({_ADJUSTED['high']}) AS high_px, min({_ADJUSTED['low']}) AS low_px,
+           arg_max({clean('adj_close')}, dt) AS close_px, coalesce(sum(volume), 0)::BIGINT AS volume, count(*) AS n_bars
+    FROM daily_bars GROUP BY ALL"""
+
 PRICE_GAPS = """
     SELECT symbol, min(dt) AS gap_start, max(dt) AS gap_end, count(*) AS n_days
     FROM (SELECT symbol, dt, coalesce(isnan(adj_close), true) AS is_missing,

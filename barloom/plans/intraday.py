@@ -20,18 +20,20 @@ from barloom.features import (
     only_features,
     returns_of,
 )
-from barloom.functions.expressions import named, text
+from barloom.functions.expressions import hour_start, named, text
 from barloom.operators.alignment import with_indicators
 from barloom.operators.asof import join_asof
-from barloom.operators.cleaning import blank_non_finite, blank_unpriced, nan_to_null, priced, to_log_volume
+from barloom.operators.cleaning import blank_non_finite, blank_unpriced, nan_to_null, priced, to_log_volume, traded
 from barloom.operators.profiling import approximate_quantiles
 from barloom.operators.resampling import roll_up_bars
 from barloom.operators.stationarity import dickey_fuller
 from barloom.plans.market import BENCHMARK, MARKET_SYMBOLS
 from barloom.sources.tables import BAR_VALUES, Tables
-from barloom.timeline import INTRADAY, Timeline
+from barloom.timeline import HOURLY, INTRADAY, Timeline
 from barloom.workspace import materialize
 
+IS_BENCHMARK = f"symbol = {text(BENCHMARK)}"
+
 
 def build_features_intraday(spark: SparkSession, data_dir: str, *, timeline: Timeline = INTRADAY) -> DataFrame:
     """The feature matrix of every intraday series, from its own prices and volumes alone."""
@@ -39,6 +41,22 @@ def build_features_intraday(spark: SparkSession, data_dir: str, *, timeline: Tim
     return build_feature_matrix(bars, FeatureRecipe("price", volume="volume"), timeline)
 
 
+def build_features_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature matrix of hourly bars against the benchmark, on the hours in which both have a price.
+
+    The calendar bounds an hourly series, so it needs no chunks.
+    """
+    bars = priced(Tables(spark, data_dir).intraday_bars).select("symbol", "ts", "adj_close", "volume").distinct()
+    hours = roll_up_bars(bars.selectExpr("*", f"{hour_start('ts')} AS hour_start"), HOURLY.columns)
+    benchmark = hours.where(IS_BENCHMARK).selectExpr("hour_start", "adj_close AS benchmark")
+    dataset = (
+        traded(hours.where(f"NOT {IS_BENCHMARK}"))
+        .join(benchmark, "hour_start")
+        .selectExpr(*HOURLY.columns, "adj_close AS price", "volume", "benchmark")
+    )
+    return build_feature_matrix(HOURLY.gather(dataset), FeatureRecipe("price", "benchmark", volume="volume"), HOURLY)
+
+
 def intraday_returns_lags(spark: SparkSession, data_dir: str, *, timeline: Timeline = INTRADAY) -> DataFrame:
     """Log returns between consecutive priced bars, and their lags."""
     return only_features(priced(_prices(spark, data_dir)), timeline, LogReturns(target="adj_close"), Lags("log_return"))
@@ -129,6 +147,5 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _beside_benchmark(prices: DataFrame) -> DataFrame:
-    is_benchmark = f"symbol = {text(BENCHMARK)}"
-    benchmark = prices.where(is_benchmark).selectExpr("ts AS benchmark_ts", "adj_close AS benchmark").distinct()
-    return join_asof(prices.where(f"NOT {is_benchmark}").distinct(), benchmark, "ts", "benchmark_ts")
+    benchmark = prices.where(IS_BENCHMARK).selectExpr("ts AS benchmark_ts", "adj_close AS benchmark").distinct()
+    return join_asof(prices.where(f"NOT {IS_BENCHMARK}").distinct(), benchmark, "ts", "benchmark_ts")

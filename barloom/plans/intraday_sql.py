@@ -1,6 +1,6 @@
 """What the jobs of `intraday` return, in DuckDB SQL."""
 
-from barloom.plain_sql import BY_SECOND, CLEAN_BAR, FEED, IS_PRICED, clean, extend, flag, pick
+from barloom.plain_sql import BY_SECOND, CLEAN_BAR, FEED, IS_PRICED, Ordered, clean, extend, flag, pick
 from barloom.plans.feature_matrix_sql import feature_matrix
 
 _KEYS = "symbol, ts"
@@ -10,6 +10,15 @@ FEATURE_MATRIX = feature_matrix(
     f"SELECT symbol, ts, adj_close AS price, volume FROM {FEED} WHERE {IS_PRICED}", BY_SECOND
 )
 
+_HOURLY_DATASET = f"""
+    WITH hours AS (
+        SELECT symbol, date_trunc('hour', ts) AS hour_start, arg_max(adj_close, ts) AS price, sum(volume) AS volume
+        FROM {FEED} WHERE {IS_PRICED} GROUP BY ALL)
+    SELECT own.*, future.price AS benchmark FROM hours own JOIN hours future USING (hour_start)
+    WHERE own.symbol <> 'HOME=F' AND future.symbol = 'HOME=F' AND own.volume > 0"""
+
+HOURLY_FEATURE_MATRIX = feature_matrix(_HOURLY_DATASET, Ordered("symbol", "hour_start"), ["benchmark"])
+
 RETURNS = pick(extend(f"SELECT * FROM {FEED} WHERE {IS_PRICED}", BY_SECOND.returns("adj_close")), "log_return", _KEYS)
 
 LAGGED_RETURNS = extend(RETURNS, BY_SECOND.lags(["log_return"]))

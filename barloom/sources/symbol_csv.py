@@ -42,8 +42,8 @@ def write_dated_csv(rows: DataFrame, folder: str, headers: DataFrame | None = No
 def write_symbol_csv(rows: DataFrame, folder: str, symbols: DataFrame | None = None) -> None:
     """Write or replace `{symbol}.csv` for each symbol in `rows`, and touch no other file.
 
-    `symbols` may list those and others. The others get a file with only the header, so that an
-    earlier version of their data cannot linger.
+    If given, `symbols` lists all of those and possibly others. The others get a file with only the
+    header, so that an earlier version of their data cannot linger.
     """
     file_name, headers = "symbol || '.csv' AS file_name", None
     if symbols is not None:

@@ -11,9 +11,8 @@ from barloom.sources.tables import BAR_VALUES, SCHEMAS, Tables
 from barloom.sources.versioned import VersionedTable
 from barloom.streaming.job import StreamJob
 from barloom.streaming.replay import in_arrival_order, replay
-from barloom.workspace import output_folder
-
-HOUR_KEY = ["symbol", "hour_start"]
+from barloom.timeline import HOURLY
+from barloom.workspace import cached, output_folder
 
 
 def distinct_bars(feed: DataFrame, disorder: str = "2 hours") -> DataFrame:
@@ -72,7 +71,7 @@ class HourlyBars(StreamJob):
             "symbol string, hour_start timestamp_ntz, open_px double, high_px double, low_px double, close_px double, "
             "volume bigint, n_bars bigint, open_px_at timestamp_ntz, close_px_at timestamp_ntz"
         )
-        self.hours = self.table("hours", fields, HOUR_KEY)
+        self.hours = self.table("hours", fields, HOURLY.columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return distinct_bars(stream.select("symbol", "ts", *self.VALUES, "received_at"))
@@ -94,8 +93,8 @@ class BenchmarkAlignment(StreamJob):
         hour = "symbol string, hour_start timestamp_ntz"
         closes = f"{hour}, adj_close double, adj_close_at timestamp_ntz, n_bars bigint"
         aligned = f"{hour}, price double, benchmark double, n_bars bigint, n_benchmark_bars bigint"
-        self.closes = self.table("closes", closes, HOUR_KEY)
-        self.aligned = self.table("aligned", aligned, HOUR_KEY)
+        self.closes = self.table("closes", closes, HOURLY.columns)
+        self.aligned = self.table("aligned", aligned, HOURLY.columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return distinct_bars(priced(stream).select("symbol", "ts", "adj_close", "received_at"))
@@ -122,7 +121,7 @@ def stream_hourly_bars(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Build hourly bars from the feed, corrected as late bars arrive."""
     job = HourlyBars(spark, output_folder(spark, out_dir, "hourly-bars"))
     replay(feed_waves(Tables(spark, data_dir), *job.VALUES), job)
-    return job.hours.read().select(*HOUR_KEY, *job.VALUES, "n_bars")
+    return job.hours.read().select(*HOURLY.columns, *job.VALUES, "n_bars")
 
 
 def stream_align_benchmark(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,6 +132,6 @@ def stream_align_benchmark(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _fold_into_hours(bars: DataFrame, hours: VersionedTable, version: int) -> None:
-    bars = bars.selectExpr("*", f"{hour_start('ts')} AS hour_start")
-    new = roll_up_bars(bars, HOUR_KEY)
-    hours.commit(merge_bars(new.unionByName(hours.lookup(new, "hour_start", before=version)), HOUR_KEY), version)
+    with cached(roll_up_bars(bars.selectExpr("*", f"{hour_start('ts')} AS hour_start"), HOURLY.columns)) as new:
+        reopened = hours.lookup(new, "hour_start", before=version)
+        hours.commit(merge_bars(new.unionByName(reopened), HOURLY.columns), version)

@@ -19,6 +19,7 @@ class Timeline:
     they must not occur.
 
     The window methods take and return Spark SQL expressions. All of them count rows, not days.
+    They refuse a timeline with chunks, so that no long series lands in one task by accident.
     """
 
     keys: Names = ("symbol",)
@@ -38,6 +39,11 @@ class Timeline:
     def quoted_keys(self) -> list[str]:
         return [quote(key) for key in self.keys]
 
+    def require_whole(self) -> None:
+        """Raise unless each series may be held by a single task."""
+        if self.chunk_rows is not None:
+            raise ValueError("this step needs each series in one task, so its timeline cannot have chunks")
+
     def gather(self, df: DataFrame) -> DataFrame:
         """Shuffle each series into one partition, which all later windows and groupings reuse."""
         return spread(df, self.keys) if self.keys else df
@@ -72,10 +78,16 @@ class Timeline:
         """`aggregate` over the whole series."""
         return self._over(aggregate, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
+    @staticmethod
+    def has_window(expression: str) -> bool:
+        return " OVER (" in expression
+
     def _over(self, function: str, frame: str = "") -> str:
+        self.require_whole()
         partition = f"PARTITION BY {', '.join(self.quoted_keys)} " if self.keys else ""
         return f"{function} OVER ({partition}ORDER BY {quote(self.time)} {frame})"
 
 
 DAILY = Timeline("symbol", "dt")
+HOURLY = Timeline("symbol", "hour_start")
 INTRADAY = Timeline("symbol", "ts", chunk_rows=40_000)

@@ -147,8 +147,8 @@ def _feed(random):
     start = datetime(2023, 3, 9, 22)
     scattered = {int(i): (None, NAN, 0.0, -4.0)[i % 4] for i in random.integers(900, size=25)}
     rows = [
-        *series("HOME=F", 3200, start, 150, scattered | dict.fromkeys(range(1200, 1300), 50.0)),
-        *series("PLAIN", 900, start - timedelta(hours=3), 500, scattered | {5: INF}),
+        *series("HOME=F", 3200, start, 200, scattered | dict.fromkeys(range(1200, 1300), 50.0)),
+        *series("PLAIN", 900, start - timedelta(hours=3), 700, scattered | {5: INF}),
         *series("BURST", 400, start + timedelta(days=2), 2),
         *series("CONSTANT", 300, start, 900, prices=[0.1] * 300),
         *series("UNPRICED", 30, start, 900, prices=[None] * 30),
@@ -174,7 +174,7 @@ def _downloads(daily):
         *fetch(3, 2, days("PLAIN", WEEKDAYS[-5:], 61.5)),
         *fetch(4, 2, days("PLAIN", [*WEEKDAYS[-2:], None], 62.5)),
         *fetch(5, 1, stored("HOLES")[80:100]),
-        *fetch(6, 1, days("SUSPENDED", WEEKDAYS[150:170], 1e-5, 10**7)),
+        *fetch(6, 1, days("SUSPENDED", WEEKDAYS[150:170], 1e-7, 10**7)),
         *fetch(7, 1, days("SINGLE", WEEKDAYS[300:301], 3.0)),
         *fetch(8, 3, days("SINGLE", WEEKDAYS[300:301], NAN)),
         *fetch(10, 1, days("NEW", WEEKDAYS[400:420], 12.0)),

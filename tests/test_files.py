@@ -14,6 +14,8 @@ from barloom.operators.datasets import DatasetRecipe, check_series
 from barloom.plain_sql import MERGED_BARS
 from barloom.plans import cache_upkeep, cache_upkeep_sql, daily_features, datasets, ingest, ingest_sql
 from barloom.plans.market import FULL_DATASET, WHOLE_HISTORY_DATASET
+from barloom.sources import requests
+from barloom.sources.cache import read_folder
 from barloom.sources.files import read_files, write_files
 from barloom.sources.symbol_csv import read_symbol_csv, write_symbol_csv
 from barloom.sources.tables import Tables
@@ -138,6 +140,16 @@ def test_fetched_requests_are_cached_once(spark, awkward_dir, tmp_path):
     assert stamps(tmp_path / "cache") == before
 
 
+def test_fetched_files_later_serve_the_same_bars(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    asked = spark.sql("SELECT 1L AS request_id, 'SUSPENDED' AS symbol, date(NULL) start_date, date(NULL) end_date")
+    for status in ("fetched", "cached"):
+        outcome = requests.serve(asked, read_folder(spark.read, str(tmp_path)), tables.bar_downloads, str(tmp_path))
+        assert_rows(outcome.select("status", "n_rows"), [(status, 20)])
+    served = requests.cached_bars(asked, read_folder(spark.read, str(tmp_path))).drop("request_id")
+    assert_same(served, tables.bar_downloads.where("symbol = 'SUSPENDED'").select(served.columns).distinct(), 0)
+
+
 def test_a_cache_scan_sets_aside_what_it_cannot_read(spark, awkward_dir, tmp_path):
     cache_upkeep.scan_bars_csv(spark, awkward_dir, str(tmp_path))
     problems = f"SELECT file_name, status AS problem FROM ({cache_upkeep_sql.FILE_AUDIT}) WHERE n_good + n_bad = 0"

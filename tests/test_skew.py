@@ -9,17 +9,30 @@ import pyarrow as pa
 import pytest
 
 from barloom import INTRADAY
-from barloom.features import Lags, LogReturns, Volatility, add_features, add_volatility_across_gaps
+from barloom.features import (
+    FeatureRecipe,
+    Lags,
+    LogReturns,
+    Volatility,
+    add_features,
+    add_volatility_across_gaps,
+    build_feature_matrix,
+)
+from barloom.models.splits import with_next_value
 from barloom.operators.asof import join_asof
 from barloom.operators.chunking import CHUNK, IS_OVERLAP, SERIES_ROWS, split_series
+from barloom.operators.lead_lag import autocorrelations
+from barloom.operators.stationarity import integration_orders
 from barloom.partitioning import LANE, assign_lanes, fan_out
 from barloom.plans import intraday, intraday_sql
+from barloom.workspace import materialize
 from tests.brute_force import assert_rows
 from tests.compare import assert_matches_sql, assert_same
 
 SMALL_CHUNKS = replace(INTRADAY, chunk_rows=150)
 WHOLE = replace(INTRADAY, chunk_rows=None)
 START = datetime(2023, 3, 10)
+NOISY_PRICES = np.exp(np.random.default_rng(0).normal(0, 0.1, 3000))
 
 CHUNKED_JOBS = {
     intraday.build_features_intraday: intraday_sql.FEATURE_MATRIX,
@@ -32,10 +45,12 @@ CHUNKED_JOBS = {
 }
 
 
-def ticks(spark, prices, minutes=7):
-    times = [START + timedelta(minutes=minutes * i) for i in range(len(prices))]
-    table = pa.table({"symbol": ["HOT"] * len(prices), "ts": times, "price": pa.array(prices, pa.float64())})
-    return spark.createDataFrame(table, "symbol string, ts timestamp_ntz, price double")
+def ticks(spark, prices, **columns):
+    """One series with ten bars an hour."""
+    times = [START + timedelta(minutes=6 * i) for i in range(len(prices))]
+    values = {name: pa.array(column, pa.float64()) for name, column in {"price": prices, **columns}.items()}
+    fields = ", ".join(["symbol string, ts timestamp_ntz", *(f"{name} double" for name in values)])
+    return spark.createDataFrame(pa.table({"symbol": ["HOT"] * len(prices), "ts": times, **values}), fields)
 
 
 @pytest.mark.parametrize("job", CHUNKED_JOBS, ids=lambda job: job.__name__)
@@ -51,7 +66,7 @@ def test_chunks_need_no_broadcast(spark, awkward_dir, monkeypatch, no_automatic_
 
 
 def test_chunks_stay_small_beside_a_flood_of_copies(spark):
-    series = ticks(spark, range(3000), minutes=6)
+    series = ticks(spark, range(3000))
     flood = series.where("price = 1234").selectExpr("*", "explode(sequence(1, 1500))").drop("col")
     rows, _ = split_series(series.union(flood), SMALL_CHUNKS, lookback=25)
     sizes = rows.groupBy(CHUNK, IS_OVERLAP, SERIES_ROWS).count()
@@ -60,20 +75,43 @@ def test_chunks_stay_small_beside_a_flood_of_copies(spark):
     assert_rows(sizes, own + overlap)
 
 
-def test_volatility_carries_over_chunks_without_any_return(spark):
-    prices = np.exp(np.random.default_rng(0).normal(0, 0.1, 3000))
-    prices[300:1500] = math.nan
-    prices[1600:2900:2] = math.nan
-    series, spans = ticks(spark, prices), (3, 5)
+@pytest.fixture(params=["rare", "long"])
+def holes(request, monkeypatch):
+    """Which of 3,000 rows lack a value. Only long runs of them may cost a pass through a written table."""
+    written, rows = [], np.arange(3000)
+
+    def recording_materialize(df, label):
+        written.append(label)
+        return materialize(df, label)
+
+    monkeypatch.setattr("barloom.operators.chunking.materialize", recording_materialize)
+    yield rows % 37 < 2 if request.param == "rare" else (rows > 300) & ((rows < 1500) | (rows % 2 == 0) & (rows < 2900))
+    assert ("series-stage" in written) == (request.param == "long")
+
+
+def test_volatility_carries_over_missing_prices(spark, holes):
+    series, spans = ticks(spark, np.where(holes, math.nan, NOISY_PRICES)), (3, 5)
     expected = add_features(series, WHOLE, LogReturns(target="price"), Volatility("log_return", spans))
     assert_same(add_volatility_across_gaps(series, SMALL_CHUNKS, "price", spans), expected, tolerance=1e-13)
 
 
+def test_the_matrix_looks_back_over_untraded_rows(spark, holes):
+    series = ticks(spark, NOISY_PRICES, volume=np.where(holes, 0, NOISY_PRICES[::-1] * 1000))
+    recipe = FeatureRecipe(volume="volume", windows=(3, 5))
+    assert_same(build_feature_matrix(series, recipe, SMALL_CHUNKS), build_feature_matrix(series, recipe, WHOLE), 1e-13)
+
+
 def test_chunks_refuse_to_look_ahead(spark):
     with pytest.raises(ValueError, match="look ahead"):
         add_features(ticks(spark, [1]), SMALL_CHUNKS, Lags("price", -1))
 
 
+@pytest.mark.parametrize("operator", [autocorrelations, integration_orders, with_next_value])
+def test_steps_on_whole_series_refuse_series_that_may_be_long(spark, operator):
+    with pytest.raises(ValueError, match="one task"):
+        operator(ticks(spark, [1]), INTRADAY, "price")
+
+
 @pytest.mark.parametrize("strictly_before", [False, True])
 @pytest.mark.parametrize("keyed", [False, True])
 @pytest.mark.parametrize("kind", ["date", "timestamp_ntz"])
