@@ -5,10 +5,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from barloom.jobs import all_jobs
-from barloom.session import local_session
+from barloom.session import local_session, submitted_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{arguments.job} writes no files of its own; use --save for its result")
         options["out_dir"] = arguments.out_dir
 
-    spark = local_session(arguments.cores) if arguments.cores else SparkSession.builder.appName("barloom").getOrCreate()
+    spark = local_session(arguments.cores) if arguments.cores else submitted_session()
     result = job(spark, arguments.data_dir, **options)
     if arguments.save:
         result.write.format(arguments.format).option("header", True).save(arguments.save)

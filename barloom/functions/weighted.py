@@ -6,6 +6,7 @@ arrays hold whole series one after another; `position` counts each one's rows fr
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,8 +25,8 @@ def horizon(span: int) -> int:
 
 def weighted_mean(position: np.ndarray, values: np.ndarray, *, span: int) -> list[np.ndarray]:
     """The weighted mean, defined from a series' first observation."""
-    rows, _, _, deviation = _observe(position, values, None, span)
-    return [_hold(position, rows, values[rows] - deviation[1])]
+    seen = _observe(position, values, None, span)
+    return [_hold(position, seen.rows, values[seen.rows] - seen.old_share * seen.surprise)]
 
 
 def weighted_deviation(
@@ -36,32 +37,44 @@ def weighted_deviation(
     `gaps` gives each observation's distance in rows from the one before, for input from which
     rows with missing values were left out.
     """
-    rows, count, old, (surprise, _) = _observe(position, values, gaps, span)
+    rows, count, old, surprise = _observe(position, values, gaps, span)
     new = 1 - old
-    # Both recurrences add only non-negative terms, so flat runs and long gaps cancel nothing.
-    scatter = _previous(_recur(old, old * new * surprise**2))
+    # The biased variance, and its correction: one minus the sum of the squared shares of weight.
+    # Both recurrences add only non-negative terms, so flat runs cancel nothing.
+    biased = _previous(_recur(old, old * new * surprise**2))
     correction = _previous(_recur(old**2, 2 * old * new))
-    variance = (scatter + new * surprise**2) / (old * correction + 2 * new)
+    # Their last step is taken with `old` divided out, since a long gap makes it vanish.
+    variance = (biased + new * surprise**2) / (old * correction + 2 * new)
     variance[(count < span) | (span == 1)] = np.nan
     return [_hold(position, rows, scale * np.sqrt(variance))]
 
 
-def _observe(position, values, gaps, span):
-    """Per observation: its row, its rank in the series, the share of weight left to the earlier
-    ones, and its distance from the weighted mean before and after it joins them."""
+class _Observations(NamedTuple):
+    """Per known value: its row, its number within the series, the share of weight that stays with
+    the earlier ones, and its distance from their weighted mean."""
+
+    rows: np.ndarray
+    number: np.ndarray
+    old_share: np.ndarray
+    surprise: np.ndarray
+
+
+def _observe(position: np.ndarray, values: np.ndarray, gaps: np.ndarray | None, span: int) -> _Observations:
     rows = np.flatnonzero(np.isfinite(values))
     index = np.arange(len(rows))
-    opens = np.diff(rows - position[rows], prepend=-2) != 0
-    count = index - np.maximum.accumulate(index * opens) + 1
+    series_start = rows + 1 - position[rows]
+    is_first = np.diff(series_start, prepend=-1) != 0
+    count = index - np.maximum.accumulate(index * is_first) + 1
 
     ages = np.diff(rows, prepend=0) if gaps is None else np.nan_to_num(gaps[rows], nan=np.inf)
-    fade = np.where(opens, 0.0, decay(span) ** ages)
+    fade = np.where(is_first, 0.0, decay(span) ** ages)
     weight = _recur(fade, np.ones(len(rows)))
-    old = fade * _previous(weight) / weight
+    old_share = fade * _previous(weight) / weight
 
+    # Following the distance from the mean, not the mean, keeps any level out of the rounding.
     step = np.diff(values[rows], prepend=0.0)
-    after = _recur(old, old * step)
-    return rows, count, old, (step + _previous(after), after)
+    above_mean = _recur(old_share, old_share * step)
+    return _Observations(rows, count, old_share, step + _previous(above_mean))
 
 
 def _recur(factor: np.ndarray, inflow: np.ndarray) -> np.ndarray:

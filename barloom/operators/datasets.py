@@ -15,6 +15,7 @@ from barloom.arguments import Names, as_names
 from barloom.functions.expressions import is_missing, named, quote, without_nan
 from barloom.operators.alignment import align_series, shared_calendar, with_indicators
 from barloom.operators.cleaning import complete_rows, in_date_range, traded
+from barloom.timeline import DAILY
 
 log = logging.getLogger(__name__)
 
@@ -132,28 +133,34 @@ def count_row_losses(
     )
 
 
-def compare_datasets(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per symbol of either side: `outcome`, `n_before`, `n_after` and the new `last_dt`."""
+def describe_changes(old: DataFrame, touched: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What becomes of each dataset if, on the `touched` symbols and dates, `fresh` rows replace the `old`.
+
+    Returns per symbol with rows before or after: `outcome`, `n_before`, `n_after` and the new `last_dt`.
+    """
+    key = list(DAILY.columns)
+    values = f"struct({', '.join(quote(name) for name in old.columns if name not in key)})"
+    replacements = fresh.selectExpr(*key, f"{values} AS fresh")
+    patch = touched.selectExpr(*key, "true AS is_touched").join(replacements, key, "left")
     outcome = """
         CASE WHEN n_before = 0 THEN 'created'
              WHEN n_after = 0 THEN 'removed'
              WHEN is_equal THEN 'kept'
              ELSE 'rewritten'
         END"""
+    totals = named(
+        n_before="count(old)",
+        n_after="count(new)",
+        last_dt="max(IF(new IS NULL, NULL, dt))",
+        is_equal="bool_and(old <=> new)",
+    )
     return (
-        old.selectExpr("*", "false AS _is_new")
-        .unionByName(new.selectExpr("*", "true AS _is_new"))
-        .groupBy(*map(quote, old.columns))
-        .agg(*named(_before="count_if(NOT _is_new)", _after="count_if(_is_new)"))
+        old.selectExpr(*key, f"{values} AS old")
+        .join(patch, key, "full")
+        .selectExpr("*", "IF(is_touched, fresh, old) AS new")
         .groupBy("symbol")
-        .agg(
-            *named(
-                n_before="sum(_before)",
-                n_after="sum(_after)",
-                last_dt="max(IF(_after > 0, dt, NULL))",
-                is_equal="bool_and(_before = _after)",
-            )
-        )
+        .agg(*totals)
+        .where("n_before + n_after > 0")
         .selectExpr("symbol", f"{outcome} AS outcome", "n_before", "n_after", "last_dt")
     )
 

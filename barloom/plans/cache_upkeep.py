@@ -17,7 +17,7 @@ def scan_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
     files = cache.read_folder(spark.read, f"{out_dir}/files")
     write_table(cache.bad_lines(files), f"{out_dir}/quarantine")
     write_table(cache.unusable_files(files), f"{out_dir}/unusable")
-    return cache.good_lines(files).select(*cache.CACHED_BAR_COLUMNS)
+    return cache.good_lines(files).select("file_name", "file_key", *cache.READ_COLUMNS)
 
 
 def audit_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,7 @@ def audit_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold the overlapping files into the table `bars/`; invalid lines go to `quarantine/`."""
-    files, out_dir = Tables(spark, data_dir).cache_files, output_folder(spark, out_dir, "cache-table")
+    files = Tables(spark, data_dir).cache_files
+    out_dir = output_folder(spark, out_dir, "cache-table")
     write_table(cache.bad_lines(files), f"{out_dir}/quarantine")
     return save_table(cache.consolidate(files), f"{out_dir}/bars")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import specs
-from barloom.operators.datasets import DatasetRecipe, assemble_dataset, check_series, compare_datasets, count_row_losses
+from barloom.operators.datasets import DatasetRecipe, assemble_dataset, check_series, count_row_losses, describe_changes
 from barloom.plans.market import FULL_DATASET, ONE_YEAR_DATASET, PRICE_DATASET, WHOLE_HISTORY_DATASET
 from barloom.sources.downloads import current_bars, overlay
 from barloom.sources.symbol_csv import read_symbol_csv, write_dated_csv, write_symbol_csv
@@ -42,7 +42,8 @@ def dataset_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the datasets of the stored bars, then rewrite only those that the downloads change."""
-    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "refreshed-datasets")
+    tables = Tables(spark, data_dir)
+    out_dir = output_folder(spark, out_dir, "refreshed-datasets")
     save_datasets(tables, WHOLE_HISTORY_DATASET, out_dir)
     return rewrite_changed(tables, WHOLE_HISTORY_DATASET, out_dir)
 
@@ -53,16 +54,12 @@ def build_datasets_from_specs(spark: SparkSession, data_dir: str, out_dir: str |
     A listed series without rows in range is left out of its dataset, and a spec whose target has no
     bars yields only a header. Both are reported in `omissions/`.
     """
-    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "spec-datasets")
+    tables = Tables(spark, data_dir)
+    out_dir = output_folder(spark, out_dir, "spec-datasets")
     wanted, bars, observations = tables.dataset_specs, tables.daily_bars, tables.indicator_obs
     stored = tables.stored_bars
     listed = materialize(specs.listed_series(wanted, stored, observations), "listed-series")
-
-    unknown_targets = wanted.selectExpr("spec_id", "'target' AS series_role", "target_symbol AS series").join(
-        bars.selectExpr("symbol AS series").distinct(), "series", "left_anti"
-    )
-    omitted = listed.where("NOT has_rows").select("spec_id", "series_role", "series")
-    write_table(omitted.unionByName(unknown_targets), f"{out_dir}/omissions")
+    write_table(specs.omissions(wanted, listed, bars), f"{out_dir}/omissions")
 
     layouts = specs.spec_layouts(wanted, listed)
     rows = materialize(specs.spec_rows(layouts, bars, stored, observations), "spec-rows")
@@ -71,7 +68,7 @@ def build_datasets_from_specs(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def save_datasets(tables: Tables, recipe: DatasetRecipe, folder: str) -> DataFrame:
-    """Write one file per target, warning of listed series without rows. Returns the unsaved plan."""
+    """Write one file per target, warning of listed series without rows. Returns the dataset."""
     sources = tables.daily_bars, tables.market_bars, tables.indicator_obs
     dataset = assemble_dataset(check_series(recipe, *sources), *sources)
     write_symbol_csv(dataset, folder, recipe.target_bars(tables.daily_bars))
@@ -87,15 +84,15 @@ def rewrite_changed(tables: Tables, recipe: DatasetRecipe, folder: str) -> DataF
     """
     stored, market_bars, observations = tables.daily_bars, tables.market_bars, tables.indicator_obs
     downloaded = materialize(current_bars(tables.bar_downloads), "downloaded-bars")
-    merged = overlay(stored, downloaded)
 
     def dataset(bars: DataFrame) -> DataFrame:
         return assemble_dataset(recipe, bars, market_bars, observations)
 
-    outcomes = materialize(compare_datasets(dataset(stored), dataset(merged)), "refresh-outcomes")
+    outcomes = materialize(describe_changes(dataset(stored), downloaded, dataset(downloaded)), "refresh-outcomes")
     changed = outcomes.where("outcome != 'kept'").select("symbol")
     newcomers = recipe.target_bars(downloaded).select("symbol").subtract(stored.select("symbol").distinct())
-    write_symbol_csv(dataset(merged.join(changed, "symbol", "left_semi")), folder, changed.union(newcomers))
+    merged = overlay(stored, downloaded).join(changed, "symbol", "left_semi")
+    write_symbol_csv(dataset(merged), folder, changed.union(newcomers))
     return outcomes
 
 

@@ -18,7 +18,8 @@ def download_bars_cached(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns each request's status and row count. Those that brought nothing are also listed in
     `unserved/`; they never stop the others.
     """
-    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "downloads")
+    tables = Tables(spark, data_dir)
+    out_dir = output_folder(spark, out_dir, "downloads")
     outcomes = requests.serve(tables.download_requests, tables.cache_files, tables.bar_downloads, f"{out_dir}/cache")
     outcomes = save_table(outcomes, f"{out_dir}/outcomes")
     write_table(outcomes.where("status IN ('failed', 'empty')"), f"{out_dir}/unserved")
@@ -69,7 +70,8 @@ def upsert_restated_bars(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def sink_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the daily bars as one CSV file per symbol, and return them as read back."""
-    bars, out_dir = Tables(spark, data_dir).daily_bars, output_folder(spark, out_dir, "bars-csv")
+    bars = Tables(spark, data_dir).daily_bars
+    out_dir = output_folder(spark, out_dir, "bars-csv")
     write_symbol_csv(bars, out_dir)
     return read_symbol_csv(spark, out_dir, bars.schema)
 

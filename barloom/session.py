@@ -1,12 +1,17 @@
-"""A Spark session for running on one machine."""
+"""Spark sessions for the command line and the tests."""
 
 import os
 
 from pyspark.sql import SparkSession
 
 
+def submitted_session() -> SparkSession:
+    """The session that `spark-submit` has configured."""
+    return SparkSession.builder.appName("barloom").config("spark.ui.enabled", "false").getOrCreate()
+
+
 def local_session(cores: int | None = None, memory: str = "4g") -> SparkSession:
-    """Start or reuse a local session. On a cluster, let `spark-submit` configure the session."""
+    """Start or reuse a session on this machine."""
     cores = cores or os.cpu_count()
     return (
         SparkSession.builder.master(f"local[{cores}]")

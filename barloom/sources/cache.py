@@ -8,15 +8,16 @@ instead. All functions take a table of files with at least `file_name` and `csv_
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from barloom.functions.expressions import named, only_if, quote
+from barloom.functions.expressions import aliased, named, only_if, quote
 from barloom.sources.files import read_files, write_files
+from barloom.sources.symbol_csv import TITLES
 
 DATE_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 NAME_SHAPE = f"(?s)(.+)_{DATE_SHAPE}_{DATE_SHAPE}[.]csv"
 DECIMAL_SHAPE = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
 VOLUME_SHAPE = "[+-]?[0-9]+([.]0)?"
 
-CACHED_BAR_COLUMNS = ("file_name", "file_key", "dt", "adj_close", "volume")
+READ_COLUMNS = ("dt", "adj_close", "volume")
 
 
 def cache_file_name(symbol: str, start: str, end: str) -> str:
@@ -110,43 +111,38 @@ def _inspect(files: DataFrame) -> DataFrame:
     )
 
 
-def _parse(files: DataFrame) -> DataFrame:
-    """One row per line after the header, or one with a null `is_good` for a file with a problem."""
-    kept = [*(quote(name) for name in files.columns if name != "csv_text"), "file_key", "problem"]
+def _split(files: DataFrame) -> DataFrame:
+    """One row per line after the header, with its `fields` and the three that matter as text.
+
+    A file with a problem gives one row without fields.
+    """
     body = only_if("problem IS NULL", "transform(slice(lines, 2, size(lines)), line -> split(line, ','))")
-    date, price, volume = (f"get(fields, {place})" for place in ("date_at", "price_at", "volume_at"))
+    places = {f"{name}_at": f"int(array_position(header, '{TITLES[name]}')) - 1" for name in READ_COLUMNS}
+    texts = {f"{name}_text": f"get(fields, {name}_at)" for name in READ_COLUMNS}
+    return (
+        _inspect(files)
+        .selectExpr("* EXCEPT (header)", "size(header) AS width", *aliased(places))
+        .selectExpr("* EXCEPT (lines)", f"posexplode_outer({body}) AS (place, fields)")
+        .selectExpr("*", "place + 2 AS line_no", *aliased(texts))
+    )
 
-    def typed(text: str, shape: str, value: str) -> str:
-        return only_if(f"{text} RLIKE {_whole(shape)}", f"try_cast({value})")
 
-    is_good = f"""
+def _parse(files: DataFrame) -> DataFrame:
+    """The typed lines with `is_good`, which is null on the row of a file with a problem."""
+    values = {
+        "dt": only_if(f"dt_text RLIKE {_whole('(?!0000)' + DATE_SHAPE)}", "try_cast(dt_text AS DATE)"),
+        "adj_close": only_if(f"adj_close_text RLIKE {_whole(DECIMAL_SHAPE)}", "try_cast(adj_close_text AS DOUBLE)"),
+        "volume": only_if(
+            f"volume_text RLIKE {_whole(VOLUME_SHAPE)}", "try_cast(substring_index(volume_text, '.', 1) AS BIGINT)"
+        ),
+    }
+    is_good = """
         size(fields) = width AND dt IS NOT NULL
-        AND (adj_close IS NOT NULL OR {price} = '') AND (volume IS NOT NULL OR {volume} = '')"""
-    whole_volume = f"substring_index({volume}, '.', 1)"
+        AND (adj_close IS NOT NULL OR adj_close_text = '')
+        AND (volume IS NOT NULL OR volume_text = '')"""
+    kept = [*map(quote, files.drop("csv_text").columns), "file_key", "problem", "line_no", "fields", *values]
     return (
-        _inspect(files)
-        .selectExpr(
-            *kept,
-            "lines",
-            "size(header) AS width",
-            "int(array_position(header, 'Date')) - 1 AS date_at",
-            "int(array_position(header, 'Adj Close')) - 1 AS price_at",
-            "int(array_position(header, 'Volume')) - 1 AS volume_at",
-        )
-        .selectExpr("* EXCEPT (lines)", f"posexplode_outer({body}) AS (place, fields)")
-        .selectExpr(
-            "*",
-            f"{typed(date, f'(?!0000){DATE_SHAPE}', f'{date} AS DATE')} AS dt",
-            f"{typed(price, DECIMAL_SHAPE, f'{price} AS DOUBLE')} AS adj_close",
-            f"{typed(volume, VOLUME_SHAPE, f'{whole_volume} AS BIGINT')} AS volume",
-        )
-        .selectExpr(
-            *kept,
-            "place + 2 AS line_no",
-            "fields",
-            "dt",
-            "adj_close",
-            "volume",
-            f"{only_if('problem IS NULL', is_good)} AS is_good",
-        )
+        _split(files)
+        .selectExpr("*", *aliased(values))
+        .selectExpr(*kept, f"{only_if('problem IS NULL', is_good)} AS is_good")
     )

@@ -117,6 +117,6 @@ def serve(requests: DataFrame, files: DataFrame, downloads: DataFrame, cache_dir
 
 def cached_bars(requests: DataFrame, files: DataFrame) -> DataFrame:
     """The bars that the cache holds for each request, under its `request_id` and original symbol."""
-    lines = cache.good_lines(files).select("file_name", "dt", "adj_close", "volume")
+    lines = cache.good_lines(files).select("file_name", *cache.READ_COLUMNS)
     named_requests = resolve(requests).select("request_id", "symbol", "file_name")
     return fan_out(named_requests, lines, ["file_name"]).drop("file_name")

@@ -88,7 +88,8 @@ def stream_upsert_bars(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_dataset_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an aligned dataset of the downloaded bars, including corrections that withdraw a row."""
-    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "live-dataset")
+    tables = Tables(spark, data_dir)
+    out_dir = output_folder(spark, out_dir, "live-dataset")
     job = DatasetRows(spark, out_dir, LIVE_DATASET, tables.market_bars, tables.indicator_obs)
     _replay_downloads(tables, job)
     return job.dataset.read()

@@ -77,7 +77,7 @@ class VolumeSpikes(StreamJob):
     An alert cannot be taken back, so a bar that arrives after a later bar of its symbol goes to
     `late_bars` and takes no part. `levels` carries each symbol's last time, weighted mean and total
     weight from batch to batch. That state enters a batch as one more row of the series, so even a
-    single symbol's share of a batch can be split over tasks.
+    single symbol's share of a batch can be split over tasks. Batches must follow the order of arrival.
     """
 
     SPAN = max(VOLUME_SPANS)

@@ -12,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 
 from barloom.operators.datasets import DatasetRecipe, check_series
 from barloom.plain_sql import MERGED_BARS
-from barloom.plans import cache_upkeep, cache_upkeep_sql, daily_features, datasets, ingest, ingest_sql
+from barloom.plans import cache_upkeep, cache_upkeep_sql, daily_features, datasets, feature_matrix, ingest, ingest_sql
 from barloom.plans.market import FULL_DATASET, WHOLE_HISTORY_DATASET
 from barloom.sources import requests
 from barloom.sources.cache import read_folder
@@ -169,6 +169,8 @@ def test_rejected_symbols_are_listed(spark, awkward_dir, tmp_path):
     daily_features.log_returns(spark, awkward_dir, str(tmp_path))
     rejected = spark.read.parquet(f"{tmp_path}/rejected").select("symbol", "n_bad")
     assert_rows(rejected, [("HOLES", 6), ("ZERO", 1), ("INFINITE", 1), ("UNPRICED", 40), ("WEEKENDS", 2)])
+    feature_matrix.build_features(spark, awkward_dir, str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/rejected").select("symbol"), [("ZERO",), ("INFINITE",)])
 
 
 @pytest.mark.parametrize(
