@@ -9,7 +9,7 @@ from barloom.arguments import require_columns, require_distinct
 from barloom.functions.expressions import aliased, quote
 from barloom.operators.chunking import Stage, transform_series
 from barloom.operators.cleaning import nan_to_null, with_expressions
-from barloom.operators.per_series import Scan, scan_series
+from barloom.operators.per_series import POSITION, Scan, scan_series
 from barloom.timeline import DAILY, Timeline
 
 
@@ -126,6 +126,6 @@ def _add_layer(df: DataFrame, timeline: Timeline, families: Sequence[FeatureFami
     df = with_expressions(df, helpers)
     if scans:
         windowed = {name: expression for name, expression in outputs.items() if timeline.has_window(expression)}
-        df = scan_series(df, timeline, scans, windowed)
+        df = scan_series(with_expressions(df, windowed | {POSITION: timeline.position()}), scans)
         outputs |= passed_through(windowed)
     return df.selectExpr(*map(quote, kept), *aliased(outputs))

@@ -84,12 +84,17 @@ def build_feature_matrix(dataset: DataFrame, recipe: FeatureRecipe, timeline: Ti
     The features of a row include that row's own `log_return`. They can predict the next row's
     return; predicting the same row's would leak the answer.
     """
+    return complete_rows(derive_features(dataset, recipe, timeline))
+
+
+def derive_features(dataset: DataFrame, recipe: FeatureRecipe, timeline: Timeline, *extra: FeatureFamily) -> DataFrame:
+    """`build_feature_matrix` with the incomplete rows kept, and with the columns of any `extra` families."""
     require_columns(dataset, [*timeline.columns, *recipe.inputs])
 
     def add_returns(df: DataFrame, series: Timeline) -> DataFrame:
         df = add_features(df, series, LogReturns(recipe.exogenous, target=recipe.target, strict=True))
         return to_log_volume(df, recipe.volume) if recipe.volume else df
 
-    stages = Stage(add_returns, lookback=1), feature_stage(timeline, recipe.families())
+    stages = Stage(add_returns, lookback=1), feature_stage(timeline, [*recipe.families(), *extra])
     untraded = f"({without_nan(quote(recipe.volume))} > 0) IS NOT TRUE" if recipe.volume else "false"
-    return complete_rows(transform_series(dataset, timeline, *stages, holes=untraded))
+    return transform_series(dataset, timeline, *stages, holes=untraded)

@@ -58,13 +58,18 @@ def in_date_range(start: date | None = None, end: date | None = None, time: str
     return f"({quote(time)} >= DATE '{start}' AND {quote(time)} < DATE '{end}')"
 
 
-def complete_rows(df: DataFrame) -> DataFrame:
-    """The rows without null or NaN in any column. Infinities stay."""
+def is_complete(df: DataFrame) -> str:
+    """The condition that no column of `df` is null or NaN. Infinities count as values."""
     floats = _floats(df)
     values = [without_nan(quote(name)) if name in floats else quote(name) for name in df.columns]
+    return " AND ".join(f"{value} IS NOT NULL" for value in values)
+
+
+def complete_rows(df: DataFrame) -> DataFrame:
+    """The rows without a missing value in any column."""
     # One test per column, not `dropna`: the optimiser restates a condition on many columns for
     # every combination of their aliases, which on a feature matrix exhausts any memory.
-    return df.where(" AND ".join(f"{value} IS NOT NULL" for value in values))
+    return df.where(is_complete(df))
 
 
 def _floats(df: DataFrame) -> list[str]:

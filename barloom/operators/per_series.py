@@ -4,7 +4,7 @@ Both hold a whole series in memory at a time, so the series must be bounded: by
 by `barloom.operators.chunking`.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barloom.functions.expressions import quote
-from barloom.operators.cleaning import with_expressions
 from barloom.timeline import Timeline
 
+POSITION = "_position"
+
 
 class Scan(NamedTuple):
     """`kernel(position, *inputs)` returns one array per output, with NaN for null both ways."""
@@ -27,12 +28,12 @@ class Scan(NamedTuple):
     outputs: tuple[str, ...]
 
 
-def scan_series(df: DataFrame, timeline: Timeline, scans: Iterable[Scan], windows: Mapping[str, str]) -> DataFrame:
-    """Add the window columns, then the outputs of all scans in one Arrow pass.
+def scan_series(df: DataFrame, scans: Iterable[Scan]) -> DataFrame:
+    """Add the outputs of all scans in one Arrow pass. A scan may read those of earlier ones.
 
-    A scan may read the outputs of earlier ones. Only the inputs cross over to Python, straight
-    from the windows' shuffle and sort. Spark forgets both behind a Python step, so any window
-    that is added afterwards costs another shuffle.
+    The column `POSITION` must come from `Timeline.position`, with no row moved or dropped since;
+    the pass fails if it finds otherwise. Only the inputs cross over to Python. Spark forgets
+    partitioning and order behind a Python step, so a window added afterwards costs a new shuffle.
     """
     steps = list({scan.outputs: tuple(scan) for scan in scans}.values())
     produced = [name for _, _, outputs in steps for name in outputs]
@@ -49,9 +50,9 @@ def scan_series(df: DataFrame, timeline: Timeline, scans: Iterable[Scan], window
     # A result depends on the rows before it. Marking that keeps filters from moving below the scan.
     result_type = StructType([StructField(name, DoubleType()) for name in produced])
     scanner = F.arrow_udf(run_scans, result_type).asNondeterministic()
-    arguments = ", ".join(f"double({value})" for value in [timeline.position(), *map(quote, sources)])
-    ordered = with_expressions(df, {**windows, "_scan": f"struct({arguments})"})
-    return ordered.withColumn("_scan", scanner("_scan")).selectExpr("* EXCEPT (_scan)", "_scan.*")
+    arguments = ", ".join(f"double({quote(name)})" for name in (POSITION, *sources))
+    scanned = df.withColumn("_scan", scanner(F.expr(f"struct({arguments})")))
+    return scanned.selectExpr("* EXCEPT (_scan)", "_scan.*")
 
 
 def summarize_series(

@@ -5,7 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from barloom import DAILY, INTRADAY, Timeline
 from barloom.features import (
@@ -26,6 +26,7 @@ from barloom.features import (
     build_feature_matrix,
 )
 from barloom.operators.cleaning import complete_rows
+from barloom.operators.per_series import POSITION, Scan, scan_series
 from barloom.operators.price_checks import accepted_series
 from tests.awkward_tables import ALL_DAYS, panel, walk
 from tests.compare import assert_same
@@ -194,6 +195,12 @@ def test_a_later_filter_does_not_shorten_the_history(spark):
     assert_same(volatility.where(f"dt >= DATE '{ALL_DAYS[390]}'"), volatility.toArrow().sort_by("dt")[390:])
 
 
+def test_a_scan_refuses_rows_that_are_out_of_order(spark):
+    rows = panel(spark, x=[1.0, 2, 3], **{POSITION: [1, 3, 2]}).coalesce(1)
+    with pytest.raises(PythonException, match="out of order"):
+        scan_series(rows, [Scan(lambda position, x: [x], ("x",), ("copy",))]).collect()
+
+
 def test_the_columns_of_a_matrix_can_be_renamed_and_filtered(spark):
     matrix = build_feature_matrix(dataset(spark), RECIPE)
     renamed = matrix.toDF(*(f"new_{name}" for name in matrix.columns))

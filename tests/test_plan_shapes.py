@@ -31,6 +31,7 @@ def plan_of(capsys):
         (diagnostics.cross_correlation, 1, 0),
         (diagnostics.return_autocorrelation, 1, 0),
         (feature_matrix.build_features, 1, 1),
+        (feature_matrix.feature_screening, 1, 2),
         (intraday.build_features_intraday, 1, 1),
         (single_steps.volume_momentum, 1, 0),
     ],

@@ -10,6 +10,8 @@ from barloom.jobs import all_jobs
 from barloom.plans import daily_features_sql, single_steps
 from tests.compare import assert_matches_sql
 
+README = Path(__file__).parents[1] / "README.md"
+
 
 @pytest.mark.parametrize("name", [name for name in all_jobs() if not hasattr(single_steps, name)])
 def test_tables_without_rows(spark, empty_dir, name):
@@ -36,9 +38,12 @@ def test_an_output_folder_needs_a_job_that_writes(capsys):
     assert "use --save" in capsys.readouterr().err
 
 
+def test_the_readme_lists_every_job():
+    assert [name for name in all_jobs() if f"`{name}`" not in README.read_text()] == []
+
+
 def test_the_examples_in_the_readme(spark, awkward_dir):
-    readme = Path(__file__).parents[1] / "README.md"
-    examples = re.findall(r"```python\n(.*?)```", readme.read_text(), re.DOTALL)
+    examples = re.findall(r"```python\n(.*?)```", README.read_text(), re.DOTALL)
     assert examples
     for example in examples:
         names = {"spark": spark, "data_dir": awkward_dir}

@@ -18,10 +18,10 @@ from barloom.features import (
     add_volatility_across_gaps,
     build_feature_matrix,
 )
-from barloom.models.splits import with_next_value
 from barloom.operators.asof import join_asof
 from barloom.operators.chunking import CHUNK, IS_OVERLAP, SERIES_ROWS, split_series
 from barloom.operators.lead_lag import autocorrelations
+from barloom.operators.runs import summarize_runs
 from barloom.operators.stationarity import integration_orders
 from barloom.partitioning import LANE, assign_lanes, fan_out
 from barloom.plans import intraday, intraday_sql
@@ -106,7 +106,7 @@ def test_chunks_refuse_to_look_ahead(spark):
         add_features(ticks(spark, [1]), SMALL_CHUNKS, Lags("price", -1))
 
 
-@pytest.mark.parametrize("operator", [autocorrelations, integration_orders, with_next_value])
+@pytest.mark.parametrize("operator", [autocorrelations, integration_orders, summarize_runs])
 def test_steps_on_whole_series_refuse_series_that_may_be_long(spark, operator):
     with pytest.raises(ValueError, match="one task"):
         operator(ticks(spark, [1]), INTRADAY, "price")
