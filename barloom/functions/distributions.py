@@ -32,14 +32,15 @@ def f_upper_tail(statistic: float, numerator_df: int, denominator_df: int) -> fl
 
 
 def _incomplete_beta(x: float, rest: float, a: float, b: float) -> float:
-    """The regularised incomplete beta function by its hypergeometric series; `rest` is 1 - x.
+    """The regularised incomplete beta function, for x below the mean; `rest` is 1 - x.
 
-    All terms are positive, and they shrink from the first while x lies below the mean.
+    Its continued fraction (NIST DLMF 8.17.22) is evaluated from the inside out, from a depth that
+    grows with the root of the larger parameter.
     """
-    total, term, n = 1.0, 1.0, 0
-    while term > 1e-17 * total:
-        term *= x * (a + b + n) / (a + 1 + n)
-        total += term
-        n += 1
+    fraction = 1.0
+    for m in range(20 + 2 * math.isqrt(int(max(a, b))), -1, -1):
+        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        fraction = 1 + odd / (1 + even / fraction)
     log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return total / a * math.exp(a * math.log(x) + b * math.log(rest) - log_beta)
+    return math.exp(a * math.log(x) + b * math.log(rest) - log_beta) / (a * fraction)

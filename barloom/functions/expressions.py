@@ -5,6 +5,7 @@ and for a feature matrix those calls alone take seconds.
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def number(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def day(value: date | str) -> str:
+    """A date literal, from a date or its ISO text."""
+    return f"DATE {text(str(value))}"
+
+
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """Arguments for `selectExpr`, from column names and their expressions."""
     return [f"{expression} AS {quote(name)}" for name, expression in expressions.items()]

@@ -26,8 +26,8 @@ MA_BOUND = 0.95
 
 # Grid points per coefficient by moving-average order: for the first look, and for each closer one.
 COARSE_POINTS = {0: 1, 1: 81, 2: 11}
-FINE_POINTS = 5
-REFINEMENTS = 4
+FINE_POINTS = 9
+REFINEMENTS = 2
 
 
 class _Candidate(NamedTuple):
@@ -131,21 +131,17 @@ def _invertible(grid: np.ndarray) -> np.ndarray:
 
 
 def _undo_moving_average(design: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    """Per (ma1, ma2), every column x turned into z with z[t] = x[t] - ma1 z[t-1] - ma2 z[t-2].
-
-    Multiplying the polynomial by its mirror image leaves only even powers, so each vector pass
-    doubles the distance that the recursion skips.
-    """
-    result = np.repeat(design.T[None], len(coefficients), axis=0)
-    first, second = coefficients.T[:, :, None, None]
-    skip = 1
-    while skip < len(design):
-        correction = -first * result[:, :, :-skip]
-        if second.any():
-            correction[:, :, skip:] += second * result[:, :, : -2 * skip]
-        result[:, :, skip:] += correction
-        first, second, skip = 2 * second - first**2, second**2, 2 * skip
-    return result.transpose(0, 2, 1)
+    """Per (ma1, ma2), the design with each column x turned into z[t] = x[t] - ma1 z[t-1] - ma2 z[t-2]."""
+    n_rows, width = design.shape
+    result = np.tile(design, len(coefficients))
+    first, second = np.repeat(coefficients, width, axis=0).T.copy()
+    has_second, previous, before_previous = second.any(), 0.0, 0.0
+    for row in result:
+        row -= first * previous
+        if has_second:
+            row -= second * before_previous
+        previous, before_previous = row, previous
+    return result.reshape(n_rows, -1, width).transpose(1, 0, 2)
 
 
 def _rms(errors: np.ndarray) -> float:

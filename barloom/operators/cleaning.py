@@ -1,4 +1,4 @@
-"""Projections and filters that settle what counts as missing."""
+"""Projections and filters that settle what counts as missing, traded or in range."""
 
 from collections.abc import Iterable, Mapping
 from datetime import date
@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
 from barloom import defaults
-from barloom.functions.expressions import aliased, is_finite, is_priced, only_if, quote, without_nan
+from barloom.functions.expressions import aliased, day, is_finite, is_priced, only_if, quote, without_nan
+
+# The range of a request or spec whose columns `start_date` and `end_date` may be null.
+START_OR_DEFAULT = f"coalesce(start_date, {day(defaults.START_DATE)})"
+END_OR_DEFAULT = f"coalesce(end_date, {day(defaults.END_DATE)})"
 
 
 def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -55,7 +59,7 @@ def to_log_volume(df: DataFrame, volume: str = "volume") -> DataFrame:
 def in_date_range(start: date | None = None, end: date | None = None, time: str = "dt") -> str:
     """The condition `start <= time < end`, with the default range for an open side."""
     start, end = start or defaults.START_DATE, end or defaults.END_DATE
-    return f"({quote(time)} >= DATE '{start}' AND {quote(time)} < DATE '{end}')"
+    return f"({quote(time)} >= {day(start)} AND {quote(time)} < {day(end)})"
 
 
 def is_complete(df: DataFrame) -> str:

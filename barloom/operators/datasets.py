@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom import defaults
 from barloom.arguments import Names, as_names
-from barloom.functions.expressions import is_missing, named, quote, without_nan
+from barloom.functions.expressions import day, is_missing, named, quote, without_nan
 from barloom.operators.alignment import align_series, shared_calendar, with_indicators
 from barloom.operators.cleaning import complete_rows, in_date_range, traded
 from barloom.timeline import DAILY
@@ -51,7 +51,7 @@ class DatasetRecipe:
         return bars.where(in_date_range(self.start, self.end))
 
     def observed(self, observations: DataFrame) -> DataFrame:
-        return observations.where(f"dt BETWEEN DATE '{self.start or date.min}' AND DATE '{self.end or date.max}'")
+        return observations.where(f"dt BETWEEN {day(self.start or date.min)} AND {day(self.end or date.max)}")
 
 
 def assemble_dataset(

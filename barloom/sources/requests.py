@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom import defaults
 from barloom.arguments import Names, as_names
 from barloom.functions.expressions import named
-from barloom.operators.cleaning import in_date_range
+from barloom.operators.cleaning import END_OR_DEFAULT, START_OR_DEFAULT, in_date_range
 from barloom.partitioning import fan_out
 from barloom.sources import cache
 from barloom.sources.downloads import current_bars
@@ -18,8 +17,6 @@ from barloom.workspace import materialize
 
 CALL = ["symbol", "start_date", "end_date"]
 IN_RANGE = "start_date <= dt AND dt < end_date"
-START_OR_DEFAULT = f"coalesce(start_date, DATE '{defaults.START_DATE}')"
-END_OR_DEFAULT = f"coalesce(end_date, DATE '{defaults.END_DATE}')"
 
 
 def select_bars(bars: DataFrame, symbols: Names, start: date | None = None, end: date | None = None) -> DataFrame:
