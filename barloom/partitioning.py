@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.expressions import named, quote
@@ -11,14 +11,17 @@ LANE = "_lane"
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by `keys` over all of the session's shuffle partitions.
 
     Adaptive execution sizes partitions by the bytes going in. That starves steps whose input is
     a few narrow columns and whose work is a fan-out or a hundred features, so the count is fixed.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, *map(quote, keys))
+    return df.repartition(shuffle_partitions(df.sparkSession), *map(quote, keys))
 
 
 def broadcast_if_small(df: DataFrame, counted_rows: int) -> DataFrame:

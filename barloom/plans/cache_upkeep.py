@@ -15,8 +15,9 @@ def scan_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = output_folder(spark, out_dir, "cache-scan")
     cache.lay_out(Tables(spark, data_dir).cache_files, f"{out_dir}/files")
     files = cache.read_folder(spark.read, f"{out_dir}/files")
-    write_table(cache.bad_lines(files), f"{out_dir}/quarantine")
-    write_table(cache.unusable_files(files), f"{out_dir}/unusable")
+    # Few rows come from many tasks here; rebalancing spares each task a tiny file of its own.
+    write_table(cache.bad_lines(files).hint("rebalance"), f"{out_dir}/quarantine")
+    write_table(cache.unusable_files(files).hint("rebalance"), f"{out_dir}/unusable")
     return cache.good_lines(files).select("file_name", "file_key", *cache.READ_COLUMNS)
 
 

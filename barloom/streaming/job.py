@@ -7,11 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barloom.partitioning import shuffle_partitions
 from barloom.sources.versioned import VersionedTable
 from barloom.workspace import cached
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamJob(ABC):
@@ -47,7 +49,9 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        # By default Spark looks up each new file with a task of its own, and a backlog has many.
+        with _setting(self.spark, LISTING_TASKS, shuffle_partitions(self.spark)):
+            self.start(stream, availableNow=True).awaitTermination()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -59,7 +63,7 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def _setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     previous = spark.conf.get(key)
     spark.conf.set(key, value)
     try:
