@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import named
-from barloom.llm.arrays import offsets_of, owners, ranges
+from barloom.llm.arrays import offsets_of, owners, ranges, scramble
 from barloom.llm.batches import flat_lists, sorted_groups
 from barloom.llm.candidates import gather_tiles, leader_groups, merge_labels, tiles
 from barloom.llm.components import components, with_component
@@ -32,30 +32,37 @@ class ProductCode:
 
     A vector passes a filter if its projection on that direction exceeds the cap's height, which
     lets `mean_passed` filters through on average. For a vector that would pass fewer than
-    `min_passed`, the cap is lowered until it passes that many.
+    `min_passed`, the cap is lowered until it passes that many. The filters of one code resemble each
+    other and tend to miss the same pairs, so `repeats` independent codes are drawn.
     """
 
     size: int
-    factors: int = 3
-    mean_passed: int = 48
-    min_passed: int = 48
+    factors: int = 4
+    mean_passed: int = 24
+    min_passed: int = 16
+    repeats: int = 4
     seed: int = 0
 
     @classmethod
     def for_rows(cls, n_rows: int) -> "ProductCode":
-        """A code with thousands of filters per row, so that unrelated rows seldom share one."""
-        return cls(size=math.ceil(math.cbrt(8_000 * max(n_rows, 100))))
+        """A code with thousands of filters per row, so that unrelated rows seldom share one.
+
+        At a cosine of exactly 0.95 it misses about one pair in 10,000 for 50,000 rows, and one in
+        300 for a billion. Closer pairs are missed far less often.
+        """
+        return cls(size=math.ceil((20_000 * max(n_rows, 100)) ** (1 / cls.factors)))
 
     @property
     def height(self) -> float:
         return -NormalDist(sigma=math.sqrt(self.factors)).inv_cdf(self.mean_passed / self.size**self.factors)
 
     def directions(self, dimension: int) -> np.ndarray:
-        """For each factor, its directions as columns."""
-        return np.random.default_rng([self.seed, dimension]).standard_normal((self.factors, dimension, self.size))
+        """For each repeat and factor, its directions as columns."""
+        shape = self.repeats, self.factors, dimension, self.size
+        return np.random.default_rng([self.seed, dimension]).standard_normal(shape)
 
     def decode(self, projections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From `unit vectors @ directions`, the row and the number of every filter passed.
+        """From `unit vectors @ directions` of one repeat, the row and the number of every filter passed.
 
         The factors are chosen one by one, each in descending order of projection. A partial choice
         is followed only while the best of the remaining factors can lift it above the cap, so the
@@ -144,9 +151,11 @@ def _list_filters(code: ProductCode, batches: Iterator[pa.RecordBatch]) -> Itera
         for dimension in np.unique(dimensions):
             alike, directions = np.flatnonzero(dimensions == dimension), code.directions(dimension)
             for part in np.array_split(alike, math.ceil(len(alike) / 256)):
-                rows, filters = code.decode(_unit_rows(values[starts[part, None] + np.arange(dimension)]) @ directions)
-                buckets = filters + dimension * code.size**code.factors
-                yield pa.record_batch({"id": ids[part[rows]], "bucket": buckets})
+                units = _unit_rows(values[starts[part, None] + np.arange(dimension)])
+                for number, factors in enumerate(directions, start=dimension * code.repeats):
+                    rows, filters = code.decode(units @ factors)
+                    buckets = scramble(filters) + np.uint64(number)
+                    yield pa.record_batch({"id": ids[part[rows]], "bucket": buckets.view(np.int64)})
 
 
 def _verify_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
