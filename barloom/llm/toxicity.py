@@ -27,7 +27,7 @@ from barloom.workspace import materialize
 
 STEM_LENGTHS = (4, 5)
 SLICE_BYTES = 3 * MEGABYTE
-# A feature needs this many documents, whose mean grade lies this many standard errors off the overall one.
+# A feature needs this many documents, whose grades lie this many standard errors off those of the sample.
 MIN_DOCUMENTS, MIN_DEVIATION = 3, 4.0
 LASSO, RIDGE = 0.2, 0.05
 
@@ -48,14 +48,15 @@ class SeverityModel:
         label: str = "toxic",
         *,
         split_flagged: bool = False,
+        toxic_weight: float = 5.0,
         max_rows: int = 30_000,
         max_features: int = 2_048,
     ) -> "SeverityModel":
         """Learn the grades 0, 1, 2, ... in `label` from a `labelled_sample` of at most `max_rows` documents.
 
         Spark picks the `max_features` features that go with the grade most clearly, and the driver
-        fits their weights. Negative labels are ignored. If no document has a grade above 0, every
-        text is rated 0.
+        fits their weights. A document above grade 0 counts `toxic_weight` times, as such are rare and
+        costly to miss. Negative labels are ignored. Without any grade above 0, every text is rated 0.
 
         Where labels only say clean or toxic, `split_flagged` adds a third grade: the toxic documents
         with more tell-tale features than the median one count as severe.
@@ -76,7 +77,8 @@ class SeverityModel:
         (columns, counts), grades = flat_lists(matrix["present"].combine_chunks()), matrix["label"].to_numpy()
         if split_flagged:
             grades = _split_flagged(owners(counts), columns, grades > 0)
-        return cls(features, *fit_ordinal(owners(counts), columns, grades, len(features)))
+        importance = np.where(grades > 0, toxic_weight, 1.0)
+        return cls(features, *fit_ordinal(owners(counts), columns, grades, importance, len(features)))
 
     def rate(self, text: Column | str) -> Column:
         """A struct of `severity` (the expected grade), `p_toxic` (of any grade above 0) and the median `grade`.
@@ -103,7 +105,7 @@ def drop_toxic(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def fit_ordinal(
-    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_features: int, steps: int = 500
+    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, importance: np.ndarray, n_features: int, steps: int = 500
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest penalised likelihood, given where the feature matrix has ones."""
     n_thresholds = grades.max(initial=0)
@@ -118,10 +120,11 @@ def fit_ordinal(
         scores, cuts = np.bincount(rows, weights[columns], len(grades)), np.r_[-np.inf, thresholds(), np.inf]
         at_least, above = sigmoid(scores - cuts[grades]), sigmoid(scores - cuts[grades + 1])
         # A grade's probability is at_least * (1 - above) * (1 - exp(-its gap)).
-        d_cuts = np.bincount(grades, 1 - at_least, len(cuts)) - np.bincount(grades + 1, above, len(cuts))
+        too_low, too_high = importance * (1 - at_least), importance * above
+        d_cuts = np.bincount(grades, too_low, len(cuts)) - np.bincount(grades + 1, too_high, len(cuts))
         d_gaps, widths = np.cumsum(d_cuts[-2:0:-1])[::-1], np.exp(gaps[1:])
-        d_gaps[1:] = widths * (d_gaps[1:] + np.bincount(grades)[1:-1] * np.exp(-widths) / np.expm1(-widths))
-        d_weights = np.bincount(columns, (at_least + above - 1)[rows], n_features)
+        d_gaps[1:] = widths * (d_gaps[1:] + np.bincount(grades, importance)[1:-1] * np.exp(-widths) / np.expm1(-widths))
+        d_weights = np.bincount(columns, (too_high - too_low)[rows], n_features)
         optimiser.step({"weights": d_weights + LASSO * np.sign(weights) + RIDGE * weights, "gaps": d_gaps})
     return weights, thresholds()
 
@@ -161,24 +164,31 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The hashes of the features whose documents' mean grade differs most clearly from the sample's."""
+    """The hashes of the features whose documents most clearly exceed some grade more or less often than all do."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             rows, columns, features = _occurrences(batch["text"])
-            totals = np.bincount(columns, batch["label"].to_numpy()[rows]).astype(np.int64)
-            yield pa.record_batch({"feature": features, "n": np.bincount(columns), "total": totals})
-
-    mean, deviation = sample.selectExpr("avg(label)", "stddev_pop(label)").first()
-    if not deviation:
+            grades = batch["label"].to_numpy()[rows]
+            above = {f"above_{k}": np.bincount(columns[grades > k], minlength=len(features)) for k in shares}
+            yield pa.record_batch({"feature": features, "n": np.bincount(columns), **above})
+
+    sizes = dict(sample.groupBy("label").count().collect())
+    shares = {
+        grade: sum(size for other, size in sizes.items() if other > grade) / sum(sizes.values())
+        for grade in sorted(sizes)[:-1]
+    }
+    if not shares:
         return np.empty(0, np.int64)
+    counts = ["n", *(f"above_{grade}" for grade in shares)]
+    errors = (f"abs(above_{grade} - n * {p}D) / sqrt(n * {p * (1 - p)}D)" for grade, p in shares.items())
     chosen = (
-        sample.mapInArrow(count, "feature bigint, n bigint, total bigint")
+        sample.mapInArrow(count, ", ".join(f"{name} bigint" for name in ("feature", *counts)))
         .groupBy("feature")
-        .agg(*named(n="sum(n)", total="sum(total)"))
-        .selectExpr("*", f"round(abs(total - n * {mean}D) / sqrt(n) / {deviation}D, 6) AS clarity")
-        .where(f"n >= {MIN_DOCUMENTS} AND clarity >= {MIN_DEVIATION}")
-        .orderBy(F.desc("clarity"), "feature")
+        .agg(*named(**{name: f"sum({name})" for name in counts}))
+        .selectExpr("*", f"greatest(0, {', '.join(errors)}) AS deviation")
+        .where(f"n >= {MIN_DOCUMENTS} AND deviation >= {MIN_DEVIATION}")
+        .orderBy(F.desc("deviation"), "feature")
         .limit(max_features)
     )
     return np.sort(chosen.toArrow()["feature"].to_numpy())
