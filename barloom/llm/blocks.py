@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.types import StructType
 
 from barloom.llm.arrays import offsets_of, run_bounds, stable_order
 from barloom.llm.batches import MEGABYTE, flat_bytes, text_slices
@@ -45,7 +46,7 @@ class Blocks:
         return self.rows.groupBy("block").applyInArrow(lambda rows: function(_restore(rows)), schema)
 
     def map_with(
-        self, answers: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+        self, answers: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
     ) -> DataFrame:
         """Apply `function` to the rows of each block and to its `answers`, which come in the order of `shard`."""
         both = self.rows.groupBy("block").cogroup(answers.repartition(self.count, "block").groupBy("block"))

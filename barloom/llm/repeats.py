@@ -18,6 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from barloom.llm.arrays import (
     changes,
@@ -40,6 +41,7 @@ PIECE_WINDOWS = 64
 CROWDED_PIECES = 30_000
 UNIQUE, SHARED, CROWDED = range(3)
 LAST_ID = np.iinfo(np.int64).max
+RESULT_FIELDS = "n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept_bytes binary, kept_text string"
 
 # `size` windows from `start` on, which equal those from `source` on in the same block.
 COPY = np.dtype([("start", np.uint32), ("source", np.uint32), ("size", np.uint8)])
@@ -84,12 +86,8 @@ def _find(texts: DataFrame, min_bytes: int, block_bytes: int, crowded_pieces: in
     repeats = by_shard(pieces, blocks.count).applyInArrow(
         lambda requests: search.judge_pieces(requests), f"{address}, copies array<binary>, starts binary, sizes binary"
     )
-    return blocks.map_with(
-        repeats,
-        search.cut_texts,
-        f"{texts.drop('text').schema.toNullable().toDDL()}, n_bytes bigint, "
-        "spans array<struct<start: bigint, end: bigint>>, kept_bytes binary, kept_text string",
-    )
+    fields = [*texts.drop("text").schema, *StructType.fromDDL(RESULT_FIELDS)]
+    return blocks.map_with(repeats, search.cut_texts, StructType(fields))
 
 
 class _Text:
