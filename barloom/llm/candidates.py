@@ -7,14 +7,14 @@ merged into one group, which each member enters once. A large group is dealt int
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from barloom.llm.sql import per_key
 from barloom.partitioning import spread
 
 
 def leader_groups(buckets: DataFrame) -> DataFrame:
     """Replace `bucket` by its `leader`, once per `id` and group. Buckets of a single id vanish."""
-    leaders = buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+    leaders = per_key(buckets, "bucket", leader="min(id)", last="max(id)")
     return buckets.join(leaders.where("leader < last"), "bucket").drop("bucket", "last").distinct()
 
 

@@ -8,6 +8,7 @@ gathers a node's neighbours: minima are pre-aggregated, and adaptive execution s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.sql import per_key
 from barloom.workspace import materialize
 
 
@@ -32,7 +33,7 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+    return per_key(edges, "high", least="min(low)").toDF(node, "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from barloom.llm.batches import flat_lists, sorted_groups
 from barloom.llm.candidates import gather_tiles, leader_groups, merge_labels, tiles
 from barloom.llm.components import components, with_component
 from barloom.llm.documents import one_row_per_id
+from barloom.llm.sql import per_key
 from barloom.partitioning import spread
 from barloom.workspace import materialize
 
@@ -114,7 +115,7 @@ def near_duplicate_vectors(
 
     filters = materialize(distinct.mapInArrow(partial(_list_filters, code), "id bigint, bucket bigint"), "filters")
     groups = materialize(leader_groups(filters), "groups")
-    sized = groups.join(groups.groupBy("leader").agg(*named(n_chunks=f"ceil(count(*) / {chunk_rows})")), "leader")
+    sized = groups.join(per_key(groups, "leader", n_chunks=f"ceil(count(*) / {chunk_rows})"), "leader")
     # A vector has at most as many leaders as it passes filters.
     described = distinct.join(groups.groupBy("id").agg(*named(leaders="collect_list(leader)")), "id")
     members = tiles(sized.join(described, "id"), "pmod(xxhash64(id), n_chunks)", "sequence(0, n_chunks - 1)")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barloom.arguments import Names, as_names
 from barloom.functions.expressions import named, quote
 from barloom.llm.components import components, with_component
+from barloom.llm.sql import per_key
 from barloom.workspace import materialize
 
 BITS = 64
@@ -70,7 +71,7 @@ def hamming_neighbours(prints: DataFrame, radius: int = 3, *, bucket_rows: int =
     ends = pairs.selectExpr("stack(2, a.fingerprint, b.copies, b.fingerprint, a.copies) AS (fingerprint, n_found)")
     counted = distinct.join(ends.groupBy("fingerprint").agg(*named(n_found="sum(n_found)")), "fingerprint", "left")
     classed = with_component(counted, components(pairs.selectExpr("a.id AS one", "b.id AS other")))
-    return prints.join(classed, "fingerprint", "left").selectExpr(
+    return prints.join(materialize(classed, "fingerprint-classes"), "fingerprint", "left").selectExpr(
         "doc_id",
         "fingerprint",
         "coalesce(copies - 1, 0) + coalesce(n_found, 0) AS n_near",
@@ -106,7 +107,7 @@ def _close_pairs(distinct: DataFrame, radius: int, bucket_rows: int) -> DataFram
         rows = rows.selectExpr("*", f"posexplode(array({', '.join(masks)})) AS (place, mask)").selectExpr(
             "a", f"path * {len(masks)} + place AS path", "prefix | (a.fingerprint & mask) AS prefix"
         )
-        sizes = rows.groupBy(bucket).count().where("count > 1")
+        sizes = per_key(rows, *bucket, count="count(*)").where("count > 1")
         shared = materialize(rows.join(sizes, bucket), "fingerprint-buckets")
         is_small = F.expr(f"count <= {bucket_rows} OR {depth == MAX_SPLITS}")
         small, rows = shared.where(is_small).drop("count"), shared.where(~is_small).drop("count")

@@ -1,4 +1,18 @@
-"""Spark SQL expressions that stay fast on very long texts and arrays."""
+"""Spark SQL building blocks that stay fast on hot keys and on very long texts and arrays."""
+
+from pyspark.sql import DataFrame
+
+from barloom.functions.expressions import named
+
+
+def per_key(rows: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
+    """The aggregates of each group, in a form that can be joined back to rows with a hot key.
+
+    Adaptive execution splits a hot key only between two plain shuffles. So the keys come out as
+    aggregates themselves, which makes Spark shuffle the result anew for the join.
+    """
+    grouped = rows.groupBy(*named(**{f"_{key}": key for key in keys}))
+    return grouped.agg(*named(**{key: f"first({key})" for key in keys}, **aggregates)).select(*keys, *aggregates)
 
 
 def let(name: str, value: str, body: str) -> str:
