@@ -15,8 +15,8 @@ from barloom.timeline import Timeline
 class MovingAverages(FeatureFamily):
     """`{series}_ma_{w}`, the flag `{series}_above_ma_{w}` and `{series}_spread_ma_{short}_{long}`.
 
-    An average is null until its window is full, and the flag is 0 until then. The spread is the
-    shortest average minus the longest, and needs two windows.
+    An average is null until its window is full, and the flag is 0 until then. The average of a flat
+    window is exactly its value. The spread is the shortest average minus the longest, and needs two windows.
     """
 
     def __init__(self, series: Names, windows: RowCounts = defaults.WINDOWS):
@@ -28,10 +28,12 @@ class MovingAverages(FeatureFamily):
         return max(self.windows) - 1
 
     def helpers(self, timeline: Timeline) -> dict[str, str]:
-        return {
-            f"{name}_ma_{w}": f"{timeline.rolling('sum', quote(name), w)} / {w}"
-            for name, w in product(self.inputs, self.windows)
-        }
+        def mean(value: str, rows: int) -> str:
+            # The rounding of a sum grows with the values, so no tolerance could stand in for this test.
+            is_flat = f"{timeline.run_length(value)} >= {rows}"
+            return f"IF({is_flat}, {value}, {timeline.rolling('sum', value, rows)} / {rows})"
+
+        return {f"{name}_ma_{w}": mean(quote(name), w) for name, w in product(self.inputs, self.windows)}
 
     def outputs(self, timeline: Timeline) -> dict[str, str]:
         def average(name: str, rows: int) -> str:

@@ -25,13 +25,14 @@ class RollingCorrelations(FeatureFamily):
         return max(self.windows) - 1
 
     def scans(self) -> list[Scan]:
+        wanted = {w: [pair for pair in self.pairs if self.wants(self._name(pair, w))] for w in self.windows}
         return [
             Scan(
-                partial(rolling_correlations, pairs=self.pairs, rows=w),
+                partial(rolling_correlations, pairs=pairs, rows=w),
                 self.inputs,
-                tuple(self._name(pair, w) for pair in self.pairs),
+                tuple(self._name(pair, w) for pair in pairs),
             )
-            for w in self.windows
+            for w, pairs in wanted.items()
         ]
 
     def outputs(self, timeline: Timeline) -> dict[str, str]:

@@ -1,7 +1,11 @@
 """Feature families, and adding any number of them to a table in one pass."""
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from copy import copy
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -22,15 +26,32 @@ class FeatureFamily(ABC):
     """
 
     inputs: tuple[str, ...] = ()
+    # The inputs whose history counts in known values rather than rows.
+    weighted: tuple[str, ...] = ()
+    _wanted = ".*"
 
     @property
     def lookback(self) -> int:
         """How many earlier rows a result depends on."""
         return 0
 
+    @property
+    def lookahead(self) -> int:
+        """How many later rows a result depends on."""
+        return 0
+
     @property
     def column_names(self) -> list[str]:
-        return list(self.outputs(DAILY))
+        return list(filter(self.wants, self.outputs(DAILY)))
+
+    def only(self, pattern: str) -> Self:
+        """This family with just the columns whose whole name matches. Work for the others is skipped."""
+        narrowed = copy(self)
+        narrowed._wanted = pattern
+        return narrowed
+
+    def wants(self, name: str) -> bool:
+        return re.fullmatch(self._wanted, name, re.DOTALL) is not None
 
     def helpers(self, timeline: Timeline) -> dict[str, str]:
         """Intermediate columns and their SQL expressions."""
@@ -55,18 +76,19 @@ class _SeriesEnd(FeatureFamily):
         return {"n_rows": f"bigint({timeline.position()})", "_is_last": f"{next_time} IS NULL"}
 
 
-def add_features(df: DataFrame, timeline: Timeline, *families: FeatureFamily) -> DataFrame:
+def add_features(df: DataFrame, timeline: Timeline, *families: FeatureFamily, holes: str = "true") -> DataFrame:
     """Append the columns of the families, which may build on those of earlier ones.
 
     NaN in an input becomes null, and a column with the name of a new one is replaced. Unknown
-    inputs raise `ValueError` before any work is done.
+    inputs raise `ValueError` before any work is done. `holes` can save a pass over long series;
+    see `transform_series`.
     """
     available = set()
     for family in families:
         require_columns(df, [name for name in (*timeline.columns, *family.inputs) if name not in available])
         available.update(family.column_names)
     require_distinct(available.union(df.columns))
-    return transform_series(df, timeline, feature_stage(timeline, families))
+    return transform_series(df, timeline, *feature_stages(timeline, families), holes=holes)
 
 
 def only_features(df: DataFrame, timeline: Timeline, *families: FeatureFamily) -> DataFrame:
@@ -80,18 +102,26 @@ def latest_features(df: DataFrame, timeline: Timeline, *families: FeatureFamily)
     return add_features(df, timeline, *families, _SeriesEnd()).where("_is_last").drop("_is_last")
 
 
-def feature_stage(timeline: Timeline, families: Iterable[FeatureFamily]) -> Stage:
-    """The families as one stage for `transform_series`."""
-    layers = _layers(families)
-
-    def transform(df: DataFrame, series: Timeline) -> DataFrame:
-        for layer in layers:
-            df = _add_layer(df, series, layer)
-        return df
+def feature_stages(timeline: Timeline, families: Iterable[FeatureFamily]) -> list[Stage]:
+    """The families as stages for `transform_series`.
 
+    Chunks are cut by where the weighted inputs have values, so a stage ends before a family that
+    weighs a column which the stage itself adds.
+    """
+    families = [family for family in families if family.column_names]
     if timeline.chunk_rows is None:
-        return Stage(transform, lookback=0)
-    return Stage(transform, sum(max(family.lookback for family in layer) for layer in layers))
+        return [Stage(partial(_add_families, families=families), lookback=0)]
+    stages = []
+    for group in _independent_groups(families, lambda family: family.weighted):
+        layers = _independent_groups(group, lambda family: family.inputs)
+        stage = Stage(
+            partial(_add_families, families=group),
+            lookback=sum(max(family.lookback for family in layer) for layer in layers),
+            lookahead=sum(max(family.lookahead for family in layer) for layer in layers),
+            weighted=tuple(dict.fromkeys(name for family in group for name in family.weighted)),
+        )
+        stages.append(stage)
+    return stages
 
 
 def passed_through(names: Iterable[str]) -> dict[str, str]:
@@ -99,25 +129,44 @@ def passed_through(names: Iterable[str]) -> dict[str, str]:
     return {name: quote(name) for name in names}
 
 
-def _layers(families: Iterable[FeatureFamily]) -> list[list[FeatureFamily]]:
+def _independent_groups(
+    families: Iterable[FeatureFamily], reads: Callable[[FeatureFamily], Iterable[str]]
+) -> list[list[FeatureFamily]]:
     """Group neighbouring families that do not read each other's columns."""
-    layers, produced = [], set()
+    groups, produced = [], set()
     for family in families:
-        if not layers or produced.intersection(family.inputs):
-            layers.append([])
+        if not groups or produced.intersection(reads(family)):
+            groups.append([])
             produced = set()
-        layers[-1].append(family)
+        groups[-1].append(family)
         produced.update(family.column_names)
-    return layers
+    return groups
+
+
+def _add_families(df: DataFrame, timeline: Timeline, families: Sequence[FeatureFamily]) -> DataFrame:
+    for layer in _independent_groups(families, lambda family: family.inputs):
+        df = _add_layer(df, timeline, layer)
+    return df
+
+
+def _needed_scans(scans: Sequence[Scan], expressions: Iterable[str]) -> list[Scan]:
+    """The scans that the expressions read, directly or through later scans. Spark cannot prune inside Python."""
+    read, needed = " ".join(expressions), []
+    for scan in reversed(scans):
+        if any(quote(name) in read for name in scan.outputs):
+            needed.insert(0, scan)
+            read += " ".join(map(quote, scan.inputs))
+    return needed
 
 
 def _add_layer(df: DataFrame, timeline: Timeline, families: Sequence[FeatureFamily]) -> DataFrame:
     inputs, helpers, scans, outputs = set(), {}, [], {}
     for family in families:
+        wanted = {name: expression for name, expression in family.outputs(timeline).items() if family.wants(name)}
         inputs.update(family.inputs)
         helpers.update(family.helpers(timeline))
-        scans.extend(family.scans())
-        outputs.update(family.outputs(timeline))
+        scans.extend(_needed_scans(family.scans(), wanted.values()))
+        outputs.update(wanted)
     kept = [name for name in df.columns if name not in outputs]
     require_distinct([*kept, *outputs])
 

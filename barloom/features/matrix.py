@@ -7,12 +7,12 @@ from barloom.arguments import Names, RowCounts, as_names, as_offsets, as_windows
 from barloom.features.averages import MovingAverages
 from barloom.features.calendar import Calendar
 from barloom.features.correlation import RollingCorrelations
-from barloom.features.family import FeatureFamily, add_features, feature_stage
+from barloom.features.family import FeatureFamily, add_features, feature_stages
 from barloom.features.offsets import TARGET_RETURN, ChangeEvents, Differences, Lags, LogReturns, returns_of
 from barloom.features.stress import MarketRegimes
 from barloom.features.volatility import RelativeVolatility, Volatility, VolatilityRegimes
 from barloom.features.volume import VolumeActivity
-from barloom.functions.expressions import quote, without_nan
+from barloom.functions.expressions import is_priced, quote
 from barloom.operators.chunking import Stage, transform_series
 from barloom.operators.cleaning import complete_rows, to_log_volume
 from barloom.timeline import DAILY, Timeline
@@ -53,6 +53,12 @@ class FeatureRecipe:
     def inputs(self) -> list[str]:
         return [name for name in (*self.prices, self.volume, self.vix, *self.indicators) if name is not None]
 
+    @property
+    def base_series(self) -> tuple[str, ...]:
+        """The columns of the matrix that all features derive from."""
+        others = self.vix, self.volume and "log_volume", *self.indicators
+        return TARGET_RETURN, *map(returns_of, self.exogenous), *filter(None, others)
+
     def families(self) -> list[FeatureFamily]:
         """The families that follow returns and log volume, in the order of their columns."""
         others = [returns_of(price) for price in self.exogenous]
@@ -87,14 +93,20 @@ def build_feature_matrix(dataset: DataFrame, recipe: FeatureRecipe, timeline: Ti
     return complete_rows(derive_features(dataset, recipe, timeline))
 
 
-def derive_features(dataset: DataFrame, recipe: FeatureRecipe, timeline: Timeline, *extra: FeatureFamily) -> DataFrame:
-    """`build_feature_matrix` with the incomplete rows kept, and with the columns of any `extra` families."""
+def derive_features(
+    dataset: DataFrame, recipe: FeatureRecipe, timeline: Timeline, *extra: FeatureFamily, only: str = ".*"
+) -> DataFrame:
+    """`build_feature_matrix` with the incomplete rows kept, and with the columns of any `extra` families.
+
+    `only` narrows the features that follow returns and log volume; see `FeatureFamily.only`.
+    """
     require_columns(dataset, [*timeline.columns, *recipe.inputs])
 
     def add_returns(df: DataFrame, series: Timeline) -> DataFrame:
         df = add_features(df, series, LogReturns(recipe.exogenous, target=recipe.target, strict=True))
         return to_log_volume(df, recipe.volume) if recipe.volume else df
 
-    stages = Stage(add_returns, lookback=1), feature_stage(timeline, [*recipe.families(), *extra])
-    untraded = f"({without_nan(quote(recipe.volume))} > 0) IS NOT TRUE" if recipe.volume else "false"
-    return transform_series(dataset, timeline, *stages, holes=untraded)
+    families = [*(family.only(only) for family in recipe.families()), *extra]
+    stages = Stage(add_returns, lookback=1), *feature_stages(timeline, families)
+    is_sound = " AND ".join(is_priced(quote(name)) for name in (*recipe.prices, recipe.volume) if name)
+    return transform_series(dataset, timeline, *stages, holes=f"({is_sound}) IS NOT TRUE")

@@ -55,9 +55,11 @@ class _Lagged(FeatureFamily):
 
     @property
     def lookback(self) -> int:
-        if min(self.lags) < 0:
-            raise ValueError("negative lags cannot look ahead across the chunks of a long series")
-        return max(self.lags) + 1
+        return max(*self.lags, 0) + 1
+
+    @property
+    def lookahead(self) -> int:
+        return -min(*self.lags, 0)
 
 
 class Lags(_Lagged):

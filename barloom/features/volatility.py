@@ -7,14 +7,13 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from barloom import defaults
-from barloom.arguments import Names, RowCounts, as_names, as_windows, require_columns
+from barloom.arguments import Names, RowCounts, as_names, as_windows
 from barloom.features.averages import QuartileBands
-from barloom.features.family import FeatureFamily, add_features, feature_stage, passed_through
+from barloom.features.family import FeatureFamily, add_features, passed_through
 from barloom.features.offsets import TARGET_RETURN, LogReturns
 from barloom.functions.expressions import TIE, is_priced, number, only_if, quote
 from barloom.functions.sliding import rolling_correlations
 from barloom.functions.weighted import horizon, weighted_deviation
-from barloom.operators.chunking import Stage, transform_series
 from barloom.operators.per_series import Scan
 from barloom.timeline import Timeline
 
@@ -30,9 +29,6 @@ class Volatility(FeatureFamily):
     Volatility is the annualised, bias-corrected weighted standard deviation, null until w returns
     exist. A null return adds age and repeats the previous value. The ratio is null where the long
     volatility is zero but for rounding.
-
-    The overlap of chunks is sized for returns that are rarely null. Where a long series can lack
-    them for thousands of rows, use `add_volatility_across_gaps`, which also supplies `gaps`.
     """
 
     def __init__(
@@ -40,11 +36,8 @@ class Volatility(FeatureFamily):
         returns: Names,
         spans: RowCounts = defaults.WINDOWS,
         periods_per_year: float = defaults.TRADING_DAYS_PER_YEAR,
-        gaps: str | None = None,
     ):
-        self.returns = as_names(returns, "returns")
-        self.gaps = as_names(gaps, "gaps", allow_empty=True)
-        self.inputs = self.returns + self.gaps
+        self.inputs = self.weighted = self.returns = as_names(returns, "returns")
         self.spans = as_windows(spans, "spans")
         self.scale = math.sqrt(periods_per_year)
 
@@ -54,7 +47,7 @@ class Volatility(FeatureFamily):
 
     def scans(self) -> list[Scan]:
         return [
-            Scan(partial(weighted_deviation, span=w, scale=self.scale), (name, *self.gaps), (volatility_of(name, w),))
+            Scan(partial(weighted_deviation, span=w, scale=self.scale), (name,), (volatility_of(name, w),))
             for name, w in product(self.returns, self.spans)
         ]
 
@@ -77,7 +70,7 @@ class RelativeVolatility(FeatureFamily):
 
     def __init__(self, volatility: Volatility):
         self.volatility = volatility
-        self.inputs = volatility.inputs
+        self.inputs = self.weighted = volatility.inputs
         self.target = volatility.returns[0]
         self.others = as_names(volatility.returns[1:], "series beside the target")
         self.long = max(volatility.spans)
@@ -120,7 +113,7 @@ class VolatilityRegimes(FeatureFamily):
     ):
         self.volatility = volatility
         self.with_quartiles = with_quartiles
-        self.inputs = volatility.inputs
+        self.inputs = self.weighted = volatility.inputs
         self.slow = {name: volatility_of(name, max(volatility.spans)) for name in volatility.returns}
         self.bands = QuartileBands(self.slow.values(), rows, coverage)
 
@@ -145,20 +138,6 @@ class VolatilityRegimes(FeatureFamily):
 def add_volatility_across_gaps(
     df: DataFrame, timeline: Timeline, price: str, spans: RowCounts = defaults.WINDOWS
 ) -> DataFrame:
-    """Add `log_return` and its `Volatility` to chunked series whose prices may be null for long.
-
-    A fixed overlap of rows could hold too few returns there. So returns come first, each with its
-    distance from the one before, and the overlap can then be made of returns alone.
-    """
-    require_columns(df, [*timeline.columns, price])
-    volatility = feature_stage(timeline, [Volatility(TARGET_RETURN, spans, gaps="_gap")])
-    is_observed = f"{TARGET_RETURN} IS NOT NULL"
-
-    def add_returns(rows: DataFrame, series: Timeline) -> DataFrame:
-        rows = add_features(rows.selectExpr("*", f"{series.position()} AS _row"), series, LogReturns(target=price))
-        last_observed = series.earlier(f"max({only_if(is_observed, '_row')})")
-        return rows.selectExpr("*", f"_row - {last_observed} AS _gap").drop("_row")
-
-    # A gap longer than this lookback comes out null, which is as good: nothing outlasts it.
-    stages = Stage(add_returns, volatility.lookback + 1), volatility._replace(history=is_observed)
-    return transform_series(df, timeline, *stages, holes=f"{is_priced(quote(price))} IS NOT TRUE").drop("_gap")
+    """Add `log_return` and its `Volatility`. While missing prices are rare, long series are shuffled only once."""
+    families = LogReturns(target=price), Volatility(TARGET_RETURN, spans)
+    return add_features(df, timeline, *families, holes=f"{is_priced(quote(price))} IS NOT TRUE")

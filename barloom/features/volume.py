@@ -31,7 +31,7 @@ class VolumeActivity(FeatureFamily):
         momentum_windows: RowCounts = MOMENTUM_WINDOWS,
         spike_factor: float = SPIKE_FACTOR,
     ):
-        self.inputs = as_names([log_volume], "log_volume")
+        self.inputs = self.weighted = as_names([log_volume], "log_volume")
         self.log_volume = log_volume
         self.change = f"{log_volume}_diff_1"
         self.levels = {span: f"{log_volume}_ewm_{span}" for span in as_windows(spans, "spans")}

@@ -25,19 +25,13 @@ def horizon(span: int) -> int:
 
 def weighted_mean(position: np.ndarray, values: np.ndarray, *, span: int) -> list[np.ndarray]:
     """The weighted mean, defined from a series' first observation."""
-    seen = _observe(position, values, None, span)
+    seen = _observe(position, values, span)
     return [_hold(position, seen.rows, values[seen.rows] - seen.old_share * seen.surprise)]
 
 
-def weighted_deviation(
-    position: np.ndarray, values: np.ndarray, gaps: np.ndarray | None = None, *, span: int, scale: float = 1.0
-) -> list[np.ndarray]:
-    """The bias-corrected weighted standard deviation times `scale`, once `span` observations exist.
-
-    `gaps` gives each observation's distance in rows from the one before, for input from which
-    rows with missing values were left out.
-    """
-    rows, count, old, surprise = _observe(position, values, gaps, span)
+def weighted_deviation(position: np.ndarray, values: np.ndarray, *, span: int, scale: float = 1.0) -> list[np.ndarray]:
+    """The bias-corrected weighted standard deviation times `scale`, once `span` observations exist."""
+    rows, count, old, surprise = _observe(position, values, span)
     new = 1 - old
     # The biased variance, and its correction: one minus the sum of the squared shares of weight.
     # Both recurrences add only non-negative terms, so flat runs cancel nothing.
@@ -59,15 +53,14 @@ class _Observations(NamedTuple):
     surprise: np.ndarray
 
 
-def _observe(position: np.ndarray, values: np.ndarray, gaps: np.ndarray | None, span: int) -> _Observations:
+def _observe(position: np.ndarray, values: np.ndarray, span: int) -> _Observations:
     rows = np.flatnonzero(np.isfinite(values))
     index = np.arange(len(rows))
     series_start = rows + 1 - position[rows]
     is_first = np.diff(series_start, prepend=-1) != 0
     count = index - np.maximum.accumulate(index * is_first) + 1
 
-    ages = np.diff(rows, prepend=0) if gaps is None else np.nan_to_num(gaps[rows], nan=np.inf)
-    fade = np.where(is_first, 0.0, decay(span) ** ages)
+    fade = np.where(is_first, 0.0, decay(span) ** np.diff(rows, prepend=0))
     weight = _recur(fade, np.ones(len(rows)))
     old_share = fade * _previous(weight) / weight
 

@@ -1,20 +1,20 @@
 """Windows over series that are too long for one task.
 
 A long series is cut at clock hours into chunks of about `Timeline.chunk_rows` rows. Each chunk
-also receives an overlap, copies of the rows just before it, so it can be treated as a series of
+also receives an overlap, copies of the rows that it looks at, so it can be treated as a series of
 its own; the overlap is dropped afterwards. Short series stay whole.
 
 Finding the cuts runs jobs while the plan is built: a count per series, and for the long ones a
 count per hour. Only those hourly counts, which the calendar bounds, ever meet in one task.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.expressions import hour_number, named, quote
+from barloom.functions.expressions import hour_number, is_finite, named, only_if, quote
 from barloom.partitioning import broadcast_if_small
 from barloom.timeline import Timeline
 from barloom.workspace import cached, materialize
@@ -25,39 +25,40 @@ SERIES_ROWS = "_series_rows"
 
 
 class Stage(NamedTuple):
-    """A transformation whose result for a row depends on at most `lookback` earlier rows.
+    """A transformation whose result for a row depends on `lookback` earlier and `lookahead` later rows.
 
-    If only some rows matter as history, `history` is the condition that they meet. The others
-    are then neither counted nor copied.
+    Weighted statistics hold their state over missing values. For each column in `weighted`, the
+    stage therefore also looks back `lookback` finite values, however long ago those were.
     """
 
     transform: Callable[[DataFrame, Timeline], DataFrame]
     lookback: int
-    history: str = "true"
+    lookahead: int = 0
+    weighted: tuple[str, ...] = ()
 
 
 def transform_series(df: DataFrame, timeline: Timeline, *stages: Stage, holes: str = "true") -> DataFrame:
     """Apply the stages in turn to every series, in chunks where the timeline asks for it.
 
-    A stage may drop rows or leave them without a value, and the next one must then look further
-    back. `holes` tells the input rows to which that can happen, together with at most one
-    neighbour. While they are rare, one shuffle with twice the overlap serves all stages. Otherwise
-    the result of each stage is written out and cut afresh.
+    A stage may drop rows or leave them without a value, and the next one must then look further.
+    `holes` tells the input rows to which that can happen, together with at most one neighbour.
+    While they are rare, one shuffle with twice the overlap serves all stages. Otherwise the result
+    of each stage is written out and cut afresh.
     """
     if timeline.chunk_rows is None:
         return _apply(df, timeline, stages)
     with _long_series(df, timeline) as long_series:
         if long_series is None:
             return _apply(_gather_distinct(df, _whole(timeline)), _whole(timeline), stages)
-        if len(stages) > 1:
+        if len(stages) > 1 and not any(stage.lookahead for stage in stages):
             lookback = sum(stage.lookback for stage in stages)
             cuts = _Cuts(df, timeline, long_series, 2 * lookback, holes=holes)
             if 2 * cuts.most_holes() <= lookback:
                 return cuts.transform(stages)
-        for stage in stages[:-1]:
-            cuts = _Cuts(df, timeline, long_series, stage.lookback, stage.history)
-            df = materialize(cuts.transform([stage]), "series-stage")
-        return _Cuts(df, timeline, long_series, stages[-1].lookback, stages[-1].history).transform(stages[-1:])
+        for place, stage in enumerate(stages):
+            df = materialize(df, "series-stage") if place else df
+            df = _Cuts(df, timeline, long_series, stage.lookback, stage.lookahead, stage.weighted).transform([stage])
+        return df
 
 
 def split_series(df: DataFrame, timeline: Timeline, lookback: int) -> tuple[DataFrame, Timeline]:
@@ -74,7 +75,7 @@ def split_series(df: DataFrame, timeline: Timeline, lookback: int) -> tuple[Data
 
 
 class _Cuts:
-    """Where the rows of `df` go so that every chunk starts with `lookback` rows of history."""
+    """Where the rows of `df` go so that every chunk sees as far as a `Stage` does."""
 
     def __init__(
         self,
@@ -82,12 +83,15 @@ class _Cuts:
         timeline: Timeline,
         long_series: DataFrame,
         lookback: int,
-        history: str = "true",
+        lookahead: int = 0,
+        weighted: Sequence[str] = (),
         holes: str = "false",
     ):
-        self.df, self.timeline, self.history = df, timeline, history
-        hours = _count_hours(df.join(long_series, list(timeline.keys), "left_semi"), timeline, history, holes)
-        self.routes = materialize(_route_hours(hours, timeline, lookback), "chunk-routes")
+        self.df, self.timeline = df, timeline
+        observed = {f"_values_{place}": is_finite(quote(name)) for place, name in enumerate(weighted)}
+        long_rows = df.join(long_series, list(timeline.keys), "left_semi")
+        hours = _count_hours(long_rows, timeline, {"_holes": holes, **observed})
+        self.routes = materialize(_route_hours(hours, timeline, lookback, lookahead, [*observed]), "chunk-routes")
 
     def most_holes(self) -> int:
         """The greatest number of holes in any chunk's overlap."""
@@ -105,13 +109,12 @@ class _Cuts:
         if most_repeats > timeline.chunk_rows:
             # A few repeats are cheapest to drop inside their chunk; a flood must shrink on the way.
             df = df.dropDuplicates(list(timeline.columns))
-        destinations = "sequence(coalesce(_home, 0), coalesce(_reach, _home, 0))"
+        destinations = "sequence(coalesce(_from, 0), coalesce(_reach, 0))"
         routed = (
             df.selectExpr("*", f"{hour_number(quote(timeline.time))} AS _hour")
             .join(broadcast_if_small(self.routes, n_routes), [*timeline.keys, "_hour"], "left")
-            .selectExpr(*columns, SERIES_ROWS, f"posexplode({destinations}) AS (_copy, {CHUNK})")
-            .selectExpr(*columns, CHUNK, f"_copy > 0 AS {IS_OVERLAP}", SERIES_ROWS)
-            .where(f"NOT {IS_OVERLAP} OR ({self.history})")
+            .selectExpr(*columns, SERIES_ROWS, "_home", f"explode({destinations}) AS {CHUNK}")
+            .selectExpr(*columns, CHUNK, f"{CHUNK} != coalesce(_home, 0) AS {IS_OVERLAP}", SERIES_ROWS)
         )
         return _gather_distinct(routed, _by_chunk(timeline))
 
@@ -129,35 +132,46 @@ def _long_series(df: DataFrame, timeline: Timeline) -> Iterator[DataFrame | None
         yield broadcast_if_small(keys, count) if count else None
 
 
-def _count_hours(df: DataFrame, timeline: Timeline, history: str, holes: str) -> DataFrame:
-    """Per series and hour: its distinct rows, those that are history or holes, and the repeats."""
+def _count_hours(df: DataFrame, timeline: Timeline, conditions: Mapping[str, str]) -> DataFrame:
+    """Per series and hour: its distinct rows, those that meet each named condition, and the repeats."""
     keys, time = timeline.quoted_keys, quote(timeline.time)
-    per_row = named(_history=f"bool_or({history})", _hole=f"bool_or({holes})", _repeats="count(*) - 1")
-    totals = named(_rows="count(*)", _history="count_if(_history)", _holes="count_if(_hole)", _repeats="sum(_repeats)")
+    per_row = named(**{name: f"bool_or({holds})" for name, holds in conditions.items()}, _repeats="count(*) - 1")
+    totals = named(**{name: f"count_if({name})" for name in conditions}, _rows="count(*)", _repeats="sum(_repeats)")
     return df.groupBy(*keys, time).agg(*per_row).groupBy(*keys, *named(_hour=hour_number(time))).agg(*totals)
 
 
-def _route_hours(counts: DataFrame, timeline: Timeline, lookback: int) -> DataFrame:
-    """Give each hour the chunk that it belongs to (`_home`) and the last one that needs it as
-    overlap (`_reach`). `_repeats` becomes the total of its whole chunk."""
+def _route_hours(
+    counts: DataFrame, timeline: Timeline, lookback: int, lookahead: int, observed: Sequence[str]
+) -> DataFrame:
+    """Give each hour its own chunk (`_home`), and the first (`_from`) and last (`_reach`) that need it.
+
+    `observed` names the counts of the weighted columns' values. Such a value travels with the
+    `lookback` rows after it, which age it; a longer gap need not be copied, since no weight outlasts
+    that many rows. `_repeats` becomes the total of the whole chunk.
+    """
     hours, keys = Timeline(timeline.keys, "_hour"), ", ".join(timeline.quoted_keys)
-    in_reach = f"ORDER BY _history_before RANGE BETWEEN UNBOUNDED PRECEDING AND {max(lookback - 1, 0)} FOLLOWING"
+    counted = ("_rows", *observed)
+
+    def over(order: str, first: str, last: str) -> str:
+        return f"OVER (PARTITION BY {keys} ORDER BY {order} RANGE BETWEEN {first} AND {last})"
+
+    # The last chunk that looks back beyond the start of an hour needs the hour before it.
+    ahead, behind = f"{max(lookback - 1, 0)} FOLLOWING", f"{lookahead} PRECEDING"
+    beyond = (f"max(_home) {over(f'{name}_before', 'UNBOUNDED PRECEDING', ahead)} AS {name}_beyond" for name in counted)
+    ages = (f"_rows_before - {hours.running(f'max(IF({name} > 0, _end, NULL))')} AS {name}_age" for name in observed)
+    reaches = [only_if(f"{name}_age < {lookback}", hours.lag(f"{name}_beyond", -1)) for name in observed]
     return (
-        counts.selectExpr(
-            "*",
-            f"coalesce({hours.earlier('sum(_rows)')}, 0) DIV {timeline.chunk_rows} AS _home",
-            f"coalesce({hours.earlier('sum(_history)')}, 0) AS _history_before",
-            f"{hours.overall('sum(_rows)')} AS {SERIES_ROWS}",
-        )
-        # The last chunk that looks back beyond the start of an hour needs the hour before it.
-        .selectExpr("*", f"max(_home) OVER (PARTITION BY {keys} {in_reach}) AS _looks_beyond")
+        counts.selectExpr("*", *(f"{hours.running(f'sum({name})')} - {name} AS {name}_before" for name in counted))
+        .selectExpr("*", f"_rows_before DIV {timeline.chunk_rows} AS _home", "_rows_before + _rows AS _end")
+        .selectExpr("*", *beyond, *ages, f"min(_home) {over('_end', behind, 'CURRENT ROW')} AS _looks_past")
         .selectExpr(
             *map(quote, hours.columns),
             "_home",
-            f"{hours.lag('_looks_beyond', -1)} AS _reach",
+            f"least(_home, {hours.lag('_looks_past') if lookahead else 'NULL'}) AS _from",
+            f"greatest({', '.join(['_home', hours.lag('_rows_beyond', -1), *reaches])}) AS _reach",
             f"sum(_repeats) OVER (PARTITION BY {keys}, _home) AS _repeats",
             "_holes",
-            SERIES_ROWS,
+            f"{hours.overall('sum(_rows)')} AS {SERIES_ROWS}",
         )
     )
 

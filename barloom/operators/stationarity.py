@@ -13,18 +13,23 @@ from pyspark.sql.types import StructType
 from barloom import defaults
 from barloom.arguments import Names, as_names, require_columns
 from barloom.functions.distributions import unit_root_p_value
-from barloom.functions.expressions import quote
+from barloom.functions.expressions import is_missing, named, only_if, quote
 from barloom.functions.least_squares import factorize
 from barloom.functions.unit_root import UnitRootFit, factorize_stretch, fit_factor, fit_series, max_lag
-from barloom.operators.chunking import IS_OVERLAP, SERIES_ROWS, split_series
+from barloom.operators.chunking import CHUNK, IS_OVERLAP, SERIES_ROWS, split_series
 from barloom.operators.per_series import keyed_schema, summarize_series, with_group_keys
+from barloom.partitioning import broadcast_if_small
 from barloom.timeline import Timeline
+from barloom.workspace import materialize
 
 FIT_FIELDS = "series string, statistic double, p_value double, used_lag int, n_obs bigint"
 
 # Three thousand years of seconds. It fixes the overlap of chunks before any length is known.
 LONGEST_SERIES = 10**11
 
+FACTOR_FIELDS = "n_values bigint, width int, factor array<double>, head array<double>"
+CHUNKS_PER_FOLD = 1024
+
 
 def dickey_fuller(
     df: DataFrame,
@@ -38,8 +43,8 @@ def dickey_fuller(
 
     The lag order is chosen by AIC unless `lags` fixes it. Returns the keys, `series`, `statistic`,
     `p_value`, `used_lag`, `n_obs`, the verdict `stationarity` and `status`. A series that is too
-    short, has a gap, or gives a singular or perfect fit is 'untestable' and has nulls. On a
-    timeline without chunks, the nulls before a column's first value are not a gap.
+    short, has a gap, or gives a singular or perfect fit is 'untestable' and has nulls. The
+    nulls before a column's first value are not a gap.
     """
     columns = as_names(columns, "columns")
     require_columns(df, [*timeline.columns, *columns])
@@ -101,9 +106,9 @@ def _describe(series: str, fit: UnitRootFit | None) -> dict:
 
 
 def _fit_in_chunks(df: DataFrame, timeline: Timeline, column: str, lags: int | None) -> DataFrame:
-    """Reduce every chunk to its triangular factor, then fold the factors of each series."""
-    keys, fields = timeline.keys, StructType.fromDDL(FIT_FIELDS)
-    arrow_fields = to_arrow_schema(fields)
+    """Reduce every chunk to its triangular factor, then fold the factors of each series in two levels."""
+    keys, fields, factor_fields = timeline.keys, StructType.fromDDL(FIT_FIELDS), StructType.fromDDL(FACTOR_FIELDS)
+    arrow_fields, arrow_factor = to_arrow_schema(fields), to_arrow_schema(factor_fields)
 
     def factorize_chunk(values: np.ndarray, is_overlap: np.ndarray, series_rows: np.ndarray) -> Iterator[dict]:
         n_values = len(values) if np.isnan(series_rows[0]) else int(series_rows[0])
@@ -117,23 +122,44 @@ def _fit_in_chunks(df: DataFrame, timeline: Timeline, column: str, lags: int | N
             "head": values[: most + 1 if unused < 0 else 0],
         }
 
-    def fold_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors, head = [], np.empty(0)
-        for batch in batches:
-            width = batch["width"][0].as_py()
-            factors = [factorize(*factors, batch["factor"].flatten().to_numpy().reshape(-1, width))]
-            head = max([head, *(start.values.to_numpy() for start in batch["head"])], key=len)
-        fit = fit_factor(factors[0], head, batch["n_values"][0].as_py(), search=lags is None)
-        result = pa.Table.from_pylist([_describe(column, fit)], arrow_fields)
-        yield from with_group_keys(result, batch, keys).to_batches()
+    def fold_stretch(pieces: pa.Table) -> pa.Table:
+        return with_group_keys(pa.Table.from_pylist([_fold(pieces)], arrow_factor), pieces, keys)
+
+    def fit_whole(pieces: pa.Table) -> pa.Table:
+        n_values, width, factor, head = _fold(pieces).values()
+        fit = fit_factor(factor.reshape(-1, width), head, n_values, search=lags is None)
+        return with_group_keys(pa.Table.from_pylist([_describe(column, fit)], arrow_fields), pieces, keys)
 
     lookback = 1 + (max_lag(LONGEST_SERIES) if lags is None else lags)
-    rows, chunks = split_series(df.selectExpr(*map(quote, (*timeline.columns, column))), timeline, lookback)
-    pieces = summarize_series(
-        rows,
-        chunks,
-        [column, IS_OVERLAP, SERIES_ROWS],
-        factorize_chunk,
-        "n_values bigint, width int, factor array<double>, head array<double>",
+    rows, chunks = split_series(_from_first_value(df, timeline, column), timeline, lookback)
+    return (
+        summarize_series(rows, chunks, [column, IS_OVERLAP, SERIES_ROWS], factorize_chunk, FACTOR_FIELDS)
+        .selectExpr("*", f"{CHUNK} DIV {CHUNKS_PER_FOLD} AS _stretch")
+        .groupBy(*timeline.quoted_keys, "_stretch")
+        .applyInArrow(fold_stretch, keyed_schema(df, keys, factor_fields))
+        .groupBy(*timeline.quoted_keys)
+        .applyInArrow(fit_whole, keyed_schema(df, keys, fields))
     )
-    return pieces.groupBy(*timeline.quoted_keys).applyInArrow(fold_factors, keyed_schema(df, keys, fields))
+
+
+def _fold(pieces: pa.Table) -> dict:
+    """One row of `FACTOR_FIELDS` that stands for several of the same series."""
+    width = pieces["width"][0].as_py()
+    return {
+        "n_values": pieces["n_values"][0].as_py(),
+        "width": width,
+        "factor": factorize(pieces["factor"].combine_chunks().flatten().to_numpy().reshape(-1, width)).ravel(),
+        "head": max((start.values.to_numpy() for start in pieces["head"]), key=len),
+    }
+
+
+def _from_first_value(df: DataFrame, timeline: Timeline, column: str) -> DataFrame:
+    """The timeline's columns and `column`, without the rows before a series' first value."""
+    rows, time = df.selectExpr(*map(quote, (*timeline.columns, column))), quote(timeline.time)
+    firsts = named(_first_row=f"min({time})", _first_value=f"min({only_if(f'NOT {is_missing(quote(column))}', time)})")
+    late = rows.groupBy(*timeline.quoted_keys).agg(*firsts).where("_first_row < _first_value")
+    late = materialize(late, "late-starts")
+    if not (count := late.count()):
+        return rows
+    marked = rows.join(broadcast_if_small(late, count), list(timeline.keys), "left")
+    return marked.where(f"({time} < _first_value) IS NOT TRUE").drop("_first_row", "_first_value")

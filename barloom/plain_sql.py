@@ -158,7 +158,11 @@ class Ordered:
         return extend(extend(source, event), self.lags(["policy_rate_event"], lags))
 
     def with_moving_averages(self, source: str, columns: Sequence[str]) -> str:
-        averages = [f"{self.rolling('avg', c, w)} AS {c}_ma_{w}" for c in columns for w in WINDOWS]
+        def mean(c: str, w: int) -> str:
+            is_flat = f"{self.rolling('min', c, w)} = {self.rolling('max', c, w)}"
+            return f"CASE WHEN {is_flat} THEN {c} ELSE {self.rolling('avg', c, w)} END"
+
+        averages = [f"{mean(c, w)} AS {c}_ma_{w}" for c in columns for w in WINDOWS]
         flags = [f"{flag(f'{c} - {c}_ma_{w} >= 1e-9')} AS {c}_above_ma_{w}" for c in columns for w in WINDOWS]
         return extend(extend(source, averages), flags, (f"{c}_ma_5 - {c}_ma_63 AS {c}_spread_ma_5_63" for c in columns))
 

@@ -1,4 +1,7 @@
-"""Jobs that derive one family of features for every daily series."""
+"""Jobs that derive one family of features for every daily series.
+
+Where a job takes `only`, that pattern narrows the features which it computes; see `FeatureFamily.only`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,10 +58,10 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return only_features(Tables(spark, data_dir).daily_bars, DAILY, Calendar())
 
 
-def volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_features(spark: SparkSession, data_dir: str, *, only: str = ".*") -> DataFrame:
     """Log volume with its change, weighted means, buzz, momentum, volatility and spikes, on traded days."""
     volumes = to_log_volume(Tables(spark, data_dir).daily_bars.select("symbol", "dt", "volume"))
-    return add_features(DAILY.gather(volumes), DAILY, VolumeActivity())
+    return add_features(DAILY.gather(volumes), DAILY, VolumeActivity().only(only))
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,17 +70,17 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_features(DAILY.gather(prices), DAILY, MovingAverages("adj_close"))
 
 
-def dynamic_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def dynamic_correlations(spark: SparkSession, data_dir: str, *, only: str = ".*") -> DataFrame:
     """Rolling correlations among the returns of each target and four market series, on its calendar."""
     returns = daily_returns(Tables(spark, data_dir), *EXOGENOUS)
-    return only_features(returns, DAILY, RollingCorrelations("log_return", map(returns_of, EXOGENOUS)))
+    return only_features(returns, DAILY, RollingCorrelations("log_return", map(returns_of, EXOGENOUS)).only(only))
 
 
-def volatility_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_features(spark: SparkSession, data_dir: str, *, only: str = ".*") -> DataFrame:
     """Volatility of each target, the home index and oil, with ratios, spreads and correlations."""
     returns = daily_returns(Tables(spark, data_dir), "home", "oil")
     volatility = Volatility(["log_return", returns_of("home"), returns_of("oil")])
-    return only_features(returns, DAILY, volatility, RelativeVolatility(volatility))
+    return only_features(returns, DAILY, volatility.only(only), RelativeVolatility(volatility).only(only))
 
 
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +96,7 @@ def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag calm, stressed, spiking and calming market days on each target's own traded days."""
     tables = Tables(spark, data_dir)
-    stress = align_series(_traded_days(tables), priced(tables.market_bars), markets("vix"))
+    stress = align_series(traded(tables.daily_bars).select("symbol", "dt"), priced(tables.market_bars), markets("vix"))
     return add_features(stress, DAILY, MarketRegimes("vix"))
 
 

@@ -52,7 +52,7 @@ def log_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of the log volume from one traded day to the next."""
-    return _pick(daily_features.volume_features(spark, data_dir), "log_volume(_diff_1)?")
+    return daily_features.volume_features(spark, data_dir, only="log_volume_diff_1")
 
 
 def diff_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,57 +94,57 @@ def ma_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_corr_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling correlations of each target's returns with those of four market series."""
-    return _pick(daily_features.dynamic_correlations(spark, data_dir), "corr_log_return_.*")
+    return daily_features.dynamic_correlations(spark, data_dir, only="corr_log_return_.*")
 
 
 def rolling_corr_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling correlations of every two of four market series, on each target's calendar."""
-    return _pick(daily_features.dynamic_correlations(spark, data_dir), "corr_[a-z]+_logreturns_.*")
+    return daily_features.dynamic_correlations(spark, data_dir, only="corr_[a-z]+_logreturns_.*")
 
 
 def volume_ewm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially weighted means of the log volume."""
-    return _pick(daily_features.volume_features(spark, data_dir), "log_volume_ewm_.*")
+    return daily_features.volume_features(spark, data_dir, only="log_volume_ewm_.*").drop("log_volume")
 
 
 def volume_buzz(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the log volume lies above its weighted means."""
-    return _pick(daily_features.volume_features(spark, data_dir), "log_volume_buzz_.*")
+    return daily_features.volume_features(spark, data_dir, only="log_volume_buzz_.*").drop("log_volume")
 
 
 def volume_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of the log volume over the last three and five traded days."""
-    return _pick(daily_features.volume_features(spark, data_dir), "log_volume_momentum_.*")
+    return daily_features.volume_features(spark, data_dir, only="log_volume_momentum_.*").drop("log_volume")
 
 
 def volume_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling standard deviation of the daily changes of the log volume."""
-    return _pick(daily_features.volume_features(spark, data_dir), "log_volume_volatility_.*")
+    return daily_features.volume_features(spark, data_dir, only="log_volume_volatility_.*").drop("log_volume")
 
 
 def volume_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the volume is more than twice its recent weighted level."""
-    return _pick(daily_features.volume_features(spark, data_dir), "volume_spike")
+    return daily_features.volume_features(spark, data_dir, only="volume_spike").drop("log_volume")
 
 
 def ewm_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised weighted volatility of each target, the home index and oil, at three spans."""
-    return _pick(daily_features.volatility_features(spark, data_dir), ".*_vol_[0-9]+")
+    return daily_features.volatility_features(spark, data_dir, only=".*_vol_[0-9]+")
 
 
 def vol_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short-term over long-term volatility of each target, the home index and oil."""
-    return _pick(daily_features.volatility_features(spark, data_dir), ".*_vol_ratio_.*")
+    return daily_features.volatility_features(spark, data_dir, only=".*_vol_ratio_.*")
 
 
 def vol_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's volatility minus that of the home index and of oil."""
-    return _pick(daily_features.volatility_features(spark, data_dir), "vol_spread_.*")
+    return daily_features.volatility_features(spark, data_dir, only="vol_spread_.*")
 
 
 def vol_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each target's long-term volatility moves with that of the home index and of oil."""
-    return _pick(daily_features.volatility_features(spark, data_dir), "vol_corr_.*")
+    return daily_features.volatility_features(spark, data_dir, only="vol_corr_.*")
 
 
 def rolling_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,4 +173,5 @@ def vix_calm_down(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pick(features: DataFrame, pattern: str) -> DataFrame:
+    """Some columns of features whose other work Spark prunes by itself, or which need all of it."""
     return features.select(*DAILY.columns, features.colRegex(f"`{pattern}`"))

@@ -11,11 +11,13 @@ from barloom.sources.versioned import VersionedTable
 class BarStore:
     """One bar per symbol and date. Its `origin` is 'stored' (seeded), 'added' or 'restated'.
 
-    Every method can be repeated, also after a stop half way, and ends in the same store.
+    Every method can be repeated, also after a stop half way, and ends in the same store. Taking in
+    downloads reads only the stored dates that they touch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.bars = VersionedTable(spark, f"{folder}/bars", f"{SCHEMAS['daily_bars']}, origin string", BAR_KEY)
+        fields = f"{SCHEMAS['daily_bars']}, origin string"
+        self.bars = VersionedTable(spark, f"{folder}/bars", fields, BAR_KEY, "dt", "year")
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", SCHEMAS["bar_downloads"])
 
     def seed(self, bars: DataFrame) -> None:
@@ -25,14 +27,14 @@ class BarStore:
     def add_missing(self, downloads: DataFrame) -> None:
         """Add the downloaded bars that the store lacks, and change none that it has."""
         self._quarantine(downloads)
-        missing = current_bars(downloads).join(self.bars.read(), BAR_KEY, "left_anti")
+        missing = current_bars(downloads).join(self.bars.lookup(downloads), BAR_KEY, "left_anti")
         self.bars.commit(missing.selectExpr("*", "'added' AS origin"), self.bars.next_version())
 
     def upsert(self, downloads: DataFrame) -> None:
         """Add new bars and replace those whose download differs in any value."""
         self._quarantine(downloads)
         values = f"struct({', '.join(BAR_VALUES)})"
-        stored = self.bars.read().selectExpr(*BAR_KEY, f"{values} AS old_values", "origin AS old_origin")
+        stored = self.bars.lookup(downloads).selectExpr(*BAR_KEY, f"{values} AS old_values", "origin AS old_origin")
         changed = (
             current_bars(downloads)
             .join(stored, BAR_KEY, "left")

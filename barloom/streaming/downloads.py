@@ -22,12 +22,12 @@ class CurrentBars(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         fields = f"symbol string, dt date, {BAR_FIELDS}, download_id bigint, fetched_at timestamp_ntz"
-        self.bars = self.table("bars", fields, BAR_KEY)
+        self.bars = self.table("bars", fields, BAR_KEY, time="dt", period="year")
         self.quarantine = self.table("quarantine", SCHEMAS["bar_downloads"])
 
     def process(self, batch: DataFrame, version: int) -> None:
         self.quarantine.commit(undated_rows(batch), version)
-        held = self.bars.lookup(batch, "dt", before=version).selectExpr(*BAR_KEY, f"{RECENCY} AS held")
+        held = self.bars.lookup(batch, before=version).selectExpr(*BAR_KEY, f"{RECENCY} AS held")
         newer = current_bars(batch).join(held, BAR_KEY, "left").where(f"held IS NULL OR held < {RECENCY}")
         self.bars.commit(newer, version)
 
@@ -41,7 +41,7 @@ class DatasetRows(CurrentBars):
         super().__init__(spark, folder)
         self.recipe, self.market_bars, self.observations = recipe, market_bars, observations
         fields = self._assemble(self.bars.changes()).schema.toNullable().toDDL()
-        self.dataset = self.table("dataset", fields, BAR_KEY)
+        self.dataset = self.table("dataset", fields, BAR_KEY, time="dt", period="year")
 
     def process(self, batch: DataFrame, version: int) -> None:
         super().process(batch, version)
@@ -73,7 +73,7 @@ class LatestVolatility(CurrentBars):
     def process(self, batch: DataFrame, version: int) -> None:
         super().process(batch, version)
         touched = self.bars.changes(version).select("symbol").distinct()
-        downloaded = self.bars.read(before=version + 1, matching=touched)
+        downloaded = self.bars.lookup(touched, before=version + 1)
         latest = _last_volatility(overlay(self.history.join(touched, "symbol", "left_semi"), downloaded))
         rows = touched.join(latest, "symbol", "left")
         self.volatility.commit(rows.selectExpr("*", f"dt IS NULL AS {REMOVED}"), version + 1)

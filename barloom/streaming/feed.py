@@ -1,5 +1,7 @@
 """Checking and summarising the live feed of one-second bars."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.expressions import hour_start, named, text
@@ -11,22 +13,35 @@ from barloom.sources.tables import BAR_VALUES, SCHEMAS, Tables
 from barloom.sources.versioned import VersionedTable
 from barloom.streaming.job import StreamJob
 from barloom.streaming.replay import in_arrival_order, replay
-from barloom.timeline import HOURLY
+from barloom.timeline import HOURLY, INTRADAY
 from barloom.workspace import cached, output_folder
 
 
-def distinct_bars(feed: DataFrame, disorder: str = "2 hours") -> DataFrame:
-    """Drop the copies from a feed that comes in order of `received_at`, give or take `disorder`.
+class FeedJob(StreamJob):
+    """A job that sees every bar of the feed exactly once, however late or often it is delivered.
 
-    The watermark follows the time of arrival, which copies share, and not the time of the bar. So
-    the state stays small, and a bar is never dropped for being late, however old it is.
+    A batch is rid of its own copies and then of the bars in `seen`, which holds the keys of all
+    earlier ones and any further `fields`. Only the times that the batch touches are read from it.
     """
-    return (
-        feed.selectExpr("*", "CAST(received_at AS TIMESTAMP) AS _arrival")
-        .withWatermark("_arrival", disorder)
-        .dropDuplicates(["symbol", "ts", "_arrival"])
-        .drop("_arrival")
-    )
+
+    def __init__(self, spark: SparkSession, folder: str, *fields: str):
+        super().__init__(spark, folder)
+        self.seen = self.table("seen", ", ".join(["symbol string, ts timestamp_ntz", *fields]), time="ts")
+
+    def process(self, batch: DataFrame, version: int) -> None:
+        key = list(INTRADAY.columns)
+        bars = batch.dropDuplicates(key).join(self.seen.lookup(batch, before=version), key, "left_anti")
+        if bars.columns == self.seen.schema.names:
+            self.seen.commit(bars, version)
+            self.process_bars(self.seen.changes(version).select(bars.columns), version)
+        else:
+            with cached(bars):
+                self.seen.commit(bars, version)
+                self.process_bars(bars, version)
+
+    @abstractmethod
+    def process_bars(self, bars: DataFrame, version: int) -> None:
+        """Commit what the new bars add or change."""
 
 
 def feed_waves(tables: Tables, *values: str) -> DataFrame:
@@ -35,32 +50,32 @@ def feed_waves(tables: Tables, *values: str) -> DataFrame:
     return in_arrival_order(feed, "received_at")
 
 
-class PriceChecks(StreamJob):
+class PriceChecks(FeedJob):
     """Sorts bars into `clean` and `quarantine` (with a reason), and keeps daily `counts` per symbol."""
 
     COUNTS = ("n_bars", "n_missing", "n_zero", "n_negative")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.clean = self.table("clean", SCHEMAS["intraday_bars"])
-        self.quarantine = self.table("quarantine", f"{SCHEMAS['intraday_bars']}, reason string")
+        self.clean = self.table("clean", SCHEMAS["intraday_bars"], time="ts")
+        self.quarantine = self.table("quarantine", f"{SCHEMAS['intraday_bars']}, reason string", time="ts", period="year")
         counts = ", ".join(f"{name} bigint" for name in self.COUNTS)
         fields = f"symbol string, dt date, {counts}, first_bad_ts timestamp_ntz"
-        self.counts = self.table("counts", fields, ["symbol", "dt"])
+        self.counts = self.table("counts", fields, ["symbol", "dt"], time="dt", period="year")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_bars(stream).selectExpr("*", "to_date(ts) AS dt", f"{price_fault('adj_close')} AS reason")
+        return stream.selectExpr("*", "to_date(ts) AS dt", f"{price_fault('adj_close')} AS reason")
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        self.clean.commit(batch.where("reason IS NULL"), version)
-        self.quarantine.commit(batch.where("reason IS NOT NULL"), version)
-        new = audit_prices(batch, self.counts.keys, "ts").withColumnRenamed("n_rows", "n_bars")
+    def process_bars(self, bars: DataFrame, version: int) -> None:
+        self.clean.commit(bars.where("reason IS NULL"), version)
+        self.quarantine.commit(bars.where("reason IS NOT NULL"), version)
+        new = audit_prices(bars, self.counts.keys, "ts").withColumnRenamed("n_rows", "n_bars")
         totals = named(**{name: f"sum({name})" for name in self.COUNTS}, first_bad_ts="min(first_bad_ts)")
-        parts = new.unionByName(self.counts.lookup(new, "dt", before=version))
+        parts = new.unionByName(self.counts.lookup(new, before=version))
         self.counts.commit(parts.groupBy(*self.counts.keys).agg(*totals), version)
 
 
-class HourlyBars(StreamJob):
+class HourlyBars(FeedJob):
     """Keeps `hours`, one bar per symbol and clock hour. A late bar reopens and corrects its hour."""
 
     VALUES = ("open_px", "high_px", "low_px", "close_px", "volume")
@@ -71,16 +86,16 @@ class HourlyBars(StreamJob):
             "symbol string, hour_start timestamp_ntz, open_px double, high_px double, low_px double, close_px double, "
             "volume bigint, n_bars bigint, open_px_at timestamp_ntz, close_px_at timestamp_ntz"
         )
-        self.hours = self.table("hours", fields, HOURLY.columns)
+        self.hours = self.table("hours", fields, HOURLY.columns, time="hour_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_bars(stream.select("symbol", "ts", *self.VALUES, "received_at"))
+        return stream.select("symbol", "ts", *self.VALUES)
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        _fold_into_hours(batch, self.hours, version)
+    def process_bars(self, bars: DataFrame, version: int) -> None:
+        _fold_into_hours(bars, self.hours, version)
 
 
-class BenchmarkAlignment(StreamJob):
+class BenchmarkAlignment(FeedJob):
     """Keeps `aligned`, each symbol's last price of an hour beside the benchmark's, where both have one.
 
     Either side can be corrected at any time, which a join of two streams cannot take back. So both
@@ -88,21 +103,21 @@ class BenchmarkAlignment(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, benchmark: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "adj_close double")
         self.is_benchmark = f"symbol = {text(benchmark)}"
         hour = "symbol string, hour_start timestamp_ntz"
         closes = f"{hour}, adj_close double, adj_close_at timestamp_ntz, n_bars bigint"
         aligned = f"{hour}, price double, benchmark double, n_bars bigint, n_benchmark_bars bigint"
-        self.closes = self.table("closes", closes, HOURLY.columns)
-        self.aligned = self.table("aligned", aligned, HOURLY.columns)
+        self.closes = self.table("closes", closes, HOURLY.columns, time="hour_start")
+        self.aligned = self.table("aligned", aligned, HOURLY.columns, time="hour_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_bars(priced(stream).select("symbol", "ts", "adj_close", "received_at"))
+        return priced(stream).select("symbol", "ts", "adj_close")
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        _fold_into_hours(batch, self.closes, version)
+    def process_bars(self, bars: DataFrame, version: int) -> None:
+        _fold_into_hours(bars, self.closes, version)
         changed_hours = self.closes.changes(version).select("hour_start").distinct()
-        closes = self.closes.lookup(changed_hours, "hour_start", before=version + 1)
+        closes = self.closes.lookup(changed_hours, before=version + 1)
         benchmark = closes.where(self.is_benchmark).selectExpr(
             "hour_start", "adj_close AS benchmark", "n_bars AS n_benchmark_bars"
         )
@@ -133,5 +148,5 @@ def stream_align_benchmark(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def _fold_into_hours(bars: DataFrame, hours: VersionedTable, version: int) -> None:
     with cached(roll_up_bars(bars.selectExpr("*", f"{hour_start('ts')} AS hour_start"), HOURLY.columns)) as new:
-        reopened = hours.lookup(new, "hour_start", before=version)
+        reopened = hours.lookup(new, before=version)
         hours.commit(merge_bars(new.unionByName(reopened), HOURLY.columns), version)

@@ -12,7 +12,6 @@ from barloom.sources.versioned import VersionedTable
 from barloom.workspace import cached
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
-EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -21,17 +20,17 @@ class StreamJob(ABC):
 
     Batch n reads the state before version n and commits only version n. A batch that Spark runs
     again after a stop therefore sees the same state and fills in just the commits that are missing.
-    Whatever must be remembered for good lives in those tables, not in the stream's state store.
+    All that must be remembered lives in those tables, so no watermark limits how late a row may be.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), **layout: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, **layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming steps that come before a batch is processed."""
+        """The stateless steps that come before a batch is processed."""
         return stream
 
     @abstractmethod
@@ -43,9 +42,7 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        # A moving watermark releases no rows here, so a batch without input would only cost time.
-        with _setting(self.spark, EMPTY_BATCHES, "false"):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""
@@ -54,12 +51,9 @@ class StreamJob(ABC):
             self.start(stream, availableNow=True).awaitTermination()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # The stream's own state only advances if every row is read, even when no commit is missing.
-            batch.count()
-            # Streams switch adaptive execution off, and with it the handling of skewed joins.
-            with _setting(batch.sparkSession, ADAPTIVE, self.spark.conf.get(ADAPTIVE)):
-                self.process(batch, batch_id)
+        # Streams switch adaptive execution off, and with it the handling of skewed joins.
+        with _setting(batch.sparkSession, ADAPTIVE, self.spark.conf.get(ADAPTIVE)), cached(batch):
+            self.process(batch, batch_id)
 
 
 @contextmanager

@@ -5,101 +5,106 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.features import Lags, LogReturns, MovingAverages, VolumeActivity
-from barloom.features.family import feature_stage
+from barloom.features.family import feature_stages
 from barloom.features.volume import SPIKE_FACTOR, VOLUME_SPANS
-from barloom.functions.expressions import hour_number, named, number
+from barloom.functions.expressions import hour_start, named, number
 from barloom.functions.weighted import decay
 from barloom.operators.chunking import Stage, transform_series
 from barloom.operators.cleaning import priced, traded
 from barloom.sources.tables import Tables
-from barloom.sources.versioned import VERSION
-from barloom.streaming.feed import distinct_bars, feed_waves
-from barloom.streaming.job import StreamJob
+from barloom.streaming.feed import FeedJob, feed_waves
 from barloom.streaming.replay import replay
-from barloom.timeline import INTRADAY, Timeline
+from barloom.timeline import HOURLY, INTRADAY, Timeline
 from barloom.workspace import cached, output_folder
 
 
-class RollingFeatures(StreamJob):
+class RollingFeatures(FeedJob):
     """Keeps `features`: return, two lags and a moving average of every priced bar.
 
-    A late bar takes its place by time and corrects the rows that look back at it. To find their
-    neighbours without reading all history, each version of `tails` holds the last bars of every
-    symbol. A batch starts from the latest tails that are older than all its bars, and reads only
-    the versions since.
+    A late bar takes its place by time and corrects the rows that look back at it. `hours` counts
+    each symbol's bars per clock hour, which tells a batch the few hours that hold their neighbours.
     """
 
     BAR = ("symbol", "ts", "adj_close")
     FAMILIES = (LogReturns(target="adj_close"), Lags("log_return", (1, 5)), MovingAverages("log_return", 22))
 
     def __init__(self, spark: SparkSession, folder: str, timeline: Timeline = INTRADAY):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "adj_close double")
         self.timeline = timeline
-        self.stage = feature_stage(timeline, self.FAMILIES)
+        (self.stage,) = feature_stages(timeline, self.FAMILIES)
         bar = "symbol string, ts timestamp_ntz, adj_close double"
         features = "log_return double, log_return_lag_1 double, log_return_lag_5 double, log_return_ma_22 double"
-        self.features = self.table("features", f"{bar}, {features}", timeline.columns)
-        self.tails = self.table("tails", bar)
+        self.features = self.table("features", f"{bar}, {features}", timeline.columns, time="ts")
+        self.hours = self.table("hours", "symbol string, hour_start timestamp_ntz, n_bars bigint", HOURLY.columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_bars(priced(stream).select(*self.BAR, "received_at")).select(*self.BAR)
-
-    def process(self, batch: DataFrame, version: int) -> None:
-        known = self._neighbours(batch, version).selectExpr("*", "false AS is_new")
-        bars = known.union(batch.selectExpr("*", "true"))
-        affected = transform_series(bars, self.timeline, Stage(self._affected_rows, self.stage.lookback))
-        self.features.commit(affected, version)
+        return priced(stream).select(*self.BAR)
+
+    def process_bars(self, bars: DataFrame, version: int) -> None:
+        with cached(self.hours_in_reach(bars, version)) as hours:
+            self.hours.commit(hours.where("has_new"), version)
+            known = self.neighbours(hours, version).selectExpr("*", "false AS is_new")
+            stage = self.stage._replace(transform=self._affected_rows)
+            affected = transform_series(known.union(bars.selectExpr(*self.BAR, "true")), self.timeline, stage)
+            self.features.commit(affected, version)
+
+    def hours_in_reach(self, bars: DataFrame, version: int) -> DataFrame:
+        """The hours with new bars (`has_new`), and those within the features' lookback before or after one."""
+        new = _with_hour(bars).selectExpr(*HOURLY.columns, "1L AS n_bars", "true AS has_new")
+        stored = self.hours.lookup(bars.select("symbol"), before=version).selectExpr("*", "false")
+        hours = new.union(stored).groupBy(*HOURLY.columns).agg(*named(n_bars="sum(n_bars)", has_new="any(has_new)"))
+        later = "OVER (PARTITION BY symbol ORDER BY hour_start DESC ROWS UNBOUNDED PRECEDING)"
+        return (
+            hours.selectExpr("*", f"{HOURLY.running('sum(n_bars)')} AS n_through")
+            .selectExpr(
+                "*",
+                f"n_through - n_bars - {HOURLY.running('max(IF(has_new, n_through, NULL))')} AS n_since_new",
+                f"min(IF(has_new, n_through - n_bars, NULL)) {later} - n_through AS n_until_new",
+            )
+            .where(f"least(n_since_new, n_until_new) < {self.stage.lookback}")
+        )
 
-        candidates = self._tails(version - 1).union(batch)
-        recency = "row_number() OVER (PARTITION BY symbol ORDER BY ts DESC)"
-        tails = candidates.selectExpr("*", f"{recency} AS recency").where(f"recency <= {self.stage.lookback}")
-        self.tails.commit(tails, version)
+    def neighbours(self, hours: DataFrame, version: int) -> DataFrame:
+        """The bars that earlier batches brought in the given hours."""
+        edges = hours.selectExpr("explode(array(hour_start, hour_start + INTERVAL 3599.999999 SECONDS)) AS ts")
+        stored = _with_hour(self.seen.lookup(edges, before=version))
+        return stored.join(hours, list(HOURLY.columns), "left_semi").select(*self.BAR)
 
     def _affected_rows(self, bars: DataFrame, series: Timeline) -> DataFrame:
         sees_new_bar = series.trailing("max(is_new)", self.stage.lookback + 1)
         return self.stage.transform(bars, series).selectExpr("*", f"{sees_new_bar} AS is_affected").where("is_affected")
 
-    def _neighbours(self, batch: DataFrame, version: int) -> DataFrame:
-        """Stored bars that include all those after, and enough of those before, any bar of the batch."""
-        stored = self.features.changes(*self.features.versions(before=version))
-        (earliest,) = batch.selectExpr("string(min(ts))").first()
-        overtaken = stored.where(f"ts >= TIMESTAMP_NTZ '{earliest}'" if earliest else "false")
-        (reopened,) = overtaken.selectExpr(f"coalesce(min({VERSION}), {version})").first()
-        return self._tails(reopened - 1).union(self.features.changes(*range(reopened, version)).select(*self.BAR))
-
-    def _tails(self, version: int) -> DataFrame:
-        return (self.tails.changes(version) if version >= 0 else self.tails.changes()).select(*self.BAR)
 
-
-class VolumeSpikes(StreamJob):
+class VolumeSpikes(FeedJob):
     """Appends to `alerts` each bar whose volume is more than twice its symbol's weighted level.
 
     An alert cannot be taken back, so a bar that arrives after a later bar of its symbol goes to
     `late_bars` and takes no part. `levels` carries each symbol's last time, weighted mean and total
     weight from batch to batch. That state enters a batch as one more row of the series, so even a
-    single symbol's share of a batch can be split over tasks. Batches must follow the order of arrival.
+    single symbol's share of a batch can be split over tasks. A later batch counts as a later arrival.
     """
 
     SPAN = max(VOLUME_SPANS)
     BUZZ = f"log_volume_buzz_{SPAN}"
 
     def __init__(self, spark: SparkSession, folder: str, timeline: Timeline = INTRADAY):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "volume bigint", "received_at timestamp_ntz")
         self.timeline = timeline
-        self.stage = feature_stage(timeline, [VolumeActivity(spans=self.SPAN)])
+        (self.stage,) = feature_stages(timeline, [VolumeActivity(spans=self.SPAN)])
         bar = "symbol string, ts timestamp_ntz"
-        self.alerts = self.table("alerts", f"{bar}, volume bigint, {self.BUZZ} double")
-        self.late_bars = self.table("late_bars", f"{bar}, volume bigint, received_at timestamp_ntz")
+        self.alerts = self.table("alerts", f"{bar}, volume bigint, {self.BUZZ} double", time="ts", period="year")
+        late = f"{bar}, volume bigint, received_at timestamp_ntz"
+        self.late_bars = self.table("late_bars", late, time="ts", period="year")
         self.levels = self.table("levels", f"{bar}, level double, weight double", ["symbol"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_bars(traded(stream).select("symbol", "ts", "volume", "received_at"))
+        return traded(stream).select("symbol", "ts", "volume", "received_at")
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        state = self.levels.read(before=version)
-        with cached(_mark_late(batch, state)) as bars:
-            self.late_bars.commit(bars.where("is_late"), version)
-            volumes = bars.where("NOT is_late").selectExpr("symbol", "ts", "volume", "ln(volume) AS log_volume")
+    def process_bars(self, bars: DataFrame, version: int) -> None:
+        state = self.levels.lookup(bars, before=version)
+        with cached(_mark_late(bars, state)) as marked:
+            self.late_bars.commit(marked.where("is_late"), version)
+            volumes = marked.where("NOT is_late").selectExpr("symbol", "ts", "volume", "ln(volume) AS log_volume")
             series = volumes.unionByName(state, allowMissingColumns=True)
             with cached(transform_series(series, self.timeline, Stage(self._levels, self.stage.lookback))) as timely:
                 buzzing = timely.selectExpr("*", f"ln(volume) - level AS {self.BUZZ}")
@@ -139,24 +144,26 @@ def stream_volume_spikes(spark: SparkSession, data_dir: str, out_dir: str | None
     return job.alerts.read()
 
 
+def _with_hour(bars: DataFrame) -> DataFrame:
+    return bars.selectExpr("*", f"{hour_start('ts')} AS hour_start")
+
+
 def _mark_late(bars: DataFrame, state: DataFrame) -> DataFrame:
     """Add `is_late`: whether a bar of the same symbol with a greater time arrived strictly earlier.
 
-    The running maximum is taken within each hour of arrival. One extra row per hour, which sorts
-    first, stands for all earlier hours and batches.
+    That bar is in an earlier batch, in a later clock hour, or in the same one. The last two are
+    found hour by hour, so no task holds more of a symbol than one hour of its bars.
     """
-    bars = bars.selectExpr("*", f"{hour_number('received_at')} AS hour")
-    hours, arrivals = Timeline("symbol", "hour"), Timeline(("symbol", "hour"), "arrival")
-    openings = (
-        bars.groupBy("symbol", "hour")
-        .agg(*named(ts="max(ts)"))
-        .unionByName(state.select("symbol", "ts"), allowMissingColumns=True)
-        .selectExpr("symbol", "hour", f"{hours.earlier('max(ts)')} AS ts")
-        .where("ts IS NOT NULL")
-    )
+
+    def among_later(keys: str, time: str) -> str:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"min(received_at) OVER (PARTITION BY {keys} ORDER BY {time} DESC {frame})"
+
+    hours = _with_hour(bars).groupBy(*HOURLY.columns).agg(*named(received_at="min(received_at)"))
+    hours = hours.selectExpr(*HOURLY.columns, f"{among_later('symbol', 'hour_start')} AS overtaken_at")
+    overtaken_at = f"least(overtaken_at, {among_later('symbol, hour_start', 'ts')})"
     return (
-        bars.unionByName(openings, allowMissingColumns=True)
-        .selectExpr("*", "struct(received_at, ts) AS arrival")
-        .selectExpr("* EXCEPT (hour, arrival)", f"ts < {arrivals.running('max(ts)')} AS is_late")
-        .where("received_at IS NOT NULL")
+        _with_hour(bars)
+        .join(hours.join(state.selectExpr("symbol", "ts AS last_ts"), "symbol", "left"), list(HOURLY.columns))
+        .selectExpr(*bars.columns, f"(ts < last_ts OR {overtaken_at} < received_at) IS TRUE AS is_late")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import quote
 from barloom.streaming.job import StreamJob
-from barloom.workspace import finished_tables, make_folder, move_folder, subfolders, write_table
+from barloom.workspace import finished_tables, make_folder, move_path, subfolders, write_table
 
 WAVE = "wave"
 MIN_WAVES = 3
@@ -47,7 +47,7 @@ def replay(waves: DataFrame, job: StreamJob, streams: Sequence[str] = ("true",))
     if subfolders(spark, landing):
         job.catch_up(stream)
     for wave in sorted(int(name.removeprefix(f"{WAVE}=")) for name in subfolders(spark, staged)):
-        move_folder(spark, f"{staged}/{WAVE}={wave}", f"{landing}/{wave}")
+        move_path(spark, f"{staged}/{WAVE}={wave}", f"{landing}/{wave}")
         job.catch_up(stream)
 
 

@@ -66,6 +66,11 @@ class Timeline:
         aggregate = self.trailing(f"{function}(coalesce({value}, double('nan')))", rows)
         return f"IF({self.position()} >= {rows}, nanvl({aggregate}, NULL), NULL)"
 
+    def run_length(self, value: str) -> str:
+        """How many rows in a row, up to the current one, have its `value`."""
+        last_change = self.running(f"max(IF({value} <=> {self.lag(value)}, 1, {self.position()}))")
+        return f"({self.position()} - {last_change} + 1)"
+
     def running(self, aggregate: str) -> str:
         """`aggregate` over all rows so far, the current one included."""
         return self._over(aggregate, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")

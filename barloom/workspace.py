@@ -4,7 +4,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,10 @@ log = logging.getLogger(__name__)
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session falls back on a temporary one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -20,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="barloom-"))
     return context.getCheckpointDir()
@@ -72,11 +76,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its file system's scheme."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if need be and return its path with the file system's scheme."""
+    """Create a folder if need be and return its `qualified` path."""
     file_system, folder = _resolve(spark, path)
     file_system.mkdirs(folder)
-    return file_system.makeQualified(folder).toString()
+    return qualified(spark, path)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -91,13 +101,33 @@ def finished_tables(spark: SparkSession, path: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that does not exist yet."""
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
     file_system, destination = _resolve(spark, target)
     if file_system.exists(destination) or not file_system.rename(_resolve(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
+def publish_text(spark: SparkSession, path: str, content: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, resolved = _resolve(spark, draft)
+    with closing(file_system.create(resolved)) as stream:
+        stream.write(content.encode())
+    move_path(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, resolved = _resolve(spark, path)
+    with closing(file_system.open(resolved)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

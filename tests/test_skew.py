@@ -13,7 +13,10 @@ from barloom.features import (
     FeatureRecipe,
     Lags,
     LogReturns,
+    MovingAverages,
     Volatility,
+    VolatilityRegimes,
+    VolumeActivity,
     add_features,
     add_volatility_across_gaps,
     build_feature_matrix,
@@ -22,7 +25,7 @@ from barloom.operators.asof import join_asof
 from barloom.operators.chunking import CHUNK, IS_OVERLAP, SERIES_ROWS, split_series
 from barloom.operators.lead_lag import autocorrelations
 from barloom.operators.runs import summarize_runs
-from barloom.operators.stationarity import integration_orders
+from barloom.operators.stationarity import dickey_fuller, integration_orders
 from barloom.partitioning import LANE, assign_lanes, fan_out
 from barloom.plans import intraday, intraday_sql
 from barloom.workspace import materialize
@@ -101,9 +104,45 @@ def test_the_matrix_looks_back_over_untraded_rows(spark, holes):
     assert_same(build_feature_matrix(series, recipe, SMALL_CHUNKS), build_feature_matrix(series, recipe, WHOLE), 1e-13)
 
 
-def test_chunks_refuse_to_look_ahead(spark):
-    with pytest.raises(ValueError, match="look ahead"):
-        add_features(ticks(spark, [1]), SMALL_CHUNKS, Lags("price", -1))
+def weighted_families(spans):
+    volatility = Volatility(["price", "other"], spans)
+    return volatility, VolatilityRegimes(volatility, 20), VolumeActivity("other", spans)
+
+
+def test_weighted_history_outlasts_long_gaps_at_the_default_chunk_size(spark):
+    values, rows = np.random.default_rng(1).normal(0, 0.01, (2, 50_000)), np.arange(50_000)
+    values[0, (rows >= 36_000) & (rows < 41_000)] = values[1, (rows >= 35_000) & (rows < 39_990)] = math.nan
+    series, families = ticks(spark, values[0], other=values[1]), weighted_families((5, 63))
+    assert_same(add_features(series, INTRADAY, *families), add_features(series, WHOLE, *families), 1e-13)
+
+
+def test_weighted_history_outlasts_gaps_of_every_length_that_differ_by_column(spark):
+    random = np.random.default_rng(2)
+    runs = (np.repeat(np.arange(80) % 2, random.choice([1, 1, 2, 3, 40, 170, 500], 80))[:3000] for _ in range(2))
+    price, other = (np.where(is_missing, math.nan, random.normal(size=3000)) for is_missing in runs)
+    series, families = ticks(spark, price, other=other), weighted_families((3, 5))
+    assert_same(add_features(series, SMALL_CHUNKS, *families), add_features(series, WHOLE, *families), 1e-12)
+
+
+def test_chunks_look_ahead(spark):
+    series, families = ticks(spark, NOISY_PRICES), (Lags("price", (-200, -1, 3)), Lags("price_lag_-1", -10))
+    assert_same(add_features(series, SMALL_CHUNKS, *families), add_features(series, WHOLE, *families))
+
+
+def test_leading_nulls_are_no_gap_for_the_unit_root_test_of_chunks(spark, monkeypatch):
+    monkeypatch.setattr("barloom.operators.stationarity.CHUNKS_PER_FOLD", 4)
+    series = ticks(spark, [None, *NOISY_PRICES[1:]], late=[math.nan] * 400 + [*NOISY_PRICES[400:]], never=[None] * 3000)
+    whole, chunked = (dickey_fuller(series, timeline, series.columns[2:]) for timeline in (WHOLE, SMALL_CHUNKS))
+    assert whole.where("status = 'ok'").count() == 2
+    assert_same(chunked, whole)
+
+
+@pytest.mark.parametrize("timeline", [WHOLE, SMALL_CHUNKS])
+def test_flat_windows_at_high_prices_raise_no_flag(spark, timeline):
+    series = ticks(spark, [98765432.1] * 200 + [7654321.1] * 200)
+    averages = add_features(series, timeline, MovingAverages("price", (5, 22, 63)))
+    assert averages.where("price_above_ma_5 + price_above_ma_22 + price_above_ma_63 > 0").isEmpty()
+    assert averages.where("price_ma_63 = price AND price_spread_ma_5_63 = 0").count() == 2 * (200 - 62)
 
 
 @pytest.mark.parametrize("operator", [autocorrelations, integration_orders, summarize_runs])

@@ -1,6 +1,7 @@
 """Streams end the same however they are batched and wherever they are stopped."""
 
 from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from barloom import INTRADAY
 from barloom.plain_sql import FEED
 from barloom.plans.market import LIVE_DATASET
-from barloom.sources.tables import Tables
+from barloom.sources.tables import SCHEMAS, Tables
 from barloom.sources.versioned import VersionedTable
 from barloom.streaming import (
     cache_folder,
@@ -21,6 +22,8 @@ from barloom.streaming import (
     live_features_sql,
 )
 from barloom.streaming.replay import WAVE, in_arrival_order, replay
+from tests.awkward_tables import bar
+from tests.brute_force import assert_rows
 from tests.compare import assert_matches_sql
 
 # Per job: its result, and the last table that a batch commits to.
@@ -32,7 +35,7 @@ STOPS = {
     feed.stream_price_checks: (feed_sql.DAILY_PRICE_FAULTS, "counts"),
     feed.stream_hourly_bars: (feed_sql.HOURLY_BARS, "hours"),
     feed.stream_align_benchmark: (feed_sql.ALIGNED_HOURS, "aligned"),
-    live_features.stream_rolling_features: (live_features_sql.ROLLING_FEATURES, "tails"),
+    live_features.stream_rolling_features: (live_features_sql.ROLLING_FEATURES, "features"),
     live_features.stream_volume_spikes: (live_features_sql.VOLUME_ALERTS, "levels"),
 }
 
@@ -56,6 +59,49 @@ def test_resuming_after_stops_on_both_sides_of_the_last_commit(spark, awkward_di
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), statement, awkward_dir)
 
 
+def test_resuming_after_a_stop_during_compaction(spark, awkward_dir, tmp_path, monkeypatch):
+    job, compact = downloads.CurrentBars(spark, str(tmp_path)), VersionedTable.compact
+    waves = Tables(spark, awkward_dir).bar_downloads.selectExpr("*", f"download_id % 5 AS {WAVE}")
+
+    def interrupted_compact(table, manifest, target):
+        compact(table, manifest, target)
+        if (tmp_path / "bars" / target).exists():
+            raise InterruptedError("stopped while compacting")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="while compacting"):
+        patch.setattr(VersionedTable, "compact", interrupted_compact)
+        replay(waves, job)
+    replay(waves, job)
+    assert_matches_sql(job.bars.read(), downloads_sql.CURRENT_BARS, awkward_dir)
+
+
+def in_waves(spark, *waves):
+    """A feed from lists of symbol, time and price. Each bar is stamped as received at its own time."""
+    rows = [(symbol, ts, *bar(price), ts, number) for number, wave in enumerate(waves) for symbol, ts, price in wave]
+    return spark.createDataFrame(rows, f"{SCHEMAS['intraday_bars']}, {WAVE} int")
+
+
+def test_a_wave_that_lands_a_day_behind_loses_nothing_and_copies_count_once(spark, tmp_path):
+    early, *later = (("A", datetime(2024, 1, day, hour), 1.0) for day, hour in ((1, 10), (2, 10), (2, 11)))
+    waves = in_waves(spark, later[:1], later, [early, early, *later])
+    checks, spikes = feed.PriceChecks(spark, f"{tmp_path}/a"), live_features.VolumeSpikes(spark, f"{tmp_path}/b")
+    for job in (checks, spikes):
+        replay(waves, job)
+    assert_rows(checks.clean.read().select("symbol", "ts", "adj_close"), [early, *later])
+    assert_rows(checks.counts.read().select("dt", "n_bars"), [(date(2024, 1, 1), 1), (date(2024, 1, 2), 2)])
+    assert_rows(spikes.late_bars.read().select("symbol", "ts"), [early[:2]])
+
+
+def test_a_late_bar_reads_only_its_own_neighbours(spark, tmp_path):
+    times = [datetime(2024, 1, 1) + timedelta(minutes=30 * step) for step in range(4000)]
+    job = live_features.RollingFeatures(spark, str(tmp_path))
+    replay(in_waves(spark, [(symbol, ts, 1.0) for symbol in "ABC" for ts in times]), job)
+    late = in_waves(spark, [("B", datetime(2024, 2, 15, 0, 1), 2.0), ("NEW", datetime(2024, 2, 15), 2.0)])
+    neighbours = job.neighbours(job.hours_in_reach(late, 1), 1)
+    assert_rows(neighbours.groupBy("symbol").count(), [("B", 22 + 2 + 22)])
+    assert [name.split("/")[-2] for name in neighbours.inputFiles() if "/seen/" in name] == ["_period=2024-02"]
+
+
 @pytest.fixture
 def redelivered_feed(spark, awkward_dir):
     """The feed in seven waves, of which each also repeats some bars of the two before it."""
