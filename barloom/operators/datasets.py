@@ -19,6 +19,8 @@ from barloom.timeline import DAILY
 
 log = logging.getLogger(__name__)
 
+IfAbsent = Literal["warn", "skip", "fail"]
+
 
 @dataclass(frozen=True)
 class DatasetRecipe:
@@ -41,11 +43,13 @@ class DatasetRecipe:
         for name in ("indicators", "targets", "rates"):
             object.__setattr__(self, name, as_names(getattr(self, name), name, allow_empty=True))
 
+    def of_targets(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("symbol").isin(*self.targets)) if self.targets else rows
+
     def target_bars(self, bars: DataFrame) -> DataFrame:
         """`symbol`, `dt`, the price under its alias and `volume` of all bars of the targets."""
-        if self.targets:
-            bars = bars.where(F.col("symbol").isin(*self.targets))
-        return bars.selectExpr("symbol", "dt", f"{without_nan('adj_close')} AS {quote(self.target_name)}", "volume")
+        price = f"{without_nan('adj_close')} AS {quote(self.target_name)}"
+        return self.of_targets(bars).selectExpr("symbol", "dt", price, "volume")
 
     def in_range(self, bars: DataFrame) -> DataFrame:
         return bars.where(in_date_range(self.start, self.end))
@@ -68,12 +72,12 @@ def check_series(
     bars: DataFrame,
     auxiliary_bars: DataFrame,
     observations: DataFrame,
-    if_absent: Literal["warn", "skip", "fail"] = "warn",
-) -> DatasetRecipe:
+    if_absent: IfAbsent = "warn",
+) -> DatasetRecipe | None:
     """Report the targets, auxiliary symbols and indicators that a recipe names but that have no rows in range.
 
-    Either of the last two would empty every dataset. Returns the recipe to go on with: unchanged
-    on 'warn', and without those on 'skip'.
+    Either of the last two would empty every dataset. Returns the recipe to go on with: one without
+    those on 'skip', and none at all on 'warn'. 'fail' raises LookupError, for an absent target too.
     """
     if if_absent not in ("warn", "skip", "fail"):
         raise ValueError(f"if_absent must be 'warn', 'skip' or 'fail', got {if_absent!r}")
@@ -94,13 +98,12 @@ def check_series(
         raise LookupError(f"no rows for {', '.join(absent)}")
     for description in absent:
         log.warning("no rows for %s", description)
-    if if_absent != "skip":
-        return recipe
-    return replace(
+    present = replace(
         recipe,
         auxiliaries={name: alias for name, alias in recipe.auxiliaries.items() if ("auxiliary symbol", name) in found},
         indicators=[name for name in recipe.indicators if ("indicator", name) in found],
     )
+    return present if if_absent == "skip" or present == recipe else None
 
 
 def count_row_losses(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.sources import cache
+from barloom.sources.files import other_files
 from barloom.sources.tables import Tables
 from barloom.workspace import output_folder, save_table, write_table
 
@@ -17,7 +18,8 @@ def scan_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
     files = cache.read_folder(spark.read, f"{out_dir}/files")
     # Few rows come from many tasks here; rebalancing spares each task a tiny file of its own.
     write_table(cache.bad_lines(files).hint("rebalance"), f"{out_dir}/quarantine")
-    write_table(cache.unusable_files(files).hint("rebalance"), f"{out_dir}/unusable")
+    others = other_files(spark, f"{out_dir}/files").selectExpr("file_name", "'bad_name' AS problem")
+    write_table(cache.unusable_files(files).union(others).hint("rebalance"), f"{out_dir}/unusable")
     return cache.good_lines(files).select("file_name", "file_key", *cache.READ_COLUMNS)
 
 

@@ -1,6 +1,7 @@
 """What the jobs of `cache_upkeep` return, in DuckDB SQL."""
 
-from barloom.plain_sql import count_where
+from barloom.plain_sql import PRICES, count_where
+from barloom.sources.symbol_csv import TITLES
 
 FILE_LINES = r"""
     SELECT file_name, saved_at,
@@ -30,6 +31,21 @@ _PARSED_LINES = rf"""
 
 CACHED_BARS = f"SELECT file_name, file_key, dt, adj_close, volume FROM ({_PARSED_LINES}) WHERE is_good"
 
+
+def _field(title: str, shape: str) -> str:
+    return f"regexp_extract(fields[list_position(header, '{title}')], '^{shape}$', 1)"
+
+
+_PRICE_FIELDS = ", ".join(
+    f"try_cast({_field(TITLES[name], '([+-]?[0-9.]+([eE][+-]?[0-9]+)?)')} AS DOUBLE) AS {name}" for name in PRICES
+)
+
+DATED_BARS = f"""
+    SELECT file_name, try_cast({_field('Date', '([0-9]{4}-[0-9]{2}-[0-9]{2})')} AS DATE) AS dt, {_PRICE_FIELDS},
+           try_cast({_field('Volume', '([+-]?[0-9]+)([.]0)?')} AS BIGINT) AS volume
+    FROM (SELECT file_name, header, string_split(unnest(lines), ',') AS fields FROM ({FILE_LINES}))
+    WHERE len(fields) = len(header) AND year(dt) > 0"""
+
 FILE_AUDIT = f"""
     SELECT file_name,
            CASE WHEN file_key = '' THEN 'bad_name' WHEN len(lines) = 0 THEN 'empty'

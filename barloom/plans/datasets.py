@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import specs
-from barloom.operators.datasets import DatasetRecipe, assemble_dataset, check_series, count_row_losses, describe_changes
-from barloom.plans.market import FULL_DATASET, ONE_YEAR_DATASET, PRICE_DATASET, WHOLE_HISTORY_DATASET
+from barloom.operators.datasets import (
+    DatasetRecipe,
+    IfAbsent,
+    assemble_dataset,
+    check_series,
+    count_row_losses,
+    describe_changes,
+)
+from barloom.plans.market import FULL_DATASET, ONE_YEAR_DATASET, PRICE_DATASET, WHOLE_HISTORY_DATASET, auxiliary_bars
 from barloom.sources.downloads import current_bars, overlay
 from barloom.sources.symbol_csv import read_symbol_csv, write_dated_csv, write_symbol_csv
 from barloom.sources.tables import Tables
@@ -12,16 +19,28 @@ from barloom.workspace import materialize, output_folder, write_table
 
 
 def build_dataset(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, recipe: DatasetRecipe = FULL_DATASET
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    recipe: DatasetRecipe = FULL_DATASET,
+    if_absent: IfAbsent = "warn",
 ) -> DataFrame:
-    """Save each target's aligned dataset as `{symbol}.csv`, and return the folder as read back.
+    """Save each target's aligned dataset as CSV in `symbol={symbol}`, and return those as read back.
 
     By default that is every symbol's traded days since 2016, beside five market series and the
-    policy rate. A run replaces the files of its own targets and no others.
+    policy rate; any stored symbol can be an auxiliary. A run replaces and reads the files of its own
+    targets and no others, so recipes with different columns can share a folder.
+
+    A listed series without rows is reported before anything is written. On 'warn' the result then
+    has no rows and all files stay as they are, 'skip' goes on without the series, and 'fail' raises.
     """
-    out_dir = output_folder(spark, out_dir, "datasets")
-    dataset = save_datasets(Tables(spark, data_dir), recipe, out_dir)
-    return read_symbol_csv(spark, out_dir, dataset.schema)
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "datasets")
+    present = check_series(recipe, *dataset_sources(tables, recipe), if_absent)
+    dataset = assemble_dataset(present or recipe, *dataset_sources(tables, recipe))
+    if present is None:
+        return dataset
+    written = write_symbol_csv(dataset, out_dir, recipe.target_bars(tables.daily_bars))
+    return recipe.of_targets(read_symbol_csv(spark, out_dir, dataset.schema, written))
 
 
 def build_dataset_one_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,25 +73,36 @@ def build_datasets_from_specs(spark: SparkSession, data_dir: str, out_dir: str |
     A listed series without rows in range is left out of its dataset, and a spec whose target has no
     bars yields only a header. Both are reported in `omissions/`.
     """
-    tables = Tables(spark, data_dir)
     out_dir = output_folder(spark, out_dir, "spec-datasets")
+    layouts, rows = requested_datasets(Tables(spark, data_dir), out_dir)
+    _write_spec_files(layouts, rows, f"{out_dir}/datasets")
+    return specs.one_row_per_series(layouts, rows)
+
+
+def dataset_sources(tables: Tables, recipe: DatasetRecipe) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The bars, auxiliary bars and observations from which a recipe's dataset is assembled."""
+    return tables.daily_bars, auxiliary_bars(tables, recipe), tables.indicator_obs
+
+
+def requested_datasets(tables: Tables, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The `spec_layouts` and `spec_rows` of all specs. What they must leave out is listed in `omissions/`."""
     wanted, bars, observations = tables.dataset_specs, tables.daily_bars, tables.indicator_obs
     stored = tables.stored_bars
     listed = materialize(specs.listed_series(wanted, stored, observations), "listed-series")
     write_table(specs.omissions(wanted, listed, bars), f"{out_dir}/omissions")
-
     layouts = specs.spec_layouts(wanted, listed)
-    rows = materialize(specs.spec_rows(layouts, bars, stored, observations), "spec-rows")
-    _write_spec_files(layouts, rows, f"{out_dir}/datasets")
-    return specs.one_row_per_series(layouts, rows)
+    return layouts, materialize(specs.spec_rows(layouts, bars, stored, observations), "spec-rows")
+
 
+def save_datasets(tables: Tables, recipe: DatasetRecipe, folder: str, dataset: DataFrame | None = None) -> None:
+    """Write one file per target, from `dataset` if that is assembled already.
 
-def save_datasets(tables: Tables, recipe: DatasetRecipe, folder: str) -> DataFrame:
-    """Write one file per target, warning of listed series without rows. Returns the dataset."""
-    sources = tables.daily_bars, tables.market_bars, tables.indicator_obs
-    dataset = assemble_dataset(check_series(recipe, *sources), *sources)
-    write_symbol_csv(dataset, folder, recipe.target_bars(tables.daily_bars))
-    return dataset
+    A listed series without rows would empty every file, so it is reported and nothing is written.
+    """
+    sources = dataset_sources(tables, recipe)
+    if check_series(recipe, *sources):
+        rows = assemble_dataset(recipe, *sources) if dataset is None else dataset
+        write_symbol_csv(rows, folder, recipe.target_bars(tables.daily_bars))
 
 
 def rewrite_changed(tables: Tables, recipe: DatasetRecipe, folder: str) -> DataFrame:
@@ -82,7 +112,7 @@ def rewrite_changed(tables: Tables, recipe: DatasetRecipe, folder: str) -> DataF
     its rows keeps only a header. What to write follows from the tables alone, so a stopped run
     can simply be started again. Returns the outcome per symbol.
     """
-    stored, market_bars, observations = tables.daily_bars, tables.market_bars, tables.indicator_obs
+    stored, market_bars, observations = dataset_sources(tables, recipe)
     downloaded = materialize(current_bars(tables.bar_downloads), "downloaded-bars")
 
     def dataset(bars: DataFrame) -> DataFrame:

@@ -15,21 +15,21 @@ from barloom.workspace import output_folder, save_table, write_table
 def download_bars_cached(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve every request from the CSV cache, or fetch its bars into a new file in `cache/`.
 
-    Returns each request's status and row count. Those that brought nothing are also listed in
-    `unserved/`; they never stop the others.
+    Returns each request's status and row count. `cache/` ends up with the file of every served
+    request, and `served/` has the bars of each distinct call. Requests that brought nothing are
+    listed in `unserved/`, and names too long for a file in `uncached/`; neither stops the others.
     """
-    tables = Tables(spark, data_dir)
-    out_dir = output_folder(spark, out_dir, "downloads")
-    outcomes = requests.serve(tables.download_requests, tables.cache_files, tables.bar_downloads, f"{out_dir}/cache")
-    outcomes = save_table(outcomes, f"{out_dir}/outcomes")
+    out_dir, answers = output_folder(spark, out_dir, "downloads"), _answers(Tables(spark, data_dir))
+    write_table(answers.fill_cache(f"{out_dir}/cache"), f"{out_dir}/uncached")
+    write_table(answers.bars_by_call(), f"{out_dir}/served")
+    outcomes = save_table(answers.outcomes(), f"{out_dir}/outcomes")
     write_table(outcomes.where("status IN ('failed', 'empty')"), f"{out_dir}/unserved")
     return outcomes
 
 
 def cached_request_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that each request gets from the cache, under its id and the symbol it asked for."""
-    tables = Tables(spark, data_dir)
-    return requests.cached_bars(tables.download_requests, tables.cache_files)
+    """The bars that each request gets, from the cache or fetched, under its id and the symbol it asked for."""
+    return _answers(Tables(spark, data_dir)).bars_by_request()
 
 
 def symbol_file_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def upsert_restated_bars(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def sink_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the daily bars as one CSV file per symbol, and return them as read back."""
+    """Export the daily bars as CSV, in one folder per symbol, and return them as read back."""
     bars = Tables(spark, data_dir).daily_bars
     out_dir = output_folder(spark, out_dir, "bars-csv")
     write_symbol_csv(bars, out_dir)
@@ -83,6 +83,10 @@ def approx_download_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_coverage(tables.daily_bars.select(*BAR_KEY).union(downloaded.select(*BAR_KEY)))
 
 
+def _answers(tables: Tables) -> requests.Answers:
+    return requests.Answers(tables.download_requests, tables.cache_files, tables.bar_downloads)
+
+
 def _seeded_store(tables: Tables, out_dir: str | None) -> BarStore:
     store = BarStore(tables.spark, output_folder(tables.spark, out_dir, "bar-store"))
     store.seed(tables.daily_bars)

@@ -1,7 +1,7 @@
 """What the jobs of `ingest` return, in DuckDB SQL."""
 
 from barloom.plain_sql import CLEAN_BAR, CURRENT_DOWNLOADS, MERGED_BARS, PRICES, STORED_BARS, clean, count_where
-from barloom.plans.cache_upkeep_sql import CACHED_BARS, FILE_LINES
+from barloom.plans.cache_upkeep_sql import DATED_BARS, FILE_LINES
 
 _REQUESTS = """
     SELECT *, replace(replace(symbol || '_' || start_date || '_' || end_date || '.csv', '^', ''), '=', '_') AS file_name
@@ -20,7 +20,11 @@ REQUEST_OUTCOMES = f"""
     LEFT JOIN ({FILE_LINES}) USING (file_name)"""
 
 CACHED_REQUEST_BARS = f"""
-    SELECT request_id, symbol, dt, adj_close, volume FROM ({_REQUESTS}) JOIN ({CACHED_BARS}) USING (file_name)"""
+    SELECT request_id, symbol, bars.* EXCLUDE (file_name) FROM ({_REQUESTS}) JOIN ({DATED_BARS}) bars USING (file_name)
+    UNION ALL
+    SELECT request_id, bars.* EXCLUDE (download_id, fetched_at)
+    FROM ({_REQUESTS}) ANTI JOIN cache_files USING (file_name) JOIN ({CURRENT_DOWNLOADS}) bars USING (symbol)
+    WHERE dt >= start_date AND dt < end_date"""
 
 CALL_FILE_NAMES = f"""
     SELECT symbol, start_date, end_date, file_name, count(*) AS n_requests,

@@ -40,6 +40,11 @@ WHOLE_HISTORY_DATASET = DatasetRecipe(markets("home"), start=date.min, end=date.
 LIVE_DATASET = DatasetRecipe(markets("home", "vix"), POLICY_RATE, start=date.min, end=date.max)
 
 
+def auxiliary_bars(tables: Tables, recipe: DatasetRecipe) -> DataFrame:
+    """The bars in which to find a recipe's auxiliary symbols. The large table is spared for the usual markets."""
+    return tables.market_bars if set(recipe.auxiliaries) <= set(MARKET_SYMBOLS.values()) else tables.stored_bars
+
+
 def daily_returns(tables: Tables, *names: str) -> DataFrame:
     """Each target's `price` and `log_return` beside the named market series and their returns.
 

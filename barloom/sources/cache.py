@@ -30,13 +30,13 @@ def non_empty_lines(text: str) -> str:
     return f"array_remove(split(replace(coalesce({text}, ''), '\\r\\n', '\\n'), '\\n'), '')"
 
 
-def lay_out(files: DataFrame, folder: str) -> None:
-    """Write a table of files into a folder, leaving those that are there already.
+def lay_out(files: DataFrame, folder: str) -> DataFrame:
+    """Write a table of files into a folder, leaving those that are there already; see `write_files`.
 
     Spark does not list files of no bytes, so one without text gets a blank line and stays visible.
     """
     texts = files.where("file_name != ''").selectExpr("file_name", "coalesce(nullif(csv_text, ''), '\\n') AS text")
-    write_files(texts, folder, replace=False)
+    return write_files(texts, folder, replace=False)
 
 
 def read_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -54,6 +54,24 @@ def good_lines(files: DataFrame) -> DataFrame:
     return _parse(files).where("is_good").drop("problem", "fields", "is_good")
 
 
+def dated_bars(files: DataFrame) -> DataFrame:
+    """The file's other columns, `dt` and all six values of each complete line that has a date.
+
+    Any file with a Date column counts. A value is null if its column is absent or its field invalid.
+    """
+    kept = [quote(name) for name in files.columns if name != "csv_text"]
+    places = {f"{name}_at": f"int(array_position(header, '{title}')) - 1" for name, title in TITLES.items()}
+    return (
+        files.selectExpr(*kept, f"transform({non_empty_lines('csv_text')}, line -> split(line, ',')) AS lines")
+        .selectExpr("*", "get(lines, 0) AS header")
+        .selectExpr(*kept, "lines", "size(header) AS width", *aliased(places))
+        .selectExpr("* EXCEPT (lines)", "explode(lines) AS fields")
+        .where("size(fields) = width")
+        .selectExpr(*kept, *aliased({name: _typed(name, f"get(fields, {name}_at)") for name in TITLES}))
+        .where("dt IS NOT NULL")
+    )
+
+
 def bad_lines(files: DataFrame) -> DataFrame:
     """`file_name`, `line_no` (among the non-empty lines) and `line` of the invalid lines of usable files."""
     return _parse(files).where("NOT is_good").selectExpr("file_name", "line_no", "array_join(fields, ',') AS line")
@@ -92,6 +110,15 @@ def _whole(shape: str) -> str:
     return f"r'\\A(?:{shape})\\z'"
 
 
+def _typed(column: str, field: str) -> str:
+    """An expression for the value of a bar's column from the text of its field; null if that is invalid."""
+    shape, value = {
+        "dt": (f"(?!0000){DATE_SHAPE}", f"try_cast({field} AS DATE)"),
+        "volume": (VOLUME_SHAPE, f"try_cast(substring_index({field}, '.', 1) AS BIGINT)"),
+    }.get(column, (DECIMAL_SHAPE, f"try_cast({field} AS DOUBLE)"))
+    return only_if(f"{field} RLIKE {_whole(shape)}", value)
+
+
 def _inspect(files: DataFrame) -> DataFrame:
     """Replace each file's text by its `lines` and `header`, and add `file_key` and `problem`."""
     problem = """
@@ -129,13 +156,7 @@ def _split(files: DataFrame) -> DataFrame:
 
 def _parse(files: DataFrame) -> DataFrame:
     """The typed lines with `is_good`, which is null on the row of a file with a problem."""
-    values = {
-        "dt": only_if(f"dt_text RLIKE {_whole('(?!0000)' + DATE_SHAPE)}", "try_cast(dt_text AS DATE)"),
-        "adj_close": only_if(f"adj_close_text RLIKE {_whole(DECIMAL_SHAPE)}", "try_cast(adj_close_text AS DOUBLE)"),
-        "volume": only_if(
-            f"volume_text RLIKE {_whole(VOLUME_SHAPE)}", "try_cast(substring_index(volume_text, '.', 1) AS BIGINT)"
-        ),
-    }
+    values = {name: _typed(name, f"{name}_text") for name in READ_COLUMNS}
     is_good = """
         size(fields) = width AND dt IS NOT NULL
         AND (adj_close IS NOT NULL OR adj_close_text = '')

@@ -1,26 +1,32 @@
 """Folders of text files whose names carry meaning.
 
-Spark's writers choose their own file names and commit one folder per key in sequence. Here each
-task writes its files itself, under a hidden name first and then by renaming, so a file is either
-complete or absent and a retried task merely writes the same content again.
+Spark's writers choose their own file names, but a cached download or a requested dataset is known
+by its name. Here each task writes its files itself, under a hidden name first and then by renaming,
+so a file is either complete or absent and a retried task merely writes the same content again.
 
-Names are percent-encoded on disk. Any symbol is then a legal name, none can point outside the
-folder, and none is mistaken for a hidden file.
+Unsafe ASCII characters are percent-encoded on disk. No name can then point outside the folder, and
+none is mistaken for a hidden file.
 """
 
+import logging
 import uuid
-from collections.abc import Callable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote as percent_encode
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from barloom.workspace import make_folder
+from barloom.workspace import is_single_machine, make_folder, materialize, qualified, shared_root
+
+log = logging.getLogger(__name__)
+
+MAX_NAME_BYTES = 255
+WRITABLE_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs")
 
 # The original name of the file that a row was read from. Spark adds URL-encoding of its own.
 SOURCE_FILE_NAME = """
@@ -32,11 +38,20 @@ SOURCE_FILE_NAME = """
 
 
 def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """`file_name` and `text` of each file in a folder, from `spark.read` or `spark.readStream`."""
-    texts = reader.schema("text string").text(folder, wholetext=True)
+    """`file_name` and `text` of each `*.csv` in a folder, from `spark.read` or `spark.readStream`.
+
+    Other files are never opened: Spark would take their suffix for a codec and could fail on them.
+    """
+    texts = reader.schema("text string").text(folder, wholetext=True, pathGlobFilter="*.csv")
     return texts.selectExpr(f"{SOURCE_FILE_NAME} AS file_name", "text")
 
 
+def other_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of each file that `read_files` passes over, from the listing alone."""
+    listed = spark.read.format("binaryFile").load(folder).selectExpr(f"{SOURCE_FILE_NAME} AS file_name")
+    return listed.where("NOT endswith(file_name, '.csv')")
+
+
 def write_files(
     rows: DataFrame,
     folder: str,
@@ -44,38 +59,59 @@ def write_files(
     *,
     preamble: str = "",
     replace: bool = True,
-) -> None:
+) -> DataFrame:
     """Write each row's text, as `render` gives it, to the file called `file_name`, after the `preamble`.
 
     The rows of one file must be neighbours in one partition. Other files in the folder are never
-    touched, and without `replace` neither are existing ones.
+    touched, and without `replace` neither are existing ones. A name that is too long for a file
+    stops nothing; those names are returned. A folder that tasks cannot write to raises at once.
     """
-    location = make_folder(rows.sparkSession, folder)
+    location = _writable_folder(rows.sparkSession, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _open_folder(location)
         pieces = (piece for batch in batches for piece in _join_by_file(batch["file_name"], render(batch)))
-        written = 0
         for name, texts in groupby(pieces, key=itemgetter(0)):
             path = f"{root}/{name_on_disk(name)}"
-            if replace or file_system.get_file_info(path).type == fs.FileType.NotFound:
-                draft = f"{root}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(preamble.encode())
-                    for _, text in texts:
-                        stream.write(text)
-                file_system.move(draft, path)
-                written += 1
-        yield pa.record_batch({"n_files": pa.array([written], pa.int64())})
+            if len(name_on_disk(name).encode()) > MAX_NAME_BYTES:
+                yield pa.record_batch({"file_name": [name]})
+            elif replace or file_system.get_file_info(path).type == fs.FileType.NotFound:
+                _publish(file_system, path, chain([preamble.encode()], map(itemgetter(1), texts)))
 
-    rows.mapInArrow(write_partition, "n_files bigint").write.format("noop").mode("overwrite").save()
+    unwritten = materialize(rows.mapInArrow(write_partition, "file_name string"), "unwritten-files")
+    if too_long := unwritten.take(10):
+        log.warning("names too long for a file are skipped, such as %s", [row.file_name for row in too_long])
+    return unwritten
 
 
 def name_on_disk(name: str) -> str:
-    encoded = percent_encode(name, safe="^=")
+    encoded = "".join(percent_encode(character, safe="^=") if character.isascii() else character for character in name)
     return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
 
 
+def _writable_folder(spark: SparkSession, folder: str) -> str:
+    location = qualified(spark, folder)
+    scheme = location.partition(":")[0]
+    if scheme not in WRITABLE_SCHEMES:
+        raise ValueError(f"named files can be written to {WRITABLE_SCHEMES}, not to {location}")
+    if scheme == "file" and not is_single_machine(spark):
+        if not f"{location}/".startswith(f"{qualified(spark, shared_root(spark))}/"):
+            raise ValueError(f"{location} would be a different folder on each executor")
+    return make_folder(spark, folder)
+
+
+def _publish(file_system: fs.FileSystem, path: str, parts: Iterable[bytes | pa.Buffer]) -> None:
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    stream = file_system.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            stream.writelines(parts)
+    except BaseException:
+        file_system.delete_file(draft)
+        raise
+    file_system.move(draft, path)
+
+
 def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a location as Hadoop spells it."""
     if location.startswith("file:"):

@@ -17,6 +17,8 @@ from barloom.workspace import materialize
 
 CALL = ["symbol", "start_date", "end_date"]
 IN_RANGE = "start_date <= dt AND dt < end_date"
+LINES = cache.non_empty_lines("csv_text")
+IS_READABLE = f"coalesce(array_contains(split(get({LINES}, 0), ','), 'Date'), false)"
 
 
 def select_bars(bars: DataFrame, symbols: Names, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -65,55 +67,61 @@ def covered_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def serve(requests: DataFrame, files: DataFrame, downloads: DataFrame, cache_dir: str) -> DataFrame:
-    """Answer each request from `files`, or fetch it from `downloads` into a new file in `cache_dir`.
-
-    Returns per request its `file_name`, `n_rows` and `status`: 'cached', 'fetched', 'empty' (nothing
-    to fetch) or 'failed' (no symbol, or a cached file without a Date column). A file that is in
-    `cache_dir` already is not written again. Where symbols share a name, the first request's wins.
-    """
-    requests = resolve(requests)
-    cached = files.selectExpr("file_name", f"{cache.non_empty_lines('csv_text')} AS lines").selectExpr(
-        "file_name",
-        "coalesce(array_contains(split(get(lines, 0), ','), 'Date'), false) AS is_readable",
-        "size(lines) - 1L AS n_cached",
-    )
-    bars = current_bars(downloads).select("symbol", "dt", *BAR_VALUES)
-    wanted = (
-        requests.where("symbol IS NOT NULL")
-        .groupBy(*CALL, "file_name")
-        .agg(*named(first_request="min(request_id)"))
-        .join(files.select("file_name"), "file_name", "left_anti")
-    )
-    matches = fan_out(wanted, bars.select("symbol", "dt"), ["symbol"]).where(IN_RANGE)
-    fetched = materialize(matches.groupBy(*wanted.columns).agg(*named(n_fetched="count(*)")), "fetched-calls")
-
-    supplier = f"min_by(struct({', '.join(CALL)}), first_request)"
-    suppliers = fetched.groupBy("file_name").agg(*named(call=supplier)).selectExpr("file_name", "call.*")
-    contents = fan_out(suppliers, bars, ["symbol"]).where(IN_RANGE).select("file_name", "dt", *BAR_VALUES)
-    write_dated_csv(contents, cache_dir, replace=False)
-
-    status = """
-        CASE WHEN symbol IS NULL OR NOT is_readable THEN 'failed'
-             WHEN is_readable THEN 'cached'
-             WHEN n_fetched > 0 THEN 'fetched'
-             ELSE 'empty'
-        END"""
-    return (
-        requests.join(cached, "file_name", "left")
-        .join(fetched.select(*CALL, "n_fetched"), CALL, "left")
-        .selectExpr(
-            "request_id",
-            "symbol",
-            "file_name",
-            f"{status} AS status",
-            "IF(is_readable, n_cached, coalesce(n_fetched, 0)) AS n_rows",
+class Answers:
+    """What a table of requests gets: each is answered from the cached `files`, or else from `downloads`."""
+
+    def __init__(self, requests: DataFrame, files: DataFrame, downloads: DataFrame):
+        self.requests = resolve(requests)
+        self.files = files.join(self.requests.select("file_name").distinct(), "file_name", "left_semi")
+        calls = self.requests.where("symbol IS NOT NULL").groupBy(*CALL, "file_name")
+        wanted = calls.agg(*named(first_request="min(request_id)")).join(files, "file_name", "left_anti")
+        offered = current_bars(downloads.join(wanted.select("symbol").distinct(), "symbol", "left_semi"))
+        matches = fan_out(wanted, offered.select("symbol", "dt", *BAR_VALUES), ["symbol"]).where(IN_RANGE)
+        self.fetched = materialize(matches, "fetched-bars")
+
+    def outcomes(self) -> DataFrame:
+        """Per request its `file_name`, `n_rows` and `status`.
+
+        That is 'cached', 'fetched', 'empty' (nothing to fetch) or 'failed' (no symbol, or a cached
+        file without a Date column).
+        """
+        status = """
+            CASE WHEN symbol IS NULL OR NOT is_readable THEN 'failed'
+                 WHEN is_readable THEN 'cached'
+                 WHEN n_fetched > 0 THEN 'fetched'
+                 ELSE 'empty'
+            END"""
+        cached = self.files.selectExpr("file_name", f"{IS_READABLE} AS is_readable", f"size({LINES}) - 1L AS n_cached")
+        return (
+            self.requests.join(cached, "file_name", "left")
+            .join(self.fetched.groupBy(*CALL).agg(*named(n_fetched="count(*)")), CALL, "left")
+            .selectExpr(
+                "request_id",
+                "symbol",
+                "file_name",
+                f"{status} AS status",
+                "IF(is_readable, n_cached, coalesce(n_fetched, 0)) AS n_rows",
+            )
         )
-    )
-
 
-def cached_bars(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """The bars that the cache holds for each request, under its `request_id` and original symbol."""
-    lines = cache.good_lines(files).select("file_name", *cache.READ_COLUMNS)
-    named_requests = resolve(requests).select("request_id", "symbol", "file_name")
-    return fan_out(named_requests, lines, ["file_name"]).drop("file_name")
+    def bars_by_call(self) -> DataFrame:
+        """The bars that each distinct `CALL` gets, cached or fetched, with all six values."""
+        calls = self.requests.select(*CALL, "file_name").distinct()
+        columns = [*CALL, "dt", *BAR_VALUES]
+        cached = cache.dated_bars(calls.join(self.files.select("file_name", "csv_text"), "file_name"))
+        return cached.select(columns).union(self.fetched.select(columns))
+
+    def bars_by_request(self) -> DataFrame:
+        """`bars_by_call` under the `request_id` and symbol of every request."""
+        return fan_out(self.requests, self.bars_by_call(), CALL).select("request_id", "symbol", "dt", *BAR_VALUES)
+
+    def fill_cache(self, folder: str) -> DataFrame:
+        """Give every served request its file in `folder`, and return the names that are too long for one.
+
+        A file that is there already is not written again. Where fetched symbols share a name, the
+        first request's wins.
+        """
+        suppliers = self.fetched.groupBy("file_name").agg(*named(first_request="min(first_request)"))
+        contents = self.fetched.join(suppliers, suppliers.columns, "left_semi").select("file_name", "dt", *BAR_VALUES)
+        unwritten = cache.lay_out(self.files.where(IS_READABLE), folder)
+        return unwritten.union(write_dated_csv(contents, folder, replace=False))

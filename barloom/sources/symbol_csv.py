@@ -1,4 +1,6 @@
-"""Daily tables as one CSV file per symbol, for people and tools outside Spark."""
+"""Daily tables as CSV, apart for each symbol or under given file names, for people and tools outside Spark."""
+
+import logging
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,7 +10,10 @@ from pyspark.sql.types import StructField, StructType
 from barloom.functions.expressions import aliased, quote, text
 from barloom.operators.cleaning import nan_to_null
 from barloom.partitioning import spread
-from barloom.sources.files import SOURCE_FILE_NAME, write_files
+from barloom.sources.files import MAX_NAME_BYTES, write_files
+from barloom.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 # The customary header of each bar column; other columns appear under their own names.
 TITLES = {
@@ -21,9 +26,56 @@ TITLES = {
     "volume": "Volume",
 }
 
+# The characters that Spark writes as three in the name of a partition.
+_ESCAPED = r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+_HAS_LEGAL_NAME = f"octet_length('symbol=' || regexp_replace(symbol, {text(_ESCAPED)}, '%00')) <= {MAX_NAME_BYTES}"
+
 
-def write_dated_csv(rows: DataFrame, folder: str, headers: DataFrame | None = None, *, replace: bool = True) -> None:
-    """Write the numbers and dates of each row to the file `file_name`, with `dt` ascending.
+def write_symbol_csv(rows: DataFrame, folder: str, symbols: DataFrame | None = None) -> DataFrame:
+    """Replace the partition `symbol={symbol}` of each symbol by one CSV file with `dt` ascending.
+
+    Other partitions stay as they are. Null and NaN become empty fields, and doubles stay exact. If
+    given, `symbols` lists those of `rows` and possibly others, which get only a header so that an
+    earlier version of their data cannot linger. A symbol that is too long for a folder's name is
+    reported and skipped. Returns the symbols written.
+    """
+    symbols = materialize((rows if symbols is None else symbols).select("symbol").distinct(), "csv-symbols")
+    if too_long := symbols.where(f"NOT {_HAS_LEGAL_NAME}").take(10):
+        log.warning("symbols too long for a folder's name are skipped, such as %s", [row.symbol for row in too_long])
+
+    columns = rows.drop("symbol").columns
+    fields = {f"field_{place}": f"string({quote(name)})" for place, name in enumerate(columns)}
+    lines = nan_to_null(rows).selectExpr("symbol", "dt", *aliased(fields))
+    lines = lines.union(symbols.selectExpr("symbol", "date(NULL)", *map(text, _titles(columns))))
+    ordered = spread(lines, ["symbol"]).where(f"octet_length(symbol) < 80 OR {_HAS_LEGAL_NAME}")
+    writer = ordered.sortWithinPartitions("symbol", "dt").drop("dt").write.partitionBy("symbol")
+    writer.option("partitionOverwriteMode", "dynamic").csv(
+        folder, "overwrite", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    return symbols.where(_HAS_LEGAL_NAME)
+
+
+def read_symbol_csv(
+    spark: SparkSession, folder: str, schema: StructType, symbols: DataFrame | None = None
+) -> DataFrame:
+    """Read what `write_symbol_csv` wrote from rows of this schema.
+
+    Without `symbols` that is the whole folder, and a foreign header or line fails. With them, the
+    files of other symbols may hold any columns.
+    """
+    fields = [StructField(TITLES.get(field.name, field.name), field.dataType) for field in schema]
+    checks = {"enforceSchema": False, "mode": "FAILFAST"} if symbols is None else {}
+    reader = spark.read.options(escape='"', positiveInf="Infinity", negativeInf="-Infinity", header=True, **checks)
+    sources = {name: quote(field.name) for name, field in zip(schema.names, fields)}
+    # Spark gives an empty partition value back as null.
+    rows = reader.csv(folder, StructType(fields)).selectExpr(*aliased(sources | {"symbol": "coalesce(symbol, '')"}))
+    return rows if symbols is None else rows.join(symbols, "symbol", "left_semi").select(*map(quote, schema.names))
+
+
+def write_dated_csv(
+    rows: DataFrame, folder: str, headers: DataFrame | None = None, *, replace: bool = True
+) -> DataFrame:
+    """Write the numbers and dates of each row to the file `file_name`, with `dt` ascending; see `write_files`.
 
     Null and NaN become empty fields, an array becomes one field per element, and doubles stay
     exact. The header follows from the columns, unless `headers` lists each `file_name` once with
@@ -36,34 +88,7 @@ def write_dated_csv(rows: DataFrame, folder: str, headers: DataFrame | None = No
         rows = rows.unionByName(headers.select("file_name", "titles"), allowMissingColumns=True)
     ordered = spread(rows, ["file_name"]).sortWithinPartitions("file_name", "dt").drop("dt")
     preamble = _header(_titles(columns)) if headers is None else ""
-    write_files(ordered, folder, _render, preamble=preamble, replace=replace)
-
-
-def write_symbol_csv(rows: DataFrame, folder: str, symbols: DataFrame | None = None) -> None:
-    """Write or replace `{symbol}.csv` for each symbol in `rows`, and touch no other file.
-
-    If given, `symbols` lists all of those and possibly others. The others get a file with only the
-    header, so that an earlier version of their data cannot linger.
-    """
-    file_name, headers = "symbol || '.csv' AS file_name", None
-    if symbols is not None:
-        titles = ", ".join(map(text, _titles(rows.drop("symbol").columns)))
-        headers = symbols.select("symbol").distinct().selectExpr(file_name, f"array({titles}) AS titles")
-    write_dated_csv(rows.selectExpr("* EXCEPT (symbol)", file_name), folder, headers)
-
-
-def read_symbol_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read what `write_symbol_csv` wrote from rows of this schema. A foreign header or line fails."""
-    fields = [field for field in schema if field.name != "symbol"]
-    titled = StructType([StructField(TITLES.get(field.name, field.name), field.dataType) for field in fields])
-    sources = {field.name: quote(title) for field, title in zip(fields, titled.names)}
-    sources["symbol"] = "left(_file, length(_file) - length('.csv'))"
-    return (
-        spark.read.options(escape='"', positiveInf="inf", negativeInf="-inf")
-        .csv(folder, titled, header=True, enforceSchema=False, mode="FAILFAST")
-        .selectExpr("*", f"{SOURCE_FILE_NAME} AS _file")
-        .selectExpr(*(f"{sources[name]} AS {quote(name)}" for name in schema.names))
-    )
+    return write_files(ordered, folder, _render, preamble=preamble, replace=replace)
 
 
 def _titles(columns: list[str]) -> list[str]:

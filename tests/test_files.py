@@ -3,7 +3,8 @@
 import csv
 import math
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,21 +18,31 @@ from barloom.plans.market import FULL_DATASET, WHOLE_HISTORY_DATASET
 from barloom.sources import requests
 from barloom.sources.cache import read_folder
 from barloom.sources.files import read_files, write_files
+from barloom.sources.store import BarStore
 from barloom.sources.symbol_csv import read_symbol_csv, write_symbol_csv
 from barloom.sources.tables import Tables
 from barloom.sources.versioned import REMOVED, VersionedTable
+from barloom.streaming.cache_folder import stream_cache_files
 from barloom.workspace import new_folder, shared_root
-from tests.awkward_tables import panel, write_tables
+from tests.awkward_tables import WEEKDAYS, bar, panel, write_tables
 from tests.brute_force import assert_rows
 from tests.compare import assert_matches_sql, assert_same, run_sql
 
 
+def files(folder: Path) -> dict[str, Path]:
+    """The files of a folder by name, or the single file of each of its partitions by symbol."""
+    found = {path.name: path for path in folder.glob("[!._]*") if path.is_file()}
+    for partition in folder.glob("symbol=*"):
+        (found[partition.name.removeprefix("symbol=")],) = partition.glob("*.csv")
+    return found
+
+
 def texts(folder: Path) -> dict[str, str]:
-    return {path.name: path.read_text() for path in folder.iterdir()}
+    return {name: path.read_bytes().decode() for name, path in files(folder).items()}
 
 
 def stamps(folder: Path) -> dict[str, int]:
-    return {path.name: path.stat().st_mtime_ns for path in folder.iterdir()}
+    return {name: path.stat().st_mtime_ns for name, path in files(folder).items()}
 
 
 def test_exported_bars_are_one_sorted_file_per_symbol(spark, awkward_dir, tmp_path):
@@ -39,7 +50,7 @@ def test_exported_bars_are_one_sorted_file_per_symbol(spark, awkward_dir, tmp_pa
     again = ingest.sink_bars_csv(spark, awkward_dir, str(tmp_path))
     assert_same(again, run_sql(ingest_sql.CLEAN_DAILY_BARS, awkward_dir), tolerance=0)
     assert len(texts(tmp_path)) == again.select("symbol").distinct().count()
-    header, *lines = texts(tmp_path)["HOLES.csv"].splitlines()
+    header, *lines = texts(tmp_path)["HOLES"].splitlines()
     assert header == "Date,Open,High,Low,Close,Adj Close,Volume"
     assert lines == sorted(lines) and lines[0].startswith("2022-01-03,,,,,,")
 
@@ -61,22 +72,55 @@ def test_a_task_that_dies_inside_a_file_leaves_the_earlier_version(spark, tmp_pa
     assert_rows(read_files(spark.read, str(tmp_path)), [("a.csv", "old" * 500)])
 
 
+def test_named_files_need_a_folder_that_every_executor_can_write(spark, tmp_path, monkeypatch):
+    rows, shared = spark.sql("SELECT 'a.csv' AS file_name, 'x' AS text"), new_folder(spark, "files")
+    monkeypatch.setattr("barloom.sources.files.is_single_machine", lambda _: False)
+    assert write_files(rows, shared).isEmpty()
+    with pytest.raises(ValueError, match="each executor"):
+        write_files(rows, f"{tmp_path}/own")
+    with pytest.raises(ValueError, match="not to https"):
+        write_files(rows, "https://example.org/files")
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_dataset_run_replaces_its_own_targets_only(spark, awkward_dir, tmp_path):
     datasets.build_dataset(spark, awkward_dir, str(tmp_path))
     before = stamps(tmp_path)
     recipe = replace(FULL_DATASET, targets=["PLAIN", "ZERO"], start=date(2023, 12, 1))
     folder = datasets.build_dataset(spark, awkward_dir, str(tmp_path), recipe)
-    assert {name for name, stamp in stamps(tmp_path).items() if stamp != before[name]} == {"PLAIN.csv", "ZERO.csv"}
-    assert texts(tmp_path)["ZERO.csv"] == "Date,price,Volume,home,world,oil,fx,vix,policy_rate\n"
+    assert {name for name, stamp in stamps(tmp_path).items() if stamp != before[name]} == {"PLAIN", "ZERO"}
+    assert texts(tmp_path)["ZERO"] == "Date,price,Volume,home,world,oil,fx,vix,policy_rate\n"
     assert folder.where("symbol = 'PLAIN'").agg({"dt": "min"}).first()[0] == date(2023, 12, 1)
 
 
+def test_recipes_with_different_columns_share_a_folder_and_a_stock_can_be_an_auxiliary(spark, tmp_path):
+    days = WEEKDAYS[:3]
+    bars = [(symbol, day, *bar(price)) for symbol, price in (("A", 1.0), ("B", 2.0), ("007", 3.0)) for day in days]
+    data_dir, out_dir = write_tables(tmp_path / "in", daily_bars=bars), tmp_path / "out"
+    first = datasets.build_dataset(spark, data_dir, str(out_dir), DatasetRecipe())
+    assert_rows(first, [(symbol, day, price, 100) for symbol, day, *_, price, _ in bars])
+    second = datasets.build_dataset(spark, data_dir, str(out_dir), DatasetRecipe({"B": "peer"}, targets="A"))
+    assert_rows(second, [("A", day, 1.0, 100, 2.0) for day in days])
+    assert [text.count(",") for _, text in sorted(texts(out_dir).items())] == [8, 12, 8]
+
+
+def test_an_absent_series_never_empties_the_saved_datasets(spark, tmp_path):
+    data_dir, out_dir = write_tables(tmp_path / "in", daily_bars=[("A", WEEKDAYS[0], *bar(1.0))]), tmp_path / "out"
+    build = partial(datasets.build_dataset, spark, data_dir, str(out_dir), DatasetRecipe({"GONE": "gone"}, "unknown"))
+    assert_rows(build(if_absent="skip"), [("A", WEEKDAYS[0], 1.0, 100)])
+    before = stamps(out_dir)
+    assert build(if_absent="warn").isEmpty()
+    with pytest.raises(LookupError, match="GONE"):
+        build(if_absent="fail")
+    assert stamps(out_dir) == before
+
+
 def test_series_without_rows_are_reported(spark, awkward_dir, caplog):
     tables = Tables(spark, awkward_dir)
     auxiliaries, indicators = {"^HOME": "home", "^GONE": "gone"}, ["jobless", "policy_rate"]
     recipe = DatasetRecipe(auxiliaries, indicators, start=date(2023, 6, 1), targets=["PLAIN", "ZERO"])
     sources = tables.daily_bars, tables.market_bars, tables.indicator_obs
-    assert check_series(recipe, *sources) == recipe
+    assert check_series(recipe, *sources) is None
     absent = "target 'ZERO'", "auxiliary symbol '^GONE'", "indicator 'jobless'"
     assert caplog.messages == [f"no rows for {series}" for series in absent]
     without = replace(recipe, auxiliaries={"^HOME": "home"}, indicators="policy_rate")
@@ -91,8 +135,8 @@ def test_a_refresh_equals_a_rebuild_and_leaves_unchanged_files_alone(spark, awkw
     before = stamps(refreshed)
     outcomes = datasets.rewrite_changed(tables, WHOLE_HISTORY_DATASET, str(refreshed)).collect()
     assert {row.outcome for row in outcomes} == {"kept", "created", "removed", "rewritten"}
-    touched = {name for name, stamp in stamps(refreshed).items() if stamp != before.get(name)} - {"NEW%20IDLE.csv"}
-    assert len(touched) == sum(row.outcome != "kept" for row in outcomes) and "HOLES.csv" not in touched
+    touched = {name for name, stamp in stamps(refreshed).items() if stamp != before.get(name)} - {"NEW IDLE"}
+    assert len(touched) == sum(row.outcome != "kept" for row in outcomes) and "HOLES" not in touched
 
     def rows(statement):
         return [tuple(row.values()) for row in run_sql(statement, awkward_dir).to_pylist()]
@@ -130,7 +174,11 @@ def test_each_spec_gets_a_file_with_its_own_columns(spark, awkward_dir, tmp_path
 def test_fetched_requests_are_cached_once(spark, awkward_dir, tmp_path):
     outcomes = ingest.download_bars_cached(spark, awkward_dir, str(tmp_path)).collect()
     cache, before = texts(tmp_path / "cache"), stamps(tmp_path / "cache")
-    assert len(cache) == len({row.file_name for row in outcomes if row.status == "fetched"})
+    assert len(cache) == len({row.file_name for row in outcomes if row.status in ("fetched", "cached")})
+    assert cache["NO_PRICE_2023-01-01_2023-12-31.csv"] == "Date,Close,Volume\n2023-01-02,1,1\n"
+    served = spark.read.parquet(f"{tmp_path}/served").where("symbol IN ('NO_PRICE', 'SINGLE')")
+    cached, fetched = (date(2023, 1, 2), None, None, None, 1.0, None, 1), (WEEKDAYS[300], *bar(None))
+    assert_rows(served.drop(*requests.CALL), [cached, fetched])
     header, *lines = cache["A_F_2023-01-01_2023-12-31.csv"].splitlines()
     assert header == "Date,Open,High,Low,Close,Adj Close,Volume"
     assert [line[10:] for line in lines] == [",0.75,2,0,1.5,1,100"] * 4, "the first request with bars supplies the file"
@@ -144,10 +192,38 @@ def test_fetched_files_later_serve_the_same_bars(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     asked = spark.sql("SELECT 1L AS request_id, 'SUSPENDED' AS symbol, date(NULL) start_date, date(NULL) end_date")
     for status in ("fetched", "cached"):
-        outcome = requests.serve(asked, read_folder(spark.read, str(tmp_path)), tables.bar_downloads, str(tmp_path))
-        assert_rows(outcome.select("status", "n_rows"), [(status, 20)])
-    served = requests.cached_bars(asked, read_folder(spark.read, str(tmp_path))).drop("request_id")
-    assert_same(served, tables.bar_downloads.where("symbol = 'SUSPENDED'").select(served.columns).distinct(), 0)
+        answers = requests.Answers(asked, read_folder(spark.read, str(tmp_path)), tables.bar_downloads)
+        assert_rows(answers.outcomes().select("status", "n_rows"), [(status, 20)])
+        served = answers.bars_by_request().drop("request_id")
+        answers.fill_cache(str(tmp_path))
+        assert len(served.columns) == 8
+        assert_same(served, tables.bar_downloads.where("symbol = 'SUSPENDED'").select(served.columns).distinct(), 0)
+
+
+def test_long_symbols_stop_no_download_and_no_export(spark, tmp_path):
+    symbols = ["A", "株" * 27, "株" * 90]
+    bars = [(symbol, WEEKDAYS[0], *bar(1.0)) for symbol in symbols]
+    data_dir = write_tables(
+        tmp_path / "in",
+        daily_bars=bars,
+        bar_downloads=[(1, *row, datetime(2024, 1, 1)) for row in bars],
+        download_requests=[(n, symbol, None, None, datetime(2024, 1, 1)) for n, symbol in enumerate(symbols)],
+    )
+    outcomes = ingest.download_bars_cached(spark, data_dir, str(tmp_path))
+    assert_rows(outcomes.select("status", "n_rows"), [("fetched", 1)] * 3)
+    names = [f"{symbol}_2015-01-01_2025-11-13.csv" for symbol in symbols]
+    assert sorted(files(tmp_path / "cache")) == names[:2]
+    assert_rows(spark.read.parquet(f"{tmp_path}/uncached"), [(names[2],)])
+    assert_rows(ingest.sink_bars_csv(spark, data_dir), bars[:2])
+
+
+def test_files_with_the_suffix_of_a_codec_are_never_opened(spark, tmp_path):
+    names = [f"B_2023-01-01_2023-12-31.csv{suffix}" for suffix in ("", ".gz", ".bz2")]
+    cached = [(name, "Date,Adj Close,Volume\n2023-01-02,1,1", datetime(2024, 1, 1)) for name in names]
+    data_dir = write_tables(tmp_path / "in", cache_files=cached)
+    assert_rows(cache_upkeep.scan_bars_csv(spark, data_dir, str(tmp_path)), [(names[0], "B", date(2023, 1, 2), 1.0, 1)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/unusable"), [(name, "bad_name") for name in names[1:]])
+    assert_rows(stream_cache_files(spark, data_dir).select("n_files", "n_rows"), [(1, 1)])
 
 
 def test_a_cache_scan_sets_aside_what_it_cannot_read(spark, awkward_dir, tmp_path):
@@ -185,8 +261,9 @@ def test_the_store_ends_the_same_after_a_stop_or_a_second_run(spark, awkward_dir
     (unfinished / "part-0.parquet").write_text("cut off")
     for _ in range(2):
         assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), statement, awkward_dir)
-    assert spark.read.parquet(f"{tmp_path}/bars/version-2").isEmpty()
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine/*").select("symbol"), [("PLAIN",), ("UNDATED",)])
+    store = BarStore(spark, str(tmp_path))
+    assert store.bars.changes(2).isEmpty()
+    assert_rows(store.quarantine.read().select("symbol"), [("PLAIN",), ("UNDATED",)])
 
 
 def test_versions_replace_withdraw_and_compact(spark, tmp_path):
@@ -201,11 +278,23 @@ def test_versions_replace_withdraw_and_compact(spark, tmp_path):
     commit(1, "(3, 'ignored', false)")
     commit(2, "(1, 'AA', false), (4, 'd', false)")
     assert_rows(table.read(), [(1, "AA"), (3, "c"), (4, "d")])
-    table.compact()
     commit(3, "(2, 'back', false), (4, '', true)")
     assert_rows(table.read(), [(1, "AA"), (2, "back"), (3, "c")])
     assert_rows(table.read(before=2), [(1, "A"), (3, "c")])
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"snapshot-2", "version-3"}
+    assert {Path(name).parents[1].name for name in table.read().inputFiles()} == {"compacted-3"}
+
+
+def test_a_lookup_opens_few_files_however_many_commits_there_are(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "dt date, value int", ["dt"], "dt")
+    opened = []
+    for version in range(30):
+        # Each commit restates one day and adds another, in a month of its own.
+        rows = spark.sql(f"SELECT explode(array(DATE '2020-01-01', add_months('2021-01-01', {version}))) AS dt")
+        table.commit(rows.selectExpr("dt", f"{version} AS value"), version)
+        opened.append(len(table.lookup(rows).inputFiles()))
+    assert max(opened) <= 7 and opened[15] == 2 and table.next_version() == 30
+    assert_rows(table.lookup(rows), [(date(2020, 1, 1), 29), (date(2023, 6, 1), 29)])
+    assert_rows(table.read().select("value"), [(value,) for value in (*range(30), 29)])
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
+from barloom.operators.per_series import scan_series
 from barloom.plans import calendars, daily_features, diagnostics, feature_matrix, intraday, single_steps
-from barloom.sources.requests import select_bars
+from barloom.sources.requests import Answers, select_bars
 from barloom.sources.tables import Tables
 
 
@@ -34,6 +35,8 @@ def plan_of(capsys):
         (feature_matrix.feature_screening, 1, 2),
         (intraday.build_features_intraday, 1, 1),
         (single_steps.volume_momentum, 1, 0),
+        (single_steps.vix_level_regimes, 0, 0),
+        (feature_matrix.stationarity_report, 2, 2),
     ],
 )
 def test_how_often_bars_are_shuffled_and_sent_to_python(spark, awkward_dir, plan_of, job, shuffles, python_steps):
@@ -49,6 +52,32 @@ def test_the_feature_matrix_reads_only_the_bars_that_it_needs(spark, awkward_dir
     assert "struct<symbol:string,dt:date,adj_close:double,volume:bigint>" in scan
 
 
+@pytest.mark.parametrize(
+    ("job", "n_computed"),
+    [(single_steps.rolling_corr_target, 12), (single_steps.vol_ratio, 6), (single_steps.volume_spike, 1)],
+)
+def test_a_single_feature_computes_no_others_in_python(spark, awkward_dir, monkeypatch, job, n_computed):
+    computed = set()
+
+    def recording_scan(df, scans):
+        computed.update(name for scan in scans for name in scan.outputs)
+        return scan_series(df, scans)
+
+    monkeypatch.setattr("barloom.features.family.scan_series", recording_scan)
+    job(spark, awkward_dir)
+    assert len(computed) == n_computed
+
+
+def test_work_that_has_two_uses_is_done_once(spark, awkward_dir):
+    def tables_read(df):
+        return {name.rpartition("/")[2] for name in df.inputFiles() if awkward_dir in name}
+
+    tables = Tables(spark, awkward_dir)
+    answers = Answers(tables.download_requests, tables.cache_files, tables.bar_downloads)
+    assert "bar_downloads.parquet" not in tables_read(answers.outcomes()) | tables_read(answers.bars_by_request())
+    assert not tables_read(feature_matrix.stationarity_report(spark, awkward_dir))
+
+
 def test_selecting_symbols_reaches_the_scan(spark, awkward_dir, plan_of):
     bars = select_bars(Tables(spark, awkward_dir).daily_bars, "EDGES", start=date(2016, 1, 1))
     assert "EqualTo(symbol,EDGES)" in plan_of(bars)
