@@ -3,14 +3,16 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from barloom.jobs import all_jobs
 from barloom.session import local_session, submitted_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(
         prog="barloom",
         formatter_class=argparse.RawDescriptionHelpFormatter,
