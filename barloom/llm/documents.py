@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.expressions import quote
+from barloom.functions.expressions import named, quote
 
 
 def texts_of(documents: DataFrame, *others: str) -> DataFrame:
@@ -58,4 +58,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    return one_row_per_id(texts_of(documents), "doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sampled = texts_of(documents).join(F.broadcast(chosen), "doc_id")
+    return sampled.groupBy("doc_id").agg(*named(text="max(text)", label="max(label)"))

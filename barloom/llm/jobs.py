@@ -18,8 +18,10 @@ from barloom.llm.pieces import PieceTokenizer
 from barloom.llm.quality import QualityNetwork
 from barloom.llm.repeats import find_repeats
 from barloom.llm.secret_scan import BASE_RULES, find_secrets
+from barloom.llm.simhash import fingerprints, hamming_neighbours
 from barloom.llm.tokens import token_pieces
 from barloom.llm.toxicity import SeverityModel
+from barloom.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 GOOD_FROM = 0.3
@@ -71,6 +73,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of every text, how many others lie within three bits of it, and its class."""
+    prints = fingerprints(read_table(spark, data_dir, "documents"))
+    return hamming_neighbours(materialize(prints, "fingerprints"), radius=3)
+
+
 def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of every text, and whether decoding them gives the text back."""
     tokenizer = PieceTokenizer(spark, tokenizer_file("piece_bpe_32k.model", tokenizer_dir))

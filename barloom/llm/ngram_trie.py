@@ -113,7 +113,7 @@ class Trie:
 
     @classmethod
     def from_image(cls, image: bytes) -> "Trie":
-        """Map the result of `build_trie` through a nameless file, which leaves nothing on the machine."""
+        """Map the result of `build_trie` through a nameless Linux file, which leaves nothing on the machine."""
         with os.fdopen(os.memfd_create("trie"), "wb") as file:
             file.write(image)
             file.flush()

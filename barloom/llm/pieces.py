@@ -34,7 +34,7 @@ SLICE_BYTES = 4 * MEGABYTE
 
 
 class PieceTokenizer:
-    """Column functions for a SentencePiece BPE model with byte fallback. The driver reads the file."""
+    """Column functions for a SentencePiece BPE model with byte fallback. Executors need not see the file."""
 
     def __init__(self, spark: SparkSession, model_path: str):
         image = Path(model_path).read_bytes()

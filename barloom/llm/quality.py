@@ -83,7 +83,7 @@ class QualityNetwork:
         """Learn from the texts of a `labelled_sample` whether `label` is 1.
 
         The sample has at most `max_rows` whole texts of together at most `max_bytes`, and is fitted
-        on the driver. Without any labelled document the network stays untrained.
+        in the calling process. Without any labelled document the network stays untrained.
         """
         sample = labelled_sample(documents, labels, label, max_rows).where(f"octet_length(text) <= {max_bytes}")
         sample = materialize(sample.selectExpr("*", "xxhash64(doc_id) AS draw"), "quality-sample")

@@ -27,7 +27,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048
     Only longer documents are cut, into full pieces of which the first may be shorter. A piece has
     `doc_id`, its number `piece`, `start` (the document's ids before it), `length`, and its `ids` as
     little-endian unsigned 32-bit integers. A null or empty text gives the end alone. Every row is
-    tokenized, also a repeated one or one without an id. The driver reads the tokenizer's file.
+    tokenized, also a repeated one or one without an id. Executors need not see the tokenizer's file.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, got {capacity}")

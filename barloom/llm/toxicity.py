@@ -54,9 +54,10 @@ class SeverityModel:
     ) -> "SeverityModel":
         """Learn the grades 0, 1, 2, ... in `label` from a `labelled_sample` of at most `max_rows` documents.
 
-        Spark picks the `max_features` features that go with the grade most clearly, and the driver
-        fits their weights. A document above grade 0 counts `toxic_weight` times, as such are rare and
-        costly to miss. Negative labels are ignored. Without any grade above 0, every text is rated 0.
+        Spark picks the `max_features` features that go with the grade most clearly, and their weights
+        are fitted in the calling process. A document above grade 0 counts `toxic_weight` times, as such
+        are rare and costly to miss. Negative labels are ignored. Without any grade above 0, every text
+        is rated 0.
 
         Where labels only say clean or toxic, `split_flagged` adds a third grade: the toxic documents
         with more tell-tale features than the median one count as severe.
