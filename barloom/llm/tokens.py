@@ -1,9 +1,9 @@
 """Token ids from a `tokenizers` file, cut into pieces that fit a training sequence."""
 
 import os
-import struct
+import re
+from array import array
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +17,8 @@ from barloom.llm.batches import MEGABYTE, byte_strings, flat_bytes, text_slices
 from barloom.llm.documents import texts_of
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS, CACHED_LENGTH = 600_000, 32
-WORDS_PER_CALL = 4096
+CACHED_BYTES = 16 * MEGABYTE
+WORDS_PER_CALL = 64
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -58,8 +58,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048
 class CachingEncoder:
     """Gives a tokenizer's ids for whole texts, but shows it each distinct word only once.
 
-    A plain byte-level tokenizer never joins a space to a preceding character that is not white
-    space, so cutting a text there changes nothing. Other tokenizers get their texts uncut.
+    That works for a plain byte-level tokenizer: cutting or joining texts at the `_safe_cuts` changes
+    none of its ids, and they spell out every byte. Other tokenizers get their texts as they are.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -67,39 +67,65 @@ class CachingEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self.tokenizer, self.known = tokenizer, {}
-        self.may_cut = (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and not any(token.rstrip or " " in token.content for token in added)
-        )
+        self.tokenizer, self.is_plain = tokenizer, _is_plain(tokenizer)
+        self.token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())])
+        self.words = self.word_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
         data, offsets = flat_bytes(texts)
-        is_start = np.zeros(len(data) + 1, bool)
-        if self.may_cut:
-            # Visible ASCII and the characters from U+00C0 to U+07FF are certainly not white space.
-            is_visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-            is_start[2:-1] = is_visible & (data[2:] == ord(" "))
-        is_start[offsets] = True
-        starts = np.flatnonzero(is_start)
-        words = byte_strings(data, starts).dictionary_encode()
-        ids, word_offsets = flat_bytes(self._ids_of(words.dictionary.view(pa.string()).to_pylist()).take(words.indices))
-        return ids.view(ID_TYPE), word_offsets[np.searchsorted(starts, offsets)] // ID_TYPE.itemsize
-
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        found = [self.known.get(word) for word in words]
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for places in batched(missing, WORDS_PER_CALL):
-            encodings = self.tokenizer.encode_batch_fast([words[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-                if len(words[place]) <= CACHED_LENGTH:
-                    self.known[words[place]] = found[place]
-        return pa.array(found, pa.large_binary())
+        if not self.is_plain:
+            return self._tokenize(data, offsets)
+        is_cut = _safe_cuts(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        ids, word_offsets = flat_bytes(self._ids_of(byte_strings(data, cuts)))
+        return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        n_known = len(self.words) if self.words.nbytes <= CACHED_BYTES else 0
+        coded = pa.concat_arrays([self.words[:n_known], words]).dictionary_encode()
+
+        # A call costs as much as a word, so the new words are joined where that is safe.
+        data, offsets = flat_bytes(coded.dictionary[n_known:])
+        is_joined = _safe_cuts(data)[offsets] & (np.arange(len(offsets)) % WORDS_PER_CALL > 0)
+        ids, _ = self._tokenize(data, offsets[~is_joined])
+        id_offsets = np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
+        new_ids = byte_strings(ids.view(np.uint8), id_offsets * ID_TYPE.itemsize)
+
+        self.words, self.word_ids = coded.dictionary, pa.concat_arrays([self.word_ids[:n_known], new_ids])
+        return self.word_ids.take(coded.indices[n_known:])
+
+    def _tokenize(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids, id_offsets = array("I"), [0]
+        for text in byte_strings(data, offsets).view(pa.string()).to_pylist():
+            ids.fromlist(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            id_offsets.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(id_offsets)
+
+
+def _is_plain(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or re.search("[^!-~]|[.,]", token.content) for token in added)
+    )
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Before each byte and after the last, whether the byte-level pattern always starts afresh there.
+
+    It does where white space follows anything else, and where a full stop or comma follows a letter.
+    """
+    lead, last, following = data[:-2], data[1:-1], data[2:]
+    # Visible ASCII and the characters from U+00C0 to U+07FF are certainly not white space.
+    is_visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    is_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[2:-1] = is_visible & ((following == ord(" ")) | (following == ord("\n")))
+    is_cut[2:-1] |= is_letter & ((following == ord(".")) | (following == ord(",")))
+    return is_cut

@@ -16,15 +16,15 @@ from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, unordered
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
-def tokenizer(request):
-    return Tokenizer.from_file(tokenizer_file(request.param))
+def encoder(request):
+    return CachingEncoder(Tokenizer.from_file(tokenizer_file(request.param)))
 
 
-@given(texts=st.lists(st.one_of(st.text(), st.text("  \n\t\x1c\x85\xa0 'sé1a.", max_size=40)), max_size=6))
-@settings(deadline=None, max_examples=200)
-def test_caching_words_changes_no_id(tokenizer, texts):
-    ids, offsets = CachingEncoder(tokenizer).encode(pa.array(texts, pa.string()))
-    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+@given(texts=st.lists(st.one_of(st.text(), st.text("  \n\t\x1c\x85\xa0 'sé1a.,", max_size=40)), max_size=6))
+@settings(deadline=None, max_examples=500)
+def test_caching_words_changes_no_id(encoder, texts):
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [list(ids[first:end]) for first, end in zip(offsets, offsets[1:])] == expected
 
 
