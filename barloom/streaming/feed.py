@@ -58,7 +58,8 @@ class PriceChecks(FeedJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.clean = self.table("clean", SCHEMAS["intraday_bars"], time="ts")
-        self.quarantine = self.table("quarantine", f"{SCHEMAS['intraday_bars']}, reason string", time="ts", period="year")
+        with_reason = f"{SCHEMAS['intraday_bars']}, reason string"
+        self.quarantine = self.table("quarantine", with_reason, time="ts", period="year")
         counts = ", ".join(f"{name} bigint" for name in self.COUNTS)
         fields = f"symbol string, dt date, {counts}, first_bad_ts timestamp_ntz"
         self.counts = self.table("counts", fields, ["symbol", "dt"], time="dt", period="year")

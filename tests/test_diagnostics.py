@@ -58,7 +58,7 @@ def test_explored_series_of_the_feature_matrix(spark, data_dir, tmp_path):
         for name, values in zip(names, columns)
     ]
     assert_rows(feature_matrix.stationarity_report(spark, data_dir, str(tmp_path)), expected)
-    assert len(list(tmp_path.glob("*.csv"))) >= len(expected) / len(names)
+    assert len(list(tmp_path.glob("symbol=*/*.csv"))) >= len(expected) / len(names)
 
 
 def test_integration_orders(spark, data_dir):

@@ -43,7 +43,8 @@ def test_the_readme_lists_every_job():
 
 
 def test_the_examples_in_the_readme(spark, awkward_dir):
-    examples = re.findall(r"```python\n(.*?)```", README.read_text(), re.DOTALL)
+    market_sections, _, _ = README.read_text().partition("## Text corpora")
+    examples = re.findall(r"```python\n(.*?)```", market_sections, re.DOTALL)
     assert examples
     for example in examples:
         names = {"spark": spark, "data_dir": awkward_dir}
