@@ -7,10 +7,22 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from barloom.llm.arrays import offsets_of, run_bounds
 
 MEGABYTE = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Give the session Arrow batches of 6 MB, unless it has a setting of its own.
+
+    By default a batch of texts is up to ten times that, and the JVM holds several copies of it
+    outside its heap. Plans run lazily, so the setting has to stay.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 6 * MEGABYTE)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -19,6 +31,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for first, end in pairwise(run_bounds(starts // slice_bytes)):
             yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and the next one may need the memory for NumPy instead.
+    pa.default_memory_pool().release_unused()
 
 
 def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, slice_bytes: int) -> pa.Array:

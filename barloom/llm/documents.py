@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.expressions import named, quote
+from barloom.llm.batches import limit_batches
 
 
 def texts_of(documents: DataFrame, *others: str) -> DataFrame:
-    """`doc_id`, `text` with null as empty, and the given SQL expressions."""
+    """`doc_id`, `text` with null as empty, and the given SQL expressions. Also applies `limit_batches`."""
+    limit_batches(documents.sparkSession)
     return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text", *others)
 
 
