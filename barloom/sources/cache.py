@@ -65,7 +65,7 @@ def dated_bars(files: DataFrame) -> DataFrame:
         files.selectExpr(*kept, f"transform({non_empty_lines('csv_text')}, line -> split(line, ',')) AS lines")
         .selectExpr("*", "get(lines, 0) AS header")
         .selectExpr(*kept, "lines", "size(header) AS width", *aliased(places))
-        .selectExpr("* EXCEPT (lines)", "explode(lines) AS fields")
+        .selectExpr("* EXCEPT (lines)", "explode_outer(lines) AS fields")
         .where("size(fields) = width")
         .selectExpr(*kept, *aliased({name: _typed(name, f"get(fields, {name}_at)") for name in TITLES}))
         .where("dt IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.arguments import Names, as_names
 from barloom.functions.expressions import named
 from barloom.operators.cleaning import END_OR_DEFAULT, START_OR_DEFAULT, in_date_range
-from barloom.partitioning import fan_out
+from barloom.partitioning import fan_out, spread
 from barloom.sources import cache
 from barloom.sources.downloads import current_bars
 from barloom.sources.symbol_csv import write_dated_csv
@@ -108,7 +108,7 @@ class Answers:
         """The bars that each distinct `CALL` gets, cached or fetched, with all six values."""
         calls = self.requests.select(*CALL, "file_name").distinct()
         columns = [*CALL, "dt", *BAR_VALUES]
-        cached = cache.dated_bars(calls.join(self.files.select("file_name", "csv_text"), "file_name"))
+        cached = cache.dated_bars(spread(calls.join(self.files.select("file_name", "csv_text"), "file_name"), CALL))
         return cached.select(columns).union(self.fetched.select(columns))
 
     def bars_by_request(self) -> DataFrame:
