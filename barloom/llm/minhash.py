@@ -20,6 +20,7 @@ from barloom.llm.batches import MEGABYTE, flat_bytes, flat_lists, lists, sorted_
 from barloom.llm.candidates import gather_tiles, leader_groups, merge_labels, tiles
 from barloom.llm.components import components, with_component
 from barloom.llm.documents import one_row_per_id, texts_of
+from barloom.llm.sql import per_key
 from barloom.llm.words import hash_strings, split_words
 from barloom.partitioning import broadcast_if_small
 from barloom.workspace import materialize
@@ -98,12 +99,13 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
     signed = materialize(texts.mapInArrow(partial(_sign, settings), schema), "signatures")
 
     # Documents with equal sets are one candidate, so that copies never meet in a bucket.
-    by_set = signed.where("n_shingles > 0").groupBy("digest")
-    distinct = by_set.agg(*named(id="min(doc_id)", weight="min_by(weight, doc_id)", bands="first(bands)"))
+    filled = signed.where("n_shingles > 0")
+    firsts = named(id="min(doc_id)", weight="min_by(weight, doc_id)", bands="first(bands)")
+    distinct = filled.groupBy("digest").agg(*firsts)
     groups = materialize(leader_groups(distinct.selectExpr("id", "weight", "explode(bands) AS bucket")), "groups")
     stars = _link_groups(groups, texts.withColumnRenamed("doc_id", "id"), settings)
 
-    classed = with_component(signed.join(by_set.agg(*named(id="min(doc_id)")), "digest", "left"), stars)
+    classed = with_component(signed.join(per_key(filled, "digest", id="min(doc_id)"), "digest", "left"), stars)
     return classed.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id").selectExpr(
         "*", "doc_id = component_id AS kept"
     )
@@ -146,8 +148,7 @@ def _link_groups(groups: DataFrame, texts: DataFrame, settings: MinHash) -> Data
     First each chunk is verified by itself, together with the group's leader. That settles small
     groups and joins most of a large one. Only its strays must then meet all other chunks.
     """
-    n_chunks = f"ceil(sum(weight) / {settings.chunk_bytes})"
-    sized = groups.join(groups.groupBy("leader").agg(*named(n_chunks=n_chunks)), "leader")
+    sized = groups.join(per_key(groups, "leader", n_chunks=f"ceil(sum(weight) / {settings.chunk_bytes})"), "leader")
     own_chunks = "IF(id = leader, sequence(0, n_chunks - 1), array(pmod(xxhash64(id), n_chunks)))"
     dealt = sized.selectExpr("leader", "id", "id AS component_id", f"explode({own_chunks}) AS own")
     stars = components(_verify(tiles(dealt, "own", "array(own)"), texts, settings))
@@ -157,12 +158,12 @@ def _link_groups(groups: DataFrame, texts: DataFrame, settings: MinHash) -> Data
         return stars
     members = materialize(with_component(large, stars), "large-groups")
     classes = members.groupBy("leader", "component_id").agg(*named(weight="sum(weight)"))
-    layouts = classes.groupBy("leader").agg(
-        *named(
-            main="max_by(component_id, struct(weight, component_id))",
-            n_main=f"ceil(max(weight) / {settings.chunk_bytes})",
-            n_stray=f"ceil((sum(weight) - max(weight)) / {settings.chunk_bytes})",
-        )
+    layouts = per_key(
+        classes,
+        "leader",
+        main="max_by(component_id, struct(weight, component_id))",
+        n_main=f"ceil(max(weight) / {settings.chunk_bytes})",
+        n_stray=f"ceil((sum(weight) - max(weight)) / {settings.chunk_bytes})",
     )
     rest = tiles(
         members.join(layouts.where("n_stray > 0"), "leader"),
