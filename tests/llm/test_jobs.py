@@ -1,13 +1,17 @@
 """The jobs and the pipeline on the sample tables."""
 
 import hashlib
+import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from barloom.__main__ import main
 from barloom.llm import jobs
+from barloom.llm.__main__ import JOBS
 from barloom.workspace import materialize
 from tests.llm import test_repeats, test_secret_scan
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, unordered
@@ -84,3 +88,16 @@ def test_the_pipeline_runs_on_empty_tables(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         jobs.read_table(spark, sample_dir, name).where("false").write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path, rows):
+    main(["fingerprint_neighbours", sample_dir, "--save", f"{tmp_path}/saved"], {job.__name__: job for job in JOBS})
+    classes = dict(spark.read.parquet(f"{tmp_path}/saved").select("doc_id", "component_id").collect())
+    assert len({(text, classes[doc_id]) for doc_id, text in rows}) == len({text for _, text in rows}) < len(rows)
+
+
+def test_the_example_in_the_readme(spark, sample_dir):
+    _, _, section = (Path(__file__).parents[2] / "README.md").read_text().partition("## Text corpora")
+    names = {"spark": spark, "data_dir": sample_dir}
+    exec(re.search("```python\n(.*?)```", section, re.DOTALL)[1], names)
+    assert names["sequences"].selectExpr("max(length(ids))").first()[0] == 4 * 2048
