@@ -1,5 +1,7 @@
 """Arrow batches inside tasks: bounding their size, and reading them as NumPy arrays."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -31,8 +33,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for first, end in pairwise(run_bounds(starts // slice_bytes)):
             yield batch.slice(first, end - first)
-    # Workers outlive their tasks, and the next one may need the memory for NumPy instead.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Workers outlive their tasks, and neither Arrow's allocator nor the C library's can use what the
+    other has kept. Over several different operators, their peaks would add up.
+    """
     pa.default_memory_pool().release_unused()
+    if trim := sys.platform == "linux" and getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def in_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, slice_bytes: int) -> pa.Array:

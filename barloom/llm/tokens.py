@@ -4,7 +4,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +14,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 from barloom.llm.arrays import offsets_of, owners, ranges
 from barloom.llm.batches import MEGABYTE, byte_strings, flat_bytes, text_slices
 from barloom.llm.documents import texts_of
+from barloom.llm.words import WordCache
 
 ID_TYPE = np.dtype("<u4")
-CACHED_BYTES = 16 * MEGABYTE
 WORDS_PER_CALL = 64
 
 
@@ -31,11 +30,12 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, got {capacity}")
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # Each instance leaves a cache behind in its process, so all tasks of a worker share one.
+    tokenizer = documents.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachingEncoder(Tokenizer.from_str(definition.value))
-        for batch in text_slices(batches, 4 * MEGABYTE):
+        encoder = CachingEncoder(tokenizer.value)
+        for batch in text_slices(batches, 2 * MEGABYTE):
             ids, offsets = encoder.encode(batch["text"])
             ids, n_ids = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             n_pieces = -(-n_ids // capacity)
@@ -69,32 +69,23 @@ class CachingEncoder:
         tokenizer.no_padding()
         self.tokenizer, self.is_plain = tokenizer, _is_plain(tokenizer)
         self.token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())])
-        self.words = self.word_ids = pa.array([], pa.binary())
+        self.cache = WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
         data, offsets = flat_bytes(texts)
         if not self.is_plain:
             return self._tokenize(data, offsets)
-        is_cut = _safe_cuts(data)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        ids, word_offsets = flat_bytes(self._ids_of(byte_strings(data, cuts)))
-        return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
+        ids, offsets = self.cache.translate(data, offsets, _safe_cuts(data), self._ids_of)
+        return ids.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        n_known = len(self.words) if self.words.nbytes <= CACHED_BYTES else 0
-        coded = pa.concat_arrays([self.words[:n_known], words]).dictionary_encode()
-
-        # A call costs as much as a word, so the new words are joined where that is safe.
-        data, offsets = flat_bytes(coded.dictionary[n_known:])
+        """The ids of each word, as a binary value. A call costs as much as a word, so words are joined."""
+        data, offsets = flat_bytes(words)
         is_joined = _safe_cuts(data)[offsets] & (np.arange(len(offsets)) % WORDS_PER_CALL > 0)
         ids, _ = self._tokenize(data, offsets[~is_joined])
         id_offsets = np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
-        new_ids = byte_strings(ids.view(np.uint8), id_offsets * ID_TYPE.itemsize)
-
-        self.words, self.word_ids = coded.dictionary, pa.concat_arrays([self.word_ids[:n_known], new_ids])
-        return self.word_ids.take(coded.indices[n_known:])
+        return byte_strings(ids.view(np.uint8), id_offsets * ID_TYPE.itemsize)
 
     def _tokenize(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ids, id_offsets = array("I"), [0]

@@ -1,5 +1,6 @@
-"""Splitting a batch of texts into words: runs without ASCII white space, with A-Z lower-cased."""
+"""The words of a batch of texts, and doing the work for each distinct one only once."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -7,6 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from barloom.llm.batches import MEGABYTE, byte_strings, flat_bytes
+
+CACHED_BYTES = 16 * MEGABYTE
+
 
 class Words(NamedTuple):
     """The words of all texts end to end, as `codes` into `distinct`; `lengths` counts them per text."""
@@ -17,7 +22,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """The words of each text. A null text has none."""
+    """The words of each text: runs without ASCII white space, with A-Z lower-cased. A null text has none."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words, rows = pc.list_flatten(pieces), pc.list_parent_indices(pieces)
     is_word = pc.not_equal(words, "")
@@ -30,3 +35,23 @@ def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each string."""
     values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter((xxhash.xxh3_64_intdigest(value, seed) for value in values), np.uint64, len(values))
+
+
+class WordCache:
+    """Translates texts word by word. Up to `CACHED_BYTES` of words are remembered from batch to batch."""
+
+    def __init__(self):
+        self.words = self.results = pa.array([], pa.binary())
+
+    def translate(
+        self, data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray, function: Callable[[pa.Array], pa.Array]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Cut the `flat_bytes` of texts into words, and join the binary values that `function` gives for those."""
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        n_known = len(self.words) if self.words.nbytes <= CACHED_BYTES else 0
+        coded = pa.concat_arrays([self.words[:n_known], byte_strings(data, cuts)]).dictionary_encode()
+        self.words = coded.dictionary
+        self.results = pa.concat_arrays([self.results[:n_known], function(self.words[n_known:])])
+        joined, word_offsets = flat_bytes(self.results.take(coded.indices[n_known:]))
+        return joined, word_offsets[np.searchsorted(cuts, offsets)]
