@@ -7,14 +7,13 @@ toxic) and `embeddings` (vec_id, embedding), each as `{name}.parquet`.
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.llm.documents import held_out, texts_of
 from barloom.llm.embeddings import near_duplicate_vectors
 from barloom.llm.language_model import score_corpus
 from barloom.llm.minhash import MinHash, near_duplicate_classes
 from barloom.llm.packing import pack_pieces
-from barloom.llm.pieces import PieceTokenizer
+from barloom.llm.pieces import encode_pieces
 from barloom.llm.quality import QualityNetwork
 from barloom.llm.repeats import find_repeats
 from barloom.llm.secret_scan import BASE_RULES, find_secrets
@@ -81,14 +80,9 @@ def fingerprint_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of every text, and whether decoding them gives the text back."""
-    tokenizer = PieceTokenizer(spark, tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    encoded = texts_of(read_table(spark, data_dir, "documents")).withColumn("ids", tokenizer.encode("text"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (tokenizer.decode("ids") == F.col("text")).alias("round_trips"),
-    )
+    model_path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model_path)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "round_trips")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding by suffix-array matching.
 
-The distinct words of a batch are written end to end and indexed by a suffix array. A binary search
+The text of a batch is indexed by a suffix array, with every word written only once. A binary search
 gives each piece of the vocabulary its range of occurrences, and every occurrence is an edge from
 its start to its end. The edges are sorted by position and relaxed.
 
@@ -11,60 +11,63 @@ start, which yields the very ids of the SentencePiece library.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from barloom.llm.arrays import dense_ranks, offsets_of, ranges, run_bounds, stable_order
-from barloom.llm.batches import MEGABYTE, byte_strings, flat_bytes, in_slices, lists
+from barloom.llm.batches import MEGABYTE, byte_strings, flat_bytes, lists, text_slices
+from barloom.llm.documents import texts_of
 from barloom.llm.suffix_array import suffix_array
+from barloom.llm.words import WordCache
 
 SPACE_MARK = "▁"
-SPACE = ord(" ")
 # A byte that UTF-8 never uses, so no piece reaches across it.
 SEPARATOR = 0xFF
 SLICE_BYTES = 4 * MEGABYTE
+ID_TYPE = np.dtype(np.int32)
 
 
-class PieceTokenizer:
-    """Column functions for a SentencePiece BPE model with byte fallback. Executors need not see the file."""
+def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
+    """Per input row `doc_id`, the `ids` of its text, and whether decoding them `round_trips`.
 
-    def __init__(self, spark: SparkSession, model_path: str):
-        image = Path(model_path).read_bytes()
-        PieceModel(image)
-        self._image = spark.sparkContext.broadcast(image)
+    The model must be of the BPE kind with byte fallback; executors need not see its file. No ids
+    mark the start or end, so null and empty texts have none. Repeated rows and rows without an id
+    are encoded like any other. A text with the model's own mark for a space, U+2581, does not round
+    trip, since that comes back as a space.
+    """
+    image = documents.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a text, without any for its start or end. Null and empty texts have none."""
-        image = self._image
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = PieceModel(image.value)
+        for batch in text_slices(batches, SLICE_BYTES):
+            ids = model.encode(batch["text"])
+            round_trips = pc.equal(model.decode(ids), batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trips": round_trips})
 
-        @F.arrow_udf("array<int>")
-        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = PieceModel(image.value)
-            return (in_slices(model.encode, texts, SLICE_BYTES) for texts in batches)
+    return texts_of(documents).mapInArrow(encode, "doc_id bigint, ids array<int>, round_trips boolean")
 
-        return encode_pieces(text)
 
-    def decode(self, ids: Column | str) -> Column:
-        """The text of an array of ids; empty for null. Null, control and unknown ids are skipped.
+def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
+    """Per input row `doc_id` and the `text` of its `ids`, which is empty for null.
 
-        Decoding undoes encoding exactly, except that the model's own mark for a space, U+2581, comes
-        back as a space. Bytes that are not UTF-8 become U+FFFD.
-        """
-        image = self._image
+    Null, control and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+    """
+    image = encoded.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
-        @F.arrow_udf("string")
-        def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(PieceModel(image.value).decode, batches)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = PieceModel(image.value)
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": model.decode(batch["ids"])})
 
-        return decode_pieces(ids)
+    return encoded.selectExpr("bigint(doc_id) AS doc_id", "ids").mapInArrow(decode, "doc_id bigint, text string")
 
 
 class PieceModel:
@@ -81,7 +84,7 @@ class PieceModel:
         is_special = np.any([is_kind(every_id) for is_kind in kinds], axis=0)
         names = (name.replace(SPACE_MARK, " ") for name in model.id_to_piece(every_id))
         self.texts = ["" if special else name for name, special in zip(names, is_special)]
-        self.ranks = {text: -score for text, score in zip(self.texts, scores) if text}
+        ranks = {text: -score for text, score in zip(self.texts, scores) if text}
         self.is_character = np.array([len(text) == 1 for text in self.texts])
         self.no_piece, self.adds_space = model.unk_id(), model.normalize("a") != "a"
 
@@ -91,20 +94,21 @@ class PieceModel:
         for value, piece in enumerate(self.byte_ids):
             spellings[piece] = bytes([value])
         self.spellings, self.sizes = pa.array(spellings), np.array([len(spelling) for spelling in spellings], np.int32)
-        self.may_follow = lru_cache(maxsize=1 << 19)(self._may_follow)
+        self.may_follow, self.cache = lru_cache(1 << 18)(partial(_may_follow, self.texts, ranks)), WordCache()
+
+        # Words end between two bytes that no piece and no character has side by side.
+        rows = self.patterns.view(np.uint8).reshape(len(self.patterns), -1)
+        self.ends_word = np.ones((256, 256), bool)
+        self.ends_word[rows[:, :-1], rows[:, 1:]] = self.ends_word[:, 0x80:0xC0] = False
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         normal = [self.library.normalize(text or "").replace(SPACE_MARK, " ") for text in texts.to_pylist()]
         data, offsets = flat_bytes(pa.array(normal, pa.large_string()))
-        # No piece has a space after another character, so such places part the text into words.
-        is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
-        is_start[offsets] = True
-        starts = np.flatnonzero(is_start)
-        words = byte_strings(data, starts).dictionary_encode()
-        by_word = self._segment(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(starts, offsets)), by_word.values)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self.ends_word[data[:-1], data[1:]]
+        ids, offsets = self.cache.translate(data, offsets, is_cut, self._segment)
+        return lists(ids.view(ID_TYPE), np.diff(offsets) // ID_TYPE.itemsize)
 
     def decode(self, encoded: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -117,7 +121,7 @@ class PieceModel:
         return text.removeprefix(" ") if self.adds_space else text
 
     def _segment(self, words: pa.Array) -> pa.Array:
-        """The ids of each word."""
+        """The ids of each word, as a binary value."""
         data, offsets = flat_bytes(words)
         data, lengths = np.insert(data, offsets[1:], SEPARATOR), np.diff(offsets) + 1
         starts, pieces = self._edges(data)
@@ -129,7 +133,7 @@ class PieceModel:
             on_path[places] = True
             places = places - self.sizes[arriving[places]]
             places = places[arriving[places] != self.no_piece]
-        return lists(arriving[on_path], np.diff(np.cumsum(on_path)[ends], prepend=0))
+        return byte_strings(arriving[on_path].view(np.uint8), np.append(0, np.cumsum(on_path)[ends]) * ID_TYPE.itemsize)
 
     def _edges(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and id of every occurrence of a piece, and of each byte of a character that is no piece."""
@@ -177,13 +181,14 @@ class PieceModel:
                 reached[end] = piece
         return arriving
 
-    def _may_follow(self, pair: int) -> bool:
-        """Whether the characters of two pieces, given as one number, merge into exactly those pieces."""
-        left, right = (self.texts[piece] for piece in divmod(pair, len(self.texts)))
-        if not right:
-            return True
-        parts = [*left, *right]
-        while merges := [(self.ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in self.ranks]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right] if left else parts == [right]
+
+def _may_follow(texts: list[str], ranks: dict[str, float], pair: int) -> bool:
+    """Whether the characters of two pieces, given as one number, merge into exactly those pieces."""
+    left, right = texts[pair // len(texts)], texts[pair % len(texts)]
+    if not right:
+        return True
+    parts = [*left, *right]
+    while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        _, at = min(merges)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == [left, right] if left else parts == [right]

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barloom.llm.jobs import tokenizer_file
-from barloom.llm.pieces import PieceModel, PieceTokenizer
+from barloom.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from tests.llm.corpora import ODD_ROWS, documents, unordered
 
 
@@ -42,11 +42,10 @@ def test_runs_of_pieces_from_the_whole_vocabulary(model, library):
 
 
 def test_odd_rows_round_trip(spark, path, library):
-    tokenizer = PieceTokenizer(spark, path)
-    encoded = documents(spark, ODD_ROWS).select("doc_id", tokenizer.encode("text").alias("ids"))
-    expected = [(doc_id, library.encode(text or ""), text or "") for doc_id, text in ODD_ROWS]
-    assert unordered(encoded.select("*", tokenizer.decode("ids"))) == unordered(expected)
-    assert documents(spark, []).select(tokenizer.decode(tokenizer.encode("text"))).collect() == []
+    encoded = encode_pieces(documents(spark, ODD_ROWS), path).cache()
+    assert unordered(encoded) == unordered((doc_id, library.encode(text or ""), True) for doc_id, text in ODD_ROWS)
+    assert unordered(decode_pieces(encoded, path)) == unordered((doc_id, text or "") for doc_id, text in ODD_ROWS)
+    assert decode_pieces(encode_pieces(documents(spark, []), path), path).isEmpty()
 
 
 def test_decoding_skips_what_is_no_text(model, library):
