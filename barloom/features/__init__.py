@@ -5,7 +5,7 @@ from barloom.features.calendar import Calendar
 from barloom.features.correlation import RollingCorrelations
 from barloom.features.family import FeatureFamily, add_features, latest_features, only_features
 from barloom.features.matrix import FeatureRecipe, build_feature_matrix
-from barloom.features.offsets import ChangeEvents, Differences, Lags, LogReturns, returns_of
+from barloom.features.offsets import ChangeEvents, Differences, Lags, Leads, LogReturns, returns_of
 from barloom.features.stress import MarketRegimes
 from barloom.features.volatility import RelativeVolatility, Volatility, VolatilityRegimes, add_volatility_across_gaps
 from barloom.features.volume import VolumeActivity
@@ -17,6 +17,7 @@ __all__ = [
     "FeatureFamily",
     "FeatureRecipe",
     "Lags",
+    "Leads",
     "LogReturns",
     "MarketRegimes",
     "MovingAverages",

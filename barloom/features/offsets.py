@@ -69,6 +69,24 @@ class Lags(_Lagged):
         return {f"{name}_lag_{k}": timeline.lag(quote(name), k) for name in self.inputs for k in self.lags}
 
 
+class Leads(FeatureFamily):
+    """Labels for forecasting: the time of the next row as `next_time`, and `{series}_lead_{k}`, k rows later."""
+
+    def __init__(self, series: Names, leads: RowCounts = defaults.LAGS, *, next_time: str):
+        self.inputs = as_names(series, "series")
+        self.leads, self.next_time = as_offsets(leads), next_time
+        if min(self.leads) < 1:
+            raise ValueError(f"leads must be positive, got {self.leads}")
+
+    @property
+    def lookahead(self) -> int:
+        return max(self.leads)
+
+    def outputs(self, timeline: Timeline) -> dict[str, str]:
+        later = {f"{name}_lead_{k}": timeline.lag(quote(name), -k) for name in self.inputs for k in self.leads}
+        return {self.next_time: timeline.lag(quote(timeline.time), -1), **later}
+
+
 class Differences(_Lagged):
     """`diff_1_{series}_lag_{k}`: the one-row change k rows earlier. Lag 0 is `diff_1_{series}`."""
 

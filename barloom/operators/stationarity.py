@@ -65,8 +65,12 @@ def dickey_fuller(
 
 
 def side_by_side(report: DataFrame, timeline: Timeline, columns: Names) -> DataFrame:
-    """A `dickey_fuller` report for reading: three `info` rows per key, and a text column per series."""
-    measures = "'statistics', string(statistic), 'p-value', string(p_value), 'stationarity', stationarity"
+    """A `dickey_fuller` report for reading: three `info` rows per key, and a text column per series.
+
+    Numbers have exactly four decimals. An untestable series is null in all three rows.
+    """
+    statistic, p_value = (f"string(try_cast({name} AS decimal(38, 4)))" for name in ("statistic", "p_value"))
+    measures = f"'statistics', {statistic}, 'p-value', {p_value}, 'stationarity', stationarity"
     return (
         report.selectExpr(*timeline.quoted_keys, "series", f"stack(3, {measures}) AS (info, shown)")
         .groupBy(*timeline.quoted_keys, "info")

@@ -40,12 +40,20 @@ _PRICE_FIELDS = ", ".join(
     f"try_cast({_field(TITLES[name], '([+-]?[0-9.]+([eE][+-]?[0-9]+)?)')} AS DOUBLE) AS {name}" for name in PRICES
 )
 
-DATED_BARS = f"""
-    SELECT file_name, try_cast({_field('Date', '([0-9]{4}-[0-9]{2}-[0-9]{2})')} AS DATE) AS dt, {_PRICE_FIELDS},
+_DATED_LINES = f"""
+    SELECT *, try_cast({_field('Date', '([0-9]{4}-[0-9]{2}-[0-9]{2})')} AS DATE) AS dt, {_PRICE_FIELDS},
            try_cast({_field('Volume', '([+-]?[0-9]+)([.]0)?')} AS BIGINT) AS volume
     FROM (SELECT file_name, header, string_split(unnest(lines), ',') AS fields FROM ({FILE_LINES}))
     WHERE len(fields) = len(header) AND year(dt) > 0"""
 
+DATED_BARS = f"SELECT * EXCLUDE (header, fields) FROM ({_DATED_LINES})"
+
+_IS_VALID = " AND ".join(
+    f"({name} IS NULL) = (coalesce(fields[list_position(header, '{title}')], '') = '')" for name, title in TITLES.items()
+)
+
+FULL_BARS = f"{DATED_BARS} WHERE {_IS_VALID}"
+
 FILE_AUDIT = f"""
     SELECT file_name,
            CASE WHEN file_key = '' THEN 'bad_name' WHEN len(lines) = 0 THEN 'empty'

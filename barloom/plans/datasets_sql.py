@@ -17,6 +17,10 @@ def _dataset(markets: tuple[str, ...], start: str, end: str, bars: str = "daily_
 
 FULL_DATASET_ROWS = _dataset(_FIVE_MARKETS, "2016-01-01", "2025-11-13", rate=True)
 
+STORED_DATASET_ROWS = _dataset(_FIVE_MARKETS, "2016-01-01", "9999-12-31", rate=True)
+
+MERGED_DATASET_ROWS = _dataset(_FIVE_MARKETS, "2016-01-01", "9999-12-31", f"({MERGED_BARS})", rate=True)
+
 ONE_YEAR_DATASET_ROWS = _dataset(("home",), "2023-01-01", "2023-12-31")
 
 PRICE_DATASET_ROWS = _dataset(("home", "oil", "vix"), "2015-01-01", "2025-11-13")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from barloom.plain_sql import BY_DAY, LAGS, Ordered, extend
-from barloom.plans.datasets_sql import FULL_DATASET_ROWS, PRICE_DATASET_ROWS
+from barloom.plans.datasets_sql import FULL_DATASET_ROWS, MERGED_DATASET_ROWS, PRICE_DATASET_ROWS, STORED_DATASET_ROWS
 
 
 def feature_matrix(
@@ -25,7 +25,26 @@ def feature_matrix(
     return f"SELECT * FROM ({rows}) WHERE COLUMNS(*) IS NOT NULL"
 
 
-FULL_FEATURE_MATRIX = feature_matrix(FULL_DATASET_ROWS, BY_DAY, ("home", "world", "oil", "fx"), (5, 10, 22), macro=True)
+def _full_matrix(dataset: str) -> str:
+    return feature_matrix(dataset, BY_DAY, ("home", "world", "oil", "fx"), (5, 10, 22), macro=True)
+
+
+FULL_FEATURE_MATRIX = _full_matrix(FULL_DATASET_ROWS)
+
+MERGED_FEATURE_MATRIX = _full_matrix(MERGED_DATASET_ROWS)
+
+REFRESHED_FEATURES = f"""
+    WITH stored AS ({STORED_DATASET_ROWS}), merged AS ({MERGED_DATASET_ROWS}),
+         changes AS (SELECT symbol, min(dt) AS first_change
+                     FROM ((FROM stored EXCEPT FROM merged) UNION (FROM merged EXCEPT FROM stored)) GROUP BY symbol)
+    SELECT symbol, dt,
+           CASE WHEN was_there IS NULL THEN 'added' WHEN price IS NULL THEN 'removed'
+                WHEN dt >= first_change THEN 'recomputed' ELSE 'kept' END AS outcome,
+           price, log_return, log_volume_lag_22, log_volume_ewm_21, log_return_vol_63,
+           vol_corr_log_return_home_logreturns_63, log_return_high_vol_regime, corr_log_return_home_logreturns_63,
+           log_return_ma_63, policy_rate_event
+    FROM (SELECT symbol, dt, true AS was_there FROM ({_full_matrix('FROM stored')}))
+    FULL JOIN ({_full_matrix('FROM merged')}) USING (symbol, dt) LEFT JOIN changes USING (symbol)"""
 
 PRICE_FEATURE_MATRIX = feature_matrix(PRICE_DATASET_ROWS, BY_DAY, ("home", "oil"))
 

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.cleaning import nan_to_null
 from barloom.operators.profiling import estimate_coverage
-from barloom.sources import requests
+from barloom.sources import cache, requests
 from barloom.sources.downloads import BAR_KEY, delivery_status
 from barloom.sources.store import BarStore
 from barloom.sources.symbol_csv import read_symbol_csv, write_symbol_csv
 from barloom.sources.tables import Tables
 from barloom.workspace import output_folder, save_table, write_table
 
+IS_UNSERVED = "status IN ('failed', 'empty')"
+
 
 def download_bars_cached(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve every request from the CSV cache, or fetch its bars into a new file in `cache/`.
@@ -23,13 +25,28 @@ def download_bars_cached(spark: SparkSession, data_dir: str, out_dir: str | None
     write_table(answers.fill_cache(f"{out_dir}/cache"), f"{out_dir}/uncached")
     write_table(answers.bars_by_call(), f"{out_dir}/served")
     outcomes = save_table(answers.outcomes(), f"{out_dir}/outcomes")
-    write_table(outcomes.where("status IN ('failed', 'empty')"), f"{out_dir}/unserved")
+    write_table(outcomes.where(IS_UNSERVED), f"{out_dir}/unserved")
     return outcomes
 
 
 def cached_request_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that each request gets, from the cache or fetched, under its id and the symbol it asked for."""
-    return _answers(Tables(spark, data_dir)).bars_by_request()
+    answers = _answers(Tables(spark, data_dir))
+    return answers.by_request(answers.bars_by_call()).drop("status")
+
+
+def serve_request_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand every request its full bars, read from its file in `cache/` or fetched into a new one.
+
+    A cached line with any invalid value goes to `quarantine/`. Requests that brought nothing are
+    listed in `unserved/`, and names too long for a file in `uncached/`; their bars are served all the same.
+    """
+    out_dir, answers = output_folder(spark, out_dir, "served-bars"), _answers(Tables(spark, data_dir))
+    unwritten = save_table(answers.fill_cache(f"{out_dir}/cache"), f"{out_dir}/uncached")
+    files = answers.files_on_disk(f"{out_dir}/cache", unwritten)
+    write_table(cache.refused_lines(files).hint("rebalance"), f"{out_dir}/quarantine")
+    write_table(answers.outcomes().where(IS_UNSERVED), f"{out_dir}/unserved")
+    return answers.by_request(answers.bars_by_call(files, cache.full_bars))
 
 
 def symbol_file_key(spark: SparkSession, data_dir: str) -> DataFrame:

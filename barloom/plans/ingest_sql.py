@@ -1,7 +1,7 @@
 """What the jobs of `ingest` return, in DuckDB SQL."""
 
 from barloom.plain_sql import CLEAN_BAR, CURRENT_DOWNLOADS, MERGED_BARS, PRICES, STORED_BARS, clean, count_where
-from barloom.plans.cache_upkeep_sql import DATED_BARS, FILE_LINES
+from barloom.plans.cache_upkeep_sql import DATED_BARS, FILE_LINES, FULL_BARS
 
 _REQUESTS = """
     SELECT *, replace(replace(symbol || '_' || start_date || '_' || end_date || '.csv', '^', ''), '=', '_') AS file_name
@@ -26,6 +26,14 @@ CACHED_REQUEST_BARS = f"""
     FROM ({_REQUESTS}) ANTI JOIN cache_files USING (file_name) JOIN ({CURRENT_DOWNLOADS}) bars USING (symbol)
     WHERE dt >= start_date AND dt < end_date"""
 
+SERVED_BARS = f"""
+    SELECT request_id, symbol, 'cached' AS status, bars.* EXCLUDE (file_name)
+    FROM ({_REQUESTS}) JOIN ({FULL_BARS}) bars USING (file_name)
+    UNION ALL
+    SELECT request_id, symbol, 'fetched', bars.* EXCLUDE (symbol, download_id, fetched_at)
+    FROM ({_REQUESTS}) ANTI JOIN cache_files USING (file_name) JOIN ({CURRENT_DOWNLOADS}) bars USING (symbol)
+    WHERE dt >= start_date AND dt < end_date"""
+
 CALL_FILE_NAMES = f"""
     SELECT symbol, start_date, end_date, file_name, count(*) AS n_requests,
            count(DISTINCT symbol) OVER (PARTITION BY file_name) AS n_symbols,

@@ -9,6 +9,7 @@ from barloom.defaults import POLICY_RATE
 from barloom.features import (
     FeatureRecipe,
     Lags,
+    Leads,
     LogReturns,
     MovingAverages,
     QuartileBands,
@@ -30,15 +31,37 @@ from barloom.operators.stationarity import dickey_fuller
 from barloom.plans.market import BENCHMARK, MARKET_SYMBOLS
 from barloom.sources.tables import BAR_VALUES, Tables
 from barloom.timeline import HOURLY, INTRADAY, Timeline
-from barloom.workspace import materialize
+from barloom.workspace import materialize, output_folder, save_table
 
 IS_BENCHMARK = f"symbol = {text(BENCHMARK)}"
+OWN_FEATURES = FeatureRecipe("price", volume="volume")
 
 
 def build_features_intraday(spark: SparkSession, data_dir: str, *, timeline: Timeline = INTRADAY) -> DataFrame:
     """The feature matrix of every intraday series, from its own prices and volumes alone."""
     bars = priced(Tables(spark, data_dir).intraday_bars).selectExpr("symbol", "ts", "adj_close AS price", "volume")
-    return build_feature_matrix(bars, FeatureRecipe("price", volume="volume"), timeline)
+    return build_feature_matrix(bars, OWN_FEATURES, timeline)
+
+
+def intraday_stationarity_report(spark: SparkSession, data_dir: str, *, timeline: Timeline = INTRADAY) -> DataFrame:
+    """The exploratory run on the feed: test the returns and log volume of each feature matrix for a unit root."""
+    matrix = build_features_intraday(spark, data_dir, timeline=timeline)
+    explored = materialize(matrix.select(*timeline.columns, *OWN_FEATURES.base_series), "explored-series")
+    return dickey_fuller(explored, timeline, OWN_FEATURES.base_series)
+
+
+def intraday_forward_labels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, timeline: Timeline = INTRADAY
+) -> DataFrame:
+    """Save the intraday feature matrix in `labelled/` with the returns 1, 5 and 22 rows ahead, and return those.
+
+    Near the end of a series the labels are null, and the rows stay.
+    """
+    labels = Leads("log_return", next_time="label_ts")
+    matrix = materialize(build_features_intraday(spark, data_dir, timeline=timeline), "intraday-matrix")
+    folder = output_folder(spark, out_dir, "intraday-labels")
+    labelled = save_table(add_features(matrix, timeline, labels), f"{folder}/labelled")
+    return labelled.select(*timeline.columns, "log_return", *labels.column_names)
 
 
 def build_features_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

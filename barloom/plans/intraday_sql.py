@@ -10,6 +10,11 @@ FEATURE_MATRIX = feature_matrix(
     f"SELECT symbol, ts, adj_close AS price, volume FROM {FEED} WHERE {IS_PRICED}", BY_SECOND
 )
 
+FORWARD_LABELS = f"""
+    SELECT symbol, ts, log_return, lead(ts) OVER series AS label_ts,
+           {', '.join(f'lead(log_return, {k}) OVER series AS log_return_lead_{k}' for k in (1, 5, 22))}
+    FROM ({FEATURE_MATRIX}) WINDOW series AS (PARTITION BY symbol ORDER BY ts)"""
+
 _HOURLY_DATASET = f"""
     WITH hours AS (
         SELECT symbol, date_trunc('hour', ts) AS hour_start, arg_max(adj_close, ts) AS price, sum(volume) AS volume

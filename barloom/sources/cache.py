@@ -59,17 +59,18 @@ def dated_bars(files: DataFrame) -> DataFrame:
 
     Any file with a Date column counts. A value is null if its column is absent or its field invalid.
     """
-    kept = [quote(name) for name in files.columns if name != "csv_text"]
-    places = {f"{name}_at": f"int(array_position(header, '{title}')) - 1" for name, title in TITLES.items()}
-    return (
-        files.selectExpr(*kept, f"transform({non_empty_lines('csv_text')}, line -> split(line, ',')) AS lines")
-        .selectExpr("*", "get(lines, 0) AS header")
-        .selectExpr(*kept, "lines", "size(header) AS width", *aliased(places))
-        .selectExpr("* EXCEPT (lines)", "explode_outer(lines) AS fields")
-        .where("size(fields) = width")
-        .selectExpr(*kept, *aliased({name: _typed(name, f"get(fields, {name}_at)") for name in TITLES}))
-        .where("dt IS NOT NULL")
-    )
+    return _full_lines(files).where("is_dated").drop("line_no", "fields", "is_dated", "is_good")
+
+
+def full_bars(files: DataFrame) -> DataFrame:
+    """Those `dated_bars` in which each of the six values is valid, empty or without a column."""
+    return _full_lines(files).where("is_good").drop("line_no", "fields", "is_dated", "is_good")
+
+
+def refused_lines(files: DataFrame) -> DataFrame:
+    """Like `bad_lines`, for the lines after the header that `full_bars` leaves out."""
+    refused = _full_lines(files).where("NOT is_good")
+    return refused.selectExpr("file_name", "line_no", "array_join(fields, ',') AS line")
 
 
 def bad_lines(files: DataFrame) -> DataFrame:
@@ -119,6 +120,26 @@ def _typed(column: str, field: str) -> str:
     return only_if(f"{field} RLIKE {_whole(shape)}", value)
 
 
+def _full_lines(files: DataFrame) -> DataFrame:
+    """One row per line after the header, with its `fields`, all its typed values, `is_dated` and `is_good`."""
+    kept = [quote(name) for name in files.columns if name != "csv_text"]
+    places = {f"{name}_at": f"int(array_position(header, '{title}')) - 1" for name, title in TITLES.items()}
+    fields = {name: f"get(fields, {name}_at)" for name in TITLES}
+    is_dated = "size(fields) = width AND dt IS NOT NULL"
+    is_valid = " AND ".join(f"({name} IS NOT NULL OR coalesce({field}, '') = '')" for name, field in fields.items())
+    verdicts = {"is_dated": is_dated, "is_good": f"{is_dated} AND {is_valid}"}
+    return (
+        files.selectExpr(*kept, f"transform({non_empty_lines('csv_text')}, line -> split(line, ',')) AS lines")
+        .selectExpr("*", "get(lines, 0) AS header")
+        .selectExpr(*kept, "lines", "size(header) AS width", *aliased(places))
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (place, fields)")
+        .where("place > 0")
+        # A generator parses each field once; filters would copy plain expressions and parse them again.
+        .selectExpr("*", f"inline(array(struct({', '.join(f'{_typed(n, x)} AS {n}' for n, x in fields.items())})))")
+        .selectExpr(*kept, "place + 1 AS line_no", "fields", *fields, *aliased(verdicts))
+    )
+
+
 def _inspect(files: DataFrame) -> DataFrame:
     """Replace each file's text by its `lines` and `header`, and add `file_key` and `problem`."""
     problem = """

@@ -1,5 +1,6 @@
 """Answering requests for a symbol's bars from `start_date` up to, but not including, `end_date`."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ IN_RANGE = "start_date <= dt AND dt < end_date"
 LINES = cache.non_empty_lines("csv_text")
 IS_READABLE = f"coalesce(array_contains(split(get({LINES}, 0), ','), 'Date'), false)"
 
+Parser = Callable[[DataFrame], DataFrame]
+
 
 def select_bars(bars: DataFrame, symbols: Names, start: date | None = None, end: date | None = None) -> DataFrame:
     """The bars of a few symbols in one date range; both conditions reach the scan."""
@@ -104,16 +107,31 @@ class Answers:
             )
         )
 
-    def bars_by_call(self) -> DataFrame:
-        """The bars that each distinct `CALL` gets, cached or fetched, with all six values."""
+    def bars_by_call(self, files: DataFrame | None = None, parse: Parser = cache.dated_bars) -> DataFrame:
+        """The bars that each distinct `CALL` gets, with all six values and the `status` 'cached' or 'fetched'.
+
+        Cached bars are what `parse` finds in `files`, by default the given ones.
+        """
         calls = self.requests.select(*CALL, "file_name").distinct()
-        columns = [*CALL, "dt", *BAR_VALUES]
-        cached = cache.dated_bars(spread(calls.join(self.files.select("file_name", "csv_text"), "file_name"), CALL))
-        return cached.select(columns).union(self.fetched.select(columns))
+        texts = (self.files if files is None else files).select("file_name", "csv_text")
+        cached = parse(spread(calls.join(texts, "file_name"), CALL))
+        return cached.selectExpr(*CALL, "'cached' AS status", "dt", *BAR_VALUES).union(
+            self.fetched.selectExpr(*CALL, "'fetched'", "dt", *BAR_VALUES)
+        )
 
-    def bars_by_request(self) -> DataFrame:
+    def by_request(self, bars: DataFrame) -> DataFrame:
         """`bars_by_call` under the `request_id` and symbol of every request."""
-        return fan_out(self.requests, self.bars_by_call(), CALL).select("request_id", "symbol", "dt", *BAR_VALUES)
+        return fan_out(self.requests, bars, CALL).select("request_id", "symbol", "status", "dt", *BAR_VALUES)
+
+    def files_on_disk(self, folder: str, unwritten: DataFrame) -> DataFrame:
+        """The files of the cached requests, read from the `folder` that `fill_cache` has filled.
+
+        One whose name is among the `unwritten` is taken as it was given.
+        """
+        readable = self.files.where(IS_READABLE).select("file_name", "csv_text")
+        found = cache.read_folder(readable.sparkSession.read, folder)
+        served = found.join(readable.select("file_name"), "file_name", "left_semi")
+        return served.union(readable.join(unwritten, "file_name", "left_semi"))
 
     def fill_cache(self, folder: str) -> DataFrame:
         """Give every served request its file in `folder`, and return the names that are too long for one.

@@ -303,3 +303,30 @@ def test_a_cluster_must_name_a_shared_folder():
     assert new_folder(configured, "job").startswith("hdfs:///shared/barloom/job-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+def test_serving_bars_reads_the_files_and_quarantines_invalid_lines(spark, tmp_path):
+    # The files and their corrupt lines are made up for the test.
+    span, long_symbol, saved = "_2015-01-01_2025-11-13.csv", "L" * 300, datetime(2024, 1, 1)
+    text = "Open,Date,Open\n1e1,2023-01-02,x\nx,2023-01-03,1\n,2023-01-04,\n"
+    data_dir = write_tables(
+        tmp_path / "tables",
+        cache_files=[(f"{symbol}{span}", text, saved) for symbol in ("A", long_symbol)],
+        bar_downloads=[(1, "B", date(2023, 1, 5), *bar(5.25), saved)],
+        download_requests=[(n, symbol, None, None, saved) for n, symbol in enumerate(["A", long_symbol, "B", "C"])],
+    )
+    out = tmp_path / "out"
+
+    def served():
+        bars = ingest.serve_request_bars(spark, data_dir, str(out))
+        return sorted(map(tuple, bars.selectExpr("request_id", "status", "day(dt)", "open_px").collect()))
+
+    others = [(1, "cached", 2, 10.0), (1, "cached", 4, None), (2, "fetched", 5, 5.0)]
+    assert served() == [(0, "cached", 2, 10.0), (0, "cached", 4, None), *others]
+    refused = [(f"{symbol}{span}", 3, "x,2023-01-03,1") for symbol in ("A", long_symbol)]
+    assert_rows(spark.read.parquet(f"{out}/quarantine"), refused)
+    assert_rows(spark.read.parquet(f"{out}/unserved").select("request_id", "status"), [(3, "empty")])
+    assert_rows(spark.read.parquet(f"{out}/uncached"), [(f"{long_symbol}{span}",)])
+
+    (out / "cache" / f"A{span}").write_text("Date,Open\n2023-01-09,7\n")
+    assert served() == [(0, "cached", 9, 7.0), *others]

@@ -29,7 +29,7 @@ from barloom.operators.stationarity import dickey_fuller, integration_orders
 from barloom.partitioning import LANE, assign_lanes, fan_out
 from barloom.plans import intraday, intraday_sql
 from barloom.workspace import materialize
-from tests.brute_force import assert_rows
+from tests.brute_force import assert_rows, dickey_fuller_row, series_of
 from tests.compare import assert_matches_sql, assert_same
 
 SMALL_CHUNKS = replace(INTRADAY, chunk_rows=150)
@@ -39,6 +39,7 @@ NOISY_PRICES = np.exp(np.random.default_rng(0).normal(0, 0.1, 3000))
 
 CHUNKED_JOBS = {
     intraday.build_features_intraday: intraday_sql.FEATURE_MATRIX,
+    intraday.intraday_forward_labels: intraday_sql.FORWARD_LABELS,
     intraday.intraday_returns_lags: intraday_sql.LAGGED_RETURNS,
     intraday.intraday_moving_averages: intraday_sql.MOVING_AVERAGES,
     intraday.intraday_volume_features: intraday_sql.VOLUME_FEATURES,
@@ -187,3 +188,13 @@ def test_only_hot_keys_are_dealt_over_lanes(spark):
     assert dealt.groupBy("key", LANE).count().agg({"count": "max"}).first()[0] < 150
     assert copied.count() == few.count() + 9
     assert_same(fan_out(many, few, ["key"], lane_rows=100), many.join(few, "key"))
+
+
+@pytest.mark.parametrize("timeline", [INTRADAY, SMALL_CHUNKS], ids=["whole", "chunked"])
+def test_intraday_stationarity_report_equals_plain_regressions(spark, awkward_dir, timeline):
+    expected = [
+        (symbol, name, *dickey_fuller_row(values))
+        for name in ("log_return", "log_volume")
+        for symbol, values in series_of(intraday_sql.FEATURE_MATRIX, awkward_dir, "symbol", "ts", name)
+    ]
+    assert_rows(intraday.intraday_stationarity_report(spark, awkward_dir, timeline=timeline), expected)
