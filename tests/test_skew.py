@@ -193,8 +193,8 @@ def test_only_hot_keys_are_dealt_over_lanes(spark):
 @pytest.mark.parametrize("timeline", [INTRADAY, SMALL_CHUNKS], ids=["whole", "chunked"])
 def test_intraday_stationarity_report_equals_plain_regressions(spark, awkward_dir, timeline):
     expected = [
-        (symbol, name, *dickey_fuller_row(values))
+        (*key, name, *dickey_fuller_row(values))
         for name in ("log_return", "log_volume")
-        for symbol, values in series_of(intraday_sql.FEATURE_MATRIX, awkward_dir, "symbol", "ts", name)
+        for key, values in series_of(intraday_sql.FEATURE_MATRIX, awkward_dir, "symbol", "ts", name)
     ]
     assert_rows(intraday.intraday_stationarity_report(spark, awkward_dir, timeline=timeline), expected)
