@@ -8,6 +8,7 @@ merged into one group, which each member enters once. A large group is dealt int
 import numpy as np
 from pyspark.sql import DataFrame
 
+from barloom.functions.expressions import named
 from barloom.llm.sql import per_key
 from barloom.partitioning import spread
 
@@ -27,6 +28,27 @@ def tiles(members: DataFrame, chunk: str, partners: str) -> DataFrame:
     )
 
 
+def stray_tiles(members: DataFrame, settled: str, chunk_weight: int) -> DataFrame:
+    """`tiles` in which all members of a group meet, except that those of its main class meet only the strays.
+
+    The column `settled` names classes whose members need no comparison with each other, or is null.
+    The main class is the one of greatest `weight`. A group without strays has no tile.
+    """
+    weight = f"IF({settled} IS NULL, 0, weight)"
+    layouts = per_key(
+        members.groupBy("leader", settled).agg(*named(weight="sum(weight)")),
+        "leader",
+        main=f"max_by({settled}, struct({weight}, {settled}))",
+        n_main=f"ceil(max({weight}) / {chunk_weight})",
+        n_stray=f"ceil((sum(weight) - max({weight})) / {chunk_weight})",
+    )
+    return tiles(
+        members.join(layouts.where("n_stray > 0"), "leader"),
+        chunk=f"IF({settled} = main, n_stray + pmod(xxhash64(id), n_main), pmod(xxhash64(id), n_stray))",
+        partners=f"sequence(0, n_stray - 1 + IF({settled} = main, 0, n_main))",
+    ).drop("weight", "main", "n_main", "n_stray")
+
+
 def gather_tiles(rows: DataFrame) -> DataFrame:
     """Make the rows of each `tile` neighbours in one partition."""
     return spread(rows, ["tile"]).sortWithinPartitions("tile", "id")

@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from barloom.functions.expressions import named
 from barloom.llm.arrays import offsets_of, owners, ranges, scramble
 from barloom.llm.batches import flat_lists, sorted_groups
-from barloom.llm.candidates import gather_tiles, leader_groups, merge_labels, tiles
+from barloom.llm.candidates import gather_tiles, leader_groups, merge_labels, stray_tiles
 from barloom.llm.components import components, with_component
 from barloom.llm.documents import one_row_per_id
 from barloom.llm.sql import per_key
-from barloom.partitioning import spread
+from barloom.partitioning import broadcast_if_small, spread
 from barloom.workspace import materialize
 
 HAS_DIRECTION = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
+ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -115,12 +116,15 @@ def near_duplicate_vectors(
 
     filters = materialize(distinct.mapInArrow(partial(_list_filters, code), "id bigint, bucket bigint"), "filters")
     groups = materialize(leader_groups(filters), "groups")
-    sized = groups.join(per_key(groups, "leader", n_chunks=f"ceil(count(*) / {chunk_rows})"), "leader")
+    cliques = materialize(_cliques(groups, distinct, threshold, chunk_rows), "cliques")
+    marked = groups.join(broadcast_if_small(cliques.drop("copies"), cliques.count()), "id", "left")
     # A vector has at most as many leaders as it passes filters.
     described = distinct.join(groups.groupBy("id").agg(*named(leaders="collect_list(leader)")), "id")
-    members = tiles(sized.join(described, "id"), "pmod(xxhash64(id), n_chunks)", "sequence(0, n_chunks - 1)")
+    members = stray_tiles(marked.selectExpr("*", "1 AS weight"), "clique", chunk_rows).join(described, "id")
     schema = "id bigint, n_found bigint, linked_to bigint"
     found = materialize(gather_tiles(members).mapInArrow(partial(_verify_tiles, threshold), schema), "close-vectors")
+    totals = per_key(cliques, "clique", total="sum(copies)")
+    found = found.union(cliques.join(totals, "clique").selectExpr("id", "total - copies", "clique"))
 
     counted = distinct.join(found.groupBy("id").agg(*named(n_found="sum(n_found)")), "id", "left")
     classed = with_component(counted, components(found.select("id", "linked_to")))
@@ -135,6 +139,33 @@ def near_duplicate_vectors(
     )
 
 
+def _cliques(groups: DataFrame, vectors: DataFrame, threshold: float, chunk_rows: int) -> DataFrame:
+    """`id`, `copies` and `clique` of the vectors that lie within half the threshold's angle of a crowd's leader.
+
+    By the triangle inequality any two of one clique are linked, so they are counted and not compared.
+    A crowd is a group of more than one chunk, and a vector tries only the largest of its crowds.
+    """
+    crowds = per_key(groups, "leader", size="count(*)").where(f"size > {chunk_rows}")
+    homes = groups.join(crowds, "leader").groupBy("id").agg(*named(clique="min_by(leader, struct(-size, leader))"))
+    homes = materialize(homes, "crowds")
+    n_members = homes.count()
+    leaders = broadcast_if_small(homes.select("clique").distinct(), n_members)
+    centres = vectors.selectExpr("id AS clique", "vector AS centre").join(leaders, "clique", "left_semi")
+    least_cosine = math.sqrt((1 + threshold) / 2) + ROUNDING_MARGIN
+
+    def keep_central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dimensions = flat_lists(batch["vector"])[1]
+            for dimension in np.unique(dimensions):
+                part = batch.filter(dimensions == dimension)
+                own, centre = (flat_lists(part[name])[0].reshape(-1, dimension) for name in ("vector", "centre"))
+                cosines = (_unit_rows(own) * _unit_rows(centre)).sum(axis=1)
+                yield part.select(["id", "copies", "clique"]).filter(cosines >= least_cosine)
+
+    paired = vectors.join(broadcast_if_small(homes, n_members), "id").join(centres, "clique")
+    return paired.mapInArrow(keep_central, "id bigint, copies bigint, clique bigint")
+
+
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     scaled = _scaled_rows(vectors)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
@@ -179,11 +210,13 @@ def _verify_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _counts_here(tile: pa.RecordBatch) -> np.ndarray:
-    """A pair is counted once: in its group with the smallest leader, in the tile of its two chunks."""
+    """A pair is counted once: by its clique, or else in its group with the smallest leader, in its chunks' tile."""
+    cliques = tile["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    is_open = (cliques[:, None] != cliques) | (cliques < 0)
     leaders, counts = flat_lists(tile["leaders"])
     is_earlier = leaders < tile["leader"][0].as_py()
     earlier, columns = np.unique(leaders[is_earlier], return_inverse=True)
     belongs = np.zeros((len(tile), len(earlier)), bool)
     belongs[owners(counts)[is_earlier], columns] = True
     belongs = belongs[:, np.bincount(columns) > 1].astype(np.float32)
-    return (belongs @ belongs.T == 0) & (tile["partner"].to_numpy()[:, None] == tile["chunk"].to_numpy())
+    return is_open & (belongs @ belongs.T == 0) & (tile["partner"].to_numpy()[:, None] == tile["chunk"].to_numpy())
