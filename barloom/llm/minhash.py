@@ -15,9 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import named
-from barloom.llm.arrays import changes, offsets_of, ranges, scramble
+from barloom.llm.arrays import changes, offsets_of, owners, ranges, scramble
 from barloom.llm.batches import MEGABYTE, flat_bytes, flat_lists, lists, sorted_groups, text_slices
-from barloom.llm.candidates import gather_tiles, leader_groups, merge_labels, tiles
+from barloom.llm.candidates import gather_tiles, leader_groups, merge_labels, stray_tiles, tiles
 from barloom.llm.components import components, with_component
 from barloom.llm.documents import one_row_per_id, texts_of
 from barloom.llm.sql import per_key
@@ -87,6 +87,37 @@ class CirculantSigner:
         return signature
 
 
+class Overlaps:
+    """Exact intersection sizes among sets, given end to end, at a cost that follows their differences.
+
+    The consensus is the elements that most of the sets have. Each set is indexed by its deviations
+    from it, the elements that it lacks or adds, and two sets differ in the deviations they do not
+    share. So the text that a crowd of similar documents has in common is never compared.
+    """
+
+    def __init__(self, elements: np.ndarray, sizes: np.ndarray):
+        _, columns, counts = np.unique(elements, return_inverse=True, return_counts=True)
+        rows, is_common = owners(sizes), 2 * counts > len(sizes)
+        consensus, agrees = np.flatnonzero(is_common), is_common.take(columns)
+        # More than half of these cells are elements, which bounds the matrix.
+        lacks = np.ones((len(sizes), len(consensus)), bool)
+        lacks[rows[agrees], np.cumsum(is_common).take(columns[agrees]) - 1] = False
+        lacking, lacked = np.nonzero(lacks)
+        rows, columns = np.append(rows[~agrees], lacking), np.append(columns[~agrees], consensus[lacked])
+
+        self.sizes, self.n_deviations = sizes, np.bincount(rows, minlength=len(sizes))
+        self.deviations = np.split(columns[np.argsort(rows, kind="stable")], np.cumsum(self.n_deviations))
+        self.postings, self.n_postings = rows[np.argsort(columns)], np.bincount(columns)
+        self.starts = offsets_of(self.n_postings)
+
+    def of(self, row: int) -> np.ndarray:
+        """How many elements each set shares with this one."""
+        own = self.deviations[row]
+        alike = np.bincount(self.postings[ranges(self.starts[own], self.n_postings[own])], minlength=len(self.sizes))
+        differing = self.n_deviations + len(own) - 2 * alike
+        return (self.sizes + self.sizes[row] - differing) // 2
+
+
 def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Per document `doc_id`, `n_shingles`, `component_id` (the smallest id it reaches by links) and `kept`.
 
@@ -157,19 +188,7 @@ def _link_groups(groups: DataFrame, texts: DataFrame, settings: MinHash) -> Data
     if large.isEmpty():
         return stars
     members = materialize(with_component(large, stars), "large-groups")
-    classes = members.groupBy("leader", "component_id").agg(*named(weight="sum(weight)"))
-    layouts = per_key(
-        classes,
-        "leader",
-        main="max_by(component_id, struct(weight, component_id))",
-        n_main=f"ceil(max(weight) / {settings.chunk_bytes})",
-        n_stray=f"ceil((sum(weight) - max(weight)) / {settings.chunk_bytes})",
-    )
-    rest = tiles(
-        members.join(layouts.where("n_stray > 0"), "leader"),
-        chunk="IF(component_id = main, n_stray + pmod(xxhash64(id), n_main), pmod(xxhash64(id), n_stray))",
-        partners="sequence(0, n_stray - 1 + IF(component_id = main, 0, n_main))",
-    )
+    rest = stray_tiles(members, "component_id", settings.chunk_bytes)
     return components(stars.union(_verify(rest, texts, settings)))
 
 
@@ -199,15 +218,11 @@ def _spanning_links(
 
     Those that have joined the largest class are skipped: whoever is outside it meets them in turn.
     """
-    distinct, columns = np.unique(shingles, return_inverse=True)
-    offsets, is_own = offsets_of(sizes), np.zeros(len(distinct), bool)
+    overlaps = Overlaps(shingles, sizes)
     _, firsts, class_sizes = np.unique(labels, return_index=True, return_counts=True)
     anchor = firsts[class_sizes.argmax()]
     for member in np.roll(np.arange(len(sizes)), -anchor):
         if member == anchor or labels[member] != labels[anchor]:
-            own = columns[offsets[member] : offsets[member + 1]]
-            is_own[own] = True
-            shared = np.add.reduceat(is_own.take(columns), offsets[:-1], dtype=np.int64)
-            is_own[own] = False
+            shared = overlaps.of(member)
             is_similar = shared * threshold.denominator >= (sizes + sizes[member] - shared) * threshold.numerator
             yield from ((labels[member], other) for other in merge_labels(labels, member, is_similar))

@@ -4,9 +4,10 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from barloom.llm.candidates import stray_tiles
 from barloom.llm.components import components
 from barloom.llm.embeddings import ProductCode, near_duplicate_vectors
-from barloom.llm.minhash import CirculantSigner, MinHash, drop_near_duplicates, near_duplicate_classes
+from barloom.llm.minhash import CirculantSigner, MinHash, Overlaps, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import CLASHING, ODD_ROWS, by_id, documents, edited, prose, smallest_reachable, unordered
 
 
@@ -18,6 +19,23 @@ def test_components_of_chains_hubs_and_loops(spark):
     assert unordered(found) == unordered((node, least) for node, least in expected.items() if node != least)
 
 
+def test_the_main_class_of_a_group_meets_only_the_strays(spark):
+    rows = [(0, n, None if n < 3 else 7, 1) for n in range(1000)] + [(1, n, 7, 1) for n in range(50)]
+    members = spark.createDataFrame(rows, "leader bigint, id bigint, settled bigint, weight int")
+    met = stray_tiles(members, "settled", 10).select("id", "tile").collect()
+    tiles_of = {n: {tile for member, tile in met if member == n} for n in range(1000)}
+    assert all(len(tiles_of[n]) == 1 for n in range(3, 1000))
+    assert all(tiles_of[stray] & tiles_of[n] for stray in range(3) for n in range(1000))
+
+
+@pytest.mark.parametrize("n_sets", [1, 2, 3, 40])
+def test_overlaps_are_exact_for_common_and_rare_elements(n_sets):
+    draw = np.random.default_rng(n_sets)
+    has = draw.random((n_sets, 60)) < np.linspace(0, 1, 60)
+    overlaps = Overlaps(np.nonzero(has)[1], has.sum(axis=1))
+    assert [list(overlaps.of(row)) for row in range(n_sets)] == (has.astype(int) @ has.T).tolist()
+
+
 def shingles(text):
     words = text.encode().lower().split()
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
@@ -85,6 +103,15 @@ def test_vector_classes_match_brute_force_however_groups_are_tiled(spark, chunk_
     assert unordered(found) == unordered((n, int(is_close[n].sum()), least[n], least[n] == n) for n in least)
 
 
+def test_tight_crowds_of_different_dimensions_are_counted_exactly(spark):
+    draw, rows, expected = np.random.default_rng(2), [], []
+    for first, dimension in ((0, 16), (1000, 24)):
+        crowd = draw.normal(size=dimension) + draw.normal(size=(200, dimension)) * 0.01
+        rows += enumerate([*crowd.tolist(), *crowd[:10].tolist()], start=first)
+        expected += [(first + n, 209, first, n == 0) for n in range(210)]
+    assert unordered(near_duplicate_vectors(vectors(spark, rows), chunk_rows=20)) == unordered(expected)
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     draw = np.random.default_rng(1)
     points, noise = unit(draw.normal(size=(2, 1000, 64)))
