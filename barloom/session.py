@@ -21,6 +21,8 @@ def local_session(cores: int | None = None, memory: str = "4g") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         # The JVM only interprets longer methods, and wide feature tables generate them.
         .config("spark.sql.codegen.hugeMethodLimit", 8000)
+        # By default each folder of a partitioned table is listed by a task of its own.
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
