@@ -119,9 +119,10 @@ class Answers:
             self.fetched.selectExpr(*CALL, "'fetched'", "dt", *BAR_VALUES)
         )
 
-    def by_request(self, bars: DataFrame) -> DataFrame:
+    def bars_by_request(self, files: DataFrame | None = None, parse: Parser = cache.dated_bars) -> DataFrame:
         """`bars_by_call` under the `request_id` and symbol of every request."""
-        return fan_out(self.requests, bars, CALL).select("request_id", "symbol", "status", "dt", *BAR_VALUES)
+        bars = fan_out(self.requests, self.bars_by_call(files, parse), CALL)
+        return bars.select("request_id", "symbol", "status", "dt", *BAR_VALUES)
 
     def files_on_disk(self, folder: str, unwritten: DataFrame) -> DataFrame:
         """The files of the cached requests, read from the `folder` that `fill_cache` has filled.
