@@ -21,8 +21,6 @@ IN_RANGE = "start_date <= dt AND dt < end_date"
 LINES = cache.non_empty_lines("csv_text")
 IS_READABLE = f"coalesce(array_contains(split(get({LINES}, 0), ','), 'Date'), false)"
 
-Parser = Callable[[DataFrame], DataFrame]
-
 
 def select_bars(bars: DataFrame, symbols: Names, start: date | None = None, end: date | None = None) -> DataFrame:
     """The bars of a few symbols in one date range; both conditions reach the scan."""
@@ -107,21 +105,17 @@ class Answers:
             )
         )
 
-    def bars_by_call(self, files: DataFrame | None = None, parse: Parser = cache.dated_bars) -> DataFrame:
-        """The bars that each distinct `CALL` gets, with all six values and the `status` 'cached' or 'fetched'.
-
-        Cached bars are what `parse` finds in `files`, by default the given ones.
-        """
-        calls = self.requests.select(*CALL, "file_name").distinct()
-        texts = (self.files if files is None else files).select("file_name", "csv_text")
-        cached = parse(spread(calls.join(texts, "file_name"), CALL))
-        return cached.selectExpr(*CALL, "'cached' AS status", "dt", *BAR_VALUES).union(
-            self.fetched.selectExpr(*CALL, "'fetched'", "dt", *BAR_VALUES)
-        )
+    def bars_by_call(self) -> DataFrame:
+        """The bars that each distinct `CALL` gets, cached or fetched, with all six values."""
+        return self._bars(self.files, cache.dated_bars).drop("status")
 
-    def bars_by_request(self, files: DataFrame | None = None, parse: Parser = cache.dated_bars) -> DataFrame:
+    def bars_by_request(self) -> DataFrame:
         """`bars_by_call` under the `request_id` and symbol of every request."""
-        bars = fan_out(self.requests, self.bars_by_call(files, parse), CALL)
+        return fan_out(self.requests, self.bars_by_call(), CALL).select("request_id", "symbol", "dt", *BAR_VALUES)
+
+    def valid_bars_by_request(self, files: DataFrame) -> DataFrame:
+        """Like `bars_by_request`, from the wholly valid lines of `files`, with the `status` 'cached' or 'fetched'."""
+        bars = fan_out(self.requests, self._bars(files, cache.full_bars), CALL)
         return bars.select("request_id", "symbol", "status", "dt", *BAR_VALUES)
 
     def files_on_disk(self, folder: str, unwritten: DataFrame) -> DataFrame:
@@ -144,3 +138,9 @@ class Answers:
         contents = self.fetched.join(suppliers, suppliers.columns, "left_semi").select("file_name", "dt", *BAR_VALUES)
         unwritten = cache.lay_out(self.files.where(IS_READABLE), folder)
         return unwritten.union(write_dated_csv(contents, folder, replace=False))
+
+    def _bars(self, files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        calls = self.requests.select(*CALL, "file_name").distinct()
+        cached = parse(spread(calls.join(files.select("file_name", "csv_text"), "file_name"), CALL))
+        fetched = self.fetched.selectExpr(*CALL, "'fetched'", "dt", *BAR_VALUES)
+        return cached.selectExpr(*CALL, "'cached' AS status", "dt", *BAR_VALUES).union(fetched)
