@@ -31,7 +31,7 @@ def download_bars_cached(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def cached_request_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that each request gets, from the cache or fetched, under its id and the symbol it asked for."""
-    return _answers(Tables(spark, data_dir)).bars_by_request().drop("status")
+    return _answers(Tables(spark, data_dir)).bars_by_request()
 
 
 def serve_request_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def serve_request_bars(spark: SparkSession, data_dir: str, out_dir: str | None =
     files = answers.files_on_disk(f"{out_dir}/cache", unwritten)
     write_table(cache.refused_lines(files).hint("rebalance"), f"{out_dir}/quarantine")
     write_table(answers.outcomes().where(IS_UNSERVED), f"{out_dir}/unserved")
-    return answers.bars_by_request(files, cache.full_bars)
+    return answers.valid_bars_by_request(files)
 
 
 def symbol_file_key(spark: SparkSession, data_dir: str) -> DataFrame:
