@@ -52,13 +52,38 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
     Null labels are ignored. A document with several labels or texts takes the greatest.
     """
     chosen = (
-        labels.select(F.col("doc_id").cast("bigint"), F.col(label).cast("int").alias("label"))
-        .where("label IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
+        _greatest_labels(labels, label)
         .join(texts_of(documents).select("doc_id").distinct(), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
     sampled = texts_of(documents).join(F.broadcast(chosen), "doc_id")
     return sampled.groupBy("doc_id").agg(*named(text="max(text)", label="max(label)"))
+
+
+def distinct_labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """Like `labelled_sample`, but of distinct texts, each under the smallest id of its labelled copies.
+
+    Copies are merged before the draw, so they neither outweigh other texts nor take their places.
+    A text takes the most common label of its copies, and the greatest of equally common ones.
+    """
+    texts, digest = texts_of(documents), "unhex(sha2(text, 256))"
+    chosen = (
+        texts.selectExpr("doc_id", f"{digest} AS digest")
+        .join(_greatest_labels(labels, label), "doc_id")
+        .groupBy("digest")
+        .agg(*named(doc_id="min(doc_id)", label="mode() WITHIN GROUP (ORDER BY label DESC)"))
+        .orderBy("digest")
+        .limit(max_rows)
+    )
+    sampled = texts.join(F.broadcast(chosen), "doc_id").where(f"{digest} = digest")
+    return sampled.select("doc_id", "text", "label").distinct()
+
+
+def _greatest_labels(labels: DataFrame, label: str) -> DataFrame:
+    return (
+        labels.select(F.col("doc_id").cast("bigint"), F.col(label).cast("int").alias("label"))
+        .where("label IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barloom.functions.expressions import named
 from barloom.llm.arrays import changes, offsets_of, owners, ranges
 from barloom.llm.batches import MEGABYTE, flat_lists, in_slices, lists, text_slices
-from barloom.llm.documents import labelled_sample
+from barloom.llm.documents import distinct_labelled_sample
 from barloom.llm.learning import Adam, sigmoid
 from barloom.llm.words import hash_strings, split_words
 from barloom.workspace import materialize
@@ -50,11 +50,10 @@ class SeverityModel:
         split_flagged: bool = False,
         toxic_weight: float = 5.0,
         max_rows: int = 30_000,
-        max_features: int = 2_048,
     ) -> "SeverityModel":
-        """Learn the grades 0, 1, 2, ... in `label` from a `labelled_sample` of at most `max_rows` documents.
+        """Learn the grades 0, 1, 2, ... in `label` from a `distinct_labelled_sample` of at most `max_rows` texts.
 
-        Spark picks the `max_features` features that go with the grade most clearly, and their weights
+        Spark finds the features that clearly go with the grade, and the weights of all of them
         are fitted in the calling process. A document above grade 0 counts `toxic_weight` times, as such
         are rare and costly to miss. Negative labels are ignored. Without any grade above 0, every text
         is rated 0.
@@ -63,8 +62,8 @@ class SeverityModel:
         with more tell-tale features than the median one count as severe.
         """
         graded = labels.where(F.col(label).cast("int") >= 0)
-        sample = materialize(labelled_sample(documents, graded, label, max_rows), "toxicity-sample")
-        features = _telling_features(sample, max_features)
+        sample = materialize(distinct_labelled_sample(documents, graded, label, max_rows), "toxicity-sample")
+        features = _telling_features(sample)
 
         def list_present(texts: pa.Array) -> pa.Array:
             rows, columns, _ = _occurrences(texts, features)
@@ -164,8 +163,8 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The hashes of the features whose documents most clearly exceed some grade more or less often than all do."""
+def _telling_features(sample: DataFrame) -> np.ndarray:
+    """The hashes of all features whose documents clearly exceed some grade more or less often than all do."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
@@ -189,8 +188,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
         .agg(*named(**{name: f"sum({name})" for name in counts}))
         .selectExpr("*", f"greatest(0, {', '.join(errors)}) AS deviation")
         .where(f"n >= {MIN_DOCUMENTS} AND deviation >= {MIN_DEVIATION}")
-        .orderBy(F.desc("deviation"), "feature")
-        .limit(max_features)
+        .select("feature")
     )
     return np.sort(chosen.toArrow()["feature"].to_numpy())
 

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barloom.llm.documents import labelled_sample
+from barloom.llm.documents import distinct_labelled_sample, labelled_sample
 from barloom.llm.learning import sigmoid
 from barloom.llm.quality import FILTER_BYTES, Chunks, QualityNetwork
 from barloom.llm.toxicity import SeverityModel, drop_toxic, fit_ordinal
@@ -32,6 +32,15 @@ def test_the_sample_is_bounded_and_takes_one_row_per_document(spark):
     assert sorted(labelled_sample(table, marks, "toxic", 99).collect())[:2] == [(1, "b", 1), (2, "a", 0)]
 
 
+def test_copies_take_one_place_in_the_distinct_sample(spark):
+    others = [(500, "a"), (500, "a"), (500, "b"), (501, None), (502, ""), (503, "unlabelled"), (None, "c")]
+    table = documents(spark, [*((n, "copy") for n in range(500)), *others])
+    marks = labels(spark, [*((n, int(n == 1)) for n in range(1, 503)), (502, 1), (0, None), (None, 1)], "toxic")
+    expected = [(1, "copy", 0), (500, "a", 0), (500, "b", 0), (501, "", 1)]
+    assert sorted(distinct_labelled_sample(table, marks, "toxic", 4).collect()) == expected
+    assert distinct_labelled_sample(table, marks, "toxic", 3).count() == 3
+
+
 @pytest.mark.parametrize("size", [0, 5, 128, 129, 251, 252, 1000])
 def test_chunks_cover_every_stretch_that_a_filter_sees(size):
     chunks = Chunks(pa.array(["x" * size]))
@@ -95,6 +104,22 @@ def test_flags_are_split_into_mild_and_severe(spark):
     assert [rated[n].grade for n in range(400, 480)] == [0, 0, 0, 0, 0, 1, 1, 2] * 10
 
 
+@pytest.mark.parametrize("n_copies, ending", [(160, ""), (30, " {}")], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_do_not_push_insults_out(spark, n_copies, ending):
+    flags = {n: int(n % 5 == 0) for n in range(2000)}
+    rows = [(n, f"{prose(n, 30)} {random.Random(n).choice(INSULTS[flag])}") for n, flag in flags.items()]
+    # A rant made up for the test.
+    rant = " ".join(f"w{n}" for n in range(3000)) + " zorkle" + ending
+    copies = [(n, rant.format(n)) for n in range(5000, 5000 + n_copies)]
+    table = documents(spark, rows + copies)
+    marks = labels(spark, [*list(flags.items())[:1500], *((n, 1) for n, _ in copies)], "toxic")
+    model = SeverityModel.train(table, marks)
+    rated = dict(table.select("doc_id", model.rate("text")).collect())
+    assert [rated[n].grade for n in range(1500, 2000)] == [flags[n] for n in range(1500, 2000)]
+    assert all(rated[n].grade == 1 for n, _ in copies)
+    assert len(model.features) > 3000 if ending else len(model.features) < 100
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "unlabelled")]])
 def test_without_labels_every_text_is_neutral(spark, rows):
     table = documents(spark, rows)
