@@ -13,7 +13,7 @@ from barloom.operators.datasets import (
 )
 from barloom.plans.market import FULL_DATASET, ONE_YEAR_DATASET, PRICE_DATASET, WHOLE_HISTORY_DATASET, auxiliary_bars
 from barloom.sources.downloads import current_bars, overlay
-from barloom.sources.symbol_csv import read_symbol_csv, write_dated_csv, write_symbol_csv
+from barloom.sources.symbol_csv import read_symbol_csv, write_keyed_csv, write_symbol_csv
 from barloom.sources.tables import Tables
 from barloom.workspace import materialize, output_folder, write_table
 
@@ -68,7 +68,7 @@ def refresh_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def build_datasets_from_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build every requested dataset as `datasets/{spec_id}.csv`; returns one row per spec, date and series.
+    """Save each requested dataset as CSV in `datasets/spec_id={spec_id}`; returns one row per spec, date and series.
 
     A listed series without rows in range is left out of its dataset, and a spec whose target has no
     bars yields only a header. Both are reported in `omissions/`.
@@ -127,6 +127,6 @@ def rewrite_changed(tables: Tables, recipe: DatasetRecipe, folder: str) -> DataF
 
 
 def _write_spec_files(layouts: DataFrame, rows: DataFrame, folder: str) -> None:
-    file_name = "spec_id || '.csv' AS file_name"
-    headers = layouts.selectExpr(file_name, "concat(array('Date', target_name, 'Volume'), extras.series) AS titles")
-    write_dated_csv(rows.selectExpr(file_name, "* EXCEPT (spec_id)"), folder, headers)
+    titles = "concat(array('Date', target_name, 'Volume'), extras.series) AS fields"
+    values = "concat(array(string(dt), string(price), string(volume)), CAST(readings AS array<string>)) AS fields"
+    write_keyed_csv(rows.selectExpr("spec_id", "dt", values), layouts.selectExpr("spec_id", titles), folder, "spec_id")

@@ -72,23 +72,29 @@ def read_symbol_csv(
     return rows if symbols is None else rows.join(symbols, "symbol", "left_semi").select(*map(quote, schema.names))
 
 
-def write_dated_csv(
-    rows: DataFrame, folder: str, headers: DataFrame | None = None, *, replace: bool = True
-) -> DataFrame:
+def write_keyed_csv(rows: DataFrame, headers: DataFrame, folder: str, key: str) -> None:
+    """Replace the partition of each `key` by one CSV file with columns of its own and `dt` ascending.
+
+    Both tables have the `key` and an array of strings, `fields`; `rows` also has `dt`. `headers` lists
+    each key once, and one without rows gets only its header. Other partitions stay as they are.
+    """
+    quoted = r"""IF(field RLIKE '[",\r\n]', '"' || replace(field, '"', '""') || '"', coalesce(field, ''))"""
+    line = f"concat_ws(',', transform(fields, field -> {quoted})) AS line"
+    lines = rows.selectExpr(quote(key), "dt", line).union(headers.selectExpr(quote(key), "date(NULL)", line))
+    writer = spread(lines, [key]).sortWithinPartitions(quote(key), "dt").drop("dt").write.partitionBy(key)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(folder)
+
+
+def write_dated_csv(rows: DataFrame, folder: str, *, replace: bool = True) -> DataFrame:
     """Write the numbers and dates of each row to the file `file_name`, with `dt` ascending; see `write_files`.
 
-    Null and NaN become empty fields, an array becomes one field per element, and doubles stay
-    exact. The header follows from the columns, unless `headers` lists each `file_name` once with
-    its array of `titles`; a file that has no rows is then written too.
+    Null and NaN become empty fields, and doubles stay exact. The header follows from the columns.
     """
     columns = [name for name in rows.columns if name != "file_name"]
     fields = {f"field_{place}": quote(name) for place, name in enumerate(columns)}
     rows = nan_to_null(rows).selectExpr("file_name", "dt", *aliased(fields))
-    if headers is not None:
-        rows = rows.unionByName(headers.select("file_name", "titles"), allowMissingColumns=True)
     ordered = spread(rows, ["file_name"]).sortWithinPartitions("file_name", "dt").drop("dt")
-    preamble = _header(_titles(columns)) if headers is None else ""
-    return write_files(ordered, folder, _render, preamble=preamble, replace=replace)
+    return write_files(ordered, folder, _render, preamble=_header(_titles(columns)), replace=replace)
 
 
 def _titles(columns: list[str]) -> list[str]:
@@ -102,17 +108,6 @@ def _header(titles: list[str]) -> str:
 
 def _render(batch: pa.RecordBatch) -> pa.Array:
     """One line per row. They are made here because Arrow prints doubles much faster than the JVM."""
-    fields = [_printed(batch[name]) for name in batch.column_names if name.startswith("field_")]
-    lines = pc.binary_join_element_wise(pc.binary_join_element_wise(*fields, ",", null_handling="skip"), "", "\n")
-    if "titles" not in batch.column_names:
-        return lines
-    headers = pa.array(map(_header, batch["titles"].drop_null().to_pylist()), pa.string())
-    return pc.replace_with_mask(lines, batch["titles"].is_valid(), headers)
-
-
-def _printed(column: pa.Array) -> pa.Array:
-    """A column as text. An array without elements gives null, which stands for no field at all."""
-    if not pa.types.is_list(column.type):
-        return column.cast(pa.string()).fill_null("")
-    joined = pc.binary_join(column.cast(pa.list_(pa.string())), ",")
-    return pc.if_else(pc.equal(joined, ""), None, joined)
+    names = [name for name in batch.column_names if name.startswith("field_")]
+    fields = [batch[name].cast(pa.string()).fill_null("") for name in names]
+    return pc.binary_join_element_wise(pc.binary_join_element_wise(*fields, ","), "", "\n")

@@ -151,12 +151,12 @@ def test_a_refresh_equals_a_rebuild_and_leaves_unchanged_files_alone(spark, awkw
 def test_each_spec_gets_a_file_with_its_own_columns(spark, awkward_dir, tmp_path):
     cells = datasets.build_datasets_from_specs(spark, awkward_dir, str(tmp_path))
     written = []
-    for path in (tmp_path / "datasets").iterdir():
+    for path in (tmp_path / "datasets").glob("*/part-*"):
         with path.open(newline="") as file:
             (_, *titles), *lines = csv.reader(file)
         for day, *fields in lines:
             values = zip(titles, map(float, fields), strict=True)
-            written += [(int(path.stem), date.fromisoformat(day), *value) for value in values]
+            written += [(int(path.parent.name.removeprefix("spec_id=")), date.fromisoformat(day), *value) for value in values]
     assert_rows(cells.drop("series_role"), written)
     omissions = [
         (1, "aux", "UNKNOWN"),
@@ -171,6 +171,28 @@ def test_each_spec_gets_a_file_with_its_own_columns(spark, awkward_dir, tmp_path
     assert_rows(spark.read.parquet(f"{tmp_path}/omissions"), omissions)
 
 
+def test_a_run_replaces_the_partitions_of_its_own_specs_only(spark, tmp_path):
+    prices = [0.1 + 0.2, 1e-7, 98765432.1]
+    bars = [("A", WEEKDAYS[n], *bar(prices[n])) for n in (2, 0, 1)]
+
+    def build(name, targets):
+        specs = [(spec_id, target, 'a,"b"\nc', None, None, None, None) for spec_id, target in targets.items()]
+        data_dir = write_tables(tmp_path / name, daily_bars=bars, dataset_specs=specs)
+        datasets.build_datasets_from_specs(spark, data_dir, str(tmp_path))
+
+    def lines(spec_id):
+        (path,) = tmp_path.glob(f"datasets/spec_id={spec_id}/part-*")
+        with path.open(newline="") as file:
+            header, *rows = csv.reader(file)
+        assert header == ["Date", 'a,"b"\nc', "Volume"]
+        return [(date.fromisoformat(day), float(price), int(volume)) for day, price, volume in rows]
+
+    build("first", {1: "A", 2: "A"})
+    build("second", {2: "UNKNOWN"})
+    assert lines(1) == [(day, price, 100) for day, price in zip(WEEKDAYS, prices)]
+    assert lines(2) == []
+
+
 def test_fetched_requests_are_cached_once(spark, awkward_dir, tmp_path):
     outcomes = ingest.download_bars_cached(spark, awkward_dir, str(tmp_path)).collect()
     cache, before = texts(tmp_path / "cache"), stamps(tmp_path / "cache")
