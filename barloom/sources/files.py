@@ -69,7 +69,7 @@ def write_files(
     location = _writable_folder(rows.sparkSession, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(location)
+        file_system, root = open_folder(location)
         pieces = (piece for batch in batches for piece in _join_by_file(batch["file_name"], render(batch)))
         for name, texts in groupby(pieces, key=itemgetter(0)):
             path = f"{root}/{name_on_disk(name)}"
@@ -112,7 +112,7 @@ def _publish(file_system: fs.FileSystem, path: str, parts: Iterable[bytes | pa.B
     file_system.move(draft, path)
 
 
-def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
+def open_folder(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a location as Hadoop spells it."""
     if location.startswith("file:"):
         return fs.LocalFileSystem(), location.removeprefix("file:")
