@@ -11,7 +11,10 @@ JOBS = (
     jobs.embedding_duplicates,
     jobs.fingerprint_neighbours,
     jobs.repeated_passages,
+    jobs.periodic_runs,
     jobs.secret_spans,
+    jobs.license_labels,
+    jobs.well_formed_conversations,
     jobs.sentencepiece_ids,
     jobs.packing_plan,
 )

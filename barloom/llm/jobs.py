@@ -1,18 +1,23 @@
 """The corpus operators as jobs of `(spark, data_dir)`, with their production settings.
 
 The data folder holds the Parquet tables `documents` (doc_id, text, ...), `labels` (doc_id, quality,
-toxic) and `embeddings` (vec_id, embedding), each as `{name}.parquet`.
+toxic), `embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, role, text), each as
+`{name}.parquet`.
 """
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.llm.conversations import repair_conversations
 from barloom.llm.documents import held_out, texts_of
 from barloom.llm.embeddings import near_duplicate_vectors
 from barloom.llm.language_model import score_corpus
+from barloom.llm.license_templates import BASE_PHRASES
+from barloom.llm.licenses import find_licenses
 from barloom.llm.minhash import MinHash, near_duplicate_classes
 from barloom.llm.packing import pack_pieces
+from barloom.llm.periodic_runs import collapse_runs
 from barloom.llm.pieces import encode_pieces
 from barloom.llm.quality import QualityNetwork
 from barloom.llm.repeats import find_repeats
@@ -122,3 +127,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rating = severity_model(spark, data_dir).rate("text").alias("rating")
     rated = texts_of(read_table(spark, data_dir, "documents")).select("doc_id", rating)
     return rated.selectExpr("doc_id", "rating.*", "rating.grade > 0 AS toxic")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each text repeats itself three times or more over at least 24 words, and the text without the repeats."""
+    return collapse_runs(read_table(spark, data_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each text names or quotes, and the similarity of the best match as `score`.
+
+    `n_base`, `first_word`, `last_word` and `base_labels` tell of the three commonest phrases alone.
+    """
+
+    def labels(spans: str) -> str:
+        return f"array_join(sort_array(array_distinct({spans}.label)), ',')"
+
+    found = find_licenses(read_table(spark, data_dir, "documents"))
+    return found.selectExpr("*", f"filter(spans, span -> span.template < {len(BASE_PHRASES)}) AS base").selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        f"{labels('base')} AS base_labels",
+        f"{labels('spans')} AS labels",
+        "coalesce(array_max(spans.similarity), 0) AS score",
+    )
+
+
+def well_formed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of every conversation after the cheapest edits that make user and assistant take turns."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))

@@ -21,9 +21,9 @@ class Words(NamedTuple):
     lengths: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of each text: runs without ASCII white space, with A-Z lower-cased. A null text has none."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def split_words(texts: pa.Array, *, lower: bool = True) -> Words:
+    """The words of each text: runs without ASCII white space, by default with A-Z lower-cased. A null text has none."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     words, rows = pc.list_flatten(pieces), pc.list_parent_indices(pieces)
     is_word = pc.not_equal(words, "")
     coded = words.filter(is_word).dictionary_encode()
