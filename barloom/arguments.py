@@ -1,6 +1,6 @@
 """Argument checks, made while a plan is built and before any job runs."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from numbers import Integral
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,12 @@ def as_names(names: Names | None, what: str, *, allow_empty: bool = False) -> tu
     return listed
 
 
+def as_aliases(names: Mapping[str, str] | Names | None, what: str) -> dict[str, str]:
+    """Any number of names, each mapped to the name of its column. Without a mapping that is the name itself."""
+    listed = as_names(names, what, allow_empty=True)
+    return {name: names[name] if isinstance(names, Mapping) else name for name in listed}
+
+
 def as_offsets(offsets: RowCounts, what: str = "lags") -> tuple[int, ...]:
     """One whole number or several as a non-empty tuple without repeats."""
     listed = tuple(dict.fromkeys(offsets)) if isinstance(offsets, Iterable) else (offsets,)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom import defaults
-from barloom.arguments import Names, as_names, require_columns, require_distinct
+from barloom.arguments import Names, as_aliases, as_names, require_columns, require_distinct
 from barloom.functions.expressions import quote, without_nan
 from barloom.operators.cleaning import nan_to_null, priced
 from barloom.operators.resampling import month_end_values
@@ -66,7 +66,7 @@ def pair_with_markets(targets: DataFrame, market_bars: DataFrame, symbols: Names
 def with_indicators(
     df: DataFrame,
     observations: DataFrame,
-    names: Names,
+    names: Mapping[str, str] | Names,
     *,
     time: str = "dt",
     rates: Sequence[str] = defaults.RATES,
@@ -77,11 +77,13 @@ def with_indicators(
     A series in `rates` is in force from the day it is observed. Any other is in force from the
     last day of its month, with that month's last known value. The latest entry wins even if it is
     null, and the final one holds for ever. With `dated`, `{name}_since` tells when the entry began.
+    A mapping gives the columns other names than their series have.
     """
-    names = as_names(names, "indicators")
+    aliases = as_aliases(names, "indicators")
+    names = as_names(aliases, "indicators")
     require_columns(df, [time])
     fields = {"": "obs_value", "_since": "dt"} if dated else {"": "obs_value"}
-    added = {name + suffix: (name, field) for name in names for suffix, field in fields.items()}
+    added = {aliases[name] + suffix: (name, field) for name in names for suffix, field in fields.items()}
     require_distinct([*df.columns, *added])
 
     series = F.col("series_name")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom import defaults
-from barloom.arguments import Names, as_names
+from barloom.arguments import Names, as_aliases, as_names
 from barloom.functions.expressions import day, is_missing, named, quote, without_nan
 from barloom.operators.alignment import align_series, shared_calendar, with_indicators
 from barloom.operators.cleaning import complete_rows, in_date_range, traded
@@ -27,12 +27,13 @@ class DatasetRecipe:
     """What goes into a dataset.
 
     `auxiliaries` maps symbols to the names of their price columns, and `target_name` names the
-    target's. No `targets` means every symbol. Bars are cut to `start <= dt < end`, by default to
-    the standard range; observations are cut, inclusively, only by dates that are given.
+    target's. `indicators` lists series, or maps them to the names of their columns too. No `targets`
+    means every symbol. Bars are cut to `start <= dt < end`, by default to the standard range;
+    observations are cut, inclusively, only by dates that are given.
     """
 
     auxiliaries: Mapping[str, str] = field(default_factory=dict)
-    indicators: Names = ()
+    indicators: Mapping[str, str] | Names = ()
     start: date | None = None
     end: date | None = None
     targets: Names = ()
@@ -40,7 +41,8 @@ class DatasetRecipe:
     rates: Sequence[str] = defaults.RATES
 
     def __post_init__(self):
-        for name in ("indicators", "targets", "rates"):
+        object.__setattr__(self, "indicators", as_aliases(self.indicators, "indicators"))
+        for name in ("targets", "rates"):
             object.__setattr__(self, name, as_names(getattr(self, name), name, allow_empty=True))
 
     def of_targets(self, rows: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ def check_series(
     present = replace(
         recipe,
         auxiliaries={name: alias for name, alias in recipe.auxiliaries.items() if ("auxiliary symbol", name) in found},
-        indicators=[name for name in recipe.indicators if ("indicator", name) in found],
+        indicators={name: alias for name, alias in recipe.indicators.items() if ("indicator", name) in found},
     )
     return present if if_absent == "skip" or present == recipe else None
 
@@ -119,7 +121,7 @@ def count_row_losses(
         "n_not_traded": "(volume > 0) IS NOT TRUE",
         "n_off_calendar": "_is_shared IS NULL" if recipe.auxiliaries else "false",
         "n_missing_price": any_missing([recipe.target_name, *recipe.auxiliaries.values()]),
-        "n_missing_rate": any_missing(recipe.indicators),
+        "n_missing_rate": any_missing([*recipe.indicators.values()]),
         "n_kept": "true",
     }
     rows = recipe.target_bars(bars)

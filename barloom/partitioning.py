@@ -61,6 +61,11 @@ def assign_lanes(
 
 def fan_out(requests: DataFrame, rows: DataFrame, keys: Sequence[str], lane_rows: int = 32) -> DataFrame:
     """Inner join in which each request takes all rows of its key, however popular the key is."""
+    return fan_out_in_lanes(requests, rows, keys, lane_rows).drop(LANE)
+
+
+def fan_out_in_lanes(requests: DataFrame, rows: DataFrame, keys: Sequence[str], lane_rows: int = 32) -> DataFrame:
+    """`fan_out` with the `LANE`. Grouping by that, the keys and any other columns needs no further shuffle."""
     on = [*keys, LANE]
     requests, rows = assign_lanes(requests, rows, keys, lane_rows)
-    return spread(requests, on).join(spread(rows, on), on).drop(LANE)
+    return spread(requests, on).join(spread(rows, on), on)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.sources import cache
 from barloom.sources.files import other_files
+from barloom.sources.lines import TextFolder, TextTable
 from barloom.sources.tables import Tables
 from barloom.workspace import output_folder, save_table, write_table
 
@@ -15,7 +16,7 @@ def scan_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out_dir = output_folder(spark, out_dir, "cache-scan")
     cache.lay_out(Tables(spark, data_dir).cache_files, f"{out_dir}/files")
-    files = cache.read_folder(spark.read, f"{out_dir}/files")
+    files = TextFolder.scan(spark, f"{out_dir}/files")
     # Few rows come from many tasks here; rebalancing spares each task a tiny file of its own.
     write_table(cache.bad_lines(files).hint("rebalance"), f"{out_dir}/quarantine")
     others = other_files(spark, f"{out_dir}/files").selectExpr("file_name", "'bad_name' AS problem")
@@ -25,12 +26,12 @@ def scan_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def audit_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which cached files are unusable or damaged and should be fetched again."""
-    return cache.audit(Tables(spark, data_dir).cache_files)
+    return cache.audit(TextTable(Tables(spark, data_dir).cache_files))
 
 
 def consolidate_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold the overlapping files into the table `bars/`; invalid lines go to `quarantine/`."""
-    files = Tables(spark, data_dir).cache_files
+    files = TextTable(Tables(spark, data_dir).cache_files)
     out_dir = output_folder(spark, out_dir, "cache-table")
     write_table(cache.bad_lines(files), f"{out_dir}/quarantine")
     return save_table(cache.consolidate(files), f"{out_dir}/bars")

@@ -31,6 +31,8 @@ _PARSED_LINES = rf"""
 
 CACHED_BARS = f"SELECT file_name, file_key, dt, adj_close, volume FROM ({_PARSED_LINES}) WHERE is_good"
 
+LAST_CACHED_BARS = f"{CACHED_BARS} QUALIFY row_number() OVER (PARTITION BY file_name, dt ORDER BY line_no DESC) = 1"
+
 
 def _field(title: str, shape: str) -> str:
     return f"regexp_extract(fields[list_position(header, '{title}')], '^{shape}$', 1)"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.defaults import POLICY_RATE
 from barloom.operators import specs
 from barloom.operators.datasets import (
     DatasetRecipe,
@@ -11,7 +12,16 @@ from barloom.operators.datasets import (
     count_row_losses,
     describe_changes,
 )
-from barloom.plans.market import FULL_DATASET, ONE_YEAR_DATASET, PRICE_DATASET, WHOLE_HISTORY_DATASET, auxiliary_bars
+from barloom.operators.requested import build_requested_datasets
+from barloom.plans.market import (
+    FULL_DATASET,
+    ONE_YEAR_DATASET,
+    PRICE_DATASET,
+    WHOLE_HISTORY_DATASET,
+    auxiliary_bars,
+    markets,
+)
+from barloom.sources import cache
 from barloom.sources.downloads import current_bars, overlay
 from barloom.sources.symbol_csv import read_symbol_csv, write_keyed_csv, write_symbol_csv
 from barloom.sources.tables import Tables
@@ -28,18 +38,19 @@ def build_dataset(
     """Save each target's aligned dataset as CSV in `symbol={symbol}`, and return those as read back.
 
     By default that is every symbol's traded days since 2016, beside five market series and the
-    policy rate; any stored symbol can be an auxiliary. A run replaces and reads the files of its own
-    targets and no others, so recipes with different columns can share a folder.
+    policy rate. Any stored symbol or market series can be an auxiliary or a named target. A run replaces
+    and reads the files of its own targets and no others, so recipes with different columns can share a folder.
 
     A listed series without rows is reported before anything is written. On 'warn' the result then
     has no rows and all files stay as they are, 'skip' goes on without the series, and 'fail' raises.
     """
     tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "datasets")
-    present = check_series(recipe, *dataset_sources(tables, recipe), if_absent)
-    dataset = assemble_dataset(present or recipe, *dataset_sources(tables, recipe))
+    sources = dataset_sources(tables, recipe)
+    present = check_series(recipe, *sources, if_absent)
+    dataset = assemble_dataset(present or recipe, *sources)
     if present is None:
         return dataset
-    written = write_symbol_csv(dataset, out_dir, recipe.target_bars(tables.daily_bars))
+    written = write_symbol_csv(dataset, out_dir, recipe.target_bars(sources[0]))
     return recipe.of_targets(read_symbol_csv(spark, out_dir, dataset.schema, written))
 
 
@@ -79,9 +90,30 @@ def build_datasets_from_specs(spark: SparkSession, data_dir: str, out_dir: str |
     return specs.one_row_per_series(layouts, rows)
 
 
+def build_datasets_from_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load each request's symbol through the CSV cache, and save its dataset beside three markets and two indicators.
+
+    The cache is laid out in `cache/`, and gains a file for each range that comes from the store. A
+    second run takes those from the store again, so it returns the same rows. See `build_requested_datasets`.
+    """
+    tables, out_dir = Tables(spark, data_dir), output_folder(spark, out_dir, "requested-datasets")
+    cache.lay_out(tables.cache_files, f"{out_dir}/cache")
+    return build_requested_datasets(
+        tables.download_requests,
+        f"{out_dir}/cache",
+        markets("home", "oil", "vix"),
+        {POLICY_RATE: POLICY_RATE, "inflation": "cpi"},
+        bars=tables.stored_bars,
+        observations=tables.indicator_obs,
+        out_dir=out_dir,
+        cached_names=tables.cache_files,
+    )
+
+
 def dataset_sources(tables: Tables, recipe: DatasetRecipe) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The bars, auxiliary bars and observations from which a recipe's dataset is assembled."""
-    return tables.daily_bars, auxiliary_bars(tables, recipe), tables.indicator_obs
+    targets = tables.stored_bars if recipe.targets else tables.daily_bars
+    return targets, auxiliary_bars(tables, recipe), tables.indicator_obs
 
 
 def requested_datasets(tables: Tables, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -102,7 +134,7 @@ def save_datasets(tables: Tables, recipe: DatasetRecipe, folder: str, dataset: D
     sources = dataset_sources(tables, recipe)
     if check_series(recipe, *sources):
         rows = assemble_dataset(recipe, *sources) if dataset is None else dataset
-        write_symbol_csv(rows, folder, recipe.target_bars(tables.daily_bars))
+        write_symbol_csv(rows, folder, recipe.target_bars(sources[0]))
 
 
 def rewrite_changed(tables: Tables, recipe: DatasetRecipe, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the jobs of `datasets` return, in DuckDB SQL."""
 
 from barloom.plain_sql import MERGED_BARS, STORED_BARS, clean, count_where, month_ends, with_indicator, with_markets
+from barloom.plans.cache_upkeep_sql import LAST_CACHED_BARS
 
 _FIVE_MARKETS = ("home", "world", "oil", "fx", "vix")
 
@@ -80,3 +81,43 @@ SPEC_DATASET_CELLS = f"""
         FROM (SELECT spec_id, series, dt FROM days JOIN (SELECT DISTINCT spec_id, series FROM observed) USING (spec_id))
         ASOF LEFT JOIN entries USING (spec_id, series, dt))
     SELECT * FROM cells QUALIFY bool_and({clean('obs_value')} IS NOT NULL) OVER (PARTITION BY spec_id, dt)"""
+
+_REQUEST_MONTHS = month_ends("SELECT * FROM observed WHERE series = 'cpi'", "request_id, series")
+_REQUEST_SERIES = ("home", "oil", "vix", "policy_rate", "cpi")
+
+REQUESTED_DATASET_ROWS = f"""
+    WITH loads AS (
+        SELECT *, replace(replace(symbol || '_' || since || '_' || until || '.csv', '^', ''), '=', '_') AS file_name
+        FROM (SELECT request_id, coalesce(start_date, DATE '2015-01-01') AS since,
+                     coalesce(end_date, DATE '2025-11-13') AS until,
+                     unnest([symbol, '^HOME', 'OIL=F', '^FEAR']) AS symbol,
+                     unnest(['target', 'home', 'oil', 'vix']) AS series
+              FROM download_requests request WHERE request.symbol IS NOT NULL)),
+    loaded AS (
+        SELECT request_id, series, symbol, 'cache' AS target_source, dt, adj_close, volume
+        FROM loads JOIN ({LAST_CACHED_BARS}) USING (file_name)
+        UNION ALL SELECT request_id, series, symbol, 'store', dt, {clean('adj_close')}, volume
+        FROM loads ANTI JOIN cache_files USING (file_name) JOIN ({STORED_BARS}) USING (symbol)
+        WHERE dt >= since AND dt < until),
+    days AS (
+        SELECT request_id, symbol, target_source, dt, adj_close AS price, volume FROM loaded
+        WHERE series = 'target' AND volume > 0 AND adj_close IS NOT NULL),
+    auxiliary AS (SELECT request_id, series, dt, adj_close FROM loaded WHERE series <> 'target'),
+    observed AS (
+        SELECT request_id, IF(series_name = 'inflation', 'cpi', series_name) AS series, dt, obs_value
+        FROM download_requests JOIN indicator_obs ON dt BETWEEN coalesce(start_date, dt) AND coalesce(end_date, dt)
+        WHERE series_name IN ('policy_rate', 'inflation')),
+    entries AS (
+        SELECT * FROM observed WHERE series = 'policy_rate'
+        UNION ALL SELECT request_id, series, month_end, obs_value FROM ({_REQUEST_MONTHS})),
+    cells AS (
+        SELECT *, 'target' AS series, price AS reading FROM days
+        UNION ALL SELECT days.*, series, adj_close
+        FROM days JOIN (SELECT DISTINCT request_id, series FROM auxiliary) USING (request_id)
+        LEFT JOIN auxiliary USING (request_id, series, dt)
+        UNION ALL SELECT wanted.*, {clean('obs_value')}
+        FROM (SELECT * FROM days JOIN (SELECT DISTINCT request_id, series FROM observed) USING (request_id)) wanted
+        ASOF LEFT JOIN entries USING (request_id, series, dt))
+    SELECT * EXCLUDE (series, reading),
+           {', '.join(f"max(reading) FILTER (series = '{name}') AS {name}" for name in _REQUEST_SERIES)}
+    FROM cells GROUP BY ALL HAVING count(reading) = count(*)"""

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.operators.cleaning import nan_to_null
 from barloom.operators.profiling import estimate_coverage
 from barloom.sources import cache, requests
-from barloom.sources.downloads import BAR_KEY, delivery_status
+from barloom.sources.downloads import BAR_KEY, current_bars, delivery_status
+from barloom.sources.intervals import bars_at_intervals, unserved_requests
+from barloom.sources.lines import TextFolder, TextTable
 from barloom.sources.store import BarStore
 from barloom.sources.symbol_csv import read_symbol_csv, write_symbol_csv
 from barloom.sources.tables import Tables
-from barloom.workspace import output_folder, save_table, write_table
+from barloom.workspace import materialize, output_folder, save_table, write_table
 
 IS_UNSERVED = "status IN ('failed', 'empty')"
 
@@ -19,10 +21,10 @@ def download_bars_cached(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Returns each request's status and row count. `cache/` ends up with the file of every served
     request, and `served/` has the bars of each distinct call. Requests that brought nothing are
-    listed in `unserved/`, and names too long for a file in `uncached/`; neither stops the others.
+    listed in `unserved/`, and do not stop the others.
     """
     out_dir, answers = output_folder(spark, out_dir, "downloads"), _answers(Tables(spark, data_dir))
-    write_table(answers.fill_cache(f"{out_dir}/cache"), f"{out_dir}/uncached")
+    _fill_cache(answers, f"{out_dir}/cache")
     write_table(answers.bars_by_call(), f"{out_dir}/served")
     outcomes = save_table(answers.outcomes(), f"{out_dir}/outcomes")
     write_table(outcomes.where(IS_UNSERVED), f"{out_dir}/unserved")
@@ -38,16 +40,35 @@ def serve_request_bars(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Hand every request its full bars, read from its file in `cache/` or fetched into a new one.
 
     A cached line with any invalid value goes to `quarantine/`. Requests that brought nothing are
-    listed in `unserved/`, and names too long for a file in `uncached/`; their bars are served all the same.
+    listed in `unserved/`.
     """
     out_dir, answers = output_folder(spark, out_dir, "served-bars"), _answers(Tables(spark, data_dir))
-    unwritten = save_table(answers.fill_cache(f"{out_dir}/cache"), f"{out_dir}/uncached")
-    files = answers.files_on_disk(f"{out_dir}/cache", unwritten)
+    _fill_cache(answers, f"{out_dir}/cache")
+    files = TextFolder.scan(spark, f"{out_dir}/cache", materialize(answers.readable_files().select("file_name"), "names"))
     write_table(cache.refused_lines(files).hint("rebalance"), f"{out_dir}/quarantine")
     write_table(answers.outcomes().where(IS_UNSERVED), f"{out_dir}/unserved")
     return answers.valid_bars_by_request(files)
 
 
+def serve_interval_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve every request from the store at its own interval, with raw or dividend-adjusted prices.
+
+    The stored requests have no such options, so their ids stand in: they take turns at days, weeks
+    and months, and odd ones are adjusted. `serve_at_intervals` takes requests that bring their own.
+    """
+    tables = Tables(spark, data_dir)
+    interval = "array('1d', '1wk', '1mo')[int(pmod(request_id, 3))] AS bar_interval"
+    asked = tables.download_requests.selectExpr("*", interval, "request_id % 2 != 0 AS auto_adjust")
+    return serve_at_intervals(asked, tables.stored_bars, output_folder(spark, out_dir, "interval-bars"))
+
+
+def serve_at_intervals(asked: DataFrame, bars: DataFrame, out_dir: str) -> DataFrame:
+    """Save and return the `bars_at_intervals` of requests as `served/`. Those without bars go to `unserved/`."""
+    served = save_table(bars_at_intervals(asked, bars), f"{out_dir}/served")
+    write_table(unserved_requests(asked, served), f"{out_dir}/unserved")
+    return served
+
+
 def symbol_file_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache file of each distinct call, exposing different symbols that would share one."""
     tables = Tables(spark, data_dir)
@@ -72,7 +93,7 @@ def ingest_missing(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     tables = Tables(spark, data_dir)
     store = _seeded_store(tables, out_dir)
     store.add_missing(tables.bar_downloads)
-    return store.bars.read()
+    return store.read()
 
 
 def upsert_restated_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,7 +102,7 @@ def upsert_restated_bars(spark: SparkSession, data_dir: str, out_dir: str | None
     store = _seeded_store(tables, out_dir)
     store.upsert(tables.bar_downloads)
     outcome = "CASE origin WHEN 'added' THEN 'inserted' WHEN 'restated' THEN 'updated' ELSE 'unchanged' END"
-    return store.bars.read().selectExpr("* EXCEPT (origin)", f"{outcome} AS outcome")
+    return store.read().selectExpr("* EXCEPT (origin)", f"{outcome} AS outcome")
 
 
 def sink_bars_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,7 +121,12 @@ def approx_download_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answers(tables: Tables) -> requests.Answers:
-    return requests.Answers(tables.download_requests, tables.cache_files, tables.bar_downloads)
+    return requests.Answers(tables.download_requests, TextTable(tables.cache_files), current_bars(tables.bar_downloads))
+
+
+def _fill_cache(answers: requests.Answers, folder: str) -> None:
+    cache.lay_out(answers.readable_files(), folder)
+    answers.fill_cache(folder)
 
 
 def _seeded_store(tables: Tables, out_dir: str | None) -> BarStore:

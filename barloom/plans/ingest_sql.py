@@ -45,6 +45,20 @@ COVERED_BARS = f"""
     FROM ({STORED_BARS}) JOIN ({_REQUESTS}) USING (symbol)
     WHERE dt >= start_date AND dt < end_date GROUP BY ALL"""
 
+_FINITE_PRICES = ", ".join(f"CASE WHEN isfinite({price}) THEN {price} END AS {price}" for price in PRICES)
+
+INTERVAL_BARS = f"""
+    SELECT request_id, symbol, bar_interval, auto_adjust, date_trunc(unit, dt)::DATE AS period_start,
+           arg_min(open_px * factor, dt) AS open_px, max(high_px * factor) AS high_px, min(low_px * factor) AS low_px,
+           arg_max(IF(auto_adjust, adj_close, close_px), dt) AS close_px,
+           arg_max(IF(auto_adjust, NULL, adj_close), dt) AS adj_close, sum(volume)::BIGINT AS volume, count(*) AS n_days
+    FROM (SELECT *, (request_id % 3 + 3) % 3 + 1 AS choice, ['1d', '1wk', '1mo'][choice] AS bar_interval,
+                 ['day', 'week', 'month'][choice] AS unit, request_id % 2 <> 0 AS auto_adjust,
+                 IF(auto_adjust, adj_close / nullif(close_px, 0), 1) AS factor
+          FROM (SELECT symbol, dt, {_FINITE_PRICES}, volume FROM ({STORED_BARS})) JOIN ({_REQUESTS}) USING (symbol)
+          WHERE dt >= start_date AND dt < end_date)
+    GROUP BY ALL"""
+
 DELIVERY_STATUS = f"""
     SELECT symbol, n_requests, coalesce(downloads, 0) AS n_downloads, coalesce(bars, 0) AS n_rows,
            coalesce(missing, 0) AS n_missing, last_dt,

@@ -2,14 +2,16 @@
 
 Column order differs from file to file and some lines are corrupt, so Spark's CSV reader, which
 binds one schema by position, does not fit. Each file's header is read with string functions
-instead. All functions take a table of files with at least `file_name` and `csv_text`.
+instead. The files may be rows of a table or lie in a folder; see `barloom.sources.lines`.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import aliased, named, only_if, quote
-from barloom.sources.files import read_files, write_files
+from barloom.sources.files import write_files
+from barloom.sources.lines import TextFiles
 from barloom.sources.symbol_csv import TITLES
 
 DATE_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -19,172 +21,122 @@ VOLUME_SHAPE = "[+-]?[0-9]+([.]0)?"
 
 READ_COLUMNS = ("dt", "adj_close", "volume")
 
+# Conditions and values of a file, over the columns of `TextFiles.heads`.
+HAS_DATES = "array_contains(split(header, ','), 'Date')"
+FILE_KEY = rf"regexp_extract(file_name, r'\A{NAME_SHAPE}\z', 1)"
+PROBLEM = f"""
+    CASE WHEN {FILE_KEY} = '' THEN 'bad_name'
+         WHEN n_lines = 0 THEN 'empty'
+         WHEN size(array_except(array('Date', 'Adj Close', 'Volume'), split(header, ','))) > 0 THEN 'bad_header'
+         WHEN n_lines = 1 THEN 'no_rows'
+    END"""
+
 
 def cache_file_name(symbol: str, start: str, end: str) -> str:
     """An expression for the file that caches a download: `^` is removed and `=` becomes `_`."""
     return f"translate({symbol} || '_' || string({start}) || '_' || string({end}) || '.csv', '=^', '_')"
 
 
-def non_empty_lines(text: str) -> str:
-    """An expression for the lines of a text that may be null and may end its lines in CRLF."""
-    return f"array_remove(split(replace(coalesce({text}, ''), '\\r\\n', '\\n'), '\\n'), '')"
-
-
-def lay_out(files: DataFrame, folder: str) -> DataFrame:
-    """Write a table of files into a folder, leaving those that are there already; see `write_files`.
+def lay_out(files: DataFrame, folder: str) -> None:
+    """Write rows of `file_name` and `csv_text` into a folder, leaving the files that are there already.
 
     Spark does not list files of no bytes, so one without text gets a blank line and stays visible.
     """
-    texts = files.where("file_name != ''").selectExpr("file_name", "coalesce(nullif(csv_text, ''), '\\n') AS text")
-    return write_files(texts, folder, replace=False)
+    write_files(files.selectExpr("file_name", "coalesce(nullif(csv_text, ''), '\\n') AS text"), folder, replace=False)
 
 
-def read_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """A cache folder as a table or stream of files."""
-    return read_files(reader, folder).withColumnRenamed("text", "csv_text")
+def unusable_files(files: TextFiles) -> DataFrame:
+    """`file_name` and `problem` of the files from which no line can be read."""
+    return files.heads.selectExpr("file_name", f"{PROBLEM} AS problem").where("problem IS NOT NULL")
 
 
-def unusable_files(files: DataFrame) -> DataFrame:
-    """`file_name` and `problem` of the files from which no line can be read."""
-    return _inspect(files).where("problem IS NOT NULL").select("file_name", "problem")
+def good_lines(files: TextFiles, *others: str) -> DataFrame:
+    """One row per valid line: `file_name`, `file_key`, any `others` of the file's columns, `line_no` and the bar."""
+    return _usable_lines(files, *others).where("is_good").drop("line", "is_dated", "is_good")
+
 
+def bad_lines(files: TextFiles) -> DataFrame:
+    """`file_name`, `line_no` and `line` of the invalid lines of usable files."""
+    return _usable_lines(files).where("NOT is_good").select("file_name", "line_no", "line")
 
-def good_lines(files: DataFrame) -> DataFrame:
-    """One row per valid line: the file's other columns, `file_key`, `line_no` and the bar."""
-    return _parse(files).where("is_good").drop("problem", "fields", "is_good")
 
+def last_line_per_date(files: TextFiles) -> DataFrame:
+    """`file_name` and the bar of the last of each file's `good_lines` for a date."""
+    last = named(bar="max_by(struct(adj_close, volume), line_no)")
+    return good_lines(files).groupBy("file_name", "dt").agg(*last).selectExpr("file_name", "dt", "bar.*")
 
-def dated_bars(files: DataFrame) -> DataFrame:
-    """The file's other columns, `dt` and all six values of each complete line that has a date.
+
+def dated_bars(files: TextFiles) -> DataFrame:
+    """`file_name`, `dt` and all six values of each complete line that has a date.
 
     Any file with a Date column counts. A value is null if its column is absent or its field invalid.
     """
-    return _full_lines(files).where("is_dated").drop("line_no", "fields", "is_dated", "is_good")
+    return _parse(files, TITLES).where("is_dated").select("file_name", *TITLES)
 
 
-def full_bars(files: DataFrame) -> DataFrame:
+def full_bars(files: TextFiles) -> DataFrame:
     """Those `dated_bars` in which each of the six values is valid, empty or without a column."""
-    return _full_lines(files).where("is_good").drop("line_no", "fields", "is_dated", "is_good")
+    return _parse(files, TITLES).where("is_good").select("file_name", *TITLES)
 
 
-def refused_lines(files: DataFrame) -> DataFrame:
+def refused_lines(files: TextFiles) -> DataFrame:
     """Like `bad_lines`, for the lines after the header that `full_bars` leaves out."""
-    refused = _full_lines(files).where("NOT is_good")
-    return refused.selectExpr("file_name", "line_no", "array_join(fields, ',') AS line")
-
+    return _parse(files, TITLES).where("NOT is_good").select("file_name", "line_no", "line")
 
-def bad_lines(files: DataFrame) -> DataFrame:
-    """`file_name`, `line_no` (among the non-empty lines) and `line` of the invalid lines of usable files."""
-    return _parse(files).where("NOT is_good").selectExpr("file_name", "line_no", "array_join(fields, ',') AS line")
 
-
-def audit(files: DataFrame) -> DataFrame:
+def audit(files: TextFiles) -> DataFrame:
     """Per file, its status, its counts of good and bad lines, and the dates that it covers."""
     good_date = only_if("is_good", "dt")
-    totals = {
-        "n_good": "count_if(is_good)",
-        "n_bad": "count_if(NOT is_good)",
-        "n_dates": f"bigint(size(collect_set({good_date})))",
-        "first_dt": f"min({good_date})",
-        "last_dt": f"max({good_date})",
-    }
-    return (
-        _parse(files)
-        .groupBy("file_name", "problem")
-        .agg(*named(**totals))
-        .selectExpr("file_name", "coalesce(problem, IF(n_bad > 0, 'damaged', 'ok')) AS status", *totals)
+    totals = named(
+        status="IF(every(is_good), 'ok', 'damaged')",
+        n_good="count_if(is_good)",
+        n_bad="count_if(NOT is_good)",
+        n_dates=f"bigint(size(collect_set({good_date})))",
+        first_dt=f"min({good_date})",
+        last_dt=f"max({good_date})",
     )
+    usable = _usable_lines(files).groupBy("file_name").agg(*totals)
+    return usable.union(unusable_files(files).selectExpr("*", "0L", "0L", "0L", "NULL", "NULL"))
 
 
-def consolidate(files: DataFrame) -> DataFrame:
+def consolidate(files: TextFiles) -> DataFrame:
     """One bar per `file_key` and date: the last good line of the file with the latest `saved_at`."""
     winner = "max_by(struct(adj_close, volume, file_name), struct(saved_at, file_name, line_no))"
     return (
-        good_lines(files)
+        good_lines(files, "saved_at")
         .groupBy("file_key", "dt")
         .agg(*named(winner=winner, n_files="count(DISTINCT file_name)"))
         .selectExpr("file_key", "dt", "winner.*", "n_files")
     )
 
 
-def _whole(shape: str) -> str:
-    return f"r'\\A(?:{shape})\\z'"
-
-
 def _typed(column: str, field: str) -> str:
     """An expression for the value of a bar's column from the text of its field; null if that is invalid."""
     shape, value = {
         "dt": (f"(?!0000){DATE_SHAPE}", f"try_cast({field} AS DATE)"),
         "volume": (VOLUME_SHAPE, f"try_cast(substring_index({field}, '.', 1) AS BIGINT)"),
     }.get(column, (DECIMAL_SHAPE, f"try_cast({field} AS DOUBLE)"))
-    return only_if(f"{field} RLIKE {_whole(shape)}", value)
+    return only_if(rf"{field} RLIKE r'\A(?:{shape})\z'", value)
 
 
-def _full_lines(files: DataFrame) -> DataFrame:
-    """One row per line after the header, with its `fields`, all its typed values, `is_dated` and `is_good`."""
-    kept = [quote(name) for name in files.columns if name != "csv_text"]
-    places = {f"{name}_at": f"int(array_position(header, '{title}')) - 1" for name, title in TITLES.items()}
-    fields = {name: f"get(fields, {name}_at)" for name in TITLES}
-    is_dated = "size(fields) = width AND dt IS NOT NULL"
-    is_valid = " AND ".join(f"({name} IS NOT NULL OR coalesce({field}, '') = '')" for name, field in fields.items())
-    verdicts = {"is_dated": is_dated, "is_good": f"{is_dated} AND {is_valid}"}
-    return (
-        files.selectExpr(*kept, f"transform({non_empty_lines('csv_text')}, line -> split(line, ',')) AS lines")
-        .selectExpr("*", "get(lines, 0) AS header")
-        .selectExpr(*kept, "lines", "size(header) AS width", *aliased(places))
-        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (place, fields)")
-        .where("place > 0")
-        # A generator parses each field once; filters would copy plain expressions and parse them again.
-        .selectExpr("*", f"inline(array(struct({', '.join(f'{_typed(n, x)} AS {n}' for n, x in fields.items())})))")
-        .selectExpr(*kept, "place + 1 AS line_no", "fields", *fields, *aliased(verdicts))
-    )
+def _usable_lines(files: TextFiles, *others: str) -> DataFrame:
+    lines = _parse(files, READ_COLUMNS, file_key=FILE_KEY, **{name: quote(name) for name in others}, problem=PROBLEM)
+    return lines.where("problem IS NULL").drop("problem")
 
 
-def _inspect(files: DataFrame) -> DataFrame:
-    """Replace each file's text by its `lines` and `header`, and add `file_key` and `problem`."""
-    problem = """
-        CASE WHEN file_key = '' THEN 'bad_name'
-             WHEN size(lines) = 0 THEN 'empty'
-             WHEN size(array_except(array('Date', 'Adj Close', 'Volume'), header)) > 0 THEN 'bad_header'
-             WHEN size(lines) = 1 THEN 'no_rows'
-        END"""
+def _parse(files: TextFiles, columns: Iterable[str], **per_file: str) -> DataFrame:
+    """`TextFiles.lines` with `file_name`, the typed `columns`, `is_dated` and `is_good`."""
+    places = {f"{name}_at": f"int(array_position(split(header, ','), '{TITLES[name]}')) - 1" for name in columns}
+    fields = {name: f"get(fields, {name}_at)" for name in columns}
+    values = {"n_fields": "size(fields)", **{name: _typed(name, field) for name, field in fields.items()}}
+    values |= {f"{name}_is_empty": f"coalesce({field}, '') = ''" for name, field in fields.items()}
+    is_dated = "n_fields = width AND dt IS NOT NULL"
+    is_good = " AND ".join([is_dated, *(f"({name} IS NOT NULL OR {name}_is_empty)" for name in columns)])
+    kept = "file_name", *map(quote, per_file), "line_no", "line"
     return (
-        files.selectExpr(
-            "* EXCEPT (csv_text)",
-            f"regexp_extract(file_name, {_whole(NAME_SHAPE)}, 1) AS file_key",
-            f"{non_empty_lines('csv_text')} AS lines",
-        )
-        .selectExpr("*", "split(get(lines, 0), ',') AS header")
-        .selectExpr("*", f"{problem} AS problem")
-    )
-
-
-def _split(files: DataFrame) -> DataFrame:
-    """One row per line after the header, with its `fields` and the three that matter as text.
-
-    A file with a problem gives one row without fields.
-    """
-    body = only_if("problem IS NULL", "transform(slice(lines, 2, size(lines)), line -> split(line, ','))")
-    places = {f"{name}_at": f"int(array_position(header, '{TITLES[name]}')) - 1" for name in READ_COLUMNS}
-    texts = {f"{name}_text": f"get(fields, {name}_at)" for name in READ_COLUMNS}
-    return (
-        _inspect(files)
-        .selectExpr("* EXCEPT (header)", "size(header) AS width", *aliased(places))
-        .selectExpr("* EXCEPT (lines)", f"posexplode_outer({body}) AS (place, fields)")
-        .selectExpr("*", "place + 2 AS line_no", *aliased(texts))
-    )
-
-
-def _parse(files: DataFrame) -> DataFrame:
-    """The typed lines with `is_good`, which is null on the row of a file with a problem."""
-    values = {name: _typed(name, f"{name}_text") for name in READ_COLUMNS}
-    is_good = """
-        size(fields) = width AND dt IS NOT NULL
-        AND (adj_close IS NOT NULL OR adj_close_text = '')
-        AND (volume IS NOT NULL OR volume_text = '')"""
-    kept = [*map(quote, files.drop("csv_text").columns), "file_key", "problem", "line_no", "fields", *values]
-    return (
-        _split(files)
-        .selectExpr("*", *aliased(values))
-        .selectExpr(*kept, f"{only_if('problem IS NULL', is_good)} AS is_good")
+        files.lines(file_name="file_name", **per_file, width="size(split(header, ','))", **places)
+        .selectExpr("*", "split(line, ',') AS fields")
+        # A generator parses each field once; filters would copy plain expressions and parse them again.
+        .selectExpr("*", f"inline(array(struct({', '.join(aliased(values))})))")
+        .selectExpr(*kept, *columns, f"{is_dated} AS is_dated", f"{is_good} AS is_good")
     )

@@ -4,11 +4,10 @@ Spark's writers choose their own file names, but a cached download or a requeste
 by its name. Here each task writes its files itself, under a hidden name first and then by renaming,
 so a file is either complete or absent and a retried task merely writes the same content again.
 
-Unsafe ASCII characters are percent-encoded on disk. No name can then point outside the folder, and
-none is mistaken for a hidden file.
+A name that is too long, could point outside the folder or would be taken for a hidden file is stored
+under a surrogate; see `barloom.sources.names`. All others are stored as they are.
 """
 
-import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby
@@ -18,38 +17,35 @@ from urllib.parse import quote as percent_encode
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
-from barloom.workspace import is_single_machine, make_folder, materialize, qualified, shared_root
+from barloom.functions.expressions import text
+from barloom.sources.names import MAX_NAME_BYTES, NameDictionary, stored_name
+from barloom.workspace import is_single_machine, make_folder, qualified, shared_root
 
-log = logging.getLogger(__name__)
-
-MAX_NAME_BYTES = 255
 WRITABLE_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs")
 
-# The original name of the file that a row was read from. Spark adds URL-encoding of its own.
-SOURCE_FILE_NAME = """
-    coalesce(
-        IF(contains(_metadata.file_name, '%'),
-           try_url_decode(url_decode(replace(_metadata.file_name, '+', '%252B'))),
-           NULL),
-        _metadata.file_name)"""
+# What Spark hides or takes for a glob, and what Hadoop's paths split at.
+_UNSAFE = r"\A[._]|\._COPYING_\z|[*?{}\[\]\\/:]"
 
+# The name on disk of the file `file_name`. Hadoop may keep its checksum beside it, as `.{name}.crc`.
+STORED_FILE_NAME = stored_name(
+    "file_name",
+    fits=f"octet_length(file_name) <= {MAX_NAME_BYTES - len('..crc')} AND NOT file_name RLIKE {text(_UNSAFE)}",
+    suffix="IF(endswith(file_name, '.csv'), '.csv', '')",
+)
 
-def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """`file_name` and `text` of each `*.csv` in a folder, from `spark.read` or `spark.readStream`.
 
-    Other files are never opened: Spark would take their suffix for a codec and could fail on them.
-    """
-    texts = reader.schema("text string").text(folder, wholetext=True, pathGlobFilter="*.csv")
-    return texts.selectExpr(f"{SOURCE_FILE_NAME} AS file_name", "text")
+def decoded_file_name(listed: str) -> str:
+    """An expression for the name on disk, from the URL-encoded one in Spark's `_metadata.file_name`."""
+    return f"IF(contains({listed}, '%'), url_decode(replace({listed}, '+', '%2B')), {listed})"
 
 
 def other_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` of each file that `read_files` passes over, from the listing alone."""
-    listed = spark.read.format("binaryFile").load(folder).selectExpr(f"{SOURCE_FILE_NAME} AS file_name")
-    return listed.where("NOT endswith(file_name, '.csv')")
+    """The `file_name` of each file that is not a `*.csv`, from the listing alone."""
+    listed = spark.read.format("binaryFile").load(folder)
+    others = listed.selectExpr(f"{decoded_file_name('_metadata.file_name')} AS file_name")
+    return NameDictionary(spark, folder).restore(others.where("NOT endswith(file_name, '.csv')"), "file_name")
 
 
 def write_files(
@@ -59,12 +55,12 @@ def write_files(
     *,
     preamble: str = "",
     replace: bool = True,
-) -> DataFrame:
+) -> None:
     """Write each row's text, as `render` gives it, to the file called `file_name`, after the `preamble`.
 
-    The rows of one file must be neighbours in one partition. Other files in the folder are never
-    touched, and without `replace` neither are existing ones. A name that is too long for a file
-    stops nothing; those names are returned. A folder that tasks cannot write to raises at once.
+    Any name will do that is not null. The rows of one file must be neighbours in one partition. Other
+    files in the folder are never touched, and without `replace` neither are existing ones. A folder
+    that tasks cannot write to raises at once.
     """
     location = _writable_folder(rows.sparkSession, folder)
 
@@ -72,21 +68,14 @@ def write_files(
         file_system, root = open_folder(location)
         pieces = (piece for batch in batches for piece in _join_by_file(batch["file_name"], render(batch)))
         for name, texts in groupby(pieces, key=itemgetter(0)):
-            path = f"{root}/{name_on_disk(name)}"
-            if len(name_on_disk(name).encode()) > MAX_NAME_BYTES:
-                yield pa.record_batch({"file_name": [name]})
-            elif replace or file_system.get_file_info(path).type == fs.FileType.NotFound:
+            path = f"{root}/{name}"
+            if replace or file_system.get_file_info(path).type == fs.FileType.NotFound:
                 _publish(file_system, path, chain([preamble.encode()], map(itemgetter(1), texts)))
+        yield from ()
 
-    unwritten = materialize(rows.mapInArrow(write_partition, "file_name string"), "unwritten-files")
-    if too_long := unwritten.take(10):
-        log.warning("names too long for a file are skipped, such as %s", [row.file_name for row in too_long])
-    return unwritten
-
-
-def name_on_disk(name: str) -> str:
-    encoded = "".join(percent_encode(character, safe="^=") if character.isascii() else character for character in name)
-    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
+    NameDictionary(rows.sparkSession, folder).record(rows.selectExpr(STORED_FILE_NAME, "file_name"))
+    stored = rows.selectExpr("* EXCEPT (file_name)", f"{STORED_FILE_NAME} AS file_name")
+    stored.mapInArrow(write_partition, "file_name string").write.save(format="noop", mode="append")
 
 
 def _writable_folder(spark: SparkSession, folder: str) -> str:
@@ -124,4 +113,4 @@ def _join_by_file(names: pa.Array, texts: pa.Array) -> Iterator[tuple[str, pa.Bu
     runs = pc.run_end_encode(names)
     grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
     joined = pc.binary_join(grouped, pa.scalar("", texts.type))
-    return zip(runs.values.to_pylist(), (text.as_buffer() for text in joined))
+    return zip(runs.values.to_pylist(), (content.as_buffer() for content in joined))

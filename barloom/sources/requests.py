@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 from barloom.arguments import Names, as_names
 from barloom.functions.expressions import named
 from barloom.operators.cleaning import END_OR_DEFAULT, START_OR_DEFAULT, in_date_range
-from barloom.partitioning import fan_out, spread
+from barloom.partitioning import fan_out
 from barloom.sources import cache
-from barloom.sources.downloads import current_bars
+from barloom.sources.lines import TextFiles
+from barloom.sources.pruning import keep_between, keep_keys
 from barloom.sources.symbol_csv import write_dated_csv
 from barloom.sources.tables import BAR_VALUES
 from barloom.workspace import materialize
 
 CALL = ["symbol", "start_date", "end_date"]
 IN_RANGE = "start_date <= dt AND dt < end_date"
-LINES = cache.non_empty_lines("csv_text")
-IS_READABLE = f"coalesce(array_contains(split(get({LINES}, 0), ','), 'Date'), false)"
 
 
 def select_bars(bars: DataFrame, symbols: Names, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -46,22 +45,28 @@ def file_names(requests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def requested_bars(calls: DataFrame, bars: DataFrame) -> DataFrame:
+    """Narrow the scan of `bars` to the symbols and the overall date range of a table of `CALL`s."""
+    return keep_keys(keep_between(bars, "dt", calls, "start_date", "date_sub(end_date, 1)"), calls.select("symbol"))
+
+
 def covered_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """The bars that any request asks for, once each, with the number of requests as `n_requests`.
 
-    Joining would multiply a popular symbol's bars by its requests. Instead each range becomes a
-    step up at its start and a step down at its end, and a running sum counts the open ranges.
+    Only the `requested_bars` are shuffled. Joining would multiply a popular symbol's bars by its
+    requests. Instead each range becomes a step up at its start and a step down at its end, and a
+    running sum counts the open ranges.
     """
+    calls = resolve(requests).where("symbol IS NOT NULL AND start_date < end_date")
     steps = (
-        resolve(requests)
-        .where("symbol IS NOT NULL AND start_date < end_date")
-        .selectExpr("symbol", "stack(2, start_date, 1, end_date, -1) AS (dt, _step)")
+        calls.selectExpr("symbol", "stack(2, start_date, 1, end_date, -1) AS (dt, _step)")
         .groupBy("symbol", "dt")
         .agg(*named(_step="sum(_step)"))
     )
     open_ranges = "sum(_step) OVER (PARTITION BY symbol ORDER BY dt RANGE UNBOUNDED PRECEDING)"
     return (
-        bars.unionByName(steps, allowMissingColumns=True)
+        requested_bars(calls, bars)
+        .unionByName(steps, allowMissingColumns=True)
         .selectExpr("*", f"{open_ranges} AS n_requests")
         .where("_step IS NULL AND n_requests > 0")
         .drop("_step")
@@ -69,14 +74,17 @@ def covered_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 class Answers:
-    """What a table of requests gets: each is answered from the cached `files`, or else from `downloads`."""
+    """What a table of requests gets: each is answered from the cached `files`, or else fetched from `bars`.
+
+    Those must be unique by symbol and date.
+    """
 
-    def __init__(self, requests: DataFrame, files: DataFrame, downloads: DataFrame):
+    def __init__(self, requests: DataFrame, files: TextFiles, bars: DataFrame):
         self.requests = resolve(requests)
-        self.files = files.join(self.requests.select("file_name").distinct(), "file_name", "left_semi")
+        self.files = files.only(self.requests)
         calls = self.requests.where("symbol IS NOT NULL").groupBy(*CALL, "file_name")
-        wanted = calls.agg(*named(first_request="min(request_id)")).join(files, "file_name", "left_anti")
-        offered = current_bars(downloads.join(wanted.select("symbol").distinct(), "symbol", "left_semi"))
+        wanted = calls.agg(*named(first_request="min(request_id)")).join(files.heads, "file_name", "left_anti")
+        offered = bars.join(wanted.select("symbol").distinct(), "symbol", "left_semi")
         matches = fan_out(wanted, offered.select("symbol", "dt", *BAR_VALUES), ["symbol"]).where(IN_RANGE)
         self.fetched = materialize(matches, "fetched-bars")
 
@@ -92,7 +100,7 @@ class Answers:
                  WHEN n_fetched > 0 THEN 'fetched'
                  ELSE 'empty'
             END"""
-        cached = self.files.selectExpr("file_name", f"{IS_READABLE} AS is_readable", f"size({LINES}) - 1L AS n_cached")
+        cached = self.files.heads.selectExpr("file_name", f"{cache.HAS_DATES} AS is_readable", "n_lines")
         return (
             self.requests.join(cached, "file_name", "left")
             .join(self.fetched.groupBy(*CALL).agg(*named(n_fetched="count(*)")), CALL, "left")
@@ -101,7 +109,7 @@ class Answers:
                 "symbol",
                 "file_name",
                 f"{status} AS status",
-                "IF(is_readable, n_cached, coalesce(n_fetched, 0)) AS n_rows",
+                "IF(is_readable, n_lines - 1, coalesce(n_fetched, 0)) AS n_rows",
             )
         )
 
@@ -113,34 +121,27 @@ class Answers:
         """`bars_by_call` under the `request_id` and symbol of every request."""
         return fan_out(self.requests, self.bars_by_call(), CALL).select("request_id", "symbol", "dt", *BAR_VALUES)
 
-    def valid_bars_by_request(self, files: DataFrame) -> DataFrame:
+    def valid_bars_by_request(self, files: TextFiles) -> DataFrame:
         """Like `bars_by_request`, from the wholly valid lines of `files`, with the `status` 'cached' or 'fetched'."""
         bars = fan_out(self.requests, self._bars(files, cache.full_bars), CALL)
         return bars.select("request_id", "symbol", "status", "dt", *BAR_VALUES)
 
-    def files_on_disk(self, folder: str, unwritten: DataFrame) -> DataFrame:
-        """The files of the cached requests, read from the `folder` that `fill_cache` has filled.
-
-        One whose name is among the `unwritten` is taken as it was given.
-        """
-        readable = self.files.where(IS_READABLE).select("file_name", "csv_text")
-        found = cache.read_folder(readable.sparkSession.read, folder)
-        served = found.join(readable.select("file_name"), "file_name", "left_semi")
-        return served.union(readable.join(unwritten, "file_name", "left_semi"))
+    def readable_files(self) -> DataFrame:
+        """The `TextFiles.heads` of the files that serve a request."""
+        return self.files.heads.where(cache.HAS_DATES)
 
-    def fill_cache(self, folder: str) -> DataFrame:
-        """Give every served request its file in `folder`, and return the names that are too long for one.
+    def fill_cache(self, folder: str) -> None:
+        """Give every fetched request its file in `folder`.
 
         A file that is there already is not written again. Where fetched symbols share a name, the
         first request's wins.
         """
-        suppliers = self.fetched.groupBy("file_name").agg(*named(first_request="min(first_request)"))
+        first = named(symbol="min_by(symbol, struct(first_request, symbol))")
+        suppliers = self.fetched.select("file_name", "symbol", "first_request").distinct().groupBy("file_name").agg(*first)
         contents = self.fetched.join(suppliers, suppliers.columns, "left_semi").select("file_name", "dt", *BAR_VALUES)
-        unwritten = cache.lay_out(self.files.where(IS_READABLE), folder)
-        return unwritten.union(write_dated_csv(contents, folder, replace=False))
+        write_dated_csv(contents, folder, replace=False)
 
-    def _bars(self, files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        calls = self.requests.select(*CALL, "file_name").distinct()
-        cached = parse(spread(calls.join(files.select("file_name", "csv_text"), "file_name"), CALL))
+    def _bars(self, files: TextFiles, parse: Callable[[TextFiles], DataFrame]) -> DataFrame:
+        cached = self.requests.select(*CALL, "file_name").distinct().join(parse(files), "file_name")
         fetched = self.fetched.selectExpr(*CALL, "'fetched'", "dt", *BAR_VALUES)
         return cached.selectExpr(*CALL, "'cached' AS status", "dt", *BAR_VALUES).union(fetched)

@@ -1,48 +1,105 @@
-"""The store of daily bars, and the two ways of taking downloads into it."""
+"""The store of daily bars, and the ways of taking bars into it."""
+
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.expressions import text
 from barloom.operators.cleaning import nan_to_null
+from barloom.partitioning import shuffle_partitions
 from barloom.sources.downloads import BAR_KEY, current_bars, undated_rows
+from barloom.sources.pruning import keep_periods
 from barloom.sources.tables import BAR_VALUES, SCHEMAS
-from barloom.sources.versioned import VersionedTable
+from barloom.workspace import make_folder, subfolders
+
+BUCKETS_PREFIX = "buckets-"
+
+# Each task publishes its own files. By default they would wait for the end of the job, and the next
+# job would publish those of a stopped one beside its own.
+COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 class BarStore:
     """One bar per symbol and date. Its `origin` is 'stored' (seeded), 'added' or 'restated'.
 
-    Every method can be repeated, also after a stop half way, and ends in the same store. Taking in
-    downloads reads only the stored dates that they touch.
+    The store is a Parquet table in `bars/`, partitioned by year and bucketed by symbol and date, and
+    known to the session's catalog as the external table `table`. Incoming bars are shuffled to its
+    buckets and meet only their own years there; the store itself is never shuffled.
+
+    Rows are only appended, a restated bar with the next `revision`. Each append adds what the files
+    so far lack, so it can be repeated, also after a stop half way, and ends in the same store. There
+    may be any number of readers, but one writer.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        fields = f"{SCHEMAS['daily_bars']}, origin string"
-        self.bars = VersionedTable(spark, f"{folder}/bars", fields, BAR_KEY, "dt", "year")
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", SCHEMAS["bar_downloads"])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        """Open the store in a folder. Only a new one takes `buckets`, by default one per shuffle partition."""
+        self.spark, self.folder = spark, folder
+        layouts = [name for name in subfolders(spark, f"{folder}/bars") if name.startswith(BUCKETS_PREFIX)]
+        self.buckets = int(layouts[0].removeprefix(BUCKETS_PREFIX)) if layouts else buckets or shuffle_partitions(spark)
+
+        location = make_folder(spark, f"{folder}/bars/{BUCKETS_PREFIX}{self.buckets}")
+        self.table = f"barloom_bars_{hashlib.sha256(location.encode()).hexdigest()[:32]}"
+        spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {self.table} ({SCHEMAS["daily_bars"]}, origin string, revision int, year int)
+            USING parquet OPTIONS ({", ".join(f"{text(key)} {text(value)}" for key, value in COMMIT_BY_TASK.items())})
+            PARTITIONED BY (year) CLUSTERED BY (symbol, dt) SORTED BY (symbol, dt) INTO {self.buckets} BUCKETS
+            LOCATION {text(location)}""")
+
+    def read(self) -> DataFrame:
+        """The current bars with their `origin`."""
+        return _latest(self._revisions()).drop("revision", "year")
+
+    def quarantined(self) -> DataFrame:
+        """The distinct downloaded rows that could not be stored because they have no date."""
+        folder = make_folder(self.spark, f"{self.folder}/quarantine")
+        return self.spark.read.schema(SCHEMAS["bar_downloads"]).parquet(folder)
+
+    def missing(self, bars: DataFrame) -> DataFrame:
+        """Those `bars` whose symbol and date the store lacks."""
+        return self._dealt(bars).join(self._revisions_near(bars), BAR_KEY, "left_anti")
 
     def seed(self, bars: DataFrame) -> None:
-        """Fill an empty store. One that has content is left as it is."""
-        self.bars.commit(nan_to_null(bars).selectExpr("*", "'stored' AS origin"), 0)
+        """Add the `missing` ones of bars that are unique by symbol and date. They keep an `origin` that they have.
+
+        Seeding a new store with what another one `read`s compacts that, or changes its number of buckets.
+        """
+        origin = "origin" if "origin" in bars.columns else "'stored'"
+        self._append(self.missing(nan_to_null(bars)), origin, revision="0")
 
     def add_missing(self, downloads: DataFrame) -> None:
         """Add the downloaded bars that the store lacks, and change none that it has."""
         self._quarantine(downloads)
-        missing = current_bars(downloads).join(self.bars.lookup(downloads), BAR_KEY, "left_anti")
-        self.bars.commit(missing.selectExpr("*", "'added' AS origin"), self.bars.next_version())
+        self._append(self.missing(current_bars(downloads)), "'added'", revision="0")
 
     def upsert(self, downloads: DataFrame) -> None:
         """Add new bars and replace those whose download differs in any value."""
         self._quarantine(downloads)
         values = f"struct({', '.join(BAR_VALUES)})"
-        stored = self.bars.lookup(downloads).selectExpr(*BAR_KEY, f"{values} AS old_values", "origin AS old_origin")
-        changed = (
-            current_bars(downloads)
-            .join(stored, BAR_KEY, "left")
-            .where(f"NOT (old_values <=> {values})")
-            .selectExpr("*", "IF(old_origin != 'added', 'restated', 'added') AS origin")
-        )
-        self.bars.commit(changed, self.bars.next_version())
+        stored = _latest(self._revisions_near(downloads)).selectExpr(*BAR_KEY, f"{values} AS old", "origin", "revision")
+        changed = self._dealt(current_bars(downloads)).join(stored, BAR_KEY, "left").where(f"NOT (old <=> {values})")
+        self._append(changed, "IF(origin != 'added', 'restated', 'added')", revision="coalesce(revision + 1, 0)")
+
+    def _revisions(self) -> DataFrame:
+        # Another session or a stopped job may have left years that the catalog has not heard of.
+        self.spark.catalog.recoverPartitions(self.table)
+        return self.spark.table(self.table)
+
+    def _revisions_near(self, bars: DataFrame) -> DataFrame:
+        return keep_periods(self._revisions(), "year", bars, "year(dt)")
+
+    def _dealt(self, bars: DataFrame) -> DataFrame:
+        """One partition per bucket, so that a task meets one bucket of the store and writes one file per year."""
+        return bars.repartition(self.buckets, *BAR_KEY)
+
+    def _append(self, bars: DataFrame, origin: str, revision: str) -> None:
+        bars.selectExpr(*BAR_KEY, *BAR_VALUES, origin, revision, "year(dt)").write.insertInto(self.table)
 
     def _quarantine(self, downloads: DataFrame) -> None:
-        unseen = undated_rows(downloads).select(*self.quarantine.schema.names).subtract(self.quarantine.read())
-        self.quarantine.commit(unseen, self.quarantine.next_version())
+        known = self.quarantined()
+        unseen = undated_rows(downloads).select(known.columns).subtract(known)
+        unseen.write.options(**COMMIT_BY_TASK).parquet(f"{self.folder}/quarantine", mode="append")
+
+
+def _latest(revisions: DataFrame) -> DataFrame:
+    is_latest = "revision = max(revision) OVER (PARTITION BY symbol, dt)"
+    return revisions.selectExpr("*", f"{is_latest} AS _is_latest").where("_is_latest").drop("_is_latest")

@@ -1,7 +1,5 @@
 """Daily tables as CSV, apart for each symbol or under given file names, for people and tools outside Spark."""
 
-import logging
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +8,9 @@ from pyspark.sql.types import StructField, StructType
 from barloom.functions.expressions import aliased, quote, text
 from barloom.operators.cleaning import nan_to_null
 from barloom.partitioning import spread
-from barloom.sources.files import MAX_NAME_BYTES, write_files
-from barloom.workspace import materialize
-
-log = logging.getLogger(__name__)
+from barloom.sources.files import write_files
+from barloom.sources.names import MAX_NAME_BYTES, NameDictionary, stored_name
+from barloom.workspace import materialize, path_exists
 
 # The customary header of each bar column; other columns appear under their own names.
 TITLES = {
@@ -28,35 +25,37 @@ TITLES = {
 
 # The characters that Spark writes as three in the name of a partition.
 _ESCAPED = r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
-_HAS_LEGAL_NAME = f"octet_length('symbol=' || regexp_replace(symbol, {text(_ESCAPED)}, '%00')) <= {MAX_NAME_BYTES}"
+# The value of a partition that Spark reads back as null.
+_READ_AS_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_symbol_csv(rows: DataFrame, folder: str, symbols: DataFrame | None = None) -> DataFrame:
+def write_symbol_csv(rows: DataFrame, folder: str, symbols: DataFrame | None = None, key: str = "symbol") -> DataFrame:
     """Replace the partition `symbol={symbol}` of each symbol by one CSV file with `dt` ascending.
 
     Other partitions stay as they are. Null and NaN become empty fields, and doubles stay exact. If
     given, `symbols` lists those of `rows` and possibly others, which get only a header so that an
-    earlier version of their data cannot linger. A symbol that is too long for a folder's name is
-    reported and skipped. Returns the symbols written.
+    earlier version of their data cannot linger. A symbol that no folder could be named after goes
+    under a surrogate; see `barloom.sources.names`. Any other text column without nulls can be the
+    `key`. Returns the symbols written.
     """
-    symbols = materialize((rows if symbols is None else symbols).select("symbol").distinct(), "csv-symbols")
-    if too_long := symbols.where(f"NOT {_HAS_LEGAL_NAME}").take(10):
-        log.warning("symbols too long for a folder's name are skipped, such as %s", [row.symbol for row in too_long])
+    spark, partition = rows.sparkSession, _partition_value(key)
+    is_new = not path_exists(spark, folder)
+    symbols = materialize((rows if symbols is None else symbols).select(key).distinct(), "csv-symbols")
+    NameDictionary(spark, folder).record(symbols.selectExpr(partition, key))
 
-    columns = rows.drop("symbol").columns
+    columns = rows.drop(key).columns
     fields = {f"field_{place}": f"string({quote(name)})" for place, name in enumerate(columns)}
-    lines = nan_to_null(rows).selectExpr("symbol", "dt", *aliased(fields))
-    lines = lines.union(symbols.selectExpr("symbol", "date(NULL)", *map(text, _titles(columns))))
-    ordered = spread(lines, ["symbol"]).where(f"octet_length(symbol) < 80 OR {_HAS_LEGAL_NAME}")
-    writer = ordered.sortWithinPartitions("symbol", "dt").drop("dt").write.partitionBy("symbol")
-    writer.option("partitionOverwriteMode", "dynamic").csv(
-        folder, "overwrite", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    return symbols.where(_HAS_LEGAL_NAME)
+    lines = nan_to_null(rows).selectExpr(f"{partition} AS {key}", "dt", *aliased(fields))
+    lines = lines.union(symbols.selectExpr(partition, "date(NULL)", *map(text, _titles(columns))))
+    writer = spread(lines, [key]).sortWithinPartitions(key, "dt").drop("dt").write.partitionBy(key)
+    writer = writer.options(escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    # Replacing stages every partition and then moves them one by one, which a new folder is spared.
+    writer.option("partitionOverwriteMode", "dynamic").csv(folder, "append" if is_new else "overwrite")
+    return symbols
 
 
 def read_symbol_csv(
-    spark: SparkSession, folder: str, schema: StructType, symbols: DataFrame | None = None
+    spark: SparkSession, folder: str, schema: StructType, symbols: DataFrame | None = None, key: str = "symbol"
 ) -> DataFrame:
     """Read what `write_symbol_csv` wrote from rows of this schema.
 
@@ -67,9 +66,9 @@ def read_symbol_csv(
     checks = {"enforceSchema": False, "mode": "FAILFAST"} if symbols is None else {}
     reader = spark.read.options(escape='"', positiveInf="Infinity", negativeInf="-Infinity", header=True, **checks)
     sources = {name: quote(field.name) for name, field in zip(schema.names, fields)}
-    # Spark gives an empty partition value back as null.
-    rows = reader.csv(folder, StructType(fields)).selectExpr(*aliased(sources | {"symbol": "coalesce(symbol, '')"}))
-    return rows if symbols is None else rows.join(symbols, "symbol", "left_semi").select(*map(quote, schema.names))
+    stored = reader.csv(folder, StructType(fields)).selectExpr(*aliased(sources))
+    rows = NameDictionary(spark, folder).restore(stored, key)
+    return rows if symbols is None else rows.join(symbols, key, "left_semi").select(*map(quote, schema.names))
 
 
 def write_keyed_csv(rows: DataFrame, headers: DataFrame, folder: str, key: str) -> None:
@@ -85,7 +84,7 @@ def write_keyed_csv(rows: DataFrame, headers: DataFrame, folder: str, key: str)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(folder)
 
 
-def write_dated_csv(rows: DataFrame, folder: str, *, replace: bool = True) -> DataFrame:
+def write_dated_csv(rows: DataFrame, folder: str, *, replace: bool = True) -> None:
     """Write the numbers and dates of each row to the file `file_name`, with `dt` ascending; see `write_files`.
 
     Null and NaN become empty fields, and doubles stay exact. The header follows from the columns.
@@ -94,7 +93,14 @@ def write_dated_csv(rows: DataFrame, folder: str, *, replace: bool = True) -> Da
     fields = {f"field_{place}": quote(name) for place, name in enumerate(columns)}
     rows = nan_to_null(rows).selectExpr("file_name", "dt", *aliased(fields))
     ordered = spread(rows, ["file_name"]).sortWithinPartitions("file_name", "dt").drop("dt")
-    return write_files(ordered, folder, _render, preamble=_header(_titles(columns)), replace=replace)
+    write_files(ordered, folder, _render, preamble=_header(_titles(columns)), replace=replace)
+
+
+def _partition_value(key: str) -> str:
+    room = MAX_NAME_BYTES - len(f"{key}=")
+    escaped = f"regexp_replace({key}, {text(_ESCAPED)}, '%00')"
+    has_room = f"octet_length({key}) <= {room // 3} OR octet_length({escaped}) <= {room}"
+    return stored_name(key, fits=f"{key} != {text(_READ_AS_NULL)} AND ({has_room})")
 
 
 def _titles(columns: list[str]) -> list[str]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.expressions import named
 from barloom.sources import cache
+from barloom.sources.lines import TextFolder, raw_lines
 from barloom.sources.tables import Tables
 from barloom.streaming.job import StreamJob
 from barloom.streaming.replay import MIN_WAVES, WAVE, in_any_order
@@ -11,32 +12,37 @@ from barloom.workspace import make_folder, output_folder
 
 
 class CacheIngest(StreamJob):
-    """Appends each file's valid lines to `bars` and its invalid ones to `quarantine`, once."""
+    """Appends the valid lines of each file in `watched` to `bars` and its invalid ones to `quarantine`, once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, watched: str):
         super().__init__(spark, folder)
+        self.watched = watched
         self.bars = self.table("bars", "file_name string, file_key string, dt date, adj_close double, volume bigint")
-        self.quarantine = self.table("quarantine", "file_name string, line_no int, line string")
+        self.quarantine = self.table("quarantine", "file_name string, line_no bigint, line string")
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        self.bars.commit(cache.good_lines(batch), version)
-        self.quarantine.commit(cache.bad_lines(batch), version)
+    def watch(self) -> DataFrame:
+        """The stream to start the job with. A file that is copied in with an old date still counts.
 
+        Spark reads a batch twice if a name in it looks like a glob, which fails the job; `cache.lay_out`
+        stores such files under surrogates.
+        """
+        make_folder(self.spark, self.watched)
+        return raw_lines(self.spark.readStream.option("maxFileAge", "36500d"), self.watched)
 
-def watch(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a cache folder as a stream. One that is copied in with an old date still counts."""
-    make_folder(spark, folder)
-    return cache.read_folder(spark.readStream.option("maxFileAge", "36500d"), folder)
+    def process(self, batch: DataFrame, version: int) -> None:
+        files = TextFolder(batch, self.watched)
+        self.bars.commit(cache.good_lines(files), version)
+        self.quarantine.commit(cache.bad_lines(files), version)
 
 
 def stream_cache_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the cache as its files appear in waves, then summarise the ingested bars per file key."""
-    job = CacheIngest(spark, output_folder(spark, out_dir, "cache-ingest"))
-    watched = f"{job.folder}/watched"
+    out_dir = output_folder(spark, out_dir, "cache-ingest")
+    job = CacheIngest(spark, out_dir, f"{out_dir}/watched")
     files = in_any_order(Tables(spark, data_dir).cache_files, "file_name", MIN_WAVES)
     for wave in range(MIN_WAVES):
-        cache.lay_out(files.where(f"{WAVE} = {wave}"), watched)
-        job.catch_up(watch(spark, watched))
+        cache.lay_out(files.where(f"{WAVE} = {wave}"), job.watched)
+        job.catch_up(job.watch())
     summary = named(
         n_files="count(DISTINCT file_name)",
         n_rows="count(*)",

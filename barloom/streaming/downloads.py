@@ -40,7 +40,7 @@ class DatasetRows(CurrentBars):
     ):
         super().__init__(spark, folder)
         self.recipe, self.market_bars, self.observations = recipe, market_bars, observations
-        fields = self._assemble(self.bars.changes()).schema.toNullable().toDDL()
+        fields = self._assemble(self.bars.read(before=0)).schema.toNullable().toDDL()
         self.dataset = self.table("dataset", fields, BAR_KEY, time="dt", period="year")
 
     def process(self, batch: DataFrame, version: int) -> None:

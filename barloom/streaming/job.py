@@ -24,10 +24,16 @@ class StreamJob(ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder, self.tables = spark, folder, []
 
     def table(self, name: str, schema: str, keys: Sequence[str] = (), **layout: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, **layout)
+        self.tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, **layout))
+        return self.tables[-1]
+
+    def snapshot(self) -> None:
+        """While the job is stopped, spare its later batches the many small files of the earlier ones."""
+        for table in self.tables:
+            table.snapshot()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The stateless steps that come before a batch is processed."""

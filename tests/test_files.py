@@ -16,12 +16,11 @@ from barloom.plain_sql import MERGED_BARS
 from barloom.plans import cache_upkeep, cache_upkeep_sql, daily_features, datasets, feature_matrix, ingest, ingest_sql
 from barloom.plans.market import FULL_DATASET, WHOLE_HISTORY_DATASET
 from barloom.sources import requests
-from barloom.sources.cache import read_folder
-from barloom.sources.files import read_files, write_files
-from barloom.sources.store import BarStore
+from barloom.sources.downloads import current_bars
+from barloom.sources.files import write_files
+from barloom.sources.lines import TextFolder
 from barloom.sources.symbol_csv import read_symbol_csv, write_symbol_csv
 from barloom.sources.tables import Tables
-from barloom.sources.versioned import REMOVED, VersionedTable
 from barloom.streaming.cache_folder import stream_cache_files
 from barloom.workspace import new_folder, shared_root
 from tests.awkward_tables import WEEKDAYS, bar, panel, write_tables
@@ -69,13 +68,14 @@ def test_a_task_that_dies_inside_a_file_leaves_the_earlier_version(spark, tmp_pa
     write_files(lines("'old'"), str(tmp_path))
     with pytest.raises(SparkRuntimeException, match="lost"):
         write_files(lines("IF(id < 400, 'new', raise_error('lost'))"), str(tmp_path))
-    assert_rows(read_files(spark.read, str(tmp_path)), [("a.csv", "old" * 500)])
+    assert texts(tmp_path) == {"a.csv": "old" * 500}
 
 
 def test_named_files_need_a_folder_that_every_executor_can_write(spark, tmp_path, monkeypatch):
     rows, shared = spark.sql("SELECT 'a.csv' AS file_name, 'x' AS text"), new_folder(spark, "files")
     monkeypatch.setattr("barloom.sources.files.is_single_machine", lambda _: False)
-    assert write_files(rows, shared).isEmpty()
+    write_files(rows, shared)
+    assert_rows(spark.read.text(shared), [("x",)])
     with pytest.raises(ValueError, match="each executor"):
         write_files(rows, f"{tmp_path}/own")
     with pytest.raises(ValueError, match="not to https"):
@@ -214,7 +214,7 @@ def test_fetched_files_later_serve_the_same_bars(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     asked = spark.sql("SELECT 1L AS request_id, 'SUSPENDED' AS symbol, date(NULL) start_date, date(NULL) end_date")
     for status in ("fetched", "cached"):
-        answers = requests.Answers(asked, read_folder(spark.read, str(tmp_path)), tables.bar_downloads)
+        answers = requests.Answers(asked, TextFolder.scan(spark, str(tmp_path)), current_bars(tables.bar_downloads))
         assert_rows(answers.outcomes().select("status", "n_rows"), [(status, 20)])
         served = answers.bars_by_request().drop("request_id")
         answers.fill_cache(str(tmp_path))
@@ -234,9 +234,10 @@ def test_long_symbols_stop_no_download_and_no_export(spark, tmp_path):
     outcomes = ingest.download_bars_cached(spark, data_dir, str(tmp_path))
     assert_rows(outcomes.select("status", "n_rows"), [("fetched", 1)] * 3)
     names = [f"{symbol}_2015-01-01_2025-11-13.csv" for symbol in symbols]
-    assert sorted(files(tmp_path / "cache")) == names[:2]
-    assert_rows(spark.read.parquet(f"{tmp_path}/uncached"), [(names[2],)])
-    assert_rows(ingest.sink_bars_csv(spark, data_dir), bars[:2])
+    assert set(files(tmp_path / "cache")) > set(names[:2])
+    cached = TextFolder.scan(spark, f"{tmp_path}/cache").heads.select("file_name", "n_lines")
+    assert_rows(cached, [(name, 2) for name in names])
+    assert_rows(ingest.sink_bars_csv(spark, data_dir), bars)
 
 
 def test_files_with_the_suffix_of_a_codec_are_never_opened(spark, tmp_path):
@@ -271,54 +272,6 @@ def test_rejected_symbols_are_listed(spark, awkward_dir, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/rejected").select("symbol"), [("ZERO",), ("INFINITE",)])
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [(ingest.ingest_missing, ingest_sql.EXTENDED_STORE), (ingest.upsert_restated_bars, ingest_sql.RESTATED_STORE)],
-    ids=["add_missing", "upsert"],
-)
-def test_the_store_ends_the_same_after_a_stop_or_a_second_run(spark, awkward_dir, tmp_path, job, statement):
-    # A made-up leftover of a run that stopped in the middle of its commit.
-    unfinished = tmp_path / "bars" / "version-1"
-    unfinished.mkdir(parents=True)
-    (unfinished / "part-0.parquet").write_text("cut off")
-    for _ in range(2):
-        assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), statement, awkward_dir)
-    store = BarStore(spark, str(tmp_path))
-    assert store.bars.changes(2).isEmpty()
-    assert_rows(store.quarantine.read().select("symbol"), [("PLAIN",), ("UNDATED",)])
-
-
-def test_versions_replace_withdraw_and_compact(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "key int, value string", ["key"])
-
-    def commit(version, values):
-        table.commit(spark.sql(f"FROM VALUES {values} AS (key, value, {REMOVED})"), version)
-
-    assert table.read().isEmpty()
-    commit(0, "(1, 'a', false), (2, 'b', false), (3, 'c', false)")
-    commit(1, "(1, 'A', false), (2, '', true)")
-    commit(1, "(3, 'ignored', false)")
-    commit(2, "(1, 'AA', false), (4, 'd', false)")
-    assert_rows(table.read(), [(1, "AA"), (3, "c"), (4, "d")])
-    commit(3, "(2, 'back', false), (4, '', true)")
-    assert_rows(table.read(), [(1, "AA"), (2, "back"), (3, "c")])
-    assert_rows(table.read(before=2), [(1, "A"), (3, "c")])
-    assert {Path(name).parents[1].name for name in table.read().inputFiles()} == {"compacted-3"}
-
-
-def test_a_lookup_opens_few_files_however_many_commits_there_are(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "dt date, value int", ["dt"], "dt")
-    opened = []
-    for version in range(30):
-        # Each commit restates one day and adds another, in a month of its own.
-        rows = spark.sql(f"SELECT explode(array(DATE '2020-01-01', add_months('2021-01-01', {version}))) AS dt")
-        table.commit(rows.selectExpr("dt", f"{version} AS value"), version)
-        opened.append(len(table.lookup(rows).inputFiles()))
-    assert max(opened) <= 7 and opened[15] == 2 and table.next_version() == 30
-    assert_rows(table.lookup(rows), [(date(2020, 1, 1), 29), (date(2023, 6, 1), 29)])
-    assert_rows(table.read().select("value"), [(value,) for value in (*range(30), 29)])
-
-
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=cluster)
@@ -348,7 +301,6 @@ def test_serving_bars_reads_the_files_and_quarantines_invalid_lines(spark, tmp_p
     refused = [(f"{symbol}{span}", 3, "x,2023-01-03,1") for symbol in ("A", long_symbol)]
     assert_rows(spark.read.parquet(f"{out}/quarantine"), refused)
     assert_rows(spark.read.parquet(f"{out}/unserved").select("request_id", "status"), [(3, "empty")])
-    assert_rows(spark.read.parquet(f"{out}/uncached"), [(f"{long_symbol}{span}",)])
 
     (out / "cache" / f"A{span}").write_text("Date,Open\n2023-01-09,7\n")
     assert served() == [(0, "cached", 9, 7.0), *others]

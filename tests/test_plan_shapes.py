@@ -7,6 +7,8 @@ import pytest
 
 from barloom.operators.per_series import scan_series
 from barloom.plans import calendars, daily_features, diagnostics, feature_matrix, intraday, single_steps
+from barloom.sources.downloads import current_bars
+from barloom.sources.lines import TextTable
 from barloom.sources.requests import Answers, select_bars
 from barloom.sources.tables import Tables
 
@@ -73,7 +75,7 @@ def test_work_that_has_two_uses_is_done_once(spark, awkward_dir):
         return {name.rpartition("/")[2] for name in df.inputFiles() if awkward_dir in name}
 
     tables = Tables(spark, awkward_dir)
-    answers = Answers(tables.download_requests, tables.cache_files, tables.bar_downloads)
+    answers = Answers(tables.download_requests, TextTable(tables.cache_files), current_bars(tables.bar_downloads))
     assert "bar_downloads.parquet" not in tables_read(answers.outcomes()) | tables_read(answers.bars_by_request())
     assert not tables_read(feature_matrix.stationarity_report(spark, awkward_dir))
 

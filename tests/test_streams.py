@@ -25,6 +25,7 @@ from barloom.streaming.replay import WAVE, in_arrival_order, replay
 from tests.awkward_tables import bar
 from tests.brute_force import assert_rows
 from tests.compare import assert_matches_sql
+from tests.metrics import executed_steps
 
 # Per job: its result, and the last table that a batch commits to.
 STOPS = {
@@ -59,20 +60,24 @@ def test_resuming_after_stops_on_both_sides_of_the_last_commit(spark, awkward_di
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), statement, awkward_dir)
 
 
-def test_resuming_after_a_stop_during_compaction(spark, awkward_dir, tmp_path, monkeypatch):
-    job, compact = downloads.CurrentBars(spark, str(tmp_path)), VersionedTable.compact
-    waves = Tables(spark, awkward_dir).bar_downloads.selectExpr("*", f"download_id % 5 AS {WAVE}")
+def test_resuming_after_a_snapshot_between_a_commit_and_the_end_of_its_batch(spark, awkward_dir, tmp_path, monkeypatch):
+    tables, commit = Tables(spark, awkward_dir), VersionedTable.commit
+    job = downloads.DatasetRows(spark, str(tmp_path), LIVE_DATASET, tables.market_bars, tables.indicator_obs)
+    waves = tables.bar_downloads.selectExpr("*", f"download_id % 5 AS {WAVE}")
 
-    def interrupted_compact(table, manifest, target):
-        compact(table, manifest, target)
-        if (tmp_path / "bars" / target).exists():
-            raise InterruptedError("stopped while compacting")
+    def interrupted_commit(table, rows, version):
+        commit(table, rows, version)
+        if table is job.bars and version == 2:
+            raise InterruptedError("stopped inside a batch")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="while compacting"):
-        patch.setattr(VersionedTable, "compact", interrupted_compact)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="inside a batch"):
+        patch.setattr(VersionedTable, "commit", interrupted_commit)
         replay(waves, job)
+    job.snapshot()
     replay(waves, job)
     assert_matches_sql(job.bars.read(), downloads_sql.CURRENT_BARS, awkward_dir)
+    assert_matches_sql(job.dataset.read(), downloads_sql.DOWNLOADED_DATASET_ROWS, awkward_dir)
+    assert all("/from-3/" in name for name in job.bars.read().inputFiles())
 
 
 def in_waves(spark, *waves):
@@ -99,7 +104,8 @@ def test_a_late_bar_reads_only_its_own_neighbours(spark, tmp_path):
     late = in_waves(spark, [("B", datetime(2024, 2, 15, 0, 1), 2.0), ("NEW", datetime(2024, 2, 15), 2.0)])
     neighbours = job.neighbours(job.hours_in_reach(late, 1), 1)
     assert_rows(neighbours.groupBy("symbol").count(), [("B", 22 + 2 + 22)])
-    assert [name.split("/")[-2] for name in neighbours.inputFiles() if "/seen/" in name] == ["_period=2024-02"]
+    assert len(job.seen.read().inputFiles()) == 3
+    assert {scan.metrics["numFiles"] for scan in executed_steps(neighbours, "Scan parquet")} == {1}
 
 
 @pytest.fixture
