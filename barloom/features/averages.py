@@ -9,6 +9,7 @@ from barloom.features.family import FeatureFamily, passed_through
 from barloom.functions.expressions import exceeds, flag, quote
 from barloom.functions.sliding import rolling_quantiles
 from barloom.operators.per_series import Scan
+from barloom.operators.rolling import Rolling
 from barloom.timeline import Timeline
 
 
@@ -22,24 +23,23 @@ class MovingAverages(FeatureFamily):
     def __init__(self, series: Names, windows: RowCounts = defaults.WINDOWS):
         self.inputs = as_names(series, "series")
         self.windows = as_windows(windows)
+        self.rolling = tuple(Rolling("sum", name, w) for name, w in product(self.inputs, self.windows))
 
     @property
     def lookback(self) -> int:
         return max(self.windows) - 1
 
     def helpers(self, timeline: Timeline) -> dict[str, str]:
-        def mean(value: str, rows: int) -> str:
-            # The rounding of a sum grows with the values, so no tolerance could stand in for this test.
-            is_flat = f"{timeline.run_length(value)} >= {rows}"
-            return f"IF({is_flat}, {value}, {timeline.rolling('sum', value, rows)} / {rows})"
-
-        return {f"{name}_ma_{w}": mean(quote(name), w) for name, w in product(self.inputs, self.windows)}
+        sums = {total.name: total.expression(timeline) for total in self.rolling if not total.is_long}
+        return sums | {f"_run_{name}": timeline.run_length(quote(name)) for name in self.inputs}
 
     def outputs(self, timeline: Timeline) -> dict[str, str]:
         def average(name: str, rows: int) -> str:
-            return quote(f"{name}_ma_{rows}")
+            # The rounding of a sum grows with the values, so no tolerance could stand in for this test.
+            is_flat = f"{quote(f'_run_{name}')} >= {rows}"
+            return f"IF({is_flat}, {quote(name)}, {quote(Rolling('sum', name, rows).name)} / {rows})"
 
-        columns = passed_through(self.helpers(timeline))
+        columns = {f"{name}_ma_{w}": average(name, w) for name, w in product(self.inputs, self.windows)}
         for name, w in product(self.inputs, self.windows):
             columns[f"{name}_above_ma_{w}"] = flag(exceeds(quote(name), average(name, w)))
         short, long = min(self.windows), max(self.windows)

@@ -9,27 +9,42 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from barloom import defaults
 from barloom.arguments import require_columns, require_distinct
 from barloom.functions.expressions import aliased, quote
+from barloom.functions.weighted import horizon
+from barloom.operators.carry import Weighted, add_weighted, carry_weighted
 from barloom.operators.chunking import Stage, transform_series
 from barloom.operators.cleaning import nan_to_null, with_expressions
 from barloom.operators.per_series import POSITION, Scan, scan_series
+from barloom.operators.rolling import Rolling, add_by_blocks
 from barloom.timeline import DAILY, Timeline
 
+# Carrying weighted statistics along takes further passes. They pay once an overlap would exceed both of these.
+MAX_OVERLAPPED_CHUNKS = 2
+MAX_OVERLAPPED_ROWS = horizon(max(defaults.WINDOWS))
+
 
 class FeatureFamily(ABC):
     """A group of related columns, declared rather than computed.
 
-    Families that are added together share their steps: first all `helpers`, then all `scans`,
-    then all `outputs`. Each step can read the columns of those before it, except that an output
-    with a window cannot read a scan: all windows run first, while the rows are still partitioned.
+    Families that are added together share their steps: first all `helpers`, then the long ones of
+    the `rolling` aggregates, then all weighted `statistics` and `scans`, then all `outputs`. Each step
+    can read the columns of those before it, except that an output with a window cannot read a scan:
+    all windows run first, while the rows are still partitioned.
     """
 
     inputs: tuple[str, ...] = ()
-    # The inputs whose history counts in known values rather than rows.
-    weighted: tuple[str, ...] = ()
+    rolling: tuple[Rolling, ...] = ()
+    # These read only inputs, whose history then counts in known values rather than rows.
+    statistics: tuple[Weighted, ...] = ()
     _wanted = ".*"
 
+    @property
+    def horizon(self) -> int:
+        """How many earlier values the `statistics` depend on."""
+        return max((horizon(statistic.span) for statistic in self.statistics), default=0)
+
     @property
     def lookback(self) -> int:
         """How many earlier rows a result depends on."""
@@ -50,6 +65,12 @@ class FeatureFamily(ABC):
         narrowed._wanted = pattern
         return narrowed
 
+    def given_statistics(self) -> Self:
+        """This family for a table that has its `statistics` as columns already."""
+        rest = copy(self)
+        rest.statistics = ()
+        return rest
+
     def wants(self, name: str) -> bool:
         return re.fullmatch(self._wanted, name, re.DOTALL) is not None
 
@@ -106,29 +127,59 @@ def feature_stages(timeline: Timeline, families: Iterable[FeatureFamily]) -> lis
     """The families as stages for `transform_series`.
 
     Chunks are cut by where the weighted inputs have values, so a stage ends before a family that
-    weighs a column which the stage itself adds.
+    weighs a column which the stage itself adds. Weighted statistics that look back over several
+    chunks get a stage of their own, which carries them along instead of overlapping.
     """
     families = [family for family in families if family.column_names]
     if timeline.chunk_rows is None:
         return [Stage(partial(_add_families, families=families), lookback=0)]
-    stages = []
-    for group in _independent_groups(families, lambda family: family.weighted):
-        layers = _independent_groups(group, lambda family: family.inputs)
-        stage = Stage(
-            partial(_add_families, families=group),
-            lookback=sum(max(family.lookback for family in layer) for layer in layers),
-            lookahead=sum(max(family.lookahead for family in layer) for layer in layers),
-            weighted=tuple(dict.fromkeys(name for family in group for name in family.weighted)),
-        )
-        stages.append(stage)
+    stages, longest_overlap = [], max(MAX_OVERLAPPED_CHUNKS * timeline.chunk_rows, MAX_OVERLAPPED_ROWS)
+    for group in _independent_groups(families, lambda family: (statistic.column for statistic in family.statistics)):
+        looks_far = max(family.horizon for family in group) > longest_overlap
+        stages += _carried_stages(group) if looks_far else [overlapped_stage(group)]
     return stages
 
 
+def overlapped_stage(families: Sequence[FeatureFamily]) -> Stage:
+    """One stage that looks back as far as the families do. None may weigh a column that another adds."""
+    layers = _independent_groups(families, lambda family: family.inputs)
+    return Stage(
+        partial(_add_families, families=families),
+        lookback=sum(max(family.lookback for family in layer) for layer in layers),
+        lookahead=sum(max(family.lookahead for family in layer) for layer in layers),
+        weighted=tuple(dict.fromkeys(statistic.column for family in families for statistic in family.statistics)),
+    )
+
+
 def passed_through(names: Iterable[str]) -> dict[str, str]:
     """Outputs that are helpers or scan results as they stand."""
     return {name: quote(name) for name in names}
 
 
+def _carried_stages(families: Sequence[FeatureFamily]) -> list[Stage]:
+    """A stage for the statistics that are read, and one for the rest of the families if that looks at other rows."""
+    read = {name for family in families for scan in _needed_scans(family, DAILY) for name in scan.outputs}
+    statistics = list(dict.fromkeys(each for family in families for each in family.statistics if each.name in read))
+    unwanted = read.difference(*(family.column_names for family in families))
+    rest = overlapped_stage([family.given_statistics() for family in families])
+
+    def finish(df: DataFrame, timeline: Timeline) -> DataFrame:
+        return rest.transform(df, timeline).drop(*unwanted)
+
+    def weighing(then: Callable[[DataFrame, Timeline], DataFrame]) -> Stage:
+        return Stage(
+            lambda df, series: then(add_weighted(df, series, statistics), series),
+            lookback=0,
+            carry=lambda df, chunks: then(carry_weighted(df, chunks, statistics), chunks),
+        )
+
+    if not statistics:
+        return [rest]
+    if rest.lookback or rest.lookahead:
+        return [weighing(then=lambda df, _: df), rest._replace(transform=finish)]
+    return [weighing(then=finish)]
+
+
 def _independent_groups(
     families: Iterable[FeatureFamily], reads: Callable[[FeatureFamily], Iterable[str]]
 ) -> list[list[FeatureFamily]]:
@@ -149,10 +200,14 @@ def _add_families(df: DataFrame, timeline: Timeline, families: Sequence[FeatureF
     return df
 
 
-def _needed_scans(scans: Sequence[Scan], expressions: Iterable[str]) -> list[Scan]:
-    """The scans that the expressions read, directly or through later scans. Spark cannot prune inside Python."""
-    read, needed = " ".join(expressions), []
-    for scan in reversed(scans):
+def _wanted_outputs(family: FeatureFamily, timeline: Timeline) -> dict[str, str]:
+    return {name: expression for name, expression in family.outputs(timeline).items() if family.wants(name)}
+
+
+def _needed_scans(family: FeatureFamily, timeline: Timeline) -> list[Scan]:
+    """The scans that the outputs read, directly or through later scans. Spark cannot prune inside Python."""
+    read, needed = " ".join(_wanted_outputs(family, timeline).values()), []
+    for scan in reversed([*(statistic.scan() for statistic in family.statistics), *family.scans()]):
         if any(quote(name) in read for name in scan.outputs):
             needed.insert(0, scan)
             read += " ".join(map(quote, scan.inputs))
@@ -162,17 +217,17 @@ def _needed_scans(scans: Sequence[Scan], expressions: Iterable[str]) -> list[Sca
 def _add_layer(df: DataFrame, timeline: Timeline, families: Sequence[FeatureFamily]) -> DataFrame:
     inputs, helpers, scans, outputs = set(), {}, [], {}
     for family in families:
-        wanted = {name: expression for name, expression in family.outputs(timeline).items() if family.wants(name)}
         inputs.update(family.inputs)
         helpers.update(family.helpers(timeline))
-        scans.extend(_needed_scans(family.scans(), wanted.values()))
-        outputs.update(wanted)
+        scans.extend(_needed_scans(family, timeline))
+        outputs.update(_wanted_outputs(family, timeline))
     kept = [name for name in df.columns if name not in outputs]
     require_distinct([*kept, *outputs])
 
     stale = [name for scan in scans for name in scan.outputs if name in df.columns]
     df = nan_to_null(df.drop(*stale) if stale else df, inputs)
     df = with_expressions(df, helpers)
+    df = add_by_blocks(df, timeline, (each for family in families for each in family.rolling if each.is_long))
     if scans:
         windowed = {name: expression for name, expression in outputs.items() if timeline.has_window(expression)}
         df = scan_series(with_expressions(df, windowed | {POSITION: timeline.position()}), scans)

@@ -13,7 +13,7 @@ from barloom.features.family import FeatureFamily, add_features, passed_through
 from barloom.features.offsets import TARGET_RETURN, LogReturns
 from barloom.functions.expressions import TIE, is_priced, number, only_if, quote
 from barloom.functions.sliding import rolling_correlations
-from barloom.functions.weighted import horizon, weighted_deviation
+from barloom.operators.carry import Weighted
 from barloom.operators.per_series import Scan
 from barloom.timeline import Timeline
 
@@ -37,19 +37,16 @@ class Volatility(FeatureFamily):
         spans: RowCounts = defaults.WINDOWS,
         periods_per_year: float = defaults.TRADING_DAYS_PER_YEAR,
     ):
-        self.inputs = self.weighted = self.returns = as_names(returns, "returns")
+        self.inputs = self.returns = as_names(returns, "returns")
         self.spans = as_windows(spans, "spans")
-        self.scale = math.sqrt(periods_per_year)
+        self.statistics = tuple(
+            Weighted(volatility_of(name, w), "deviation", name, w, math.sqrt(periods_per_year))
+            for name, w in product(self.returns, self.spans)
+        )
 
     @property
     def lookback(self) -> int:
-        return horizon(max(self.spans))
-
-    def scans(self) -> list[Scan]:
-        return [
-            Scan(partial(weighted_deviation, span=w, scale=self.scale), (name,), (volatility_of(name, w),))
-            for name, w in product(self.returns, self.spans)
-        ]
+        return self.horizon
 
     def outputs(self, timeline: Timeline) -> dict[str, str]:
         columns = passed_through(volatility_of(name, w) for name, w in product(self.returns, self.spans))
@@ -70,7 +67,7 @@ class RelativeVolatility(FeatureFamily):
 
     def __init__(self, volatility: Volatility):
         self.volatility = volatility
-        self.inputs = self.weighted = volatility.inputs
+        self.inputs, self.statistics = volatility.inputs, volatility.statistics
         self.target = volatility.returns[0]
         self.others = as_names(volatility.returns[1:], "series beside the target")
         self.long = max(volatility.spans)
@@ -78,12 +75,12 @@ class RelativeVolatility(FeatureFamily):
 
     @property
     def lookback(self) -> int:
-        return self.volatility.lookback + self.long
+        return self.horizon + self.long
 
     def scans(self) -> list[Scan]:
         slow = tuple(volatility_of(name, self.long) for name in self.volatility.returns)
         kernel = partial(rolling_correlations, pairs=[(0, other) for other in range(1, len(slow))], rows=self.long)
-        return [*self.volatility.scans(), Scan(kernel, slow, self.correlations)]
+        return [Scan(kernel, slow, self.correlations)]
 
     def outputs(self, timeline: Timeline) -> dict[str, str]:
         spreads = {
@@ -111,18 +108,17 @@ class VolatilityRegimes(FeatureFamily):
         *,
         with_quartiles: bool = False,
     ):
-        self.volatility = volatility
         self.with_quartiles = with_quartiles
-        self.inputs = self.weighted = volatility.inputs
+        self.inputs, self.statistics = volatility.inputs, volatility.statistics
         self.slow = {name: volatility_of(name, max(volatility.spans)) for name in volatility.returns}
         self.bands = QuartileBands(self.slow.values(), rows, coverage)
 
     @property
     def lookback(self) -> int:
-        return self.volatility.lookback + self.bands.lookback
+        return self.horizon + self.bands.lookback
 
     def scans(self) -> list[Scan]:
-        return [*self.volatility.scans(), *self.bands.scans()]
+        return self.bands.scans()
 
     def outputs(self, timeline: Timeline) -> dict[str, str]:
         bands = self.bands.outputs(timeline)

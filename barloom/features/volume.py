@@ -1,13 +1,12 @@
 """Features of trading activity."""
 
 import math
-from functools import partial
 
 from barloom.arguments import RowCounts, as_names, as_windows
 from barloom.features.family import FeatureFamily, passed_through
 from barloom.functions.expressions import flag, number, quote
-from barloom.functions.weighted import horizon, weighted_mean
-from barloom.operators.per_series import Scan
+from barloom.operators.carry import Weighted
+from barloom.operators.rolling import Rolling
 from barloom.timeline import Timeline
 
 # Volume keeps its own windows, whatever those of the price features are.
@@ -31,31 +30,31 @@ class VolumeActivity(FeatureFamily):
         momentum_windows: RowCounts = MOMENTUM_WINDOWS,
         spike_factor: float = SPIKE_FACTOR,
     ):
-        self.inputs = self.weighted = as_names([log_volume], "log_volume")
+        self.inputs = as_names([log_volume], "log_volume")
         self.log_volume = log_volume
         self.change = f"{log_volume}_diff_1"
         self.levels = {span: f"{log_volume}_ewm_{span}" for span in as_windows(spans, "spans")}
-        self.momentum_windows = as_windows(momentum_windows, "momentum_windows")
+        self.statistics = tuple(Weighted(name, "mean", log_volume, span) for span, name in self.levels.items())
+        self.momenta = [Rolling("sum", self.change, w) for w in as_windows(momentum_windows, "momentum_windows")]
+        self.deviations = [Rolling("stddev_samp", self.change, w) for w in self.levels]
+        self.rolling = (*self.momenta, *self.deviations)
         self.spike_buzz = math.log(spike_factor)
 
     @property
     def lookback(self) -> int:
-        return max(horizon(max(self.levels)), *self.momentum_windows)
+        return max(self.horizon, *(aggregate.rows for aggregate in self.rolling))
 
     def helpers(self, timeline: Timeline) -> dict[str, str]:
         volume = quote(self.log_volume)
         return {self.change: f"{volume} - {timeline.lag(volume)}"}
 
-    def scans(self) -> list[Scan]:
-        return [Scan(partial(weighted_mean, span=w), self.inputs, (name,)) for w, name in self.levels.items()]
-
     def outputs(self, timeline: Timeline) -> dict[str, str]:
         prefix, change = self.log_volume, quote(self.change)
         buzz = {w: f"{quote(self.log_volume)} - {quote(level)}" for w, level in self.levels.items()}
         return {
             **passed_through([self.change, *self.levels.values()]),
             **{f"{prefix}_buzz_{w}": buzz[w] for w in buzz},
-            **{f"{prefix}_momentum_{w}": timeline.rolling("sum", change, w) for w in self.momentum_windows},
-            **{f"{prefix}_volatility_{w}": timeline.rolling("stddev_samp", change, w) for w in self.levels},
+            **{f"{prefix}_momentum_{each.rows}": each.expression(timeline) for each in self.momenta},
+            **{f"{prefix}_volatility_{each.rows}": each.expression(timeline) for each in self.deviations},
             "volume_spike": flag(f"{buzz[max(buzz)]} > {number(self.spike_buzz)}"),
         }

@@ -9,9 +9,14 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from barloom.functions.wavelet import nth_smallest
+
 # Windows sorted in one go; few enough to stay in the processor's cache.
 SORT_BLOCK = 512
 
+# Up to this length, sorting every window with vector instructions beats a wavelet matrix.
+LONGEST_SORTED_WINDOW = 512
+
 
 def rolling_correlations(
     position: np.ndarray, *series: np.ndarray, pairs: Sequence[tuple[int, int]], rows: int
@@ -37,6 +42,35 @@ def rolling_quantiles(
     position: np.ndarray, values: np.ndarray, *, levels: Sequence[float], rows: int, min_values: int
 ) -> list[np.ndarray]:
     """Exact, linearly interpolated quantiles of the last `rows` rows, given `min_values` values."""
+    method = sorted_quantiles if rows <= LONGEST_SORTED_WINDOW else wavelet_quantiles
+    return method(position, values, levels=levels, rows=rows, min_values=min_values)
+
+
+def wavelet_quantiles(
+    position: np.ndarray, values: np.ndarray, *, levels: Sequence[float], rows: int, min_values: int
+) -> list[np.ndarray]:
+    """`rolling_quantiles` at a cost per row that is logarithmic in the window, as each matrix spans only a few."""
+    values = np.where(np.isfinite(values), values, np.nan)
+    ends = np.arange(1, len(values) + 1)
+    starts = ends - np.minimum(position, rows)
+    seen = np.concatenate([[0], np.cumsum(~np.isnan(values))])
+    counts = seen[ends] - seen[starts]
+
+    quantiles, stretch = np.full((len(levels), len(values)), np.nan), max(rows, 4 * SORT_BLOCK)
+    for first in range(0, len(values), stretch):
+        wanted = first + np.flatnonzero(counts[first : first + stretch] >= min_values)
+        if len(wanted):
+            origin, place = starts[wanted[0]], np.outer(levels, counts[wanted] - 1)
+            ranges, sides = (starts[wanted] - origin, ends[wanted] - origin), (np.floor(place), np.ceil(place))
+            below, above = nth_smallest(values[origin : first + stretch], *ranges, np.array(sides))
+            quantiles[:, wanted] = below + (above - below) * (place % 1)
+    return list(quantiles)
+
+
+def sorted_quantiles(
+    position: np.ndarray, values: np.ndarray, *, levels: Sequence[float], rows: int, min_values: int
+) -> list[np.ndarray]:
+    """`rolling_quantiles` by sorting every window."""
     # With this much padding, no window that is old enough to count reaches the series before it.
     ends = np.arange(len(values)) + (rows - min_values) * np.cumsum(position == 1) + rows
     padded = np.full(ends[-1] + 1, np.nan)

@@ -13,6 +13,9 @@ import numpy as np
 # Even under the square root of a deviation, a weight this small is lost in a double's rounding.
 NEGLIGIBLE_WEIGHT = 1e-32
 
+# No gap shrinks weights further than this. The deviation at the next value rests on them, so they must not underflow.
+LEAST_FADE = 1e-100
+
 
 def decay(span: int) -> float:
     return 1 - 2 / (span + 1)
@@ -31,24 +34,92 @@ def weighted_mean(position: np.ndarray, values: np.ndarray, *, span: int) -> lis
 
 def weighted_deviation(position: np.ndarray, values: np.ndarray, *, span: int, scale: float = 1.0) -> list[np.ndarray]:
     """The bias-corrected weighted standard deviation times `scale`, once `span` observations exist."""
-    rows, count, old, surprise = _observe(position, values, span)
-    new = 1 - old
-    # The biased variance, and its correction: one minus the sum of the squared shares of weight.
-    # Both recurrences add only non-negative terms, so flat runs cancel nothing.
-    biased = _previous(_recur(old, old * new * surprise**2))
-    correction = _previous(_recur(old**2, 2 * old * new))
-    # Their last step is taken with `old` divided out, since a long gap makes it vanish.
-    variance = (biased + new * surprise**2) / (old * correction + 2 * new)
-    variance[(count < span) | (span == 1)] = np.nan
-    return [_hold(position, rows, scale * np.sqrt(variance))]
+    seen = _observe(position, values, span)
+    return [_hold(position, seen.rows, scale * _deviation(seen.number, *_variances(seen), span))]
+
+
+class Moments(NamedTuple):
+    """All that other rows need to know of a stretch of rows. Each field has one entry per stretch.
+
+    `lead` counts the rows up to its first observation, and `gap` those after its last. From the one
+    to the other, weights shrink by `fade` and add up to `weight`. The mean is kept as the `last` value
+    and how far that lies `above` it, so that no level enters the rounding. `variance` is the biased
+    one, to be divided by `correction`. Without observations, all rows are `lead` and all else is 0.
+    """
+
+    lead: np.ndarray
+    gap: np.ndarray
+    n_values: np.ndarray
+    fade: np.ndarray
+    weight: np.ndarray
+    last: np.ndarray
+    above: np.ndarray
+    variance: np.ndarray
+    correction: np.ndarray
+
+    def mean(self) -> np.ndarray:
+        return np.where(self.n_values > 0, self.last - self.above, np.nan)
+
+    def deviation(self, span: int) -> np.ndarray:
+        return _deviation(self.n_values, self.variance, self.correction, span)
+
+
+def running_moments(position: np.ndarray, values: np.ndarray, span: int) -> Moments:
+    """For each row, the moments of its series up to and including it."""
+    seen = _observe(position, values, span)
+    places = position[seen.rows]
+    observed = (
+        places[np.arange(len(places)) + 1 - seen.number],
+        places,
+        seen.number,
+        _recur(seen.fade, (seen.number == 1).astype(float)),
+        seen.weight,
+        values[seen.rows],
+        seen.old_share * seen.surprise,
+        *_variances(seen),
+    )
+    first, last, *others = (_hold(position, seen.rows, field) for field in observed)
+    return Moments(np.fmin(first, position), *np.where(np.isnan(first), 0, [position - last, *others]))
+
+
+def merge_moments(earlier: Moments, later: Moments, span: int) -> Moments:
+    """The moments of two stretches of which one directly follows the other. This is associative."""
+    fade = _fade(earlier.gap + later.lead, span) * later.fade
+    weight = fade * earlier.weight + later.weight
+    with np.errstate(invalid="ignore"):
+        old, new = fade * earlier.weight / weight, later.weight / weight
+    step = (later.last - earlier.last) - (later.above - earlier.above)
+    both = later._replace(
+        lead=earlier.lead,
+        n_values=earlier.n_values + later.n_values,
+        fade=earlier.fade * fade,
+        weight=weight,
+        above=later.above + old * step,
+        variance=old * earlier.variance + new * later.variance + old * new * step**2,
+        correction=old**2 * earlier.correction + new**2 * later.correction + 2 * old * new,
+    )
+    only_earlier = earlier._replace(gap=earlier.gap + later.lead)
+    only_later = later._replace(lead=earlier.lead + later.lead)
+    return Moments(*np.where(earlier.n_values == 0, only_later, np.where(later.n_values == 0, only_earlier, both)))
+
+
+def moments_before(stretches: Moments, span: int) -> Moments:
+    """For each of consecutive stretches, the merged moments of all before it. Each pass doubles the reach."""
+    totals, reach = np.pad(stretches, ((0, 0), (1, 0)))[:, :-1], 1
+    while reach < totals.shape[1]:
+        totals[:, reach:] = merge_moments(Moments(*totals[:, :-reach]), Moments(*totals[:, reach:]), span)
+        reach *= 2
+    return Moments(*totals)
 
 
 class _Observations(NamedTuple):
-    """Per known value: its row, its number within the series, the share of weight that stays with
-    the earlier ones, and its distance from their weighted mean."""
+    """Per known value: its row, its number within the series, how much the earlier ones fade, the
+    total weight, the share of it that stays with them, and its distance from their weighted mean."""
 
     rows: np.ndarray
     number: np.ndarray
+    fade: np.ndarray
+    weight: np.ndarray
     old_share: np.ndarray
     surprise: np.ndarray
 
@@ -60,14 +131,29 @@ def _observe(position: np.ndarray, values: np.ndarray, span: int) -> _Observatio
     is_first = np.diff(series_start, prepend=-1) != 0
     count = index - np.maximum.accumulate(index * is_first) + 1
 
-    fade = np.where(is_first, 0.0, decay(span) ** np.diff(rows, prepend=0))
+    fade = np.where(is_first, 0.0, _fade(np.diff(rows, prepend=0), span))
     weight = _recur(fade, np.ones(len(rows)))
     old_share = fade * _previous(weight) / weight
 
     # Following the distance from the mean, not the mean, keeps any level out of the rounding.
     step = np.diff(values[rows], prepend=0.0)
     above_mean = _recur(old_share, old_share * step)
-    return _Observations(rows, count, old_share, step + _previous(above_mean))
+    return _Observations(rows, count, fade, weight, old_share, step + _previous(above_mean))
+
+
+def _fade(ages: np.ndarray, span: int) -> np.ndarray:
+    return np.maximum(decay(span) ** ages, LEAST_FADE if span > 1 else 0)
+
+
+def _variances(seen: _Observations) -> tuple[np.ndarray, np.ndarray]:
+    """The biased variance at each observation, and its correction: one minus the squared shares of weight."""
+    old, new = seen.old_share, 1 - seen.old_share
+    # Both recurrences add only non-negative terms, so flat runs cancel nothing.
+    return _recur(old, old * new * seen.surprise**2), _recur(old**2, 2 * old * new)
+
+
+def _deviation(n_values: np.ndarray, variance: np.ndarray, correction: np.ndarray, span: int) -> np.ndarray:
+    return np.sqrt(variance / np.where((n_values >= span) & (span > 1), correction, np.nan))
 
 
 def _recur(factor: np.ndarray, inflow: np.ndarray) -> np.ndarray:

@@ -29,12 +29,16 @@ class Stage(NamedTuple):
 
     Weighted statistics hold their state over missing values. For each column in `weighted`, the
     stage therefore also looks back `lookback` finite values, however long ago those were.
+
+    A stage with a `carry` hands its state from chunk to chunk itself. Where series are cut, that
+    takes the place of `transform`, and gets the result of `split_series` without any overlap.
     """
 
     transform: Callable[[DataFrame, Timeline], DataFrame]
     lookback: int
     lookahead: int = 0
     weighted: tuple[str, ...] = ()
+    carry: Callable[[DataFrame, Timeline], DataFrame] | None = None
 
 
 def transform_series(df: DataFrame, timeline: Timeline, *stages: Stage, holes: str = "true") -> DataFrame:
@@ -50,7 +54,7 @@ def transform_series(df: DataFrame, timeline: Timeline, *stages: Stage, holes: s
     with _long_series(df, timeline) as long_series:
         if long_series is None:
             return _apply(_gather_distinct(df, _whole(timeline)), _whole(timeline), stages)
-        if len(stages) > 1 and not any(stage.lookahead for stage in stages):
+        if len(stages) > 1 and not any(stage.lookahead or stage.carry for stage in stages):
             lookback = sum(stage.lookback for stage in stages)
             cuts = _Cuts(df, timeline, long_series, 2 * lookback, holes=holes)
             if 2 * cuts.most_holes() <= lookback:
@@ -119,6 +123,8 @@ class _Cuts:
         return _gather_distinct(routed, _by_chunk(timeline))
 
     def transform(self, stages: Sequence[Stage]) -> DataFrame:
+        if carry := stages[0].carry:
+            return carry(self.chunks(), _by_chunk(self.timeline)).drop(CHUNK, IS_OVERLAP, SERIES_ROWS)
         transformed = _apply(self.chunks().drop(SERIES_ROWS), _by_chunk(self.timeline), stages)
         return transformed.where(f"NOT {IS_OVERLAP}").drop(CHUNK, IS_OVERLAP)
 
@@ -160,6 +166,7 @@ def _route_hours(
     beyond = (f"max(_home) {over(f'{name}_before', 'UNBOUNDED PRECEDING', ahead)} AS {name}_beyond" for name in counted)
     ages = (f"_rows_before - {hours.running(f'max(IF({name} > 0, _end, NULL))')} AS {name}_age" for name in observed)
     reaches = [only_if(f"{name}_age < {lookback}", hours.lag(f"{name}_beyond", -1)) for name in observed]
+    reaches.append(hours.lag("_rows_beyond", -1) if lookback else "NULL")
     return (
         counts.selectExpr("*", *(f"{hours.running(f'sum({name})')} - {name} AS {name}_before" for name in counted))
         .selectExpr("*", f"_rows_before DIV {timeline.chunk_rows} AS _home", "_rows_before + _rows AS _end")
@@ -168,7 +175,7 @@ def _route_hours(
             *map(quote, hours.columns),
             "_home",
             f"least(_home, {hours.lag('_looks_past') if lookahead else 'NULL'}) AS _from",
-            f"greatest({', '.join(['_home', hours.lag('_rows_beyond', -1), *reaches])}) AS _reach",
+            f"greatest(_home, {', '.join(reaches)}) AS _reach",
             f"sum(_repeats) OVER (PARTITION BY {keys}, _home) AS _repeats",
             "_holes",
             f"{hours.overall('sum(_rows)')} AS {SERIES_ROWS}",

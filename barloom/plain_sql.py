@@ -117,9 +117,9 @@ class Ordered:
         varying = " AND ".join(f"{self.rolling('min', side, rows)} < max({side}) {self.over(rows)}" for side in (x, y))
         return f"CASE WHEN {varying} THEN corr({x}, {y}) {self.over(rows)} END"
 
-    def quartile(self, value: str, level: float) -> str:
-        last_year = self.over(252)
-        return f"CASE WHEN count({value}) {last_year} >= 201 THEN quantile_cont({value}, {level}) {last_year} END"
+    def quartile(self, value: str, level: float, rows: int = 252, min_values: int = 201) -> str:
+        frame = self.over(rows)
+        return f"CASE WHEN count({value}) {frame} >= {min_values} THEN quantile_cont({value}, {level}) {frame} END"
 
     def returns(self, target: str, others: Sequence[str] = ()) -> list[str]:
         names = {target: "log_return", **{other: f"{other}_logreturns" for other in others}}
@@ -157,34 +157,37 @@ class Ordered:
         event = f"CASE WHEN policy_rate - {self.lag('policy_rate')} = 0 THEN 0 ELSE 1 END AS policy_rate_event"
         return extend(extend(source, event), self.lags(["policy_rate_event"], lags))
 
-    def with_moving_averages(self, source: str, columns: Sequence[str]) -> str:
+    def with_moving_averages(self, source: str, columns: Sequence[str], windows: Sequence[int] = WINDOWS) -> str:
         def mean(c: str, w: int) -> str:
             is_flat = f"{self.rolling('min', c, w)} = {self.rolling('max', c, w)}"
             return f"CASE WHEN {is_flat} THEN {c} ELSE {self.rolling('avg', c, w)} END"
 
-        averages = [f"{mean(c, w)} AS {c}_ma_{w}" for c in columns for w in WINDOWS]
-        flags = [f"{flag(f'{c} - {c}_ma_{w} >= 1e-9')} AS {c}_above_ma_{w}" for c in columns for w in WINDOWS]
-        return extend(extend(source, averages), flags, (f"{c}_ma_5 - {c}_ma_63 AS {c}_spread_ma_5_63" for c in columns))
+        short, *_, long = windows
+        averages = [f"{mean(c, w)} AS {c}_ma_{w}" for c in columns for w in windows]
+        flags = [f"{flag(f'{c} - {c}_ma_{w} >= 1e-9')} AS {c}_above_ma_{w}" for c in columns for w in windows]
+        spreads = [f"{c}_ma_{short} - {c}_ma_{long} AS {c}_spread_ma_{short}_{long}" for c in columns]
+        return extend(extend(source, averages), flags, spreads)
 
-    def with_volume_features(self, source: str) -> str:
-        means = [f"sum({_weight(w)} * past.log_volume) / sum({_weight(w)}) AS log_volume_ewm_{w}" for w in (5, 21)]
+    def with_volume_features(self, source: str, spans: Sequence[int] = (5, 21), sums: Sequence[int] = (3, 5)) -> str:
+        means = [f"sum({_weight(w)} * past.log_volume) / sum({_weight(w)}) AS log_volume_ewm_{w}" for w in spans]
         changes = extend(source, f"log_volume - {self.lag('log_volume')} AS log_volume_diff_1")
         return extend(
             self._with_history(changes, means),
-            (f"log_volume - log_volume_ewm_{w} AS log_volume_buzz_{w}" for w in (5, 21)),
-            (f"{self.rolling('sum', 'log_volume_diff_1', w)} AS log_volume_momentum_{w}" for w in (3, 5)),
-            (f"{self.rolling('stddev_samp', 'log_volume_diff_1', w)} AS log_volume_volatility_{w}" for w in (5, 21)),
-            f"{flag('log_volume - log_volume_ewm_21 > ln(2)')} AS volume_spike",
+            (f"log_volume - log_volume_ewm_{w} AS log_volume_buzz_{w}" for w in spans),
+            (f"{self.rolling('sum', 'log_volume_diff_1', w)} AS log_volume_momentum_{w}" for w in sums),
+            (f"{self.rolling('stddev_samp', 'log_volume_diff_1', w)} AS log_volume_volatility_{w}" for w in spans),
+            f"{flag(f'log_volume - log_volume_ewm_{spans[-1]} > ln(2)')} AS volume_spike",
         )
 
-    def with_volatility(self, source: str, columns: Sequence[str]) -> str:
+    def with_volatility(self, source: str, columns: Sequence[str], spans: Sequence[int] = WINDOWS) -> str:
         """Volatilities and ratios of all columns, then spreads and correlations against the first."""
-        target, *others = columns
+        (target, *others), (short, *_, long) = columns, spans
+        slow = {c: f"{c}_vol_{long}" for c in columns}
         return extend(
-            self._with_history(source, [f"{_volatility(c, w)} AS {c}_vol_{w}" for c in columns for w in WINDOWS]),
-            (f"CASE WHEN {c}_vol_63 >= 1e-9 THEN {c}_vol_5 / {c}_vol_63 END AS {c}_vol_ratio_5_63" for c in columns),
-            (f"{target}_vol_{w} - {c}_vol_{w} AS vol_spread_{target}_{c}_{w}" for c in others for w in WINDOWS),
-            (f"{self.corr(f'{target}_vol_63', f'{c}_vol_63', 63)} AS vol_corr_{target}_{c}_63" for c in others),
+            self._with_history(source, [f"{_volatility(c, w)} AS {c}_vol_{w}" for c in columns for w in spans]),
+            (f"IF({slow[c]} >= 1e-9, {c}_vol_{short} / {slow[c]}, NULL) AS {c}_vol_ratio_{short}_{long}" for c in slow),
+            (f"{target}_vol_{w} - {c}_vol_{w} AS vol_spread_{target}_{c}_{w}" for c in others for w in spans),
+            (f"{self.corr(slow[target], slow[c], long)} AS vol_corr_{target}_{c}_{long}" for c in others),
         )
 
     def volatility_regimes(self, columns: Sequence[str]) -> list[str]:

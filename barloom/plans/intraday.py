@@ -36,6 +36,9 @@ from barloom.workspace import materialize, output_folder, save_table
 IS_BENCHMARK = f"symbol = {text(BENCHMARK)}"
 OWN_FEATURES = FeatureRecipe("price", volume="volume")
 
+# The bars of ten minutes, an hour and a seven-hour session, for a symbol that trades every second.
+TEN_MINUTES, HOUR, SESSION = LONG_WINDOWS = (600, 3_600, 25_200)
+
 
 def build_features_intraday(spark: SparkSession, data_dir: str, *, timeline: Timeline = INTRADAY) -> DataFrame:
     """The feature matrix of every intraday series, from its own prices and volumes alone."""
@@ -108,6 +111,27 @@ def intraday_rolling_quantiles(spark: SparkSession, data_dir: str, *, timeline:
     return bands.toDF(*(name.removeprefix("adj_close_") for name in bands.columns))
 
 
+def intraday_session_volatility(spark: SparkSession, data_dir: str, *, timeline: Timeline = INTRADAY) -> DataFrame:
+    """Weighted volatility at spans of up to a whole session, carried through long series from chunk to chunk."""
+    prices = blank_unpriced(_prices(spark, data_dir))
+    return add_volatility_across_gaps(prices, timeline, "adj_close", LONG_WINDOWS).drop("adj_close", "log_return")
+
+
+def intraday_session_volume(spark: SparkSession, data_dir: str, *, timeline: Timeline = INTRADAY) -> DataFrame:
+    """The volume features over ten minutes and a session of bars; a spike is twice the session's level."""
+    volumes, windows = Tables(spark, data_dir).intraday_bars.select("symbol", "ts", "volume"), (TEN_MINUTES, SESSION)
+    return add_features(to_log_volume(volumes), timeline, VolumeActivity(spans=windows, momentum_windows=windows))
+
+
+def intraday_session_bands(spark: SparkSession, data_dir: str, *, timeline: Timeline = INTRADAY) -> DataFrame:
+    """Each price against its averages over up to a session of priced bars, and against that session's quartiles.
+
+    The quartiles start once there are ten minutes of bars.
+    """
+    families = MovingAverages("adj_close", LONG_WINDOWS), QuartileBands("adj_close", SESSION, TEN_MINUTES / SESSION)
+    return add_features(priced(_prices(spark, data_dir)), timeline, *families)
+
+
 def intraday_adf(spark: SparkSession, data_dir: str, *, timeline: Timeline = INTRADAY) -> DataFrame:
     """Test every whole series of log prices for a unit root."""
     log_prices = priced(_prices(spark, data_dir)).selectExpr("symbol", "ts", "ln(adj_close) AS log_price")

@@ -30,9 +30,9 @@ LAGGED_RETURNS = extend(RETURNS, BY_SECOND.lags(["log_return"]))
 
 MOVING_AVERAGES = BY_SECOND.with_moving_averages(_FINITE_PRICES, ["adj_close"])
 
-VOLUME_FEATURES = BY_SECOND.with_volume_features(
-    f"SELECT symbol, ts, ln(volume) AS log_volume FROM {FEED} WHERE volume > 0"
-)
+_LOG_VOLUMES = f"SELECT symbol, ts, ln(volume) AS log_volume FROM {FEED} WHERE volume > 0"
+
+VOLUME_FEATURES = BY_SECOND.with_volume_features(_LOG_VOLUMES)
 
 _RETURNS_WITH_GAPS = extend(
     f"SELECT symbol, ts, CASE WHEN {IS_PRICED} THEN adj_close END AS price FROM {FEED}", BY_SECOND.returns("price")
@@ -46,6 +46,23 @@ QUARTILE_BANDS = extend(
     f"{flag('q25 - adj_close >= 1e-9')} AS below_q25",
 )
 
+_LONG_WINDOWS = (600, 3600, 25200)
+
+SESSION_VOLATILITIES = pick(
+    BY_SECOND.with_volatility(_RETURNS_WITH_GAPS, ["log_return"], _LONG_WINDOWS), "log_return_vol_.*", _KEYS
+)
+
+SESSION_VOLUME_FEATURES = BY_SECOND.with_volume_features(_LOG_VOLUMES, spans=(600, 25200), sums=(600, 25200))
+
+SESSION_BANDS = extend(
+    extend(
+        BY_SECOND.with_moving_averages(f"{_FINITE_PRICES} WHERE {IS_PRICED}", ["adj_close"], _LONG_WINDOWS),
+        (f"{BY_SECOND.quartile('adj_close', level / 100, 25200, 600)} AS adj_close_q{level}" for level in (25, 75)),
+    ),
+    f"{flag('adj_close - adj_close_q75 >= 1e-9')} AS adj_close_above_q75",
+    f"{flag('adj_close_q25 - adj_close >= 1e-9')} AS adj_close_below_q25",
+)
+
 
 def rolled_up_bars(period: str) -> str:
     """One bar per symbol and value of the aliased expression `period`."""

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.features import Lags, LogReturns, MovingAverages, VolumeActivity
-from barloom.features.family import feature_stages
+from barloom.features.family import overlapped_stage
 from barloom.features.volume import SPIKE_FACTOR, VOLUME_SPANS
 from barloom.functions.expressions import hour_start, named, number
 from barloom.functions.weighted import decay
@@ -31,7 +31,7 @@ class RollingFeatures(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, timeline: Timeline = INTRADAY):
         super().__init__(spark, folder, "adj_close double")
         self.timeline = timeline
-        (self.stage,) = feature_stages(timeline, self.FAMILIES)
+        self.stage = overlapped_stage(self.FAMILIES)
         bar = "symbol string, ts timestamp_ntz, adj_close double"
         features = "log_return double, log_return_lag_1 double, log_return_lag_5 double, log_return_ma_22 double"
         self.features = self.table("features", f"{bar}, {features}", timeline.columns, time="ts")
@@ -90,7 +90,7 @@ class VolumeSpikes(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, timeline: Timeline = INTRADAY):
         super().__init__(spark, folder, "volume bigint", "received_at timestamp_ntz")
         self.timeline = timeline
-        (self.stage,) = feature_stages(timeline, [VolumeActivity(spans=self.SPAN)])
+        self.stage = overlapped_stage([VolumeActivity(spans=self.SPAN)])
         bar = "symbol string, ts timestamp_ntz"
         self.alerts = self.table("alerts", f"{bar}, volume bigint, {self.BUZZ} double", time="ts", period="year")
         late = f"{bar}, volume bigint, received_at timestamp_ntz"

@@ -45,6 +45,9 @@ CHUNKED_JOBS = {
     intraday.intraday_volume_features: intraday_sql.VOLUME_FEATURES,
     intraday.intraday_ewm_volatility: intraday_sql.VOLATILITIES,
     intraday.intraday_rolling_quantiles: intraday_sql.QUARTILE_BANDS,
+    intraday.intraday_session_volatility: intraday_sql.SESSION_VOLATILITIES,
+    intraday.intraday_session_volume: intraday_sql.SESSION_VOLUME_FEATURES,
+    intraday.intraday_session_bands: intraday_sql.SESSION_BANDS,
     intraday.intraday_rolling_corr: intraday_sql.BENCHMARK_CORRELATIONS,
 }
 
