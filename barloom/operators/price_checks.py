@@ -1,12 +1,27 @@
 """Finding the prices that forbid log returns: missing ones and zeros."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, Row
 
 from barloom.arguments import Names, as_names, require_columns
-from barloom.functions.expressions import is_finite, is_missing, named, only_if, quote
+from barloom.functions.expressions import aliased, is_finite, is_missing, named, only_if, quote
 from barloom.timeline import Timeline
+from barloom.workspace import write_table
+
+
+class PriceAudit(NamedTuple):
+    """The counts of one price column. `first_bad` has the time and keys of the earliest row that forbids returns."""
+
+    price: str
+    n_rows: int
+    n_missing: int
+    n_zero: int
+    n_infinite: int
+    n_negative: int
+    first_bad: Row | None
 
 
 def price_fault(price: str) -> str:
@@ -35,6 +50,51 @@ def audit_prices(df: DataFrame, groups: Sequence[str], time: str, price: str = "
     )
 
 
+def price_metrics(timeline: Timeline, prices: Names) -> list[Column]:
+    """Aggregates for `DataFrame.observe`, on a table or a stream: per price, a struct of its `PriceAudit`."""
+    row = f"struct({', '.join(map(quote, (timeline.time, *timeline.keys)))})"
+
+    def counts(price: str) -> str:
+        fields = {
+            "n_rows": "count(*)",
+            "n_missing": f"count_if({is_missing(price)})",
+            "n_zero": f"count_if({price} = 0)",
+            "n_infinite": f"count_if(abs({price}) = double('inf'))",
+            "n_negative": f"count_if({price} < 0)",
+            "first_bad": f"min({only_if(forbids_returns(price), row)})",
+        }
+        return f"struct({', '.join(aliased(fields))})"
+
+    return named(**{price: counts(quote(price)) for price in as_names(prices, "prices")})
+
+
+def write_audited(
+    df: DataFrame, timeline: Timeline, prices: Names, derive: Callable[[DataFrame], DataFrame], path: str
+) -> list[PriceAudit]:
+    """Write what `derive` makes of the rows as a table, and audit their prices in the same pass.
+
+    A guard inside an expression is pruned with the column that nobody reads, and skips the rows that
+    a later filter drops. These counts are observed behind the scan, so they cover all rows whatever
+    `derive` keeps, as long as it takes no mere `limit` of them. A stage that Spark repeats after
+    losing an executor may count its rows twice, which changes neither the verdict nor `first_bad`.
+    """
+    require_columns(df, [*timeline.columns, *as_names(prices, "prices")])
+    observation, metrics = Observation(), price_metrics(timeline, prices)
+    write_table(derive(df.observe(observation, *metrics)), path)
+    try:
+        counts = observation.get
+    except Py4JJavaError:
+        # Spark discards a plan that it knows to give no rows, and then has no counts to hand over.
+        counts = df.agg(*metrics).first().asDict()
+    return [PriceAudit(price, *counts[price]) for price in as_names(prices, "prices")]
+
+
+def require_clean(audits: Iterable[PriceAudit]) -> None:
+    """Raise `ValueError` if any of the prices forbids returns."""
+    if faults := [f"{audit.price} at {audit.first_bad.asDict()}" for audit in audits if audit.first_bad]:
+        raise ValueError(f"missing, zero or infinite prices, first {', '.join(faults)}")
+
+
 def rejected_series(df: DataFrame, timeline: Timeline, prices: Names) -> DataFrame:
     """The series with a price that forbids returns: their keys, `n_bad` and `first_bad`."""
     bad_rows = df.where(_any_forbids(df, prices))

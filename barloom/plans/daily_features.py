@@ -25,9 +25,9 @@ from barloom.features import (
 )
 from barloom.operators.alignment import align_series, with_indicators
 from barloom.operators.cleaning import blank_non_finite, blank_unpriced, priced, to_log_volume, traded
-from barloom.operators.price_checks import accepted_series, audit_prices, rejected_series
+from barloom.operators.price_checks import accepted_series, audit_prices, rejected_series, write_audited
 from barloom.plans.market import EXOGENOUS, daily_returns, markets
-from barloom.sources.tables import Tables
+from barloom.sources.tables import BAR_VALUES, Tables
 from barloom.timeline import DAILY
 from barloom.workspace import output_folder, write_table
 
@@ -38,6 +38,23 @@ def check_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.selectExpr("* EXCEPT (first_bad_dt)", "first_bad_dt IS NULL AS passes", "first_bad_dt")
 
 
+def export_audited_volume_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the volume features in `features/`, and return an audit of all five prices from the same pass.
+
+    The export reads no price and drops the untraded days, yet the audit covers every bar.
+    """
+    prices = [name for name in BAR_VALUES if name != "volume"]
+
+    def features(bars: DataFrame) -> DataFrame:
+        return add_features(to_log_volume(bars.drop(*prices)), DAILY, VolumeActivity())
+
+    folder = f"{output_folder(spark, out_dir, 'audited-features')}/features"
+    audits = write_audited(Tables(spark, data_dir).daily_bars, DAILY, prices, features, folder)
+    counts = ", ".join(f"{name} bigint" for name in ("n_rows", "n_missing", "n_zero", "n_infinite", "n_negative"))
+    rows = [(*audit[:-1], *(audit.first_bad or (None, None))) for audit in audits]
+    return spark.createDataFrame(rows, f"price string, {counts}, first_bad_dt date, first_bad_symbol string")
+
+
 def log_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log returns of every symbol without a missing or zero price; the others are listed in `rejected/`."""
     prices = Tables(spark, data_dir).daily_bars.select("symbol", "dt", "adj_close")

@@ -72,3 +72,13 @@ INDICATOR_CHANGES = extend(
 RATE_EVENTS = extend(
     BY_DAY.with_rate_events(with_indicator(TRADED_DAYS, "policy_rate")), BY_DAY.diff_lags(["policy_rate"])
 )
+
+_FORBIDS_RETURNS = "coalesce(value = 0 OR NOT isfinite(value), true)"
+
+PRICE_COLUMN_AUDIT = f"""
+    SELECT price, count(*) AS n_rows, {count_where('coalesce(isnan(value), true)')} AS n_missing,
+           {count_where('value = 0')} AS n_zero, {count_where('isinf(value)')} AS n_infinite,
+           {count_where('value < 0')} AS n_negative, min(dt) FILTER ({_FORBIDS_RETURNS}) AS first_bad_dt,
+           first(symbol ORDER BY dt, symbol) FILTER ({_FORBIDS_RETURNS}) AS first_bad_symbol
+    FROM daily_bars UNPIVOT INCLUDE NULLS (value FOR price IN (open_px, high_px, low_px, close_px, adj_close))
+    GROUP BY price"""
