@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from barloom.llm import turn_taking
 from barloom.llm.batches import MEGABYTE, limit_batches
-from barloom.llm.turn_taking import Costs
+from barloom.llm.turn_taking import Costs, Planner
 from barloom.sources.files import open_folder
 from barloom.workspace import new_folder, qualified
 
@@ -141,9 +141,10 @@ def _repair_partition(
     costs: Costs, page_bytes: int, spill_folder: str, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
     def edits() -> Iterator[Edit]:
+        planner = Planner(costs)
         for conv_id, messages in _by_conversation(batches, Message):
             with _Spill(spill_folder) as spill:
-                yield from _spell_out(conv_id, _cheapest_path(messages, costs, page_bytes, spill), costs)
+                yield from _spell_out(conv_id, _cheapest_path(messages, planner, page_bytes, spill), costs)
 
     return _frames(edits(), "text", page_bytes)
 
@@ -181,7 +182,7 @@ class _Spill(ExitStack):
 
 
 def _cheapest_path(
-    messages: Iterable[Message], costs: Costs, page_bytes: int, spill: _Spill
+    messages: Iterable[Message], planner: Planner, page_bytes: int, spill: _Spill
 ) -> Iterator[tuple[str, Message | None]]:
     """The letter of each edit in order, with the message that it applies to or that it is inserted before."""
     frontier, page, size = turn_taking.OPENING, Page([], bytearray()), 0
@@ -189,17 +190,17 @@ def _cheapest_path(
         if size >= page_bytes:
             spill.add(page)
             page, size = Page([], bytearray()), 0
-        frontier, backpointers = turn_taking.advance(costs, frontier, message.role[:1], message.fault)
+        frontier, backpointers = planner.advance(frontier, message.role[:1], message.fault)
         page.messages.append(message)
         page.backpointers.append(backpointers)
         size += len(message.text) + ROW_BYTES
 
-    last_state = turn_taking.last_state(costs, frontier)
+    last_state = planner.last_state(frontier)
     last_page_start = turn_taking.trace_back(page.backpointers, last_state)[0]
     page_ends = [*turn_taking.trace_back(spill.shortcuts, last_page_start)[1:], last_state]
     for (rows, backpointers), end in zip(spill.pages(page), page_ends, strict=True):
         for message, (source, target) in zip(rows, pairwise(turn_taking.trace_back(backpointers, end))):
-            _, letters = turn_taking.moves(costs, message.role[:1], message.fault)[source][target]
+            _, letters = planner.moves(message.role[:1], message.fault)[source][target]
             yield from ((letter, message) for letter in letters)
     yield from ((letter, None) for letter in turn_taking.ENDINGS[last_state])
 

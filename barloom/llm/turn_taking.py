@@ -44,45 +44,48 @@ def state_after(state: int, edit: str, initial: str) -> int:
     return PROMPTED if edit == "K" and initial == "s" else AFTER_DUE[state]
 
 
-@lru_cache(maxsize=1024)
-def moves(costs: Costs, initial: str, fault: str | None) -> list[dict[int, tuple[int, str]]]:
-    """By the states before and after a row, the cost and audit of its best edit with any insertions before it."""
-    table = []
-    for state in STATES:
+class Planner:
+    """The steps of the program under some costs. Conversations tend to begin alike, so recent steps are remembered."""
+
+    def __init__(self, costs: Costs):
+        self.costs = costs
+        self.moves, self.advance = (lru_cache(maxsize=1024)(step) for step in (self.moves, self.advance))
+
+    def moves(self, initial: str, fault: str | None) -> list[dict[int, tuple[int, str]]]:
+        """By the states before and after a row, the cost and audit of its best edit with any insertions before it."""
+        table = []
+        for state in STATES:
+            best = {}
+            for insertions in ("", "I", "II"):
+                edits = "D"
+                if fault not in ("blank", "duplicate"):
+                    edits += "KR" if initial == DUE_ROLE[state][0] or (initial, state) == ("s", START) else "R"
+                for edit in edits:
+                    move = len(insertions) * self.costs.insert + self.costs.of(edit, fault), insertions + edit
+                    target = state_after(state, edit, initial)
+                    best[target] = min(move, best.get(target, move))
+                state = AFTER_DUE[state]
+            table.append(best)
+        return table
+
+    def advance(self, frontier: Frontier, initial: str, fault: str | None) -> tuple[Frontier, int]:
+        """The frontier after one more row, and a byte of backpointers: two bits for each state's predecessor.
+
+        All audits of a frontier end with the edit of the same row, so none is the beginning of another.
+        Their order therefore settles later ties, and they need not be kept.
+        """
         best = {}
-        for insertions in ("", "I", "II"):
-            edits = "D"
-            if fault not in ("blank", "duplicate"):
-                edits += "KR" if initial == DUE_ROLE[state][0] or (initial, state) == ("s", START) else "R"
-            for edit in edits:
-                move = len(insertions) * costs.insert + costs.of(edit, fault), insertions + edit
-                target = state_after(state, edit, initial)
-                best[target] = min(move, best.get(target, move))
-            state = AFTER_DUE[state]
-        table.append(best)
-    return table
-
-
-@lru_cache(maxsize=1024)
-def advance(costs: Costs, frontier: Frontier, initial: str, fault: str | None) -> tuple[Frontier, int]:
-    """The frontier after one more row, and a byte of backpointers: two bits for each state's predecessor.
-
-    All audits of a frontier end with the edit of the same row, so none is the beginning of another.
-    Their order therefore settles later ties, and they need not be kept.
-    """
-    best = {}
-    for rank, (source, spent) in enumerate(frontier):
-        for target, (cost, audit) in moves(costs, initial, fault)[source].items():
-            path = spent + cost, (rank, audit), source
-            best[target] = min(path, best.get(target, path))
-    in_order = sorted(best, key=lambda target: best[target][1])
-    backpointers = sum(source << 2 * target for target, (_, _, source) in best.items())
-    return tuple((target, best[target][0]) for target in in_order), backpointers
-
-
-def last_state(costs: Costs, frontier: Frontier) -> int:
-    """The state after the last row on the best path, which its `ENDINGS` complete."""
-    return min(frontier, key=lambda entry: entry[1] + len(ENDINGS[entry[0]]) * costs.insert)[0]
+        for rank, (source, spent) in enumerate(frontier):
+            for target, (cost, audit) in self.moves(initial, fault)[source].items():
+                path = spent + cost, (rank, audit), source
+                best[target] = min(path, best.get(target, path))
+        in_order = sorted(best, key=lambda target: best[target][1])
+        backpointers = sum(source << 2 * target for target, (_, _, source) in best.items())
+        return tuple((target, best[target][0]) for target in in_order), backpointers
+
+    def last_state(self, frontier: Frontier) -> int:
+        """The state after the last row on the best path, which its `ENDINGS` complete."""
+        return min(frontier, key=lambda entry: entry[1] + len(ENDINGS[entry[0]]) * self.costs.insert)[0]
 
 
 def trace_back(backpointers: bytes, state: int) -> list[int]:
