@@ -45,9 +45,24 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+
+# The parts of a private key in PEM or OpenPGP armour. Its lines may be escaped, quoted, commented out or joined.
+_KEY_LABEL = "[A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----"
+_KEY_GAP = r"""(?:[\s"',>#*]|(?<=[\s"'])(?:\+|//)(?=[\s"'])|\\++(?!/)[rnt]?+)*+"""
+_KEY_HEADER = r"(?:(?:Proc-Type|DEK-Info): *+[\w,-]++|(?:Version|Comment|Charset|Hash): [^\r\n\\]*+)"
+_BASE64 = r"(?:[A-Za-z0-9+/]|\\++/)"
+_KEY_END = f"{_KEY_GAP}-----END {_KEY_LABEL}"
+_FULL_LINE, _SHORT_LINE = f"{_KEY_GAP}{_BASE64}{{32,}}+=*+", f"{_KEY_GAP}(?:{_BASE64}|=)++"
+# A mere mention of the first line is no key: full lines of base64 must follow, or else lines up to the last one.
+_PRIVATE_KEY = (
+    f"-----BEGIN {_KEY_LABEL}(?:{_KEY_GAP}{_KEY_HEADER})*+"
+    f"(?:(?:{_FULL_LINE})++(?:(?:{_SHORT_LINE}){{0,2}}+{_KEY_END}|{_SHORT_LINE}(?<==))?"
+    rf"|(?= *+[\r\n\\])(?:{_SHORT_LINE}(?! +\w))++{_KEY_END})"
+)
+
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),

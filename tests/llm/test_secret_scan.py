@@ -1,3 +1,4 @@
+import json
 import random
 import re
 
@@ -104,5 +105,34 @@ def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
     assert unordered(redact_secrets(documents(spark, rows))) == unordered(expected)
 
 
+def test_private_keys_are_redacted_whole_and_talk_about_them_is_kept(spark):
+    begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "/not+a0real/key+" * 4
+    plain = f"{begin}\n{line}\n{line}\nshort/tail==\n{end}"
+    encrypted = plain.replace("\n", "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF00FF\n\n", 1)
+    armoured = plain.replace("\n", "\nVersion: Example 1.0\n\n", 1).replace("==\n", "\n=c0de\n")
+    keys = [
+        plain,
+        encrypted,
+        encrypted.replace("\n", "\r\n"),
+        encrypted.replace("\n", " "),
+        json.dumps(encrypted)[1:-1],
+        json.dumps(json.dumps(plain)[1:-1].replace("/", "\\/"))[1:-1],
+        plain.replace("\n", '\\n" +\n    "'),
+        plain.replace("\n", "\n// "),
+        armoured.replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"),
+        f"{begin}\n{line}\n{line}",
+        f"{begin}\n{line}\ntail=",
+        f"{begin}\n" + f"{line}\n" * 5000 + line * 5000 + end,
+    ]
+    talk = [
+        f"A key file starts with {begin} and then has many lines of text, which you must never share.",
+        f"Copy all between {begin} and {end} into the form.",
+        f"{begin}\nis what the first line should say\nand the last one is\n{end}",
+    ]
+    rows = [(number, f"Before {text}\nand after.") for number, text in enumerate(keys + talk)]
+    expected = [(number, "Before [REDACTED]\nand after.") for number in range(len(keys))] + rows[len(keys) :]
+    assert sorted(map(tuple, redact_secrets(documents(spark, rows)).select("doc_id", "text").collect())) == expected
+
+
 def test_empty_table(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
