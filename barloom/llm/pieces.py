@@ -8,9 +8,13 @@ The scores of a BPE model are merge ranks, so the path with the best sum is not
 segmentation. That is the one path on which every two neighbouring pieces would, taken alone, merge
 into just those two. An edge is therefore relaxed if its piece may follow the one that reaches its
 start, which yields the very ids of the SentencePiece library.
+
+A run of one character has over a dozen edges per byte. So the words are indexed a part at a time, and
+a very long word in overlapping stretches, each of which goes on from the pieces that reach into it.
 """
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
@@ -23,7 +27,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from barloom.llm.arrays import dense_ranks, offsets_of, ranges, run_bounds, stable_order
-from barloom.llm.batches import MEGABYTE, byte_strings, flat_bytes, lists, text_slices
+from barloom.llm.batches import MEGABYTE, byte_strings, flat_bytes, in_slices, lists, text_slices
 from barloom.llm.documents import texts_of
 from barloom.llm.suffix_array import suffix_array
 from barloom.llm.words import WordCache
@@ -32,6 +36,8 @@ SPACE_MARK = "▁"
 # A byte that UTF-8 never uses, so no piece reaches across it.
 SEPARATOR = 0xFF
 SLICE_BYTES = 4 * MEGABYTE
+INDEXED_BYTES = MEGABYTE // 2
+STRETCH_BYTES = 1 << 14
 ID_TYPE = np.dtype(np.int32)
 
 
@@ -41,7 +47,8 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     The model must be of the BPE kind with byte fallback; executors need not see its file. No ids
     mark the start or end, so null and empty texts have none. Repeated rows and rows without an id
     are encoded like any other. A text with the model's own mark for a space, U+2581, does not round
-    trip, since that comes back as a space.
+    trip, since that comes back as a space. An empty table gives no rows. A task holds a text whole,
+    at about 30 bytes of memory per byte.
     """
     image = documents.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
@@ -95,6 +102,7 @@ class PieceModel:
             spellings[piece] = bytes([value])
         self.spellings, self.sizes = pa.array(spellings), np.array([len(spelling) for spelling in spellings], np.int32)
         self.may_follow, self.cache = lru_cache(1 << 18)(partial(_may_follow, self.texts, ranks)), WordCache()
+        self._relax_stretch = lru_cache(64)(self._relax_stretch)
 
         # Words end between two bytes that no piece and no character has side by side.
         rows = self.patterns.view(np.uint8).reshape(len(self.patterns), -1)
@@ -122,6 +130,34 @@ class PieceModel:
 
     def _segment(self, words: pa.Array) -> pa.Array:
         """The ids of each word, as a binary value."""
+        is_long = pc.greater(pc.binary_length(words), STRETCH_BYTES)
+        short = in_slices(self._segment_together, pc.if_else(is_long, b"", words), INDEXED_BYTES)
+        long = pa.array(map(self._segment_in_stretches, words.filter(is_long).to_pylist()), pa.binary())
+        return pc.replace_with_mask(short, is_long, long)
+
+    def _segment_in_stretches(self, word: bytes) -> bytes:
+        overlap, first = self.patterns.itemsize, 0
+        arriving = np.full(len(word) + overlap, self.no_piece, ID_TYPE)
+        while first < len(word):
+            end = min(first + STRETCH_BYTES, len(word))
+            while end < len(word) and 0x80 <= word[end] < 0xC0:
+                end += 1
+            reaching = arriving[first : first + overlap].tobytes()
+            arriving[first : end + overlap] = self._relax_stretch(word[first : end + overlap], end - first, reaching)
+            first = end
+        ids, place, last_pieces, sizes = array("i"), len(word), memoryview(arriving), memoryview(self.sizes)
+        while place:
+            ids.append(last_pieces[place])
+            place -= sizes[ids[-1]]
+        return ids[::-1].tobytes()
+
+    def _relax_stretch(self, text: bytes, n_own: int, reaching: bytes) -> np.ndarray:
+        """`_relax` for the edges that start in the first `n_own` bytes, given the pieces `reaching` into them."""
+        starts, pieces = self._edges(np.append(np.frombuffer(text, np.uint8), np.uint8(SEPARATOR)))
+        depths, is_own = np.arange(n_own + self.patterns.itemsize, dtype=np.int32), starts < n_own
+        return self._relax(starts[is_own], pieces[is_own], depths, np.frombuffer(reaching, ID_TYPE))
+
+    def _segment_together(self, words: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(words)
         data, lengths = np.insert(data, offsets[1:], SEPARATOR), np.diff(offsets) + 1
         starts, pieces = self._edges(data)
@@ -157,16 +193,20 @@ class PieceModel:
             counts = np.where(comparison(prefixes, self.patterns), probes, counts)
         return counts
 
-    def _relax(self, starts: np.ndarray, pieces: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    def _relax(
+        self, starts: np.ndarray, pieces: np.ndarray, depths: np.ndarray, known: Sequence[int] = ()
+    ) -> np.ndarray:
         """The last piece of the segmentation that ends at each place, whose depth in its word is given.
 
         Edges of equal depth are relaxed together. The few deep ones of very long words go one by one.
+        `known` has the pieces that end at the first places, if the text goes on from an earlier one.
         """
         edge_depths = depths.take(starts)
         by_position = stable_order(edge_depths)
         starts, pieces = starts.take(by_position), pieces.take(by_position)
         ends, n_ids = starts + self.sizes.take(pieces), len(self.sizes)
         arriving, done = np.full(len(depths), self.no_piece, np.int32), 0
+        arriving[: len(known)] = known
         for first, end in pairwise(run_bounds(edge_depths.take(by_position))):
             if end - first < 64:
                 break

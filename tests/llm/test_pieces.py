@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -41,6 +42,23 @@ def test_runs_of_pieces_from_the_whole_vocabulary(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_stretches_of_a_long_word_join_up(path, library, monkeypatch):
+    monkeypatch.setattr("barloom.llm.pieces.STRETCH_BYTES", 37)
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(letters, k=150)) for letters in ("-=", "aeinst", "оеанит", " ")] + ["é" * 99 + "😀"]
+    assert PieceModel(Path(path).read_bytes()).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_megabytes_of_one_character_need_little_memory(path, library):
+    text, model = " " * 8_000_003 + "x", PieceModel(Path(path).read_bytes())
+    model.encode(pa.array([text[-50_000:]]))
+    tracemalloc.start()
+    ids = model.encode(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.to_pylist() == [library.encode(text)] and peak < 30 * len(text)
+
+
 def test_odd_rows_round_trip(spark, path, library):
     encoded = encode_pieces(documents(spark, ODD_ROWS), path).cache()
     assert unordered(encoded) == unordered((doc_id, library.encode(text or ""), True) for doc_id, text in ODD_ROWS)
