@@ -5,6 +5,8 @@ merged into one group, which each member enters once. A large group is dealt int
 *tile* is a pair of chunks. No pairs of rows are ever shuffled.
 """
 
+from fractions import Fraction
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -19,6 +21,25 @@ def leader_groups(buckets: DataFrame) -> DataFrame:
     return buckets.join(leaders.where("leader < last"), "bucket").drop("bucket", "last").distinct()
 
 
+def prefix_buckets(elements: DataFrame, threshold: Fraction) -> DataFrame:
+    """From rows of a set's `id`, its `size` and one `element`, the `id` and `bucket` of each set's rarest elements.
+
+    Any two sets with a Jaccard similarity of `threshold` share a bucket (Xiao et al., "Efficient
+    Similarity Joins for Near Duplicate Detection", 2008): in both, their rarest common element is
+    followed by the whole rest of their overlap. That is at least the share t of each set, and
+    2t / (1 + t) of the smaller. What many sets share comes last, and is left out while they differ enough.
+    """
+    t, one = threshold.numerator, threshold.denominator
+    shared = elements.join(per_key(elements, "element", n_sets="count(*)").where("n_sets > 1"), "element")
+    prefixes = (
+        shared.selectExpr("*", "bigint(row_number() OVER (PARTITION BY id ORDER BY n_sets DESC, element)) AS n_left")
+        .where(f"n_left * {one} >= size * {t}")
+        .selectExpr("id", "element AS bucket", f"n_left * {one + t} >= size * {2 * t} AS suits_smaller")
+    )
+    useful = per_key(prefixes, "bucket", has_smaller="any(suits_smaller)").where("has_smaller")
+    return prefixes.join(useful, "bucket").select("id", "bucket")
+
+
 def tiles(members: DataFrame, chunk: str, partners: str) -> DataFrame:
     """Repeat each member for its `tile` with each of the `partners` of its `chunk`, both SQL expressions."""
     return (
@@ -34,19 +55,23 @@ def stray_tiles(members: DataFrame, settled: str, chunk_weight: int) -> DataFram
     The column `settled` names classes whose members need no comparison with each other, or is null.
     The main class is the one of greatest `weight`. A group without strays has no tile.
     """
+    return tiles(
+        members.join(chunk_layouts(members, settled, chunk_weight).where("n_stray > 0"), "leader"),
+        chunk=f"IF({settled} = main, n_stray + pmod(xxhash64(id), n_main), pmod(xxhash64(id), n_stray))",
+        partners=f"sequence(0, n_stray - 1 + IF({settled} = main, 0, n_main))",
+    ).drop("weight", "main", "n_main", "n_stray")
+
+
+def chunk_layouts(members: DataFrame, settled: str, chunk_weight: int) -> DataFrame:
+    """Per `leader`, its group's `main` class for `stray_tiles`, and the chunks `n_main` and `n_stray` that they fill."""
     weight = f"IF({settled} IS NULL, 0, weight)"
-    layouts = per_key(
+    return per_key(
         members.groupBy("leader", settled).agg(*named(weight="sum(weight)")),
         "leader",
         main=f"max_by({settled}, struct({weight}, {settled}))",
         n_main=f"ceil(max({weight}) / {chunk_weight})",
         n_stray=f"ceil((sum(weight) - max({weight})) / {chunk_weight})",
     )
-    return tiles(
-        members.join(layouts.where("n_stray > 0"), "leader"),
-        chunk=f"IF({settled} = main, n_stray + pmod(xxhash64(id), n_main), pmod(xxhash64(id), n_stray))",
-        partners=f"sequence(0, n_stray - 1 + IF({settled} = main, 0, n_main))",
-    ).drop("weight", "main", "n_main", "n_stray")
 
 
 def gather_tiles(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from barloom.functions.expressions import named
 from barloom.llm.arrays import changes, offsets_of, owners, ranges, scramble
 from barloom.llm.batches import MEGABYTE, flat_bytes, flat_lists, lists, sorted_groups, text_slices
-from barloom.llm.candidates import gather_tiles, leader_groups, merge_labels, stray_tiles, tiles
+from barloom.llm.candidates import (
+    chunk_layouts,
+    gather_tiles,
+    leader_groups,
+    merge_labels,
+    prefix_buckets,
+    stray_tiles,
+    tiles,
+)
 from barloom.llm.components import components, with_component
 from barloom.llm.documents import one_row_per_id, texts_of
 from barloom.llm.sql import per_key
@@ -46,12 +54,16 @@ class MinHash:
     band_rows: int = 5
     universe: int = 1 << 20
     seed: int = 0
-    chunk_bytes: int = 4 * MEGABYTE
+    chunk_bytes: int = MEGABYTE // 2
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows) < 1:
             raise ValueError("the threshold must lie in (0, 1], and all counts must be positive")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. Fewer words than a shingle make one."""
         words, padding = split_words(texts), self.shingle_words - 1
@@ -78,9 +90,27 @@ class CirculantSigner:
         random = np.random.default_rng(seed)
         self.scatter, circle = (random.permutation(universe).astype(np.uint32) for _ in range(2))
         self.shifts = sliding_window_view(np.resize(circle, universe + coordinates - 1), coordinates)
+        self.place_of, self.occupants = np.empty(universe, np.int32), np.zeros(universe, np.uint32)
+        self.place_of[circle] = np.arange(universe)
 
     def sign(self, elements: np.ndarray) -> np.ndarray:
-        places = self.scatter[elements % np.uint64(len(self.scatter))]
+        return self._minima(self._places(elements))
+
+    def sign_finely(self, elements: np.ndarray) -> np.ndarray:
+        """`sign`, with 32 more bits of the element that gives each minimum.
+
+        The universe is small, so different elements share places. Among many documents that would
+        make coordinates agree by chance.
+        """
+        places = self._places(elements)
+        self.occupants[places], minima = elements >> np.uint64(32), self._minima(places)
+        winners = self.occupants.take(self.place_of[minima] - np.arange(len(minima)), mode="wrap")
+        return winners.astype(np.uint64) << np.uint64(32) | minima
+
+    def _places(self, elements: np.ndarray) -> np.ndarray:
+        return self.scatter[elements % np.uint64(len(self.scatter))]
+
+    def _minima(self, places: np.ndarray) -> np.ndarray:
         signature = np.full(self.shifts.shape[1], len(self.scatter), np.uint32)
         for first in range(0, len(places), 1024):
             np.minimum(signature, self.shifts[places[first : first + 1024]].min(axis=0), out=signature)
@@ -123,7 +153,8 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
 
     Words are runs without ASCII white space, with A-Z lower-cased. A null text or one without words
     is linked with nothing. Rows without a `doc_id` are left out, and rows that share one count as
-    one document with the greatest of their texts.
+    one document with the greatest of their texts. An empty table gives no rows. A task holds a few
+    texts whole, however long they are.
     """
     texts = one_row_per_id(texts_of(documents), "doc_id", "text")
     schema = "doc_id bigint, weight bigint, n_shingles bigint, digest binary, bands array<bigint>"
@@ -143,29 +174,35 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
 
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """One row for each document that `near_duplicate_classes` keeps. Rows without a `doc_id` all stay."""
-    kept = near_duplicate_classes(documents, settings).where("kept").select("doc_id")
-    place = "row_number() OVER (PARTITION BY doc_id ORDER BY original.text DESC)"
+    """One row for each document that `near_duplicate_classes` keeps.
+
+    What that does not judge stays: all rows without a `doc_id`, and each further text of an id, once.
+    """
+    kept = near_duplicate_classes(documents, settings).select("doc_id", "kept")
+    in_order = "OVER (PARTITION BY doc_id ORDER BY original.text DESC)"
     chosen = (
         documents.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS original")
-        .join(kept, "doc_id", "left_semi")
-        .selectExpr("original", f"{place} AS place")
+        .join(kept, "doc_id")
+        .selectExpr("original", "kept", f"rank() {in_order} AS first_place", f"row_number() {in_order} AS place")
+        .where("place = first_place AND (kept OR place > 1)")
     )
-    return chosen.where("place = 1").select("original.*").union(documents.where("doc_id IS NULL"))
+    return chosen.select("original.*").union(documents.where("doc_id IS NULL"))
 
 
 def _sign(settings: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     signer = CirculantSigner(settings.bands * settings.band_rows, settings.universe, settings.seed)
+    # Two texts must meet however long they are, and more chunks than texts would only copy their leader.
+    heaviest = max(settings.chunk_bytes // 2, 1)
     for batch in text_slices(batches, SLICE_BYTES):
         sets = settings.shingle_sets(batch["text"])
-        signatures = np.array([signer.sign(shingles) for shingles in sets])
+        signatures = np.array([signer.sign_finely(shingles) for shingles in sets])
         bands = scramble(np.arange(settings.bands))
         for coordinates in np.split(signatures, settings.band_rows, axis=1):
             bands = scramble(bands + coordinates)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "weight": np.diff(flat_bytes(batch["text"])[1]) + MEMBER_BYTES,
+                "weight": np.minimum(np.diff(flat_bytes(batch["text"])[1]) + MEMBER_BYTES, heaviest),
                 "n_shingles": [len(shingles) for shingles in sets],
                 "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                 "bands": lists(bands.view(np.int64).ravel(), np.full(len(sets), settings.bands)),
@@ -177,24 +214,52 @@ def _link_groups(groups: DataFrame, texts: DataFrame, settings: MinHash) -> Data
     """The components that all links within the groups form.
 
     First each chunk is verified by itself, together with the group's leader. That settles small
-    groups and joins most of a large one. Only its strays must then meet all other chunks.
+    groups and joins most of a crowd of near copies; a document tries only the largest of its crowds.
+    Where one chunk holds all strays, it then meets the others. Groups with more strays, such as the
+    pages of one template, are first split by the shingles that tell their members apart.
     """
     sized = groups.join(per_key(groups, "leader", n_chunks=f"ceil(sum(weight) / {settings.chunk_bytes})"), "leader")
     own_chunks = "IF(id = leader, sequence(0, n_chunks - 1), array(pmod(xxhash64(id), n_chunks)))"
-    dealt = sized.selectExpr("leader", "id", "id AS component_id", f"explode({own_chunks}) AS own")
+    dealt = (
+        sized.selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY n_chunks DESC, leader) AS choice")
+        .where("n_chunks = 1 OR choice = 1 OR id = leader")
+        .selectExpr("leader", "id", "id AS component_id", f"explode({own_chunks}) AS own")
+    )
     stars = components(_verify(tiles(dealt, "own", "array(own)"), texts, settings))
 
     large = sized.where("n_chunks > 1").drop("n_chunks")
     if large.isEmpty():
         return stars
     members = materialize(with_component(large, stars), "large-groups")
+    scattered = chunk_layouts(members, "component_id", settings.chunk_bytes).where("n_stray > 1")
+    if not scattered.isEmpty():
+        regrouped = _split_by_prefixes(members.join(scattered, "leader", "left_semi"), texts, settings)
+        compact = members.join(scattered, "leader", "left_anti")
+        members = materialize(compact.unionByName(regrouped).distinct(), "split-groups")
     rest = stray_tiles(members, "component_id", settings.chunk_bytes)
     return components(stars.union(_verify(rest, texts, settings)))
 
 
+def _split_by_prefixes(members: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """New groups for these members, in which all similar ones still meet. Each text is read once."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, SLICE_BYTES):
+            sets = settings.shingle_sets(batch["text"])
+            shingles = lists(np.concatenate(sets).view(np.int64), list(map(len, sets)))
+            yield pa.record_batch({"id": batch["id"], "shingles": shingles})
+
+    members = materialize(members.drop("leader").distinct(), "scattered-members")
+    own_texts = texts.join(broadcast_if_small(members, members.count()), "id", "left_semi")
+    sets = materialize(own_texts.mapInArrow(list_shingles, "id bigint, shingles array<bigint>"), "shingle-sets")
+    elements = sets.selectExpr("id", "bigint(size(shingles)) AS size", "explode(shingles) AS element")
+    buckets = materialize(prefix_buckets(elements, settings.exact_threshold), "prefixes")
+    return leader_groups(buckets).join(members, "id")
+
+
 def _verify(tiled: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     """Links that join all classes (`component_id`) of a tile that have similar members."""
-    threshold = Fraction(settings.threshold).limit_denominator(1_000_000)
+    threshold = settings.exact_threshold
 
     def with_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = settings.shingle_sets(batch["text"])
