@@ -6,12 +6,13 @@ Applications to Lattice Sieving" (2016).
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from barloom.functions.expressions import named
@@ -27,6 +28,12 @@ from barloom.workspace import materialize
 HAS_DIRECTION = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
 ROUNDING_MARGIN = 1e-9
 
+# Vectors have a common direction if their median cosine to it is this high.
+COMMON_COSINE = 0.3
+# Seen from a centre, the cosines of linked pairs for which codes are repeated, and the recall that they aim at.
+CENTRED_COSINES = (0.7, 0.75, 0.8, 0.85, 0.9, 0.95)
+CENTRED_RECALL = 0.98
+
 
 @dataclass(frozen=True)
 class ProductCode:
@@ -85,6 +92,14 @@ class ProductCode:
             filters, slack = filters[parents] * self.size + choices[rows, ranks], slack[parents] - losses[rows, ranks]
         return rows, filters
 
+    def repeats_for(self, cosine: float, recall: float, n_pairs: int = 1000) -> int:
+        """How many codes, and at least `repeats`, find this share of the pairs at a cosine. One is simulated."""
+        first, noise = np.random.default_rng(self.seed).standard_normal((2, self.factors, n_pairs, self.size))
+        second = cosine * first + math.sqrt(1 - cosine**2) * noise
+        shared = set(zip(*self.decode(first))).intersection(zip(*self.decode(second)))
+        missed = 1 - (len({row for row, _ in shared}) + 1) / (n_pairs + 2)
+        return max(math.ceil(math.log(1 - recall, missed)), self.repeats)
+
     def _lowered_heights(self, descending: np.ndarray) -> np.ndarray:
         """Just below each row's projection on its `min_passed`-th best filter."""
         best = np.zeros((descending.shape[1], 1))
@@ -95,18 +110,57 @@ class ProductCode:
         return best[:, -1] - 1e-9
 
 
+@dataclass(frozen=True)
+class Centre:
+    """The `point` around which the unit vectors of one length gather.
+
+    Vectors with a common direction all pass the same few filters. Seen from their centre they point
+    every way, but linked pairs open up too, and the more the closer they lie to it. So each vector
+    passes as many codes as its own distance calls for; `repeats` has them for the `CENTRED_COSINES`.
+    """
+
+    point: np.ndarray
+    threshold: float
+    repeats: tuple[int, ...] = ()
+
+    @classmethod
+    def of(cls, units: np.ndarray, threshold: float, code: ProductCode) -> "Centre | None":
+        """The centre of a sample, unless most of it lies too far from its mean direction or too close to gain."""
+        total = units.sum(axis=0, keepdims=True)
+        if len(units) < 100 or not total.any():
+            return None
+        (direction,) = _unit_rows(total)
+        cosine = np.median(units @ direction)
+        centre = cls(cosine * direction, threshold)
+        if cosine < COMMON_COSINE or np.median(centre.least_cosines(units)) < CENTRED_COSINES[0]:
+            return None
+        return replace(centre, repeats=tuple(code.repeats_for(each, CENTRED_RECALL) for each in CENTRED_COSINES))
+
+    def least_cosines(self, units: np.ndarray) -> np.ndarray:
+        """The cosine, seen from here, of each vector with the farthest of those that it could be linked with."""
+        reach, distances = 2 * (1 - self.threshold) + ROUNDING_MARGIN, np.square(units - self.point).sum(axis=1)
+        return np.sqrt(1 - reach / np.maximum(distances, reach))
+
+
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.95, *, code: ProductCode | None = None, chunk_rows: int = 1024
+    embeddings: DataFrame,
+    threshold: float = 0.95,
+    *,
+    code: ProductCode | None = None,
+    chunk_rows: int = 1024,
+    sample_rows: int = 2048,
 ) -> DataFrame:
     """Link the rows whose `embedding`s share a filter and have a cosine of at least `threshold`.
 
     Returns per vector `vec_id`, `n_links` (the others linked directly), `component_id` (the smallest
     id it reaches) and `kept`. Cosines are taken in double precision. The default code suits
-    thresholds from about 0.9; lower ones need one that passes more filters.
+    thresholds from about 0.9; lower ones need one that passes more filters. If a sample of at most
+    `sample_rows` vectors has a common direction, all are filtered as seen from its `Centre`.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
     neither do vectors of different lengths. Rows without a `vec_id` are left out, and rows that
-    share one count once, with the greatest of their vectors. `chunk_rows` only sizes the tasks.
+    share one count once, with the greatest of their vectors. An empty table gives no rows.
+    `chunk_rows` only sizes the tasks.
     """
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
     rows = one_row_per_id(rows, "vec_id", "vector")
@@ -114,7 +168,10 @@ def near_duplicate_vectors(
     distinct = materialize(spread(copies, ["id"]), "vectors")
     code = code or ProductCode.for_rows(distinct.count())
 
-    filters = materialize(distinct.mapInArrow(partial(_list_filters, code), "id bigint, bucket bigint"), "filters")
+    sample = distinct.orderBy(*named(draw="xxhash64(id)")).limit(sample_rows).toArrow()["vector"].combine_chunks()
+    centres = {units.shape[1]: Centre.of(units, threshold, code) for _, units in _by_dimension(sample)}
+    filters = distinct.mapInArrow(partial(_list_filters, code, centres), "id bigint, bucket bigint")
+    filters = materialize(filters, "filters")
     groups = materialize(leader_groups(filters), "groups")
     cliques = materialize(_cliques(groups, distinct, threshold, chunk_rows), "cliques")
     marked = groups.join(broadcast_if_small(cliques.drop("copies"), cliques.count()), "id", "left")
@@ -176,18 +233,41 @@ def _scaled_rows(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _list_filters(code: ProductCode, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows that have vectors of each length, and those as unit vectors."""
+    values, dimensions = flat_lists(vectors)
+    starts = offsets_of(dimensions)
+    for dimension in np.unique(dimensions):
+        rows = np.flatnonzero(dimensions == dimension)
+        yield rows, _unit_rows(sliding_window_view(values, dimension)[starts[rows]])
+
+
+def _list_filters(
+    code: ProductCode, centres: dict[int, Centre | None], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values, dimensions = flat_lists(batch["vector"])
-        starts, ids = offsets_of(dimensions), batch["id"].to_numpy()
-        for dimension in np.unique(dimensions):
-            alike, directions = np.flatnonzero(dimensions == dimension), code.directions(dimension)
-            for part in np.array_split(alike, math.ceil(len(alike) / 256)):
-                units = _unit_rows(values[starts[part, None] + np.arange(dimension)])
-                for number, factors in enumerate(directions, start=dimension * code.repeats):
-                    rows, filters = code.decode(units @ factors)
+        for alike, units in _by_dimension(batch["vector"]):
+            ids, dimension = batch["id"].to_numpy()[alike], units.shape[1]
+            views = _views(units, code, centres.get(dimension))
+            directions = replace(code, repeats=len(views)).directions(dimension)
+            for number, ((chosen, seen), factors) in enumerate(zip(views, directions), start=dimension << 16):
+                for first in range(0, len(chosen), 256):
+                    rows, filters = code.decode(seen[chosen[first : first + 256]] @ factors)
                     buckets = scramble(filters) + np.uint64(number)
-                    yield pa.record_batch({"id": ids[part[rows]], "bucket": buckets.view(np.int64)})
+                    yield pa.record_batch({"id": ids[chosen[first + rows]], "bucket": buckets.view(np.int64)})
+
+
+def _views(units: np.ndarray, code: ProductCode, centre: Centre | None) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each code to draw, the rows that it filters and the directions in which it sees all rows.
+
+    Two vectors near a centre can be linked at any angle around it, so those also pass the plain codes.
+    """
+    if centre is None:
+        return [(np.arange(len(units)), units)] * code.repeats
+    cosines, around = centre.least_cosines(units), _unit_rows(units - centre.point)
+    repeats = np.interp(cosines, CENTRED_COSINES, centre.repeats)
+    centred = [(np.flatnonzero(repeats > number), around) for number in range(max(centre.repeats))]
+    return [(np.flatnonzero(cosines < CENTRED_COSINES[0]), units)] * code.repeats + centred
 
 
 def _verify_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

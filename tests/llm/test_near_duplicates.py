@@ -1,10 +1,11 @@
 import random
+from fractions import Fraction
 from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from barloom.llm.candidates import stray_tiles
+from barloom.llm.candidates import gather_tiles, prefix_buckets, stray_tiles
 from barloom.llm.components import components
 from barloom.llm.embeddings import ProductCode, near_duplicate_vectors
 from barloom.llm.minhash import CirculantSigner, MinHash, Overlaps, drop_near_duplicates, near_duplicate_classes
@@ -66,9 +67,48 @@ def test_text_classes_match_brute_force_however_groups_are_tiled(spark, percent,
     assert (421, 424) in links and unordered(found) == unordered(expected)
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)], ids=str)
+def test_similar_sets_share_a_prefix_bucket(spark, threshold):
+    draw = random.Random(0)
+    sets = [{element for element in range(12) if draw.random() < (element + 2) / 14} | {99} for _ in range(300)]
+    rows = [(number, len(members), element) for number, members in enumerate(sets) for element in members]
+    buckets = [set() for _ in sets]
+    elements = spark.createDataFrame(rows, "id bigint, size bigint, element bigint")
+    for number, bucket in prefix_buckets(elements, threshold).collect():
+        buckets[number].add(bucket)
+    pairs = combinations(range(len(sets)), 2)
+    similar = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    assert similar and all(buckets[a] & buckets[b] for a, b in similar)
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each verification has shuffled into tiles."""
+    counts = []
+
+    def counting_gather(rows):
+        counts.append(rows.count())
+        return gather_tiles(rows)
+
+    for module in ("minhash", "embeddings"):
+        monkeypatch.setattr(f"barloom.llm.{module}.gather_tiles", counting_gather)
+    return counts
+
+
+def test_pages_of_one_template_are_shuffled_about_once_and_lose_no_link(spark, tile_rows):
+    def page(number, n_own):
+        return " ".join([*(f"common{k}" for k in range(210)), *(f"own{number}-{k}" for k in range(n_own))])
+
+    # The last pages are linked by nothing but the template, so they meet only in crowded buckets.
+    rows = [(number, page(number, 90 if number < 3000 else 18)) for number in range(3010)]
+    found = near_duplicate_classes(documents(spark, rows), MinHash(0.85, chunk_bytes=100_000))
+    assert unordered(found.select("doc_id", "component_id")) == unordered((n, min(n, 3000)) for n, _ in rows)
+    assert sum(tile_rows) < 1.5 * len(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 200)
-    stay = [(1, text), (5, None), (6, None), (7, "other"), (None, text)]
+    stay = [(1, text), (5, None), (6, None), (7, "other"), (None, text), (2, " another text of a dropped id")]
     table = documents(spark, [(3, edited(text, 1, 0)), (2, text), (1, text), *stay])
     assert unordered(drop_near_duplicates(table)) == unordered((*row, *CLASHING) for row in stay)
 
@@ -123,6 +163,26 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert n_links[:500].mean() >= 0.99 and not n_links[500:1000].any()
 
 
+def planted_in_a_cone(n_vectors, n_pairs):
+    """Vectors at a cosine of about 0.7 to each other, followed by partners of the first at just over 0.95."""
+    draw = np.random.default_rng(n_vectors)
+    points = unit(np.sqrt(0.7) * unit(np.ones(64)) + np.sqrt(0.3 / 64) * draw.normal(size=(n_vectors, 64)))
+    noise, firsts = draw.normal(size=(n_pairs, 64)), points[:n_pairs]
+    # Some partners lie straight towards the common direction, where the plain code takes over.
+    noise[::10] = 1
+    across = unit(noise - (noise * firsts).sum(axis=1, keepdims=True) * firsts)
+    return np.vstack([points, 0.950001 * firsts + np.sqrt(1 - 0.950001**2) * across])
+
+
+def test_vectors_with_a_common_direction_fill_few_tiles_and_keep_their_recall(spark, tile_rows):
+    points = planted_in_a_cone(4000, 300)
+    found = near_duplicate_vectors(vectors(spark, list(enumerate(points.tolist())))).toArrow().sort_by("vec_id")
+    classes = found["component_id"].to_numpy()
+    assert np.mean(classes[:300] == classes[4000:]) >= 0.95
+    assert (found["n_links"].to_numpy() < (points @ points.T >= 0.95).sum(axis=1)).all()
+    assert sum(tile_rows) < 25 * len(points)
+
+
 def test_odd_vectors(spark):
     lone = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0] * 3]
     rows = [*enumerate(lone), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [-1.0, 5.0]), (None, [1.0, 1.0])]
