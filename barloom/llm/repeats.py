@@ -63,9 +63,9 @@ def find_repeats(
     return _find(texts_of(documents), min_bytes, block_bytes, crowded_pieces)
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_bytes: int = 50, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents with the `kept_text` of `find_repeats`, without those of which nothing is left."""
-    found = _find(texts_of(documents, other_columns(documents)), min_bytes, BLOCK_BYTES, CROWDED_PIECES)
+    found = _find(texts_of(documents, other_columns(documents)), min_bytes, block_bytes, CROWDED_PIECES)
     return with_new_text(found.where("size(spans) = 0 OR kept_text != ''"), "kept_text", documents.columns)
 
 

@@ -1,9 +1,12 @@
+import math
 import random
+import re
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from barloom.llm.documents import distinct_labelled_sample, labelled_sample
 from barloom.llm.learning import sigmoid
@@ -64,6 +67,42 @@ def test_network_gradients_match_finite_differences():
         assert change == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
+def test_quality_scores_equal_a_plain_forward_pass(spark):
+    draw = np.random.default_rng(0)
+    shapes = {name: values.shape for name, values in vars(QualityNetwork.untrained(draw)).items()}
+    network = QualityNetwork(**{name: draw.normal(0, 0.2, shape) for name, shape in shapes.items()})
+
+    def plain_score(text):
+        symbols, logits = list((text or "").encode()), []
+        symbols += [256] * (128 - len(symbols))
+        for start in [*range(0, len(symbols) - 128, 123), len(symbols) - 128]:
+            windows = [network.embedding[symbols[at : at + 6]].ravel() for at in range(start, start + 123)]
+            pooled = np.max([window @ network.filters for window in windows], axis=0)
+            logits.append(np.tanh(pooled @ network.hidden + network.hidden_bias) @ network.output)
+        return 1 / (1 + math.exp(-np.mean(logits) - network.output_bias[0]))
+
+    rows = [*((size, prose(size, 200)[:size]) for size in (5, 127, 128, 129, 251, 700)), *ODD_ROWS[:6]]
+    scores = dict(documents(spark, rows).select("doc_id", network.score("text")).collect())
+    assert scores == pytest.approx({doc_id: plain_score(text) for doc_id, text in rows})
+
+
+def test_severities_equal_a_plain_sum_over_terms_and_stems(spark):
+    weights, thresholds = {("zorkle", 0): 2.0, ("blar", 4): 1.0, ("grump", 5): 3.0, ("ka", 0): -0.5}, [1.0, 2.5]
+    hashes = np.array([xxhash.xxh3_64_intdigest(term.encode(), stem) for term, stem in weights], np.uint64)
+    model = SeverityModel(hashes.view(np.int64), np.array([*weights.values()]), np.array(thresholds))
+
+    def plain_severity(text):
+        terms = re.findall(r"[^\W_]+", (text or "").lower())
+        present = {(term[: stem or None], stem) for term in terms for stem in (0, 4, 5)}
+        score = sum(weights.get(feature, 0) for feature in present)
+        return sum(1 / (1 + math.exp(threshold - score)) for threshold in thresholds)
+
+    words = [*INSULTS[1], *INSULTS[2], "blarg-zorkle", "unzorkle", "bla", "ka"]
+    rows = [*((n, " ".join(random.Random(n).choices(words, k=n % 5))) for n in range(100)), *ODD_ROWS[:9]]
+    severities = dict(documents(spark, rows).select("doc_id", model.rate("text")["severity"]).collect())
+    assert severities == pytest.approx({doc_id: plain_severity(text) for doc_id, text in rows})
+
+
 def test_quality_on_unseen_and_odd_texts(spark):
     rows = [(n, junk(n) if n % 4 == 0 else prose(n, 60)) for n in range(400)]
     marks = labels(spark, [(n, int(n % 4 > 0)) for n in range(250)] + [(1000, 0), (1006, 1)], "quality")

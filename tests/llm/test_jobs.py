@@ -3,18 +3,21 @@
 import hashlib
 import re
 import zlib
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from barloom.__main__ import main
 from barloom.llm import jobs
 from barloom.llm.__main__ import JOBS
+from barloom.llm.documents import held_out
 from barloom.workspace import materialize
-from tests.llm import test_repeats, test_secret_scan
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose, unordered
+from tests.llm import test_near_duplicates, test_repeats, test_secret_scan
+from tests.llm.corpora import ODD_ROWS, documents, edited, prose, smallest_reachable, unordered
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +58,39 @@ def test_quality_is_predicted_for_held_out_texts(spark, sample_dir):
     assert scored.where("held_out").selectExpr("avg(int(predicted = quality))").first()[0] > 0.95
 
 
+def test_toxicity_is_predicted_for_texts_whose_labels_are_withheld(spark, sample_dir, tmp_path):
+    larger = Path(sample_dir).with_name("sf0.1")
+    labels = jobs.read_table(spark, str(larger), "labels")
+    labels.where(f"NOT {held_out(folds=4)}").write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(larger / "documents.parquet")
+    scores = jobs.toxicity_scores(spark, str(tmp_path)).selectExpr("doc_id", "int(toxic) AS flagged")
+    flagged = dict(labels.where(held_out(folds=4)).join(scores, "doc_id").groupBy("toxic").avg("flagged").collect())
+    assert flagged[1] > 0.85 and flagged[0] < 0.02
+
+
+def test_text_duplicates(spark, sample_dir, rows):
+    sets = {doc_id: test_near_duplicates.shingles(text) for doc_id, text in rows}
+    alike = ((a, b) for a, b in combinations(sets, 2) if 0.8 < len(sets[a]) / len(sets[b]) < 1.25)
+    links = [(a, b) for a, b in alike if 185 * len(sets[a] & sets[b]) >= 85 * (len(sets[a]) + len(sets[b]))]
+    expected = [(n, len(sets[n]), least, n == least) for n, least in smallest_reachable(sets, links).items()]
+    assert links and unordered(jobs.text_duplicates(spark, sample_dir)) == unordered(expected)
+
+
+def test_embedding_duplicates(spark, sample_dir):
+    ids, points = zip(*jobs.read_table(spark, sample_dir, "embeddings").select("vec_id", "embedding").collect())
+    units = test_near_duplicates.unit(np.array(points))
+    expected = zip(ids, ((units @ units.T >= 0.95).sum(axis=1) - 1).tolist())
+    assert unordered(jobs.embedding_duplicates(spark, sample_dir).select("vec_id", "n_links")) == unordered(expected)
+
+
+def test_the_checksums_of_the_pieces_are_those_of_the_tokenizers_ids(spark, sample_dir, rows):
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_file("byte_bpe_50k.json"))
+    ids = {n: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4") for n, text in rows}
+    pieces = jobs.packing_plan(spark, sample_dir).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in pieces)
+
+
 def test_packing_needs_hardly_more_sequences_than_the_tokens_fill(spark, sample_dir):
     plan = jobs.packing_plan(spark, sample_dir)
     n_sequences, n_tokens = plan.selectExpr("count(DISTINCT sequence_id)", "sum(length)").first()
@@ -84,6 +120,12 @@ def test_each_stage_acts_on_its_own_cases_and_spares_the_rest(spark, sample_dir)
     assert corpus_pipeline.packing(spark, docs, sample_dir).where("piece = 0").count() == docs.count()
 
 
+def test_the_pipeline_packs_most_of_the_sample_and_no_text_twice(spark, sample_dir, rows):
+    pieces, texts = corpus_pipeline.run(spark, sample_dir).select("doc_id", "piece").collect(), dict(rows)
+    packed = [texts[doc_id] for doc_id, piece in pieces if piece == 0]
+    assert 0.7 * len(rows) < len(packed) == len(set(packed)) < 0.95 * len(rows)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         jobs.read_table(spark, sample_dir, name).where("false").write.parquet(f"{tmp_path}/{name}.parquet")
