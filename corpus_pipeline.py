@@ -2,6 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
 last return the columns that they were given. `sf_dir` holds the tables `documents` and `labels`.
+Every stage turns an empty table into an empty one, and holds a text whole in a task however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,45 @@ from barloom.workspace import materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones rates toxic. Null and empty texts stay."""
+    """Drop the documents that a model of the labelled ones rates toxic.
+
+    Each row is judged by its own text, whatever its id and however often it occurs. Null and empty
+    texts are rated like any without a telling word, and a probability of exactly one half is toxic.
+    """
     return drop_toxic(docs, severity_model(spark, sf_dir))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest document of each class that is linked by 80% of its five-word shingles."""
+    """Keep the earliest document of each class that is linked by 80% of its five-word shingles.
+
+    Null and empty texts link with nothing and stay, as do rows without an id. Of rows that share an
+    id the greatest text is judged, and each other text stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes or more that an earlier document has; a text that vanishes takes its row along."""
+    """Cut passages of 50 bytes or more that an earlier document has; a text that vanishes takes its row along.
+
+    Null, empty and short texts stay as they are. Rows that share an id take nothing from each other,
+    and rows without an id come after all others.
+    """
     return remove_repeats(docs)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark. No document is dropped."""
+    """Replace credentials by a mark. No document is dropped.
+
+    Null and empty texts stay as they are, repeated rows are each redacted, and overlapping secrets share a mark.
+    """
     return redact_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and return each piece of a document with its ids, its sequence and its place there."""
+    """Tokenize, and return each piece of a document with its ids, its sequence and its place there.
+
+    A null or empty text is one piece of the end token alone, and repeated rows are each packed.
+    """
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS).selectExpr("* EXCEPT (ids)", "ids")
 
 
