@@ -6,7 +6,6 @@ from barloom.operators.cleaning import nan_to_null
 from barloom.operators.profiling import estimate_coverage
 from barloom.sources import cache, requests
 from barloom.sources.downloads import BAR_KEY, current_bars, delivery_status
-from barloom.sources.intervals import bars_at_intervals, unserved_requests
 from barloom.sources.lines import TextFolder, TextTable
 from barloom.sources.store import BarStore
 from barloom.sources.symbol_csv import read_symbol_csv, write_symbol_csv
@@ -44,31 +43,13 @@ def serve_request_bars(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir, answers = output_folder(spark, out_dir, "served-bars"), _answers(Tables(spark, data_dir))
     _fill_cache(answers, f"{out_dir}/cache")
-    files = TextFolder.scan(spark, f"{out_dir}/cache", materialize(answers.readable_files().select("file_name"), "names"))
+    names = materialize(answers.readable_files().select("file_name"), "cached-names")
+    files = TextFolder.scan(spark, f"{out_dir}/cache", names)
     write_table(cache.refused_lines(files).hint("rebalance"), f"{out_dir}/quarantine")
     write_table(answers.outcomes().where(IS_UNSERVED), f"{out_dir}/unserved")
     return answers.valid_bars_by_request(files)
 
 
-def serve_interval_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Serve every request from the store at its own interval, with raw or dividend-adjusted prices.
-
-    The stored requests have no such options, so their ids stand in: they take turns at days, weeks
-    and months, and odd ones are adjusted. `serve_at_intervals` takes requests that bring their own.
-    """
-    tables = Tables(spark, data_dir)
-    interval = "array('1d', '1wk', '1mo')[int(pmod(request_id, 3))] AS bar_interval"
-    asked = tables.download_requests.selectExpr("*", interval, "request_id % 2 != 0 AS auto_adjust")
-    return serve_at_intervals(asked, tables.stored_bars, output_folder(spark, out_dir, "interval-bars"))
-
-
-def serve_at_intervals(asked: DataFrame, bars: DataFrame, out_dir: str) -> DataFrame:
-    """Save and return the `bars_at_intervals` of requests as `served/`. Those without bars go to `unserved/`."""
-    served = save_table(bars_at_intervals(asked, bars), f"{out_dir}/served")
-    write_table(unserved_requests(asked, served), f"{out_dir}/unserved")
-    return served
-
-
 def symbol_file_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache file of each distinct call, exposing different symbols that would share one."""
     tables = Tables(spark, data_dir)

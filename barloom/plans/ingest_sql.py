@@ -3,7 +3,7 @@
 from barloom.plain_sql import CLEAN_BAR, CURRENT_DOWNLOADS, MERGED_BARS, PRICES, STORED_BARS, clean, count_where
 from barloom.plans.cache_upkeep_sql import DATED_BARS, FILE_LINES, FULL_BARS
 
-_REQUESTS = """
+REQUESTS = """
     SELECT *, replace(replace(symbol || '_' || start_date || '_' || end_date || '.csv', '^', ''), '=', '_') AS file_name
     FROM (SELECT request_id, symbol, coalesce(start_date, DATE '2015-01-01') AS start_date,
                  coalesce(end_date, DATE '2025-11-13') AS end_date
@@ -16,49 +16,35 @@ REQUEST_OUTCOMES = f"""
            CASE status WHEN 'cached' THEN len(lines) - 1 WHEN 'fetched' THEN n_fetched ELSE 0 END AS n_rows
     FROM (SELECT *, (SELECT count(DISTINCT dt) FROM bar_downloads bar
                      WHERE bar.symbol = request.symbol AND dt >= start_date AND dt < end_date) AS n_fetched
-          FROM ({_REQUESTS}) request)
+          FROM ({REQUESTS}) request)
     LEFT JOIN ({FILE_LINES}) USING (file_name)"""
 
 CACHED_REQUEST_BARS = f"""
-    SELECT request_id, symbol, bars.* EXCLUDE (file_name) FROM ({_REQUESTS}) JOIN ({DATED_BARS}) bars USING (file_name)
+    SELECT request_id, symbol, bars.* EXCLUDE (file_name) FROM ({REQUESTS}) JOIN ({DATED_BARS}) bars USING (file_name)
     UNION ALL
     SELECT request_id, bars.* EXCLUDE (download_id, fetched_at)
-    FROM ({_REQUESTS}) ANTI JOIN cache_files USING (file_name) JOIN ({CURRENT_DOWNLOADS}) bars USING (symbol)
+    FROM ({REQUESTS}) ANTI JOIN cache_files USING (file_name) JOIN ({CURRENT_DOWNLOADS}) bars USING (symbol)
     WHERE dt >= start_date AND dt < end_date"""
 
 SERVED_BARS = f"""
     SELECT request_id, symbol, 'cached' AS status, bars.* EXCLUDE (file_name)
-    FROM ({_REQUESTS}) JOIN ({FULL_BARS}) bars USING (file_name)
+    FROM ({REQUESTS}) JOIN ({FULL_BARS}) bars USING (file_name)
     UNION ALL
     SELECT request_id, symbol, 'fetched', bars.* EXCLUDE (symbol, download_id, fetched_at)
-    FROM ({_REQUESTS}) ANTI JOIN cache_files USING (file_name) JOIN ({CURRENT_DOWNLOADS}) bars USING (symbol)
+    FROM ({REQUESTS}) ANTI JOIN cache_files USING (file_name) JOIN ({CURRENT_DOWNLOADS}) bars USING (symbol)
     WHERE dt >= start_date AND dt < end_date"""
 
 CALL_FILE_NAMES = f"""
     SELECT symbol, start_date, end_date, file_name, count(*) AS n_requests,
            count(DISTINCT symbol) OVER (PARTITION BY file_name) AS n_symbols,
            file_name IN (SELECT file_name FROM cache_files) AS is_cached
-    FROM ({_REQUESTS}) WHERE symbol IS NOT NULL GROUP BY symbol, start_date, end_date, file_name"""
+    FROM ({REQUESTS}) WHERE symbol IS NOT NULL GROUP BY symbol, start_date, end_date, file_name"""
 
 COVERED_BARS = f"""
     SELECT symbol, dt, {clean('adj_close')} AS adj_close, volume, count(*) AS n_requests
-    FROM ({STORED_BARS}) JOIN ({_REQUESTS}) USING (symbol)
+    FROM ({STORED_BARS}) JOIN ({REQUESTS}) USING (symbol)
     WHERE dt >= start_date AND dt < end_date GROUP BY ALL"""
 
-_FINITE_PRICES = ", ".join(f"CASE WHEN isfinite({price}) THEN {price} END AS {price}" for price in PRICES)
-
-INTERVAL_BARS = f"""
-    SELECT request_id, symbol, bar_interval, auto_adjust, date_trunc(unit, dt)::DATE AS period_start,
-           arg_min(open_px * factor, dt) AS open_px, max(high_px * factor) AS high_px, min(low_px * factor) AS low_px,
-           arg_max(IF(auto_adjust, adj_close, close_px), dt) AS close_px,
-           arg_max(IF(auto_adjust, NULL, adj_close), dt) AS adj_close, sum(volume)::BIGINT AS volume, count(*) AS n_days
-    FROM (SELECT *, (request_id % 3 + 3) % 3 + 1 AS choice, ['1d', '1wk', '1mo'][choice] AS bar_interval,
-                 ['day', 'week', 'month'][choice] AS unit, request_id % 2 <> 0 AS auto_adjust,
-                 IF(auto_adjust, adj_close / nullif(close_px, 0), 1) AS factor
-          FROM (SELECT symbol, dt, {_FINITE_PRICES}, volume FROM ({STORED_BARS})) JOIN ({_REQUESTS}) USING (symbol)
-          WHERE dt >= start_date AND dt < end_date)
-    GROUP BY ALL"""
-
 DELIVERY_STATUS = f"""
     SELECT symbol, n_requests, coalesce(downloads, 0) AS n_downloads, coalesce(bars, 0) AS n_rows,
            coalesce(missing, 0) AS n_missing, last_dt,

@@ -7,6 +7,7 @@ from barloom.operators.cleaning import END_OR_DEFAULT, START_OR_DEFAULT, with_ex
 from barloom.partitioning import LANE, fan_out_in_lanes
 from barloom.sources.requests import IN_RANGE, requested_bars
 from barloom.sources.tables import BAR_VALUES
+from barloom.workspace import save_table, write_table
 
 # The first day of the period that holds `dt`: the day, its week's Monday, or the first of its month or quarter.
 PERIOD_STARTS = {"1d": "dt", "1wk": "trunc(dt, 'WEEK')", "1mo": "trunc(dt, 'MONTH')", "3mo": "trunc(dt, 'QUARTER')"}
@@ -18,6 +19,13 @@ _REFUSAL = f"""
     END"""
 
 
+def serve_at_intervals(requests: DataFrame, bars: DataFrame, out_dir: str) -> DataFrame:
+    """Save the `bars_at_intervals` as `served/` and return them. The `unserved_requests` go to `unserved/`."""
+    served = save_table(bars_at_intervals(requests, bars), f"{out_dir}/served")
+    write_table(unserved_requests(requests, served), f"{out_dir}/unserved")
+    return served
+
+
 def bars_at_intervals(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """One bar for each request and period in which it covers any of the daily `bars`.
 

@@ -8,8 +8,8 @@ import pytest
 
 from barloom.operators.datasets import DatasetRecipe
 from barloom.operators.requested import build_requested_datasets
-from barloom.plans import datasets, datasets_sql, ingest
-from barloom.sources.intervals import bars_at_intervals
+from barloom.plans import datasets, datasets_sql
+from barloom.sources.intervals import bars_at_intervals, serve_at_intervals
 from barloom.sources.tables import SCHEMAS, Tables
 from tests.awkward_tables import ALL_DAYS, INF, NAN, bar, write_tables
 from tests.brute_force import assert_rows
@@ -46,7 +46,7 @@ def test_each_request_gets_its_own_interval_and_adjustment(spark, tmp_path):
         (1, "A", "3mo", False, date(2024, 1, 1), 7.0, 9.0, 5.0, 0.0, 3.0, 7, 2),
         (2, "A", "1d", False, date(2024, 2, 29), 10.0, 12.0, 8.0, 10.0, 5.0, None, 1),
     ]
-    assert_rows(ingest.serve_at_intervals(asked, bars, str(tmp_path)), served)
+    assert_rows(serve_at_intervals(asked, bars, str(tmp_path)), served)
     reasons = [(3, "A", "unknown_interval"), (4, "A", "empty_range"), (5, "a", "no_bars"), (6, None, "no_symbol")]
     assert_rows(spark.read.parquet(f"{tmp_path}/unserved"), reasons)
     joins = [step for step in executed_steps(bars_at_intervals(asked, bars), "") if step.name.endswith("Join")]
