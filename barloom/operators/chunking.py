@@ -65,14 +65,21 @@ def transform_series(df: DataFrame, timeline: Timeline, *stages: Stage, holes: s
         return df
 
 
-def split_series(df: DataFrame, timeline: Timeline, lookback: int) -> tuple[DataFrame, Timeline]:
+def split_series(
+    df: DataFrame, timeline: Timeline, lookback: int, starts_at: str | None = None
+) -> tuple[DataFrame, Timeline]:
     """Cut the long series into overlapping chunks, for callers that reduce each chunk themselves.
 
     Returns the rows and the timeline on which each chunk is a series. The rows gain `CHUNK`
     (0 at a series' start), `IS_OVERLAP` and `SERIES_ROWS` (null for a series that stays whole).
+    Given the condition `starts_at`, a long series loses the rows before the first that meets it, if any does.
     """
-    with _long_series(df, timeline) as long_series:
+    time, keys = quote(timeline.time), list(timeline.keys)
+    starts = {"_start": f"min({only_if(starts_at, time)})"} if starts_at else {}
+    with _long_series(df, timeline, **starts) as long_series:
         if long_series is not None:
+            if starts_at:
+                df = df.join(long_series, keys, "left").where(f"({time} < _start) IS NOT TRUE").drop("_start")
             return _Cuts(df, timeline, long_series, lookback).chunks(), _by_chunk(timeline)
     unsplit = f"0L AS {CHUNK}", f"false AS {IS_OVERLAP}", f"bigint(NULL) AS {SERIES_ROWS}"
     return _gather_distinct(df, _whole(timeline)).selectExpr("*", *unsplit), _by_chunk(timeline)
@@ -130,9 +137,9 @@ class _Cuts:
 
 
 @contextmanager
-def _long_series(df: DataFrame, timeline: Timeline) -> Iterator[DataFrame | None]:
-    """The keys of the series that need cutting, or None if there are none."""
-    sizes = df.groupBy(*timeline.quoted_keys).agg(*named(_rows="count(*)"))
+def _long_series(df: DataFrame, timeline: Timeline, **aggregates: str) -> Iterator[DataFrame | None]:
+    """The keys and any `aggregates` of the series that need cutting, or None if there are none."""
+    sizes = df.groupBy(*timeline.quoted_keys).agg(*named(_rows="count(*)", **aggregates))
     with cached(sizes.where(f"_rows > {timeline.chunk_rows}").drop("_rows")) as keys:
         count = keys.count()
         yield broadcast_if_small(keys, count) if count else None

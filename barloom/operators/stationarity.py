@@ -13,14 +13,12 @@ from pyspark.sql.types import StructType
 from barloom import defaults
 from barloom.arguments import Names, as_names, require_columns
 from barloom.functions.distributions import unit_root_p_value
-from barloom.functions.expressions import is_missing, named, only_if, quote
+from barloom.functions.expressions import is_missing, quote
 from barloom.functions.least_squares import factorize
 from barloom.functions.unit_root import UnitRootFit, factorize_stretch, fit_factor, fit_series, max_lag
 from barloom.operators.chunking import CHUNK, IS_OVERLAP, SERIES_ROWS, split_series
 from barloom.operators.per_series import keyed_schema, summarize_series, with_group_keys
-from barloom.partitioning import broadcast_if_small
 from barloom.timeline import Timeline
-from barloom.workspace import materialize
 
 FIT_FIELDS = "series string, statistic double, p_value double, used_lag int, n_obs bigint"
 
@@ -53,7 +51,7 @@ def dickey_fuller(
 
     def fit_columns(*series: np.ndarray) -> Iterator[dict]:
         for name, values in zip(columns, series):
-            yield _describe(name, fit_series(values[np.argmax(~np.isnan(values)) :], lags))
+            yield _describe(name, fit_series(_from_first_value(values), lags))
 
     if timeline.chunk_rows is None:
         fits = summarize_series(df, timeline, columns, fit_columns, FIT_FIELDS)
@@ -115,7 +113,9 @@ def _fit_in_chunks(df: DataFrame, timeline: Timeline, column: str, lags: int | N
     arrow_fields, arrow_factor = to_arrow_schema(fields), to_arrow_schema(factor_fields)
 
     def factorize_chunk(values: np.ndarray, is_overlap: np.ndarray, series_rows: np.ndarray) -> Iterator[dict]:
-        n_values = len(values) if np.isnan(series_rows[0]) else int(series_rows[0])
+        if is_whole := np.isnan(series_rows[0]):
+            values = _from_first_value(values)
+        n_values = len(values) if is_whole else int(series_rows[0])
         most = max(max_lag(n_values), 0) if lags is None else lags
         unused = int(is_overlap.sum()) - most - 1
         yield {
@@ -135,7 +135,8 @@ def _fit_in_chunks(df: DataFrame, timeline: Timeline, column: str, lags: int | N
         return with_group_keys(pa.Table.from_pylist([_describe(column, fit)], arrow_fields), pieces, keys)
 
     lookback = 1 + (max_lag(LONGEST_SERIES) if lags is None else lags)
-    rows, chunks = split_series(_from_first_value(df, timeline, column), timeline, lookback)
+    narrow = df.selectExpr(*map(quote, (*timeline.columns, column)))
+    rows, chunks = split_series(narrow, timeline, lookback, starts_at=f"NOT {is_missing(quote(column))}")
     return (
         summarize_series(rows, chunks, [column, IS_OVERLAP, SERIES_ROWS], factorize_chunk, FACTOR_FIELDS)
         .selectExpr("*", f"{CHUNK} DIV {CHUNKS_PER_FOLD} AS _stretch")
@@ -157,13 +158,5 @@ def _fold(pieces: pa.Table) -> dict:
     }
 
 
-def _from_first_value(df: DataFrame, timeline: Timeline, column: str) -> DataFrame:
-    """The timeline's columns and `column`, without the rows before a series' first value."""
-    rows, time = df.selectExpr(*map(quote, (*timeline.columns, column))), quote(timeline.time)
-    firsts = named(_first_row=f"min({time})", _first_value=f"min({only_if(f'NOT {is_missing(quote(column))}', time)})")
-    late = rows.groupBy(*timeline.quoted_keys).agg(*firsts).where("_first_row < _first_value")
-    late = materialize(late, "late-starts")
-    if not (count := late.count()):
-        return rows
-    marked = rows.join(broadcast_if_small(late, count), list(timeline.keys), "left")
-    return marked.where(f"({time} < _first_value) IS NOT TRUE").drop("_first_row", "_first_value")
+def _from_first_value(values: np.ndarray) -> np.ndarray:
+    return values[np.argmax(~np.isnan(values)) :]
