@@ -3,6 +3,7 @@
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.expressions import hour_start, named, text
 from barloom.operators.cleaning import priced
@@ -11,33 +12,34 @@ from barloom.operators.resampling import merge_bars, roll_up_bars
 from barloom.plans.market import BENCHMARK
 from barloom.sources.tables import BAR_VALUES, SCHEMAS, Tables
 from barloom.sources.versioned import VersionedTable
-from barloom.streaming.job import StreamJob
+from barloom.streaming.job import StreamJob, setting
 from barloom.streaming.replay import in_arrival_order, replay
 from barloom.timeline import HOURLY, INTRADAY
 from barloom.workspace import cached, output_folder
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class FeedJob(StreamJob):
     """A job that sees every bar of the feed exactly once, however late or often it is delivered.
 
-    A batch is rid of its own copies and then of the bars in `seen`, which holds the keys of all
-    earlier ones and any further `fields`. Only the times that the batch touches are read from it.
+    The keys of all bars so far are kept in Spark's state store, without a watermark. A batch looks up
+    just its own there, so its cost depends neither on the history nor on how late its bars are. Unless
+    the session names another store, that is RocksDB, which keeps the keys on disk rather than on the heap.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *fields: str):
-        super().__init__(spark, folder)
-        self.seen = self.table("seen", ", ".join(["symbol string, ts timestamp_ntz", *fields]), time="ts")
+    def batches_of(self, stream: DataFrame) -> DataFrame:
+        return self.prepare(stream).dropDuplicates(list(INTRADAY.columns))
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        with setting(self.spark, STATE_STORE, self.spark.conf.get(STATE_STORE, None) or ROCKS_DB):
+            return super().start(stream, **trigger)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        key = list(INTRADAY.columns)
-        bars = batch.dropDuplicates(key).join(self.seen.lookup(batch, before=version), key, "left_anti")
-        if bars.columns == self.seen.schema.names:
-            self.seen.commit(bars, version)
-            self.process_bars(self.seen.changes(version).select(bars.columns), version)
-        else:
-            with cached(bars):
-                self.seen.commit(bars, version)
-                self.process_bars(bars, version)
+        # The keys are saved only if the whole batch is read, even where a repeated one has nothing left to commit.
+        batch.count()
+        self.process_bars(batch, version)
 
     @abstractmethod
     def process_bars(self, bars: DataFrame, version: int) -> None:
@@ -104,7 +106,7 @@ class BenchmarkAlignment(FeedJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, benchmark: str):
-        super().__init__(spark, folder, "adj_close double")
+        super().__init__(spark, folder)
         self.is_benchmark = f"symbol = {text(benchmark)}"
         hour = "symbol string, hour_start timestamp_ntz"
         closes = f"{hour}, adj_close double, adj_close_at timestamp_ntz, n_bars bigint"

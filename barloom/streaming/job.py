@@ -20,7 +20,7 @@ class StreamJob(ABC):
 
     Batch n reads the state before version n and commits only version n. A batch that Spark runs
     again after a stop therefore sees the same state and fills in just the commits that are missing.
-    All that must be remembered lives in those tables, so no watermark limits how late a row may be.
+    Nothing is ever forgotten, so no watermark limits how late a row may be.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,13 +39,17 @@ class StreamJob(ABC):
         """The stateless steps that come before a batch is processed."""
         return stream
 
+    def batches_of(self, stream: DataFrame) -> DataFrame:
+        """The stream whose batches are processed."""
+        return self.prepare(stream)
+
     @abstractmethod
     def process(self, batch: DataFrame, version: int) -> None:
         """Commit what the batch adds or changes."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; `trigger` is passed to `DataStreamWriter.trigger`."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch)
+        writer = self.batches_of(stream).writeStream.foreachBatch(self._run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
@@ -53,20 +57,24 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""
         # By default Spark looks up each new file with a task of its own, and a backlog has many.
-        with _setting(self.spark, LISTING_TASKS, shuffle_partitions(self.spark)):
+        with setting(self.spark, LISTING_TASKS, shuffle_partitions(self.spark)):
             self.start(stream, availableNow=True).awaitTermination()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Streams switch adaptive execution off, and with it the handling of skewed joins.
-        with _setting(batch.sparkSession, ADAPTIVE, self.spark.conf.get(ADAPTIVE)), cached(batch):
+        with setting(batch.sparkSession, ADAPTIVE, self.spark.conf.get(ADAPTIVE)), cached(batch):
             self.process(batch, batch_id)
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    previous = spark.conf.get(key)
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Give the session a setting for the length of the block."""
+    previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

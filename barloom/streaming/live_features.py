@@ -29,11 +29,12 @@ class RollingFeatures(FeedJob):
     FAMILIES = (LogReturns(target="adj_close"), Lags("log_return", (1, 5)), MovingAverages("log_return", 22))
 
     def __init__(self, spark: SparkSession, folder: str, timeline: Timeline = INTRADAY):
-        super().__init__(spark, folder, "adj_close double")
+        super().__init__(spark, folder)
         self.timeline = timeline
         self.stage = overlapped_stage(self.FAMILIES)
         bar = "symbol string, ts timestamp_ntz, adj_close double"
         features = "log_return double, log_return_lag_1 double, log_return_lag_5 double, log_return_ma_22 double"
+        self.bars = self.table("bars", bar, time="ts")
         self.features = self.table("features", f"{bar}, {features}", timeline.columns, time="ts")
         self.hours = self.table("hours", "symbol string, hour_start timestamp_ntz, n_bars bigint", HOURLY.columns)
 
@@ -41,6 +42,7 @@ class RollingFeatures(FeedJob):
         return priced(stream).select(*self.BAR)
 
     def process_bars(self, bars: DataFrame, version: int) -> None:
+        self.bars.commit(bars, version)
         with cached(self.hours_in_reach(bars, version)) as hours:
             self.hours.commit(hours.where("has_new"), version)
             known = self.neighbours(hours, version).selectExpr("*", "false AS is_new")
@@ -67,7 +69,7 @@ class RollingFeatures(FeedJob):
     def neighbours(self, hours: DataFrame, version: int) -> DataFrame:
         """The bars that earlier batches brought in the given hours."""
         edges = hours.selectExpr("explode(array(hour_start, hour_start + INTERVAL 3599.999999 SECONDS)) AS ts")
-        stored = _with_hour(self.seen.lookup(edges, before=version))
+        stored = _with_hour(self.bars.lookup(edges, before=version))
         return stored.join(hours, list(HOURLY.columns), "left_semi").select(*self.BAR)
 
     def _affected_rows(self, bars: DataFrame, series: Timeline) -> DataFrame:
@@ -88,7 +90,7 @@ class VolumeSpikes(FeedJob):
     BUZZ = f"log_volume_buzz_{SPAN}"
 
     def __init__(self, spark: SparkSession, folder: str, timeline: Timeline = INTRADAY):
-        super().__init__(spark, folder, "volume bigint", "received_at timestamp_ntz")
+        super().__init__(spark, folder)
         self.timeline = timeline
         self.stage = overlapped_stage([VolumeActivity(spans=self.SPAN)])
         bar = "symbol string, ts timestamp_ntz"

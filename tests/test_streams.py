@@ -97,6 +97,17 @@ def test_a_wave_that_lands_a_day_behind_loses_nothing_and_copies_count_once(spar
     assert_rows(spikes.late_bars.read().select("symbol", "ts"), [early[:2]])
 
 
+def test_the_keys_of_the_feed_live_in_a_state_store_on_disk(spark, tmp_path):
+    bars = in_waves(spark, [("A", datetime(2024, 1, day), 1.0) for day in (1, 1, 2, 9)]).drop(WAVE)
+    bars.write.parquet(f"{tmp_path}/feed")
+    stream = spark.readStream.schema(bars.schema).parquet(f"{tmp_path}/feed")
+    query = feed.HourlyBars(spark, f"{tmp_path}/job").start(stream, availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 3 and any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.get(feed.STATE_STORE, None) is None
+
+
 def test_a_late_bar_reads_only_its_own_neighbours(spark, tmp_path):
     times = [datetime(2024, 1, 1) + timedelta(minutes=30 * step) for step in range(4000)]
     job = live_features.RollingFeatures(spark, str(tmp_path))
@@ -104,7 +115,7 @@ def test_a_late_bar_reads_only_its_own_neighbours(spark, tmp_path):
     late = in_waves(spark, [("B", datetime(2024, 2, 15, 0, 1), 2.0), ("NEW", datetime(2024, 2, 15), 2.0)])
     neighbours = job.neighbours(job.hours_in_reach(late, 1), 1)
     assert_rows(neighbours.groupBy("symbol").count(), [("B", 22 + 2 + 22)])
-    assert len(job.seen.read().inputFiles()) == 3
+    assert len(job.bars.read().inputFiles()) == 3
     assert {scan.metrics["numFiles"] for scan in executed_steps(neighbours, "Scan parquet")} == {1}
 
 
