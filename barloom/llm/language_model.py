@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.llm.arrays import dense_ranks, offsets_of, owners, ranges, scramble
 from barloom.llm.blocks import BLOCK_BYTES, Blocks, Routes, by_shard, pack, unpack
 from barloom.llm.documents import texts_of
-from barloom.llm.ngram_trie import NO_WORD, PROBABILITIES, Trie, backoff_weights, build_trie
+from barloom.llm.ngram_trie import NO_WORD, PROBABILITIES, RARE_CONTEXT, Trie, backoff_weights, build_trie
 from barloom.llm.vocabulary import Vocabulary, split_tokens, word_routes
 from barloom.llm.words import Words
 from barloom.workspace import materialize
@@ -115,7 +115,8 @@ def score_corpus(
     a null or empty text has one. Each input row, repeated or without an id, gives `doc_id`,
     `held_out`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, and two log10
     probabilities: `base_score` by word counts with 0.1 added, and `score` by the model, which falls
-    back on those. Without training texts both are 0. `block_bytes` only sizes the tasks.
+    back on those. Without training texts both are 0. `block_bytes` only sizes the tasks, but a text
+    longer than that is held whole. An empty table gives no rows.
     """
     texts = texts_of(documents, f"({held_out}) IS NOT FALSE AS held_out")
     blocks = Blocks.of(texts, block_bytes)
@@ -132,7 +133,7 @@ def _count_words(texts: DataFrame, n_shards: int, order: int, block_bytes: int)
         raise ValueError(f"the order must be at least 2, got {order}")
     vocabulary = Vocabulary.count(texts, n_shards, block_bytes)
     quarter_shard = block_bytes // BYTES_PER_TOKEN // 4 + 1
-    pairs = vocabulary.frequent_pairs(quarter_shard, MAX_SPLIT_PAIRS)
+    pairs = vocabulary.frequent_pairs(max(quarter_shard, RARE_CONTEXT), MAX_SPLIT_PAIRS)
     split_pairs = {pair: min(count // quarter_shard + 1, n_shards) for pair, count in pairs.items()}
     return vocabulary, Layout(order, n_shards, *vocabulary.totals(), split_pairs)
 

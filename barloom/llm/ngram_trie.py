@@ -5,9 +5,12 @@ lists the last words of the n-grams, grouped by their context, which is an entry
 Monotone `pointers` delimit the groups. Each group's word ids are raised by the end of the group
 before it, so that the whole level ascends as well.
 
-The smoothing is Jelinek-Mercer interpolation, whose weight grows with the count c of the context:
+The smoothing interpolates with the shorter context, which is worth m observations:
 
-    P(w | h) = c(hw) / (c(h) + m)  +  m / (c(h) + m) * P(w | h without its first word),  m = 4 c(h)^0.75
+    P(w | h) = c(hw) / (c(h) + m)  +  m / (c(h) + m) * P(w | h without its first word)
+
+As in Witten and Bell (1991), m is the number of distinct words that follow h. Those of a single word
+or a frequent context may lie in several shards, so there m is 4 c(h)^0.75 instead.
 
 An entry stores the first term as its `share` and, for its role as a context, the factor of the
 second as its `backoff`. Both follow from the counts along one path, so a trie can be one shard of
@@ -35,6 +38,9 @@ PROBABILITIES = np.append(10 ** (-np.arange(IMPOSSIBLE) / STEPS_PER_DECADE), 0.0
 
 LOOKUPS_AT_ONCE = 1 << 14
 
+# A longer context that is seen at most this often has all its continuations in one shard.
+RARE_CONTEXT = 1000
+
 
 def prior_mass(context_counts: np.ndarray) -> np.ndarray:
     """How many observations the shorter context is worth. Like a vocabulary, it grows sublinearly."""
@@ -66,14 +72,18 @@ def build_trie(columns: Sequence[np.ndarray], counts: np.ndarray, first_word_cou
         entries, firsts = dense_ranks(contexts * (words.max(initial=0) + 1) + words)
         contexts, words = contexts.take(firsts), words.take(firsts)
         own_counts = np.bincount(entries, counts.take(rows)) if depth else first_word_counts.take(rows.take(firsts))
-        totals = context_counts + prior_mass(context_counts)
+        n_continuations, mass = np.bincount(contexts, minlength=len(context_counts)), prior_mass(context_counts)
+        if depth > 1:
+            mass = np.where(context_counts <= RARE_CONTEXT, np.maximum(n_continuations, 1), mass)
+            levels[-1]["backoffs"] = quantise(mass / (context_counts + mass)).tobytes()
+        totals = context_counts + mass
         steps = np.where(changes(contexts), words, np.diff(words, prepend=0))
         levels.append(
             {
-                "pointers": _stored(offsets_of(np.bincount(contexts, minlength=len(context_counts)))),
+                "pointers": _stored(offsets_of(n_continuations)),
                 "words": _stored(offsets_of(steps)),
                 "shares": quantise(own_counts / totals.take(contexts)).tobytes() if depth else b"",
-                "backoffs": quantise(backoff_weights(own_counts)).tobytes() if 0 < depth < len(columns) - 1 else b"",
+                "backoffs": b"",
             }
         )
         contexts, context_counts = entries, own_counts

@@ -20,14 +20,14 @@ def tokens(text):
     return [b"", *(text or "").encode().lower().split(), b""]
 
 
-def brute_force(rows, order):
+def brute_force(rows, order, witten_bell=False):
     held_out = [doc_id is None or doc_id % 3 == 0 for doc_id, _ in rows]
     counts = Counter()
     for words in (tokens(text) for (_, text), is_out in zip(rows, held_out) if not is_out):
         counts.update((word,) for word in words[1:])
         counts.update(tuple(words[at : at + n]) for n in range(2, order + 1) for at in range(len(words) - n + 1))
     singles = [count for ngram, count in counts.items() if len(ngram) == 1]
-    total = sum(singles)
+    total, continuations = sum(singles), Counter(ngram[:-1] for ngram in counts)
 
     def rounded(probability):
         return probability and 10 ** (round(math.log10(probability) * 20) / 20)
@@ -40,7 +40,7 @@ def brute_force(rows, order):
             for length in range(1, min(order, at + 1)):
                 context = tuple(words[at - length : at])
                 if seen := counts[context]:
-                    mass = 4 * seen**0.75
+                    mass = continuations[context] if witten_bell or length > 1 and seen <= 1000 else 4 * seen**0.75
                     backoff = mass / (seen + mass) if length == 1 else rounded(mass / (seen + mass))
                     probability = rounded(counts[(*context, words[at])] / (seen + mass)) + backoff * probability
             score += math.log10(min(probability, 1))
@@ -88,6 +88,13 @@ def test_a_saved_model_with_split_pairs_scores_like_the_single_pass(spark, tmp_p
     assert_close(scores, [(doc_id, *rest) for doc_id, _, *rest in brute_force(ROWS, 3)])
 
 
+def test_held_out_texts_are_at_least_as_likely_as_under_plain_witten_bell(spark, sample_dir):
+    table = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    scores = score_corpus(table, IS_HELD_OUT).where("held_out").collect()
+    plain = brute_force(unordered(table.select("doc_id", "text")), 3, witten_bell=True)
+    assert sum(row.score for row in scores) >= sum(score for _, is_held_out, *_, score in plain if is_held_out)
+
+
 def test_without_documents_or_without_training(spark):
     assert score_corpus(documents(spark, [])).isEmpty()
     assert unordered(score_corpus(documents(spark, [(1, "a b")]), "true")) == [(1, True, 3, 0, 0, 0.0, 0.0)]
