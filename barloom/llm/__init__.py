@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: scoring, deduplication, redaction and packing.
+"""Preparing text corpora for language-model training: scoring, deduplication, redaction, repair and packing.
 
 Documents are rows with an integer `doc_id` and a `text`. Every operator takes a null text for an
 empty one, reads texts whole, and ignores the columns that it does not name. Nothing else in the

@@ -63,7 +63,7 @@ def stray_tiles(members: DataFrame, settled: str, chunk_weight: int) -> DataFram
 
 
 def chunk_layouts(members: DataFrame, settled: str, chunk_weight: int) -> DataFrame:
-    """Per `leader`, its group's `main` class for `stray_tiles`, and the chunks `n_main` and `n_stray` that they fill."""
+    """Per `leader`, the `main` class for `stray_tiles`, and the numbers of chunks `n_main` and `n_stray`."""
     weight = f"IF({settled} IS NULL, 0, weight)"
     return per_key(
         members.groupBy("leader", settled).agg(*named(weight="sum(weight)")),

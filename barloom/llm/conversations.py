@@ -253,7 +253,8 @@ def _frames(rows: Iterable[NamedTuple], longest_field: str, frame_bytes: int) ->
 
 
 def _fields(row_type: type) -> str:
-    return ", ".join(f"{name} {'bigint' if kind is int else 'string'}" for name, kind in row_type.__annotations__.items())
+    kinds = row_type.__annotations__
+    return ", ".join(f"{name} {'bigint' if kind is int else 'string'}" for name, kind in kinds.items())
 
 
 def _with_types(rows: DataFrame, conversations: DataFrame) -> DataFrame:

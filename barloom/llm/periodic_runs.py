@@ -9,7 +9,6 @@ Lorentz, 1984). The fragments that they find are shuffled by document and period
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -85,7 +84,7 @@ class RunRule:
 
     def octaves(self, n_words: int) -> Iterator[Octave]:
         """The octaves in which a text of this length can have a run."""
-        return map(self.octave, takewhile(lambda lowest: lowest * self.min_repeats <= n_words, (1 << k for k in count())))
+        return (self.octave(1 << power) for power in range((int(n_words) // self.min_repeats).bit_length()))
 
 
 def collapse_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:

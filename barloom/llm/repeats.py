@@ -58,7 +58,8 @@ def find_repeats(
 
     Null, empty and short texts lose nothing. Repeats within a document stay, and rows with the
     same `doc_id` take nothing from each other. Rows without an id come after all others.
-    `block_bytes` and `crowded_pieces` size the tasks and do not change the result.
+    `block_bytes` and `crowded_pieces` size the tasks and do not change the result, but a text longer
+    than a block is held whole. An empty table gives no rows.
     """
     return _find(texts_of(documents), min_bytes, block_bytes, crowded_pieces)
 

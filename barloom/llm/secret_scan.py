@@ -78,7 +78,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, index: Dat
     A span has `start` and `end` (code points from 0, end exclusive), its `rule`'s place in `rules`
     and its `kind`. Spans of different rules may overlap. Null and empty texts have none. Repeated
     rows are each scanned, and rows without an id, which no index holds, meet every rule.
-    `index` is a saved `build_index` of these documents, if there is one.
+    `index` is a saved `build_index` of these documents, if there is one. An empty table gives no
+    rows, and a task holds a text whole however long it is.
     """
     return _with_spans(texts_of(documents), rules, index).select("doc_id", "spans")
 

@@ -28,7 +28,8 @@ def fingerprints(documents: DataFrame, keys: Names = "doc_id") -> DataFrame:
     The terms are the lower-cased words, each together with the next. Every occurrence votes for the
     bits of its hash with its length as weight, since longer words say more about a text. A bit is
     set if it wins the majority, so ties, null texts and texts without words give zeros. Rows with
-    the same keys, null ones included, vote as one document.
+    the same keys, null ones included, vote as one document. An empty table gives no rows, and a task
+    holds all words of a text at a time.
     """
     aliases = {f"key_{place}": quote(key) for place, key in enumerate(as_names(keys, "keys"))}
     words = r"array_remove(split(lower(text), r'\s+'), '')"

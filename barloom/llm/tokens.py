@@ -27,6 +27,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048
     `doc_id`, its number `piece`, `start` (the document's ids before it), `length`, and its `ids` as
     little-endian unsigned 32-bit integers. A null or empty text gives the end alone. Every row is
     tokenized, also a repeated one or one without an id. Executors need not see the tokenizer's file.
+    An empty table gives no rows, and a task holds a text whole however long it is.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, got {capacity}")

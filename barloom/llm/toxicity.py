@@ -83,7 +83,8 @@ class SeverityModel:
     def rate(self, text: Column | str) -> Column:
         """A struct of `severity` (the expected grade), `p_toxic` (of any grade above 0) and the median `grade`.
 
-        Null and empty texts have no features and are rated like any text without telling ones.
+        Null and empty texts have no features and are rated like any text without telling ones. A task
+        holds a text whole however long it is.
         """
 
         @F.arrow_udf("severity double, p_toxic double, grade int")

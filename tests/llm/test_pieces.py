@@ -45,7 +45,8 @@ def test_runs_of_pieces_from_the_whole_vocabulary(model, library):
 def test_stretches_of_a_long_word_join_up(path, library, monkeypatch):
     monkeypatch.setattr("barloom.llm.pieces.STRETCH_BYTES", 37)
     draw = random.Random(0)
-    texts = ["".join(draw.choices(letters, k=150)) for letters in ("-=", "aeinst", "оеанит", " ")] + ["é" * 99 + "😀"]
+    texts = ["".join(draw.choices(letters, k=150)) for letters in ("-=", "aeinst", "оеанит", " ")]
+    texts.append("é" * 99 + "😀")
     assert PieceModel(Path(path).read_bytes()).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
