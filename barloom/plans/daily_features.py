@@ -51,7 +51,7 @@ def export_audited_volume_features(spark: SparkSession, data_dir: str, out_dir:
     folder = f"{output_folder(spark, out_dir, 'audited-features')}/features"
     audits = write_audited(Tables(spark, data_dir).daily_bars, DAILY, prices, features, folder)
     counts = ", ".join(f"{name} bigint" for name in ("n_rows", "n_missing", "n_zero", "n_infinite", "n_negative"))
-    rows = [(*audit[:-1], *(audit.first_bad or (None, None))) for audit in audits]
+    rows = [(*audit[:-1], *(audit.first_bad or (None, None))) for audit in audits if audit.n_rows]
     return spark.createDataFrame(rows, f"price string, {counts}, first_bad_dt date, first_bad_symbol string")
 
 

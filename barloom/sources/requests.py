@@ -136,8 +136,8 @@ class Answers:
         A file that is there already is not written again. Where fetched symbols share a name, the
         first request's wins.
         """
-        first = named(symbol="min_by(symbol, struct(first_request, symbol))")
-        suppliers = self.fetched.select("file_name", "symbol", "first_request").distinct().groupBy("file_name").agg(*first)
+        calls = self.fetched.select("file_name", "symbol", "first_request").distinct()
+        suppliers = calls.groupBy("file_name").agg(*named(symbol="min_by(symbol, struct(first_request, symbol))"))
         contents = self.fetched.join(suppliers, suppliers.columns, "left_semi").select("file_name", "dt", *BAR_VALUES)
         write_dated_csv(contents, folder, replace=False)
 

@@ -96,7 +96,7 @@ def test_features_that_build_on_carried_statistics(spark, chunk_rows):
 def test_blocks_give_what_frames_give(spark, timeline):
     values = np.random.default_rng(2).normal(size=400).tolist()
     values[50], values[120], values[200], values[300:360] = None, math.inf, 1e18, [98765432.1] * 60
-    aggregates = [Rolling(function, "price", rows) for function in ("sum", "stddev_samp") for rows in (1, 2, 7, 40, 500)]
+    aggregates = [Rolling(kind, "price", rows) for kind in ("sum", "stddev_samp") for rows in (1, 2, 7, 40, 500)]
     frames = [f"{each.expression(timeline)} AS frame{each.name}" for each in aggregates if not each.is_long]
     found = add_by_blocks(ticks(spark, values), timeline, aggregates).selectExpr("*", *frames).toArrow().sort_by("ts")
     for each in aggregates:
