@@ -104,6 +104,8 @@ class CirculantSigner:
         """
         places = self._places(elements)
         self.occupants[places], minima = elements >> np.uint64(32), self._minima(places)
+        if not len(elements):
+            return minima.astype(np.uint64)
         winners = self.occupants.take(self.place_of[minima] - np.arange(len(minima)), mode="wrap")
         return winners.astype(np.uint64) << np.uint64(32) | minima
 

@@ -50,6 +50,16 @@ def test_signatures_are_circular_shifts_and_estimate_the_similarity():
     assert np.mean(signer.sign(left) == signer.sign(right)) == pytest.approx(0.5, abs=0.07)
 
 
+def test_fine_signatures_agree_only_where_the_same_element_wins():
+    signer = CirculantSigner(coordinates=400, universe=1 << 10, seed=1)
+    left, right, shared = np.sort(np.random.default_rng(0).integers(2**64, size=(3, 500), dtype=np.uint64))
+    assert np.mean(signer.sign(left) == signer.sign(right)) > 0.1
+    assert not any(signer.sign_finely(left) == signer.sign_finely(right))
+    agree = signer.sign_finely(np.union1d(left, shared)) == signer.sign_finely(np.union1d(right, shared))
+    assert agree.mean() == pytest.approx(1 / 3, abs=0.09)
+    assert signer.sign_finely(left[:0]).shape == (400,)
+
+
 @pytest.mark.parametrize("percent, chunk_bytes", [(85, 1 << 22), (85, 30_000), (80, 60_000)])
 def test_text_classes_match_brute_force_however_groups_are_tiled(spark, percent, chunk_bytes):
     rows = [(n, edited(prose(0, 150), n % 6, n)) for n in range(150, 0, -1)]
