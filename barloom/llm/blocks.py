@@ -1,28 +1,30 @@
 """Documents in blocks, for operators that look up something corpus-wide for every word or byte.
 
 A row per word would make such a join many times larger than the corpus. Instead a block reduces
-its keys to the distinct ones and emits one row per shard of the key space, with the keys as a
-compressed array. The shard answers each row with an array in the same order. However frequent a
-key is, its shard sees it once per block.
+its keys to the distinct ones and sends each shard of the key space one message, with the keys as
+an array. The shard answers each message with another. However frequent a key is, its shard sees
+it once per block. The module `routing` carries the messages.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from barloom.llm.arrays import offsets_of, run_bounds, stable_order
-from barloom.llm.batches import MEGABYTE, flat_bytes, text_slices
+from barloom.functions.expressions import named
+from barloom.llm.batches import MEGABYTE, text_slices
+from barloom.llm.routing import MAX_FAN_OUT, Leg, in_groups, opened, parcel_schema
+from barloom.workspace import materialize
 
 BLOCK_BYTES = 6 * MEGABYTE
 # What a row weighs without its text, so that empty documents fill blocks too.
 ROW_BYTES = 32
 
+Step = Callable[..., pa.Table]
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -33,71 +35,62 @@ class Blocks:
 
     @classmethod
     def of(cls, documents: DataFrame, block_bytes: int) -> "Blocks":
-        """Deal rows with a non-null `text` by their content, so that a retried task deals them alike."""
-        total = documents.selectExpr(f"sum(octet_length(text) + {ROW_BYTES}L)").first()[0] or 0
+        """Deal rows with a non-null `text` by their content, so that a retried task deals them alike.
+
+        If the copies of one row would overfill a block, all rows are numbered instead, and written to
+        the shared folder so that the numbers last.
+        """
+        keyed, size = documents.selectExpr("*", "xxhash64(doc_id, text) AS key"), f"octet_length(text) + {ROW_BYTES}L"
+        copies = keyed.groupBy("key").agg(*named(together=f"sum({size})", alone=f"max({size})"))
+        total, surplus = copies.selectExpr("coalesce(sum(together), 0)", "coalesce(max(together - alone), 0)").first()
+        if surplus > block_bytes // 2:
+            numbered = documents.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS key")
+            keyed = materialize(numbered, "numbered-documents")
         count = total // block_bytes + 1
-        dealt = documents.selectExpr(
-            "* EXCEPT (text)", "binary(text) AS text", f"int(pmod(xxhash64(doc_id, text), {count})) AS block"
-        )
+        dealt = keyed.selectExpr("* EXCEPT (text, key)", "binary(text) AS text", f"int(pmod(key, {count})) AS block")
         return cls(dealt.mapInArrow(_compress_texts, dealt.schema).repartition(count, "block"), count)
 
-    def map(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Apply `function` to the rows of each block."""
-        return self.rows.groupBy("block").applyInArrow(lambda rows: function(_restore(rows)), schema)
-
-    def map_with(
-        self, answers: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
-    ) -> DataFrame:
-        """Apply `function` to the rows of each block and to its `answers`, which come in the order of `shard`."""
-        both = self.rows.groupBy("block").cogroup(answers.repartition(self.count, "block").groupBy("block"))
-        return both.applyInArrow(lambda rows, own: function(_restore(rows), own.sort_by("shard")), schema)
-
 
-class Routes:
-    """Which shard each of a block's keys goes to."""
+class Exchange:
+    """The steps of a dialogue between blocks and `n_shards` shards.
 
-    def __init__(self, shards: np.ndarray):
-        self.order = stable_order(shards)
-        in_order = shards.take(self.order)
-        self.bounds = run_bounds(in_order)
-        self.shards = in_order[self.bounds[:-1]].astype(np.int32)
+    A step's function takes and returns Arrow tables. Where it returns messages, `columns` names their arrays.
+    """
 
-    def requests(self, block: pa.Table | pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.Table:
-        """One row per shard, with `block`, `shard` and its part of each column. Strings go end to end."""
-        packed = {name: self._pack(values.take(self.order)) for name, values in columns.items()}
-        return pa.table({"block": pa.repeat(block["block"][0], len(self.shards)), "shard": self.shards, **packed})
+    def __init__(self, blocks: Blocks, n_shards: int, max_fan_out: int = MAX_FAN_OUT):
+        self.blocks, self.n_shards = blocks, n_shards
+        self.outward = Leg("block", blocks.count, "shard", n_shards, max_fan_out)
+        self.homeward = Leg("shard", n_shards, "block", blocks.count, max_fan_out)
 
-    def answers(self, column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-        """The shards' answers, in the order of the keys."""
-        values = np.empty(len(self.order), dtype)
-        values[self.order] = unpack(column, dtype)[0]
-        return values
+    def ask(self, function: Step, columns: Sequence[str]) -> DataFrame:
+        """The requests that `function` makes of the rows of each block."""
+        seal, blocks = self.outward.seal, self.blocks.rows.groupBy("block")
+        return blocks.applyInArrow(lambda rows: seal(function(_restore(rows))), parcel_schema(columns))
 
-    def _pack(self, in_order: np.ndarray | pa.Array) -> pa.Array:
-        if isinstance(in_order, np.ndarray):
-            return pack(in_order, self.bounds)
-        data, offsets = flat_bytes(in_order)
-        return pack(data, offsets[self.bounds])
+    def ask_again(self, answers: DataFrame, function: Step, columns: Sequence[str]) -> DataFrame:
+        """The requests that `function` makes of the rows of each block and its earlier `answers`."""
+        seal = self.outward.seal
+        return self.at_blocks(answers, lambda rows, own: seal(function(rows, own)), parcel_schema(columns))
 
+    def answer(self, requests: DataFrame, function: Step, columns: Sequence[str]) -> DataFrame:
+        """The answers that `function` gives to the `requests` of each shard."""
+        seal = self.homeward.seal
+        return self.at_shards(requests, lambda own: seal(function(own)), parcel_schema(columns))
 
-def by_shard(rows: DataFrame, n_shards: int) -> GroupedData:
-    """Group by `shard`, in as many tasks as there are shards: the rows are small for the work they bring."""
-    return rows.repartition(n_shards, "shard").groupBy("shard")
+    def answer_from(self, table: DataFrame, requests: DataFrame, function: Step, columns: Sequence[str]) -> DataFrame:
+        """Like `answer`, but `function` also gets the rows of `table` that have its `shard`."""
+        seal = self.homeward.seal
+        both = self.outward.deliver(requests).cogroup(in_groups(table, "shard", self.n_shards))
+        return both.applyInArrow(lambda own, rows: seal(function(opened(own), rows)), parcel_schema(columns))
 
+    def at_shards(self, requests: DataFrame, function: Step, schema: str) -> DataFrame:
+        """Apply `function` to the `requests` of each shard."""
+        return self.outward.deliver(requests).applyInArrow(lambda own: function(opened(own)), schema)
 
-def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Each part of an array as a binary value. Bytes of equal significance lie together and compress well."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return pa.array([compress(planes[:, first:end].copy()) for first, end in pairwise(bounds)], pa.binary())
-
-
-def unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of `pack`. Null values are skipped."""
-    decompress, width = zstandard.ZstdDecompressor().decompress, np.dtype(dtype).itemsize
-    parts = [np.frombuffer(decompress(part), np.uint8).reshape(width, -1) for part in column.drop_null().to_pylist()]
-    planes = np.concatenate([np.empty((width, 0), np.uint8), *parts], axis=1)
-    return np.stack(list(planes), axis=1).view(dtype).ravel(), offsets_of([part.shape[1] for part in parts])
+    def at_blocks(self, answers: DataFrame, function: Step, schema: StructType | str) -> DataFrame:
+        """Apply `function` to the rows of each block and to its `answers`, which come in the order of `shard`."""
+        both = self.blocks.rows.groupBy("block").cogroup(self.homeward.deliver(answers))
+        return both.applyInArrow(lambda rows, own: function(_restore(rows), opened(own).sort_by("shard")), schema)
 
 
 def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.llm.arrays import dense_ranks, offsets_of, owners, ranges, scramble
-from barloom.llm.blocks import BLOCK_BYTES, Blocks, Routes, by_shard, pack, unpack
+from barloom.llm.blocks import BLOCK_BYTES, Blocks, Exchange
 from barloom.llm.documents import texts_of
 from barloom.llm.ngram_trie import NO_WORD, PROBABILITIES, RARE_CONTEXT, Trie, backoff_weights, build_trie
+from barloom.llm.routing import MAX_FAN_OUT, Routes, replies, unpack
 from barloom.llm.vocabulary import Vocabulary, split_tokens, word_routes
 from barloom.llm.words import Words
 from barloom.workspace import materialize
@@ -26,7 +27,6 @@ ADDED_COUNT = 0.1
 BYTES_PER_TOKEN = 6
 MAX_SPLIT_PAIRS = 8192
 
-ANSWERS = "block int, shard int, codes binary"
 SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -67,28 +67,34 @@ class LanguageModel:
     tries: DataFrame
 
     @classmethod
-    def train(cls, documents: DataFrame, order: int = 3, *, block_bytes: int = BLOCK_BYTES) -> "LanguageModel":
+    def train(
+        cls, documents: DataFrame, order: int = 3, *, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT
+    ) -> "LanguageModel":
         """Count all n-grams of all documents. Repeated rows count as often as they occur."""
         texts = texts_of(documents, "false AS held_out")
         blocks = Blocks.of(texts, block_bytes)
-        vocabulary, layout = _count_words(texts, blocks.count, order, block_bytes)
-        tries = by_shard(_list_ngrams(layout, blocks, vocabulary.look_up(blocks)), layout.n_shards).applyInArrow(
+        exchange = Exchange(blocks, blocks.count, max_fan_out)
+        vocabulary, layout = _count_words(texts, exchange, order, block_bytes)
+        tries = exchange.at_shards(
+            _list_ngrams(layout, exchange, vocabulary.look_up(exchange)),
             lambda requests: pa.table({"shard": requests["shard"][:1], "image": [_build(layout, requests)]}),
             "shard int, image binary",
         )
         return cls(layout, vocabulary, materialize(tries, "tries"))
 
-    def score(self, documents: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def score(
+        self, documents: DataFrame, *, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT
+    ) -> DataFrame:
         """The columns of `score_corpus` for any documents, all of which count as `held_out`."""
         layout, blocks = self.layout, Blocks.of(texts_of(documents, "true AS held_out"), block_bytes)
 
         def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
             return _answer(layout, requests, stored["image"][0].as_py() if len(stored) else _build(layout, requests))
 
-        words = self.vocabulary.look_up(blocks)
-        asked = by_shard(_list_ngrams(layout, blocks, words), layout.n_shards)
-        answers = asked.cogroup(by_shard(self.tries, layout.n_shards)).applyInArrow(answer, ANSWERS)
-        return _sum_scores(layout, blocks, words, answers)
+        exchange = Exchange(blocks, layout.n_shards, max_fan_out)
+        words = self.vocabulary.look_up(exchange)
+        answers = exchange.answer_from(self.tries, _list_ngrams(layout, exchange, words), answer, ["codes"])
+        return _sum_scores(layout, exchange, words, answers)
 
     def save(self, folder: str) -> None:
         """Write the model to a folder that does not hold one yet."""
@@ -104,7 +110,12 @@ class LanguageModel:
 
 
 def score_corpus(
-    documents: DataFrame, held_out: str = "false", order: int = 3, *, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    held_out: str = "false",
+    order: int = 3,
+    *,
+    block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Score all documents by a model of those for which the SQL condition `held_out` is false.
 
@@ -116,22 +127,23 @@ def score_corpus(
     `held_out`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, and two log10
     probabilities: `base_score` by word counts with 0.1 added, and `score` by the model, which falls
     back on those. Without training texts both are 0. `block_bytes` only sizes the tasks, but a text
-    longer than that is held whole. An empty table gives no rows.
+    longer than that is held whole. More than `max_fan_out` blocks reach their shards through relays,
+    with the same result. An empty table gives no rows.
     """
     texts = texts_of(documents, f"({held_out}) IS NOT FALSE AS held_out")
     blocks = Blocks.of(texts, block_bytes)
-    vocabulary, layout = _count_words(texts.where("NOT held_out"), blocks.count, order, block_bytes)
-    words = vocabulary.look_up(blocks)
-    answers = by_shard(_list_ngrams(layout, blocks, words), layout.n_shards).applyInArrow(
-        lambda requests: _answer(layout, requests, _build(layout, requests)), ANSWERS
-    )
-    return _sum_scores(layout, blocks, words, answers)
+    exchange = Exchange(blocks, blocks.count, max_fan_out)
+    vocabulary, layout = _count_words(texts.where("NOT held_out"), exchange, order, block_bytes)
+    words = vocabulary.look_up(exchange)
+    asked = _list_ngrams(layout, exchange, words)
+    answers = exchange.answer(asked, lambda requests: _answer(layout, requests, _build(layout, requests)), ["codes"])
+    return _sum_scores(layout, exchange, words, answers)
 
 
-def _count_words(texts: DataFrame, n_shards: int, order: int, block_bytes: int) -> tuple[Vocabulary, Layout]:
+def _count_words(texts: DataFrame, exchange: Exchange, order: int, block_bytes: int) -> tuple[Vocabulary, Layout]:
     if order < 2:
         raise ValueError(f"the order must be at least 2, got {order}")
-    vocabulary = Vocabulary.count(texts, n_shards, block_bytes)
+    vocabulary, n_shards = Vocabulary.count(texts, exchange, block_bytes), exchange.n_shards
     quarter_shard = block_bytes // BYTES_PER_TOKEN // 4 + 1
     pairs = vocabulary.frequent_pairs(max(quarter_shard, RARE_CONTEXT), MAX_SPLIT_PAIRS)
     split_pairs = {pair: min(count // quarter_shard + 1, n_shards) for pair, count in pairs.items()}
@@ -197,7 +209,7 @@ def _split_pairs(
     return codes, np.append(counts, elsewhere[added]), np.append(lanes, ranges(0, widths)[added])
 
 
-def _list_ngrams(layout: Layout, blocks: Blocks, words: DataFrame) -> DataFrame:
+def _list_ngrams(layout: Layout, exchange: Exchange, words: DataFrame) -> DataFrame:
     def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
         ngrams = _Ngrams(layout, block, answers)
         return ngrams.routes.requests(
@@ -207,8 +219,7 @@ def _list_ngrams(layout: Layout, blocks: Blocks, words: DataFrame) -> DataFrame:
             **dict(zip(layout.word_columns, ngrams.columns)),
         )
 
-    packed = ", ".join(f"{name} binary" for name in ("counts", "first_word_counts", *layout.word_columns))
-    return blocks.map_with(words, ask, f"block int, shard int, {packed}")
+    return exchange.ask_again(words, ask, ["counts", "first_word_counts", *layout.word_columns])
 
 
 def _build(layout: Layout, requests: pa.Table) -> bytes:
@@ -221,10 +232,10 @@ def _answer(layout: Layout, requests: pa.Table, image: bytes) -> pa.Table:
     columns, bounds = zip(*(unpack(requests[name], layout.id_type) for name in layout.word_columns))
     shares, backoffs = Trie.from_image(image).look_up(columns)
     codes = np.column_stack([*shares[1:], *backoffs[1:-1]]).view(layout.codes_type).ravel()
-    return requests.select(["block", "shard"]).append_column("codes", pack(codes, bounds[0]))
+    return replies(requests, bounds[0], codes=codes)
 
 
-def _sum_scores(layout: Layout, blocks: Blocks, words: DataFrame, ngram_answers: DataFrame) -> DataFrame:
+def _sum_scores(layout: Layout, exchange: Exchange, words: DataFrame, ngram_answers: DataFrame) -> DataFrame:
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         ngrams = _Ngrams(layout, block, answers)
         counts, lengths = ngrams.token_counts, ngrams.tokens.lengths
@@ -250,4 +261,4 @@ def _sum_scores(layout: Layout, blocks: Blocks, words: DataFrame, ngram_answers:
             }
         )
 
-    return blocks.map_with(words.unionByName(ngram_answers, allowMissingColumns=True), score, SCORES)
+    return exchange.at_blocks(words.unionByName(ngram_answers, allowMissingColumns=True), score, SCORES)

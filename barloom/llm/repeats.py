@@ -32,8 +32,9 @@ from barloom.llm.arrays import (
     unaligned_words,
 )
 from barloom.llm.batches import MEGABYTE, byte_strings, flat_bytes, lists, substrings
-from barloom.llm.blocks import BLOCK_BYTES, Blocks, Routes, by_shard, pack, unpack
+from barloom.llm.blocks import BLOCK_BYTES, Blocks, Exchange
 from barloom.llm.documents import other_columns, texts_of, with_new_text
+from barloom.llm.routing import MAX_FAN_OUT, Routes, pack, replies, unpack
 from barloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 ARRAY_BYTES = 4 * MEGABYTE
@@ -45,10 +46,17 @@ RESULT_FIELDS = "n_bytes bigint, spans array<struct<start: bigint, end: bigint>>
 
 # `size` windows from `start` on, which equal those from `source` on in the same block.
 COPY = np.dtype([("start", np.uint32), ("source", np.uint32), ("size", np.uint8)])
+# A block's notes on its copies travel to a shard and back, and are then applied in this order.
+COPY_NOTES = ("window_copies", "piece_copies")
 
 
 def find_repeats(
-    documents: DataFrame, min_bytes: int = 50, *, block_bytes: int = BLOCK_BYTES, crowded_pieces: int = CROWDED_PIECES
+    documents: DataFrame,
+    min_bytes: int = 50,
+    *,
+    block_bytes: int = BLOCK_BYTES,
+    crowded_pieces: int = CROWDED_PIECES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Remove every byte covered by `min_bytes` bytes that a document with a smaller `doc_id` has too.
 
@@ -59,36 +67,29 @@ def find_repeats(
     Null, empty and short texts lose nothing. Repeats within a document stay, and rows with the
     same `doc_id` take nothing from each other. Rows without an id come after all others.
     `block_bytes` and `crowded_pieces` size the tasks and do not change the result, but a text longer
-    than a block is held whole. An empty table gives no rows.
+    than a block is held whole. More than `max_fan_out` blocks reach their shards through relays.
+    An empty table gives no rows.
     """
-    return _find(texts_of(documents), min_bytes, block_bytes, crowded_pieces)
+    return _find(texts_of(documents), min_bytes, block_bytes, crowded_pieces, max_fan_out)
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 50, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents with the `kept_text` of `find_repeats`, without those of which nothing is left."""
-    found = _find(texts_of(documents, other_columns(documents)), min_bytes, block_bytes, CROWDED_PIECES)
+    found = _find(texts_of(documents, other_columns(documents)), min_bytes, block_bytes, CROWDED_PIECES, MAX_FAN_OUT)
     return with_new_text(found.where("size(spans) = 0 OR kept_text != ''"), "kept_text", documents.columns)
 
 
-def _find(texts: DataFrame, min_bytes: int, block_bytes: int, crowded_pieces: int) -> DataFrame:
+def _find(texts: DataFrame, min_bytes: int, block_bytes: int, crowded_pieces: int, max_fan_out: int) -> DataFrame:
     if min_bytes < 8:
         raise ValueError(f"min_bytes must be at least 8, got {min_bytes}")
     blocks = Blocks.of(texts, block_bytes)
-    search, address = _Search(min_bytes, blocks.count, crowded_pieces), "block int, shard int"
-    anchors = blocks.map(search.list_anchors, f"{address}, tags binary, counts binary")
-    grades = by_shard(anchors, blocks.count).applyInArrow(
-        lambda requests: search.grade_anchors(requests), f"{address}, grades binary"
-    )
-    pieces = blocks.map_with(
-        grades,
-        search.send_pieces,
-        f"{address}, tags binary, ids binary, starts binary, sizes binary, text binary, copies array<binary>",
-    )
-    repeats = by_shard(pieces, blocks.count).applyInArrow(
-        lambda requests: search.judge_pieces(requests), f"{address}, copies array<binary>, starts binary, sizes binary"
-    )
-    fields = [*texts.drop("text").schema, *StructType.fromDDL(RESULT_FIELDS)]
-    return blocks.map_with(repeats, search.cut_texts, StructType(fields))
+    search, exchange = _Search(min_bytes, blocks.count, crowded_pieces), Exchange(blocks, blocks.count, max_fan_out)
+    anchors = exchange.ask(search.list_anchors, ["tags", "counts"])
+    grades = exchange.answer(anchors, search.grade_anchors, ["grades"])
+    pieces = exchange.ask_again(grades, search.send_pieces, ["tags", "ids", "starts", "sizes", "text", *COPY_NOTES])
+    repeats = exchange.answer(pieces, search.judge_pieces, ["starts", "sizes", *COPY_NOTES])
+    fields = [*blocks.rows.drop("text", "block").schema, *StructType.fromDDL(RESULT_FIELDS)]
+    return exchange.at_blocks(repeats, search.cut_texts, StructType(fields))
 
 
 class _Text:
@@ -125,11 +126,10 @@ class _Search:
         anchors, _ = dense_ranks(tags)
         n_pieces = np.bincount(anchors, unpack(requests["counts"], np.uint32)[0])
         grades = np.select([n_pieces > self.crowded_pieces, np.bincount(anchors) > 1], [CROWDED, SHARED], UNIQUE)
-        answers = pack(grades.astype(np.uint8).take(anchors), bounds)
-        return requests.select(["block", "shard"]).append_column("grades", answers)
+        return replies(requests, bounds, grades=grades.astype(np.uint8).take(anchors))
 
     def send_pieces(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """A block's distinct pieces that may be repeats. The first row notes where their `copies` are."""
+        """A block's distinct pieces that may be repeats. The first message notes where their copies are."""
         text = _Text(block)
         starts, sizes, keys, is_crowded = self._suspect_pieces(text, answers)
         firsts, piece_copies = self._distinct(text, starts, sizes)
@@ -149,8 +149,9 @@ class _Search:
             sizes=sizes.astype(np.uint8),
             text=substrings(text.data, starts, sizes + self.window - 1),
         )
-        copies = pack(np.append(window_copies, piece_copies), offsets_of([len(window_copies), len(piece_copies)]))
-        return requests.append_column("copies", lists(copies, len(copies) * (np.arange(len(requests)) == 0)))
+        for name, copies in zip(COPY_NOTES, (window_copies, piece_copies)):
+            requests = requests.append_column(name, pack(copies, len(copies) * (np.arange(len(requests) + 1) > 0)))
+        return requests
 
     def judge_pieces(self, requests: pa.Table) -> pa.Table:
         """The runs of windows in a shard's pieces that an earlier document has."""
@@ -172,9 +173,10 @@ class _Search:
         piece = np.searchsorted(offsets, firsts, side="right") - 1
         starts = unpack(requests["starts"], np.uint32)[0][piece] + firsts - offsets[piece]
         bounds = np.searchsorted(piece, bounds)
-        answers = requests.select(["block", "shard", "copies"])
-        answers = answers.append_column("starts", pack(starts.astype(np.uint32), bounds))
-        return answers.append_column("sizes", pack((ends - firsts).astype(np.uint8), bounds))
+        answers = replies(requests, bounds, starts=starts.astype(np.uint32), sizes=(ends - firsts).astype(np.uint8))
+        for name in COPY_NOTES:
+            answers = answers.append_column(name, requests[name])
+        return answers
 
     def cut_texts(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The result rows of a block."""
@@ -253,8 +255,7 @@ class _Search:
         """Whether a repeated window starts at each byte: the shards' verdicts, passed on to the copies."""
         is_repeat = np.zeros(len(text.data), bool)
         is_repeat[ranges(unpack(answers["starts"], np.uint32)[0], unpack(answers["sizes"], np.uint8)[0])] = True
-        all_copies, bounds = unpack(answers["copies"].combine_chunks().flatten(), COPY)
-        for copies in np.split(all_copies, bounds[1:-1]):
+        for copies, _ in (unpack(answers[name], COPY) for name in COPY_NOTES):
             is_later = np.repeat(text.id_at(copies["start"]) > text.id_at(copies["source"]), copies["size"])
             inherited = is_repeat[ranges(copies["source"], copies["size"])]
             is_repeat[ranges(copies["start"], copies["size"])] = is_later | inherited

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 
 from barloom.llm.arrays import offsets_of
 from barloom.llm.batches import byte_strings, text_slices
-from barloom.llm.blocks import Blocks, Routes, by_shard, pack, unpack
+from barloom.llm.blocks import Exchange
+from barloom.llm.routing import Leg, Routes, parcel_schema, replies, unpack
 from barloom.llm.words import Words, hash_strings, split_words
 from barloom.workspace import materialize
 
-REQUESTS = "block int, shard int, words binary, lengths binary"
+ASKED = ("words", "lengths")
 # A pair of words is counted in a stretch of text if it makes up at least this share of it.
 FREQUENT_SHARE = 1 / 8192
 
@@ -43,13 +44,14 @@ class Vocabulary:
     n_shards: int
 
     @classmethod
-    def count(cls, texts: DataFrame, n_shards: int, slice_bytes: int) -> "Vocabulary":
-        """Count every token of every `text`."""
-        counted = texts.selectExpr("0 AS block", "text").mapInArrow(
-            partial(_count_slices, n_shards, slice_bytes), f"{REQUESTS}, counts binary"
+    def count(cls, texts: DataFrame, exchange: Exchange, slice_bytes: int) -> "Vocabulary":
+        """Count every token of every `text`. No answers are due, so the texts are counted where they lie."""
+        n_shards = exchange.n_shards
+        counted = texts.selectExpr("spark_partition_id() AS block", "text").mapInArrow(
+            partial(_count_slices, exchange.outward, slice_bytes), parcel_schema([*ASKED, "counts"])
         )
-        table = by_shard(counted, n_shards).applyInArrow(
-            lambda requests: _add_up(requests, n_shards), "shard int, word string, id bigint, count bigint"
+        table = exchange.at_shards(
+            counted, lambda requests: _add_up(requests, n_shards), "shard int, word string, id bigint, count bigint"
         )
         return cls(materialize(table, "vocabulary"), n_shards)
 
@@ -63,12 +65,11 @@ class Vocabulary:
         pairs = self.table.where(f"contains(word, ' ') AND count > {more_than}").select("word", "count")
         return dict(pairs.orderBy(["count", "word"], ascending=False).take(at_most))
 
-    def look_up(self, blocks: Blocks) -> DataFrame:
+    def look_up(self, exchange: Exchange) -> DataFrame:
         """The `ids` and `counts` of each block's distinct tokens, by `word_routes`. Unknown ones get zeros."""
         n_shards = self.n_shards
-        asked = blocks.map(lambda block: _ask(block, split_tokens(block["text"].chunk(0)).distinct, n_shards), REQUESTS)
-        both = by_shard(asked, n_shards).cogroup(by_shard(self.table, n_shards))
-        return both.applyInArrow(_answer, "block int, shard int, ids binary, counts binary")
+        asked = exchange.ask(lambda block: _ask(block, split_tokens(block["text"].chunk(0)).distinct, n_shards), ASKED)
+        return exchange.answer_from(self.table, asked, _answer, ["ids", "counts"])
 
 
 def _ask(block: pa.Table | pa.RecordBatch, words: pa.Array, n_shards: int, **others: np.ndarray) -> pa.Table:
@@ -81,14 +82,14 @@ def _asked_words(requests: pa.Table) -> tuple[pa.Array, np.ndarray]:
     return byte_strings(unpack(requests["words"], np.uint8)[0], offsets_of(lengths)).view(pa.string()), bounds
 
 
-def _count_slices(n_shards: int, slice_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_slices(leg: Leg, slice_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, slice_bytes):
         words, codes, _ = split_tokens(batch["text"])
         pairs, pair_counts = np.unique(np.roll(codes, 1) * np.int64(len(words)) + codes, return_counts=True)
         is_frequent = pair_counts > max(1, len(codes) * FREQUENT_SHARE)
         pairs = pc.binary_join_element_wise(*map(words.take, np.divmod(pairs[is_frequent], len(words))), " ")
         counts = np.append(np.bincount(codes), pair_counts[is_frequent]).astype(np.uint32)
-        yield from _ask(batch, pa.concat_arrays([words, pairs]), n_shards, counts=counts).to_batches()
+        yield from leg.seal(_ask(batch, pa.concat_arrays([words, pairs]), leg.n_receivers, counts=counts)).to_batches()
 
 
 def _add_up(requests: pa.Table, n_shards: int) -> pa.Table:
@@ -102,5 +103,5 @@ def _add_up(requests: pa.Table, n_shards: int) -> pa.Table:
 def _answer(requests: pa.Table, known: pa.Table) -> pa.Table:
     words, bounds = _asked_words(requests)
     found = known.select(["id", "count"]).take(pc.index_in(words, known["word"].combine_chunks()))
-    ids, counts = (pack(column.fill_null(0).to_numpy(), bounds) for column in found.columns)
-    return requests.select(["block", "shard"]).append_column("ids", ids).append_column("counts", counts)
+    ids, counts = (column.fill_null(0).to_numpy() for column in found.columns)
+    return replies(requests, bounds, ids=ids, counts=counts)

@@ -43,7 +43,13 @@ def test_suffix_array_recurses_on_large_alphabets_and_long_repeats():
 
 @pytest.mark.parametrize(
     "window, sizes",
-    [(50, {}), (50, {"block_bytes": 50_000}), (50, {"block_bytes": 90_000, "crowded_pieces": 5}), (13, {})],
+    [
+        (50, {}),
+        (50, {"block_bytes": 50_000}),
+        (50, {"block_bytes": 90_000, "crowded_pieces": 5}),
+        (50, {"block_bytes": 50_000, "crowded_pieces": 5, "max_fan_out": 2}),
+        (13, {}),
+    ],
 )
 def test_repeats_match_brute_force_however_the_work_is_split(spark, window, sizes):
     line = prose(0, 14)
@@ -54,6 +60,13 @@ def test_repeats_match_brute_force_however_the_work_is_split(spark, window, size
     assert unordered(actual) == unordered(brute_force(rows, window))
 
 
+def test_equal_rows_in_different_blocks_take_nothing_from_each_other(spark):
+    rows = [(1, prose(1, 20)), *[(2, f"{prose(2, 40)} {prose(1, 20)}")] * 60, (3, prose(2, 40))]
+    cleaned = remove_repeats(documents(spark, rows), block_bytes=8_000).selectExpr("doc_id", "binary(text)")
+    expected = [(doc_id, kept) for doc_id, _, _, kept in brute_force(rows, 50) if kept]
+    assert unordered((doc_id, bytes(kept)) for doc_id, kept in cleaned.collect()) == unordered(expected)
+
+
 def test_matches_need_the_full_length_and_never_cross_documents(spark):
     text = "".join(map(chr, range(40, 126)))
     rows = [(1, text[:30]), (2, text[30:]), (3, text[:79]), (4, text[31:81])]
