@@ -1,77 +1,143 @@
 """Elias-Fano codes of non-decreasing integers, searched without decoding them.
 
 After Vigna, "Quasi-Succinct Indices" (2013). Each value keeps its `width` low bits verbatim. Its
-high part is written in unary: the i-th value sets bit `high + i`. That takes about
-2 + log2(largest / count) bits per value.
+high part is written in unary: the i-th value sets bit `high + i + 1`. That takes about
+2 + log2(largest / count) bits per value. The places of every 64th one and every 64th zero are
+stored too, so a lookup reads a few words of the code and nothing is ever unpacked.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import count
 
 import numpy as np
 
 from barloom.llm.arrays import unaligned_words
 
+SAMPLE_SHIFT = 6
+# A 64-bit load from the byte that holds any place has at least this many bits from that place on.
+WORD_BITS = 56
+WORDS_BEFORE_JUMP = 5
 
-@dataclass
+BYTE_ONES, BYTE_TOPS = 0x01010101010101, 0x80808080808080
+# At 8 * byte + rank, the place of that byte's set bit of that rank.
+PLACES_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, kind="stable").ravel()
+
+
+@dataclass(frozen=True)
 class EliasFano:
-    """A coded sequence. The byte arrays `low` and `high` may be views of a mapped file."""
+    """A sequence of `length` values up to `largest`. Its byte arrays may be views of a mapped file."""
 
+    length: int
+    largest: int
     width: int
     low: np.ndarray
     high: np.ndarray
+    zero_samples: np.ndarray
+    one_samples: np.ndarray
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "EliasFano":
-        count, largest = len(values), int(values.max(initial=0))
-        width = min(max((largest // max(count, 1)).bit_length() - 1, 0), 56)
-        high = np.zeros((largest >> width) + count + 2, bool)
-        high[(values >> width) + np.arange(count)] = True
-
-        parts, starts = (values & (1 << width) - 1).astype(np.uint64), np.arange(count) * width
-        shifts, low = (starts & 63).astype(np.uint64), np.zeros(count * width // 64 + 2, "<u8")
+        """Code up to a billion values."""
+        length, largest = len(values), int(values.max(initial=0))
+        width = min(max((largest // max(length, 1)).bit_length() - 1, 0), WORD_BITS)
+        bits = np.zeros((largest >> width) + length + 3, bool)
+        ones = (values >> width) + np.arange(1, length + 1)
+        bits[ones] = True
+        zeros = np.flatnonzero(~bits)
+        samples = (places[:: 1 << SAMPLE_SHIFT].astype("<u4").view(np.uint8) for places in (zeros, ones))
+        high = np.append(np.packbits(bits, bitorder="little"), np.zeros(8, np.uint8))
+
+        parts, starts = (values & (1 << width) - 1).astype(np.uint64), np.arange(length) * width
+        shifts, low = (starts & 63).astype(np.uint64), np.zeros(length * width // 64 + 2, "<u8")
         np.add.at(low, starts >> 6, parts << shifts)
         np.add.at(low[1:], starts >> 6, parts >> np.uint64(1) >> np.uint64(63) - shifts)
-        return cls(width, low.view(np.uint8), np.packbits(high, bitorder="little"))
+        return cls(length, largest, width, low.view(np.uint8), high, *samples)
 
     def __len__(self) -> int:
-        return len(self._ones)
+        return self.length
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The values at the given places."""
-        return (self._ones.take(places) - places) << self.width | self._low_at(places)
+        return (self._select(1, places) - places - 1) << self.width | self._low_at(places)
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
-        """The place of the first value that is at least each target, or the length if there is none.
+        """The place of the first value that is at least each target, or the length if there is none."""
+        return self.search(targets)[0]
+
+    def search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The `successor` of each target, and whether its value is the target itself.
 
         The zeros of the unary part delimit the values with the target's high part, and a binary
         search on their low bits does the rest.
         """
-        highs, lows = np.minimum(targets >> self.width, len(self._zeros) - 2), targets & (1 << self.width) - 1
-        found, ends = self._zeros.take(highs) + 1 - highs, self._zeros.take(highs + 1) - highs
-        undecided = np.flatnonzero(found < ends)
-        firsts, ends, lows = found.take(undecided), ends.take(undecided), lows.take(undecided)
+        highs = np.minimum(targets >> self.width, (self.largest >> self.width) + 1)
+        opening = self._select(0, highs)
+        following = self._word_at(1, opening + 1)
+        sizes = np.bitwise_count(following & ~(following + 1))
+        found = opening - highs
+        ends, crowded = found + sizes, np.flatnonzero(sizes == WORD_BITS)
+        ends[crowded] = self._select(0, highs[crowded] + 1) - highs[crowded] - 1
+
+        is_equal, undecided = np.zeros(len(targets), bool), np.flatnonzero(sizes)
+        firsts, ends, lows = (values.take(undecided) for values in (found, ends, targets & (1 << self.width) - 1))
         while len(undecided):
             middles = (firsts + ends) >> 1
-            is_below = self._low_at(middles) < lows
+            seen = self._low_at(middles)
+            is_equal[undecided.compress(seen == lows)] = True
+            is_below = seen < lows
             firsts += is_below * (middles + 1 - firsts)
             ends = middles + is_below * (ends - middles)
             found[undecided] = firsts
             left = np.flatnonzero(firsts < ends)
             undecided, firsts, ends, lows = (values.take(left) for values in (undecided, firsts, ends, lows))
-        return found
+        return found, is_equal
 
     def _low_at(self, places: np.ndarray) -> np.ndarray | int:
-        if not self.width:
-            return 0
-        starts = places * self.width
-        return unaligned_words(self.low)[starts >> 3].view(np.int64) >> (starts & 7) & (1 << self.width) - 1
-
-    @cached_property
-    def _ones(self) -> np.ndarray:
-        """The select directory. Lookups come in large batches, so it is rebuilt rather than stored."""
-        return np.flatnonzero(np.unpackbits(self.high, bitorder="little").view(bool))
-
-    @cached_property
-    def _zeros(self) -> np.ndarray:
-        return np.append(-1, np.flatnonzero(np.unpackbits(~self.high, bitorder="little").view(bool)))
+        return _bits_from(self.low, places * self.width) & (1 << self.width) - 1 if self.width else 0
+
+    def _word_at(self, bit: int, places: np.ndarray) -> np.ndarray:
+        """A word that marks where the unary part has `bit`, from each place on."""
+        words = _bits_from(self.high, places)
+        return (words if bit else ~words) & (1 << WORD_BITS) - 1
+
+    def _samples(self, bit: int) -> np.ndarray:
+        return (self.one_samples if bit else self.zero_samples).view("<u4")
+
+    def _select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
+        """The place of the `bit` that has `ranks` others before it, counted word by word from its sample."""
+        places, left = self._samples(bit)[ranks >> SAMPLE_SHIFT].astype(np.int64), ranks & (1 << SAMPLE_SHIFT) - 1
+        words = self._word_at(bit, places)
+        pending = np.flatnonzero(left >= np.bitwise_count(words))
+        for n_words in count(1):
+            if not len(pending):
+                return places + _select_in_word(words, left)
+            if n_words == WORDS_BEFORE_JUMP:
+                starts, rest = self._jump(bit, ranks.take(pending))
+            else:
+                starts = places.take(pending) + WORD_BITS
+                rest = left.take(pending) - np.bitwise_count(words.take(pending))
+            loaded = self._word_at(bit, starts)
+            places[pending], left[pending], words[pending] = starts, rest, loaded
+            pending = pending.compress(rest >= np.bitwise_count(loaded))
+
+    def _jump(self, bit: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cross long runs of the other bit: its last sample before each wanted place, and the ranks from there."""
+        others, chosen = self._samples(1 - bit), np.zeros_like(ranks)
+        for power in reversed(range(len(others).bit_length())):
+            tried = np.minimum(chosen + (1 << power), len(others) - 1)
+            chosen = np.where(others[tried] - (tried << SAMPLE_SHIFT) <= ranks, tried, chosen)
+        starts = others[chosen].astype(np.int64)
+        return starts, ranks - starts + (chosen << SAMPLE_SHIFT)
+
+
+def _bits_from(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return unaligned_words(data)[places >> 3].view(np.int64) >> (places & 7)
+
+
+def _select_in_word(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The place of each word's set bit of that rank. Running counts of its bytes tell which byte has it."""
+    counts = words - (words >> 1 & 0x55 * BYTE_ONES)
+    counts = (counts & 0x33 * BYTE_ONES) + (counts >> 2 & 0x33 * BYTE_ONES)
+    running = (counts + (counts >> 4) & 0x0F * BYTE_ONES) * BYTE_ONES
+    shifts = np.bitwise_count((ranks * BYTE_ONES | BYTE_TOPS) - running & BYTE_TOPS).astype(np.int64) << 3
+    return shifts + PLACES_IN_BYTE.take(((words >> shifts & 0xFF) << 3) + ranks - (running << 8 >> shifts & 0xFF))

@@ -105,10 +105,12 @@ class Level:
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The entry of each word below its context, or -1: a successor search relative to the group's base."""
+        # Lookups come sorted, so neighbours often share their group.
+        is_new = changes(contexts)
+        contexts, groups = contexts.compress(is_new), np.cumsum(is_new) - 1
         firsts, ends = self.pointers.at(contexts), self.pointers.at(contexts + 1)
-        targets = self.words.at(firsts) + words
-        places = np.minimum(self.words.successor(targets), ends)
-        return np.where((places > firsts) & (self.words.at(places) == targets), places - 1, -1)
+        places, is_equal = self.words.search(self.words.at(firsts).take(groups) + words)
+        return np.where(is_equal & (places > firsts.take(groups)) & (places <= ends.take(groups)), places - 1, -1)
 
 
 class Trie:
@@ -146,12 +148,13 @@ class Trie:
 
 
 def _stored(values: np.ndarray) -> dict:
-    coded = EliasFano.encode(values)
-    return {"width": coded.width, "low": coded.low.tobytes(), "high": coded.high.tobytes()}
+    parts = vars(EliasFano.encode(values))
+    return {name: part.tobytes() if isinstance(part, np.ndarray) else part for name, part in parts.items()}
 
 
 def _loaded(stored: pa.StructScalar) -> EliasFano:
-    return EliasFano(stored["width"].as_py(), _view(stored["low"]), _view(stored["high"]))
+    parts = {name: _view(part) if isinstance(part, pa.BinaryScalar) else part.as_py() for name, part in stored.items()}
+    return EliasFano(**parts)
 
 
 def _view(value: pa.BinaryScalar) -> np.ndarray:

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -63,6 +64,25 @@ def test_elias_fano_gives_values_back_and_finds_successors(values, shift, far_ta
     assert list(coded.successor(targets)) == list(np.searchsorted(values, targets))
 
 
+@pytest.mark.parametrize("steps", [[0, 1], [0, 1, 900], [0] * 500 + [10**7], [1] * 3000 + [10**9]], ids=len)
+def test_elias_fano_crosses_long_runs_of_equal_values_and_wide_gaps(steps):
+    values = np.cumsum(np.random.default_rng(0).choice(steps, 50_000))
+    coded, targets = EliasFano.encode(values), np.concatenate([values, values + 1, values // 2])
+    places, is_equal = coded.search(targets)
+    assert np.array_equal(coded.at(np.arange(len(values))), values)
+    assert np.array_equal(places, np.searchsorted(values, targets))
+    assert np.array_equal(is_equal, np.isin(targets, values))
+
+
+def test_elias_fano_lookups_unpack_nothing():
+    coded = EliasFano.encode(np.arange(2_000_000) * 5)
+    tracemalloc.start()
+    found = coded.at(coded.successor(np.array([0, 4_999_996])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert list(found) == [0, 5_000_000] and peak < 50_000
+
+
 def test_a_trie_file_is_compact_and_its_probabilities_add_up_to_one(tmp_path):
     ngrams = np.random.default_rng(0).integers(1, [20, 20, 2000], (50_000, 3))
     path = tmp_path / "trie"
@@ -79,6 +99,11 @@ def test_scores_match_brute_force_however_the_model_is_sharded(spark, order, blo
     assert_close(scores, brute_force(ROWS, order))
 
 
+def test_scores_match_brute_force_through_relays(spark):
+    scores = score_corpus(documents(spark, ROWS), IS_HELD_OUT, block_bytes=80_000, max_fan_out=2)
+    assert_close(scores, brute_force(ROWS, 3))
+
+
 def test_a_saved_model_with_split_pairs_scores_like_the_single_pass(spark, tmp_path):
     table = documents(spark, ROWS)
     model = LanguageModel.train(table.where(f"NOT {IS_HELD_OUT}"), block_bytes=60_000)
