@@ -123,10 +123,16 @@ def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected severity of every text, and whether it is more likely toxic than not."""
+    """The expected severity of every text, and whether it is more likely toxic than not.
+
+    `labelled` marks the documents that the model may have learned from, so judge it on the others.
+    """
+    labels = read_table(spark, data_dir, "labels").where("int(toxic) >= 0")
+    labelled = labels.selectExpr("bigint(doc_id) AS doc_id", "true AS labelled").distinct()
     rating = severity_model(spark, data_dir).rate("text").alias("rating")
     rated = texts_of(read_table(spark, data_dir, "documents")).select("doc_id", rating)
-    return rated.selectExpr("doc_id", "rating.*", "rating.grade > 0 AS toxic")
+    marked = rated.join(labelled, "doc_id", "left")
+    return marked.selectExpr("doc_id", "rating.*", "rating.grade > 0 AS toxic", "labelled IS TRUE AS labelled")
 
 
 def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:

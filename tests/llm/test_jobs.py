@@ -63,9 +63,11 @@ def test_toxicity_is_predicted_for_texts_whose_labels_are_withheld(spark, sample
     labels = jobs.read_table(spark, str(larger), "labels")
     labels.where(f"NOT {held_out(folds=4)}").write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(larger / "documents.parquet")
-    scores = jobs.toxicity_scores(spark, str(tmp_path)).selectExpr("doc_id", "int(toxic) AS flagged")
+    scores = jobs.toxicity_scores(spark, str(tmp_path)).selectExpr("doc_id", "labelled", "int(toxic) AS flagged")
     flagged = dict(labels.where(held_out(folds=4)).join(scores, "doc_id").groupBy("toxic").avg("flagged").collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.02
+    given = labels.where(f"NOT {held_out(folds=4)} AND toxic IS NOT NULL").select("doc_id")
+    assert unordered(scores.where("labelled").select("doc_id")) == unordered(given)
 
 
 def test_text_duplicates(spark, sample_dir, rows):
