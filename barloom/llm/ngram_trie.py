@@ -105,10 +105,12 @@ class Level:
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The entry of each word below its context, or -1: a successor search relative to the group's base."""
-        # Lookups come sorted, so neighbours often share their group.
+        # In sorted lookups, neighbours often share their group, and a group often ends where the next begins.
         is_new = changes(contexts)
         contexts, groups = contexts.compress(is_new), np.cumsum(is_new) - 1
-        firsts, ends = self.pointers.at(contexts), self.pointers.at(contexts + 1)
+        firsts, before_gaps = self.pointers.at(contexts), np.flatnonzero(np.roll(contexts, -1) != contexts + 1)
+        ends = np.roll(firsts, -1)
+        ends[before_gaps] = self.pointers.at(contexts.take(before_gaps) + 1)
         places, is_equal = self.words.search(self.words.at(firsts).take(groups) + words)
         return np.where(is_equal & (places > firsts.take(groups)) & (places <= ends.take(groups)), places - 1, -1)
 
@@ -132,18 +134,23 @@ class Trie:
             return cls(file.fileno())
 
     def look_up(self, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of share and backoff of every prefix of each n-gram, one row per length of prefix."""
+        """The codes of share and backoff of every prefix of each n-gram, one row per length of prefix.
+
+        Each distinct prefix is searched once, in the order of its level.
+        """
         n_rows = len(columns[0])
         shares = np.full((len(columns), n_rows), IMPOSSIBLE, np.uint8)
         backoffs = np.full_like(shares, CERTAIN)
-        for rows in np.array_split(np.arange(n_rows), n_rows // LOOKUPS_AT_ONCE + 1):
-            entries = np.zeros_like(rows)
-            for depth, (level, column) in enumerate(zip(self.levels, columns)):
-                entries = level.find(entries, column.take(rows).astype(np.int64))
-                rows, entries = rows[entries >= 0], entries[entries >= 0]
-                for codes, stored in ((shares, level.shares), (backoffs, level.backoffs)):
-                    if len(stored):
-                        codes[depth][rows] = stored.take(entries)
+        rows, entries = np.arange(n_rows), np.zeros(n_rows, np.int64)
+        for depth, (level, column) in enumerate(zip(self.levels, columns)):
+            words = column.take(rows).astype(np.int64)
+            prefixes, firsts = dense_ranks(entries * (words.max(initial=0) + 1) + words)
+            parts = np.array_split(firsts, len(firsts) // LOOKUPS_AT_ONCE + 1)
+            found = np.concatenate([level.find(entries.take(part), words.take(part)) for part in parts]).take(prefixes)
+            rows, entries = rows.compress(found >= 0), found.compress(found >= 0)
+            for codes, stored in ((shares, level.shares), (backoffs, level.backoffs)):
+                if len(stored):
+                    codes[depth][rows] = stored.take(entries)
         return shares, backoffs
 
 
