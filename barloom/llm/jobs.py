@@ -6,6 +6,7 @@ toxic), `embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, rol
 """
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from barloom.llm.periodic_runs import collapse_runs
 from barloom.llm.pieces import encode_pieces
 from barloom.llm.quality import QualityNetwork
 from barloom.llm.repeats import find_repeats
-from barloom.llm.secret_scan import BASE_RULES, find_secrets
+from barloom.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from barloom.llm.simhash import fingerprints, hamming_neighbours
 from barloom.llm.tokens import token_pieces
 from barloom.llm.toxicity import SeverityModel
@@ -49,14 +50,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each text holds credentials, as `kind:start:end`, with counts and a digest for the base rules."""
+    """Where each text holds credentials, as `kind:start:end`, with counts and a digest for the base rules.
+
+    The span of a base rule is its whole match, so that of an assignment begins at the name.
+    """
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     counts = (f"bigint(size(filter(spans, span -> span.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in BASE_RULES)
     base = f"filter(spans, span -> span.rule < {len(BASE_RULES)})"
-    return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+    rules = [*(replace(rule, whole_match=rule.group > 0) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(read_table(spark, data_dir, "documents"), rules).selectExpr(
         "doc_id", *counts, f"sha2({listed(base)}, 256) AS base_sha256", f"{listed('spans')} AS spans"
     )
 

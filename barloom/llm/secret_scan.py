@@ -26,12 +26,14 @@ class Rule:
 
     The secret is the match's `group`, which must end where the match ends. Matches whose secret has
     fewer than `min_length` characters are dropped. A pattern must not match the empty string.
+    A span covers the secret alone, or with `whole_match` also what the pattern matches before it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to a telling name, access key ids, and long hexadecimal strings.
@@ -114,7 +116,11 @@ def _spans(rule: Rule, place: int) -> str:
     ends = running(f"zip_with({gaps}, {matches}, (gap, match) -> length(gap) + length(match))", "x + y")
     span = f"struct(stop - length(secret) AS start, {place} AS rule, stop AS end, {text(rule.kind)} AS kind)"
     spans = f"zip_with({ends}, regexp_extract_all(text, {pattern}, {rule.group}), (stop, secret) -> {span})"
-    return f"filter({spans}, span -> span.end - span.start >= {rule.min_length})"
+    is_long = f"span.end - span.start >= {rule.min_length}"
+    if not rule.whole_match:
+        return f"filter({spans}, span -> {is_long})"
+    whole = "struct(span.end - length(match) AS start, span.rule AS rule, span.end AS end, span.kind AS kind)"
+    return f"array_compact(zip_with({spans}, {matches}, (span, match) -> IF({is_long}, {whole}, NULL)))"
 
 
 def _redacted(mark: str) -> str:

@@ -34,13 +34,22 @@ def test_the_language_model_beats_word_counts_on_held_out_texts(spark, sample_di
 def test_secret_spans(spark, sample_dir, rows):
     expected = []
     for doc_id, text in rows:
-        spans = test_secret_scan.brute_force(text, test_secret_scan.PLAIN_RULES[:3])
+        spans = test_secret_scan.brute_force(text, test_secret_scan.PLAIN_RULES[:3], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
         counts = (sum(span[1] == rule for span in spans) for rule in range(3))
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert unordered(jobs.secret_spans(spark, sample_dir).drop("spans")) == unordered(expected)
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [(1, f"é😀 Token = '{'0a' * 16}'"), (2, "password=1234567 secret:12345678"), (3, None)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = [(1, 1, 0, 1, "assign:3:44,hex:12:44"), (2, 1, 0, 0, "assign:17:32"), (3, 0, 0, 0, "")]
+    expected = [(*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in listed]
+    assert unordered(jobs.secret_spans(spark, str(tmp_path))) == unordered(expected)
+
+
 def test_repeated_passages(spark, sample_dir, rows):
     expected = [
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())

@@ -29,9 +29,9 @@ ROWS = [(n - 100, "".join(random.Random(n).choices(FRAGMENTS, k=n % 40))) for n
 ROWS += [(None, "token=abcdefgh"), (5000, "é password=abcdefgh " * 5000), (5001, "x" * 1021 + "AKIAABCDEFGH1234")]
 
 
-def brute_force(text, rules=PLAIN_RULES):
+def brute_force(text, rules=PLAIN_RULES, whole_matches=False):
     return sorted(
-        (match.start(rule.group), place, match.end(rule.group), rule.kind)
+        (match.start(0 if whole_matches else rule.group), place, match.end(rule.group), rule.kind)
         for place, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
