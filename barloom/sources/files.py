@@ -25,13 +25,13 @@ from barloom.workspace import is_single_machine, make_folder, qualified, shared_
 
 WRITABLE_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs")
 
-# What Spark hides or takes for a glob, and what Hadoop's paths split at.
-_UNSAFE = r"\A[._]|\._COPYING_\z|[*?{}\[\]\\/:]"
+# A name that Spark neither hides nor takes for a glob, and that Hadoop's paths do not split.
+_SAFE = r"\A(?![._])[^*?{}\[\]\\/:]*+(?<!\._COPYING_)\z"
 
 # The name on disk of the file `file_name`. Hadoop may keep its checksum beside it, as `.{name}.crc`.
 STORED_FILE_NAME = stored_name(
     "file_name",
-    fits=f"octet_length(file_name) <= {MAX_NAME_BYTES - len('..crc')} AND NOT file_name RLIKE {text(_UNSAFE)}",
+    fits=f"octet_length(file_name) <= {MAX_NAME_BYTES - len('..crc')} AND file_name RLIKE {text(_SAFE)}",
     suffix="IF(endswith(file_name, '.csv'), '.csv', '')",
 )
 
@@ -78,6 +78,41 @@ def write_files(
     stored.mapInArrow(write_partition, "file_name string").write.save(format="noop", mode="append")
 
 
+def is_mounted(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder lies on the machines' own file system, which tasks reach without Hadoop."""
+    return qualified(spark, folder).startswith("file:")
+
+
+def write_subfolders(
+    rows: DataFrame, folder: str, subfolder: Callable[[str | None], str], file_name: str, preamble: str
+) -> bool:
+    """Write each row's `text` to the file `file_name` in the `subfolder` of its `key`, after the `preamble`.
+
+    The rows of one key must be neighbours in one partition. A subfolder that holds any other visible
+    file is left as it is. Returns whether all were written.
+    """
+    location = make_folder(rows.sparkSession, folder)
+
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_folder(location)
+        pieces = (piece for batch in batches for piece in _join_by_file(batch["key"], batch["text"]))
+        for key, texts in groupby(pieces, key=itemgetter(0)):
+            path = f"{root}/{subfolder(key)}"
+            if set(visible_files(file_system, path)) <= {file_name}:
+                file_system.create_dir(path, recursive=False)
+                _publish(file_system, f"{path}/{file_name}", chain([preamble.encode()], map(itemgetter(1), texts)))
+            else:
+                yield pa.record_batch({"occupied": [path]})
+
+    return rows.mapInArrow(write_partition, "occupied string").count() == 0
+
+
+def visible_files(file_system: fs.FileSystem, path: str) -> list[str]:
+    """The names in a folder that Spark would not hide; none if there is no such folder."""
+    entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return [entry.base_name for entry in entries if not entry.base_name.startswith((".", "_"))]
+
+
 def _writable_folder(spark: SparkSession, folder: str) -> str:
     location = qualified(spark, folder)
     scheme = location.partition(":")[0]

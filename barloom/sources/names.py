@@ -16,6 +16,8 @@ PREFIX_CHARS = 32
 
 # An empty name, one that looks like a surrogate, and the invisible characters that paths refuse or normalise.
 _NEVER_FITS = r"\A\z|~[0-9a-f]{64}|[\p{Cc}\p{Z}&&[^ ]]"
+# Printable ASCII without a tilde is none of those, and much quicker to recognise.
+_ORDINARY = r"\A[ -}]++\z"
 
 
 def stored_name(name: str, fits: str, suffix: str = "''") -> str:
@@ -25,7 +27,8 @@ def stored_name(name: str, fits: str, suffix: str = "''") -> str:
     """
     prefix = f"regexp_replace(left({name}, {PREFIX_CHARS}), '[^A-Za-z0-9]', '-')"
     surrogate = f"{prefix} || '~' || sha2({name}, 256) || {suffix}"
-    return f"IF(({fits}) AND NOT {name} RLIKE {text(_NEVER_FITS)}, {name}, {surrogate})"
+    may_fit = f"{name} RLIKE {text(_ORDINARY)} OR NOT {name} RLIKE {text(_NEVER_FITS)}"
+    return f"IF(({fits}) AND ({may_fit}), {name}, {surrogate})"
 
 
 class NameDictionary:

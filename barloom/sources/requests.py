@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barloom.arguments import Names, as_names
 from barloom.functions.expressions import named
 from barloom.operators.cleaning import END_OR_DEFAULT, START_OR_DEFAULT, in_date_range
-from barloom.partitioning import fan_out
+from barloom.partitioning import broadcast_if_small, fan_out
 from barloom.sources import cache
 from barloom.sources.lines import TextFiles
 from barloom.sources.pruning import keep_between, keep_keys
@@ -134,12 +134,14 @@ class Answers:
         """Give every fetched request its file in `folder`.
 
         A file that is there already is not written again. Where fetched symbols share a name, the
-        first request's wins.
+        first request's wins. The others are few, so they are taken out without a shuffle of the bars.
         """
         calls = self.fetched.select("file_name", "symbol", "first_request").distinct()
-        suppliers = calls.groupBy("file_name").agg(*named(symbol="min_by(symbol, struct(first_request, symbol))"))
-        contents = self.fetched.join(suppliers, suppliers.columns, "left_semi").select("file_name", "dt", *BAR_VALUES)
-        write_dated_csv(contents, folder, replace=False)
+        supplier = "first(symbol) OVER (PARTITION BY file_name ORDER BY first_request, symbol) AS supplier"
+        outranked = calls.selectExpr("file_name", "symbol", supplier).where("symbol != supplier").drop("supplier")
+        outranked = materialize(outranked, "outranked-calls")
+        contents = self.fetched.join(broadcast_if_small(outranked, outranked.count()), outranked.columns, "left_anti")
+        write_dated_csv(contents.select("file_name", "dt", *BAR_VALUES), folder, replace=False)
 
     def _bars(self, files: TextFiles, parse: Callable[[TextFiles], DataFrame]) -> DataFrame:
         cached = self.requests.select(*CALL, "file_name").distinct().join(parse(files), "file_name")

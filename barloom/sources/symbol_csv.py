@@ -1,16 +1,21 @@
 """Daily tables as CSV, apart for each symbol or under given file names, for people and tools outside Spark."""
 
+import re
+from collections.abc import Iterator
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, NumericType, StructField, StructType
 
 from barloom.functions.expressions import aliased, quote, text
 from barloom.operators.cleaning import nan_to_null
 from barloom.partitioning import spread
-from barloom.sources.files import write_files
+from barloom.sources.files import is_mounted, open_folder, visible_files, write_files, write_subfolders
 from barloom.sources.names import MAX_NAME_BYTES, NameDictionary, stored_name
-from barloom.workspace import materialize, path_exists
+from barloom.workspace import materialize, path_exists, qualified
 
 # The customary header of each bar column; other columns appear under their own names.
 TITLES = {
@@ -28,6 +33,10 @@ _ESCAPED = r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 # The value of a partition that Spark reads back as null.
 _READ_AS_NULL = "__HIVE_DEFAULT_PARTITION__"
 
+PARTITION_FILE = "part-00000.csv"
+# Small files are handed to Spark together, in batches of about this many rows.
+BATCH_ROWS = 20_000
+
 
 def write_symbol_csv(rows: DataFrame, folder: str, symbols: DataFrame | None = None, key: str = "symbol") -> DataFrame:
     """Replace the partition `symbol={symbol}` of each symbol by one CSV file with `dt` ascending.
@@ -37,11 +46,17 @@ def write_symbol_csv(rows: DataFrame, folder: str, symbols: DataFrame | None = N
     earlier version of their data cannot linger. A symbol that no folder could be named after goes
     under a surrogate; see `barloom.sources.names`. Any other text column without nulls can be the
     `key`. Returns the symbols written.
+
+    On a mounted file system each task writes its files itself. There Spark's writer starts several
+    processes per file to set permissions, and then moves all partitions one by one. It is left with
+    the other file systems, and with clearing partitions that hold files of other names.
     """
     spark, partition = rows.sparkSession, _partition_value(key)
     is_new = not path_exists(spark, folder)
     symbols = materialize((rows if symbols is None else symbols).select(key).distinct(), "csv-symbols")
     NameDictionary(spark, folder).record(symbols.selectExpr(partition, key))
+    if is_mounted(spark, folder) and _write_in_tasks(rows, folder, symbols, key):
+        return symbols
 
     columns = rows.drop(key).columns
     fields = {f"field_{place}": f"string({quote(name)})" for place, name in enumerate(columns)}
@@ -60,8 +75,10 @@ def read_symbol_csv(
     """Read what `write_symbol_csv` wrote from rows of this schema.
 
     Without `symbols` that is the whole folder, and a foreign header or line fails. With them, the
-    files of other symbols may hold any columns.
+    files of other symbols may hold any columns, and on a mounted file system they are not even listed.
     """
+    if symbols is not None and is_mounted(spark, folder):
+        return _read_in_tasks(qualified(spark, folder), schema, symbols, key)
     fields = [StructField(TITLES.get(field.name, field.name), field.dataType) for field in schema]
     checks = {"enforceSchema": False, "mode": "FAILFAST"} if symbols is None else {}
     reader = spark.read.options(escape='"', positiveInf="Infinity", negativeInf="-Infinity", header=True, **checks)
@@ -77,8 +94,7 @@ def write_keyed_csv(rows: DataFrame, headers: DataFrame, folder: str, key: str)
     Both tables have the `key` and an array of strings, `fields`; `rows` also has `dt`. `headers` lists
     each key once, and one without rows gets only its header. Other partitions stay as they are.
     """
-    quoted = r"""IF(field RLIKE '[",\r\n]', '"' || replace(field, '"', '""') || '"', coalesce(field, ''))"""
-    line = f"concat_ws(',', transform(fields, field -> {quoted})) AS line"
+    line = f"concat_ws(',', transform(fields, field -> {_quoted('field')})) AS line"
     lines = rows.selectExpr(quote(key), "dt", line).union(headers.selectExpr(quote(key), "date(NULL)", line))
     writer = spread(lines, [key]).sortWithinPartitions(quote(key), "dt").drop("dt").write.partitionBy(key)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(folder)
@@ -96,6 +112,69 @@ def write_dated_csv(rows: DataFrame, folder: str, *, replace: bool = True) -> No
     write_files(ordered, folder, _render, preamble=_header(_titles(columns)), replace=replace)
 
 
+def _write_in_tasks(rows: DataFrame, folder: str, symbols: DataFrame, key: str) -> bool:
+    """Values are shuffled before they become text. Each symbol adds an empty text, so that it gets its file."""
+    columns, partition = rows.drop(key).schema, f"{_partition_value(key)} AS key"
+    fields = {f"field_{place}": quote(name) for place, name in enumerate(columns.names)}
+    texts = (
+        f"coalesce(string({name}), '')" if isinstance(column.dataType, NumericType | DateType) else _quoted(name)
+        for name, column in zip(fields, columns)
+    )
+    values = nan_to_null(rows).selectExpr(partition, "dt", "true AS is_row", *aliased(fields))
+    lines = (
+        spread(values.unionByName(symbols.selectExpr(partition), allowMissingColumns=True), ["key"])
+        .sortWithinPartitions("key", "dt")
+        .selectExpr("key", f"IF(is_row, concat_ws(',', {', '.join(texts)}) || '\\n', '') AS text")
+    )
+    header = _header(_titles(columns.names))
+    return write_subfolders(lines, folder, partial(_partition_name, key), PARTITION_FILE, header)
+
+
+def _read_in_tasks(location: str, schema: StructType, symbols: DataFrame, key: str) -> DataFrame:
+    """Each task opens the partitions of its share of the symbols, so no list of all files is ever made."""
+    fields = {name: f"field_{place}" for place, name in enumerate(schema.names) if name != key}
+
+    def read_partitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_folder(location)
+        as_texts = dict.fromkeys(fields.values(), pa.string())
+        options = (
+            csv.ReadOptions(column_names=[*as_texts], use_threads=False),
+            csv.ParseOptions(newlines_in_values=True),
+            csv.ConvertOptions(column_types=as_texts, null_values=[""], strings_can_be_null=True),
+        )
+        tables, n_rows = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            path = f"{root}/{_partition_name(key, row['stored'])}"
+            for name in visible_files(file_system, path):
+                with file_system.open_input_file(f"{path}/{name}") as file:
+                    table = csv.read_csv(pa.BufferReader(file.read_buffer()), *options).slice(1)
+                tables.append(table.append_column("key", pa.repeat(pa.scalar(row["key"], pa.string()), len(table))))
+                n_rows += len(table)
+            if n_rows >= BATCH_ROWS:
+                yield from pa.concat_tables(tables).combine_chunks().to_batches()
+                tables, n_rows = [], 0
+        if n_rows:
+            yield from pa.concat_tables(tables).combine_chunks().to_batches()
+
+    distinct = spread(symbols.select(key).dropna(), [key]).distinct()
+    wanted = distinct.selectExpr(f"{key} AS key", f"{_partition_value(key)} AS stored")
+    # Spark would take the rows to be as few as their symbols and broadcast them. An RDD has no size to go by.
+    texts = wanted.rdd.toDF(wanted.schema).mapInArrow(
+        read_partitions, ", ".join(f"{name} string" for name in (*fields.values(), "key"))
+    )
+    return texts.select(*(texts[fields.get(each.name, "key")].cast(each.dataType).alias(each.name) for each in schema))
+
+
+def _quoted(field: str) -> str:
+    value = f"string({field})"
+    return rf"""IF({value} RLIKE '[",\r\n]', '"' || replace({value}, '"', '""') || '"', coalesce({value}, ''))"""
+
+
+def _partition_name(key: str, value: str | None) -> str:
+    """The name that Spark gives the folder of a partition."""
+    return f"{key}=" + re.sub(_ESCAPED, lambda match: f"%{ord(match[0]):02X}", value or _READ_AS_NULL)
+
+
 def _partition_value(key: str) -> str:
     room = MAX_NAME_BYTES - len(f"{key}=")
     escaped = f"regexp_replace({key}, {text(_ESCAPED)}, '%00')"
