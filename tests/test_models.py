@@ -138,3 +138,9 @@ def test_test_labels_never_reach_the_trees(spark):
         return predictions.select("id", "prediction").collect()
 
     assert predict(0) == predict(1000)
+
+
+def test_the_split_is_compressed_as_a_wide_table_and_leaves_no_setting_behind(spark, awkward_dir, tmp_path):
+    forecasts.chronological_split(spark, awkward_dir, str(tmp_path))
+    assert {path.suffixes[-2] for path in tmp_path.glob("samples/split=*/*.parquet")} == {".zstd"}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
