@@ -13,16 +13,18 @@ from barloom.operators.chunking import Stage, transform_series
 from barloom.operators.cleaning import priced, traded
 from barloom.sources.tables import Tables
 from barloom.streaming.feed import FeedJob, feed_waves
+from barloom.streaming.job import StreamJob
 from barloom.streaming.replay import replay
 from barloom.timeline import HOURLY, INTRADAY, Timeline
 from barloom.workspace import cached, output_folder
 
 
-class RollingFeatures(FeedJob):
+class RollingFeatures(StreamJob):
     """Keeps `features`: return, two lags and a moving average of every priced bar.
 
     A late bar takes its place by time and corrects the rows that look back at it. `hours` counts
     each symbol's bars per clock hour, which tells a batch the few hours that hold their neighbours.
+    All bars are saved for that, so they also tell which ones are repeats, and no state store is needed.
     """
 
     BAR = ("symbol", "ts", "adj_close")
@@ -41,8 +43,19 @@ class RollingFeatures(FeedJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return priced(stream).select(*self.BAR)
 
+    def process(self, batch: DataFrame, version: int) -> None:
+        self.bars.commit(self.new_bars(batch, version), version)
+        self.process_bars(self.bars.changes(version).select(*self.BAR), version)
+
+    def new_bars(self, batch: DataFrame, version: int) -> DataFrame:
+        """Each bar of the batch once, unless an earlier batch brought it."""
+        keys, stored = list(self.timeline.columns), self.bars.lookup(batch, before=version)
+        if not batch.where("ts IS NULL").isEmpty():
+            stored = stored.union(self.bars.read(before=version).where("ts IS NULL"))
+        bars, seen = batch.dropDuplicates(keys), stored.select(*keys)
+        return bars.join(seen, [bars[key].eqNullSafe(seen[key]) for key in keys], "left_anti")
+
     def process_bars(self, bars: DataFrame, version: int) -> None:
-        self.bars.commit(bars, version)
         with cached(self.hours_in_reach(bars, version)) as hours:
             self.hours.commit(hours.where("has_new"), version)
             known = self.neighbours(hours, version).selectExpr("*", "false AS is_new")
@@ -73,7 +86,8 @@ class RollingFeatures(FeedJob):
         return stored.join(hours, list(HOURLY.columns), "left_semi").select(*self.BAR)
 
     def _affected_rows(self, bars: DataFrame, series: Timeline) -> DataFrame:
-        sees_new_bar = series.trailing("max(is_new)", self.stage.lookback + 1)
+        last_new_bar = series.running(f"max(IF(is_new, {series.position()}, NULL))")
+        sees_new_bar = f"{series.position()} - {last_new_bar} <= {self.stage.lookback}"
         return self.stage.transform(bars, series).selectExpr("*", f"{sees_new_bar} AS is_affected").where("is_affected")
 
 

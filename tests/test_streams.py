@@ -108,6 +108,14 @@ def test_the_keys_of_the_feed_live_in_a_state_store_on_disk(spark, tmp_path):
     assert spark.conf.get(feed.STATE_STORE, None) is None
 
 
+def test_rolling_features_drop_repeats_without_a_state_store(spark, tmp_path):
+    first, second = (("A", datetime(2024, 1, day), float(day)) for day in (1, 2))
+    job = live_features.RollingFeatures(spark, str(tmp_path))
+    replay(in_waves(spark, [second, second], [first, second]), job)
+    assert_rows(job.bars.read(), [first, second])
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_a_late_bar_reads_only_its_own_neighbours(spark, tmp_path):
     times = [datetime(2024, 1, 1) + timedelta(minutes=30 * step) for step in range(4000)]
     job = live_features.RollingFeatures(spark, str(tmp_path))
