@@ -43,3 +43,11 @@ def test_chosen_symbols_are_read_without_a_listing_and_are_never_broadcast(spark
     assert_same(read, rows.where("symbol != 'A'"), tolerance=0)
     assert not [name for name in read.inputFiles() if name.endswith(".csv")]
     assert "Broadcast" not in read.join(read, "dt")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_second_write_replaces_the_files_of_its_symbols_in_place(spark, rows, tmp_path):
+    write_symbol_csv(rows, str(tmp_path))
+    paths = sorted(tmp_path.rglob("*"))
+    write_symbol_csv(rows.where("false"), str(tmp_path), rows.where("symbol = 'A'"))
+    assert sorted(tmp_path.rglob("*")) == paths
+    assert_same(read_symbol_csv(spark, str(tmp_path), rows.schema), rows.where("symbol != 'A'"), tolerance=0)
