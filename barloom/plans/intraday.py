@@ -21,6 +21,7 @@ from barloom.features import (
     only_features,
     returns_of,
 )
+from barloom.features.labels import build_labelled_matrix
 from barloom.functions.expressions import hour_start, named, text
 from barloom.operators.alignment import with_indicators
 from barloom.operators.asof import join_asof
@@ -42,8 +43,7 @@ TEN_MINUTES, HOUR, SESSION = LONG_WINDOWS = (600, 3_600, 25_200)
 
 def build_features_intraday(spark: SparkSession, data_dir: str, *, timeline: Timeline = INTRADAY) -> DataFrame:
     """The feature matrix of every intraday series, from its own prices and volumes alone."""
-    bars = priced(Tables(spark, data_dir).intraday_bars).selectExpr("symbol", "ts", "adj_close AS price", "volume")
-    return build_feature_matrix(bars, OWN_FEATURES, timeline)
+    return build_feature_matrix(_own_bars(Tables(spark, data_dir)), OWN_FEATURES, timeline)
 
 
 def intraday_stationarity_report(spark: SparkSession, data_dir: str, *, timeline: Timeline = INTRADAY) -> DataFrame:
@@ -61,9 +61,9 @@ def intraday_forward_labels(
     Near the end of a series the labels are null, and the rows stay.
     """
     labels = Leads("log_return", next_time="label_ts")
-    matrix = materialize(build_features_intraday(spark, data_dir, timeline=timeline), "intraday-matrix")
+    matrix = build_labelled_matrix(_own_bars(Tables(spark, data_dir)), OWN_FEATURES, timeline, labels)
     folder = output_folder(spark, out_dir, "intraday-labels")
-    labelled = save_table(add_features(matrix, timeline, labels), f"{folder}/labelled")
+    labelled = save_table(matrix, f"{folder}/labelled", wide=True)
     return labelled.select(*timeline.columns, "log_return", *labels.column_names)
 
 
@@ -196,3 +196,7 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def _beside_benchmark(prices: DataFrame) -> DataFrame:
     benchmark = prices.where(IS_BENCHMARK).selectExpr("ts AS benchmark_ts", "adj_close AS benchmark").distinct()
     return join_asof(prices.where(f"NOT {IS_BENCHMARK}").distinct(), benchmark, "ts", "benchmark_ts")
+
+
+def _own_bars(tables: Tables) -> DataFrame:
+    return priced(tables.intraday_bars).selectExpr("symbol", "ts", "adj_close AS price", "volume")
