@@ -59,6 +59,7 @@ def test_explored_series_of_the_feature_matrix(spark, data_dir, tmp_path):
     ]
     assert_rows(feature_matrix.stationarity_report(spark, data_dir, str(tmp_path)), expected)
     assert len(list(tmp_path.glob("symbol=*/*.csv"))) >= len(expected) / len(names)
+    assert {path.name for path in tmp_path.glob("symbol=*/*")} == {"part-00000.csv"}
 
 
 def test_integration_orders(spark, data_dir):
