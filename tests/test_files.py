@@ -91,6 +91,7 @@ def test_a_dataset_run_replaces_its_own_targets_only(spark, awkward_dir, tmp_pat
     assert {name for name, stamp in stamps(tmp_path).items() if stamp != before[name]} == {"PLAIN", "ZERO"}
     assert texts(tmp_path)["ZERO"] == "Date,price,Volume,home,world,oil,fx,vix,policy_rate\n"
     assert folder.where("symbol = 'PLAIN'").agg({"dt": "min"}).first()[0] == date(2023, 12, 1)
+    assert not [name for name in folder.inputFiles() if name.endswith(".csv")]
 
 
 def test_recipes_with_different_columns_share_a_folder_and_a_stock_can_be_an_auxiliary(spark, tmp_path):
