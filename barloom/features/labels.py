@@ -41,7 +41,7 @@ def build_labelled_matrix(dataset: DataFrame, recipe: FeatureRecipe, timeline: T
     edges = _label_stretches(long_rows, recipe, timeline, labels).where(IS_EDGE)
     edges = materialize(edges.select(*map(quote, (*timeline.columns, *labels.inputs))), "chunk-edges")
     beyond = {name: f"_beyond_{place}" for place, name in enumerate(labels.column_names)}
-    across = materialize(only_features(edges, timeline, labels).toDF(*timeline.columns, *beyond.values()), "edge-labels")
+    across = materialize(only_features(edges, timeline, labels), "edge-labels").withColumnsRenamed(beyond)
     merged = {name: f"coalesce({quote(name)}, {other})" for name, other in beyond.items()}
     matched = rows.join(broadcast_if_small(across, across.count()), list(timeline.columns), "left")
     return matched.selectExpr(*map(quote, rows.drop(*merged).columns), *aliased(merged))
