@@ -1,5 +1,6 @@
 """Daily tables as CSV, apart for each symbol or under given file names, for people and tools outside Spark."""
 
+import math
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -36,6 +37,8 @@ _READ_AS_NULL = "__HIVE_DEFAULT_PARTITION__"
 PARTITION_FILE = "part-00000.csv"
 # Small files are handed to Spark together, in batches of about this many rows.
 BATCH_ROWS = 20_000
+# More files are written by more tasks, so that the rows which each must sort stay few enough for its memory.
+FILES_PER_TASK = 500
 
 
 def write_symbol_csv(rows: DataFrame, folder: str, symbols: DataFrame | None = None, key: str = "symbol") -> DataFrame:
@@ -121,8 +124,9 @@ def _write_in_tasks(rows: DataFrame, folder: str, symbols: DataFrame, key: str)
         for name, column in zip(fields, columns)
     )
     values = nan_to_null(rows).selectExpr(partition, "dt", "true AS is_row", *aliased(fields))
+    n_tasks = math.ceil(symbols.count() / FILES_PER_TASK)
     lines = (
-        spread(values.unionByName(symbols.selectExpr(partition), allowMissingColumns=True), ["key"])
+        spread(values.unionByName(symbols.selectExpr(partition), allowMissingColumns=True), ["key"], n_tasks)
         .sortWithinPartitions("key", "dt")
         .selectExpr("key", f"IF(is_row, concat_ws(',', {', '.join(texts)}) || '\\n', '') AS text")
     )

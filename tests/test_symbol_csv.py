@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from barloom.sources.files import write_subfolders
 from barloom.sources.symbol_csv import read_symbol_csv, write_symbol_csv
 from tests.compare import assert_same
 
@@ -51,3 +52,18 @@ def test_a_second_write_replaces_the_files_of_its_symbols_in_place(spark, rows,
     write_symbol_csv(rows.where("false"), str(tmp_path), rows.where("symbol = 'A'"))
     assert sorted(tmp_path.rglob("*")) == paths
     assert_same(read_symbol_csv(spark, str(tmp_path), rows.schema), rows.where("symbol != 'A'"), tolerance=0)
+
+
+def test_more_files_are_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    n_tasks = []
+
+    def counting_write(lines, *arguments):
+        n_tasks.append(lines.rdd.getNumPartitions())
+        return write_subfolders(lines, *arguments)
+
+    monkeypatch.setattr("barloom.sources.symbol_csv.write_subfolders", counting_write)
+    monkeypatch.setattr("barloom.sources.symbol_csv.FILES_PER_TASK", 3)
+    many = spark.range(30).selectExpr("'S' || id AS symbol", "DATE '2024-01-02' AS dt", "id AS volume")
+    written = write_symbol_csv(many, str(tmp_path))
+    assert n_tasks == [10]
+    assert_same(read_symbol_csv(spark, str(tmp_path), many.schema, written), many)
