@@ -2,9 +2,11 @@
 
 import math
 import re
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv
@@ -35,8 +37,8 @@ _ESCAPED = r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 _READ_AS_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 PARTITION_FILE = "part-00000.csv"
-# Small files are handed to Spark together, in batches of about this many rows.
-BATCH_ROWS = 20_000
+# Small files are parsed and handed to Spark together, in batches of about this many bytes.
+BATCH_BYTES = 1_000_000
 # More files are written by more tasks, so that the rows which each must sort stay few enough for its memory.
 FILES_PER_TASK = 500
 
@@ -140,25 +142,19 @@ def _read_in_tasks(location: str, schema: StructType, symbols: DataFrame, key: s
 
     def read_partitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_folder(location)
-        as_texts = dict.fromkeys(fields.values(), pa.string())
-        options = (
-            csv.ReadOptions(column_names=[*as_texts], use_threads=False),
-            csv.ParseOptions(newlines_in_values=True),
-            csv.ConvertOptions(column_types=as_texts, null_values=[""], strings_can_be_null=True),
-        )
-        tables, n_rows = [], 0
+        keys, contents, n_bytes = [], [], 0
         for row in (row for batch in batches for row in batch.to_pylist()):
             path = f"{root}/{_partition_name(key, row['stored'])}"
             for name in visible_files(file_system, path):
                 with file_system.open_input_file(f"{path}/{name}") as file:
-                    table = csv.read_csv(pa.BufferReader(file.read_buffer()), *options).slice(1)
-                tables.append(table.append_column("key", pa.repeat(pa.scalar(row["key"], pa.string()), len(table))))
-                n_rows += len(table)
-            if n_rows >= BATCH_ROWS:
-                yield from pa.concat_tables(tables).combine_chunks().to_batches()
-                tables, n_rows = [], 0
-        if n_rows:
-            yield from pa.concat_tables(tables).combine_chunks().to_batches()
+                    contents.append(file.read())
+                keys.append(row["key"])
+                n_bytes += len(contents[-1])
+            if n_bytes >= BATCH_BYTES:
+                yield from _parse_together(contents, keys, [*fields.values()]).to_batches()
+                keys, contents, n_bytes = [], [], 0
+        if keys:
+            yield from _parse_together(contents, keys, [*fields.values()]).to_batches()
 
     distinct = spread(symbols.select(key).dropna(), [key]).distinct()
     wanted = distinct.selectExpr(f"{key} AS key", f"{_partition_value(key)} AS stored")
@@ -169,6 +165,28 @@ def _read_in_tasks(location: str, schema: StructType, symbols: DataFrame, key: s
     return texts.select(*(texts[fields.get(each.name, "key")].cast(each.dataType).alias(each.name) for each in schema))
 
 
+def _parse_together(contents: list[bytes], keys: list[str], fields: list[str]) -> pa.Table:
+    """The rows of several files as text `fields`, without the headers and each with the `key` of its file.
+
+    Starting the parser costs more than parsing a short file. So the files are joined, each behind
+    a line with a random mark by which their rows are told apart again.
+    """
+    mark = uuid.uuid4().hex
+    divider = f"\n{mark}{',' * (len(fields) - 1)}\n".encode()
+    table = csv.read_csv(
+        pa.BufferReader(divider.join([b"", *contents])),
+        csv.ReadOptions(column_names=fields, use_threads=False),
+        csv.ParseOptions(newlines_in_values=True),
+        csv.ConvertOptions(column_types=dict.fromkeys(fields, pa.string()), null_values=[""], strings_can_be_null=True),
+    )
+    is_divider = pc.equal(table[0], mark).fill_null(False).to_numpy()
+    if is_divider.sum() != len(keys):
+        raise ValueError(f"a quote is never closed in one of the files of {keys}")
+    is_row = ~(is_divider | np.roll(is_divider, 1))
+    file_numbers = np.cumsum(is_divider)[is_row] - 1
+    return table.filter(is_row).append_column("key", pa.array(keys, pa.string()).take(file_numbers))
+
+
 def _quoted(field: str) -> str:
     value = f"string({field})"
     return rf"""IF({value} RLIKE '[",\r\n]', '"' || replace({value}, '"', '""') || '"', coalesce({value}, ''))"""

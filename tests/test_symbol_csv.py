@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from barloom.sources.files import write_subfolders
-from barloom.sources.symbol_csv import read_symbol_csv, write_symbol_csv
+from barloom.sources.symbol_csv import _parse_together, read_symbol_csv, write_symbol_csv
 from tests.compare import assert_same
 
 SYMBOLS = ("A", "^B=F", "a/b %20 {c}", "007")
@@ -67,3 +67,28 @@ def test_more_files_are_written_by_more_tasks(spark, tmp_path, monkeypatch):
     written = write_symbol_csv(many, str(tmp_path))
     assert n_tasks == [10]
     assert_same(read_symbol_csv(spark, str(tmp_path), many.schema, written), many)
+
+
+def test_files_that_are_parsed_together_keep_their_own_rows():
+    files = {
+        "plain": b"Date,note\n2024-01-02,a\n2024-01-03,\n",
+        "empty": b"",
+        "header only": b"Date,note\n",
+        "no last break": b'Date,"two\nlines"\r\n\r\n,"b\n""c"""',
+        "like a header": b"Date,note\nDate,note\n",
+    }
+    table = _parse_together([*files.values()], [*files], ["dt", "note"])
+    assert [tuple(row.values()) for row in table.to_pylist()] == [
+        ("2024-01-02", "a", "plain"),
+        ("2024-01-03", None, "plain"),
+        (None, 'b\n"c"', "no last break"),
+        ("Date", "note", "like a header"),
+    ]
+    assert not _parse_together([b"Date\n"], ["A"], ["dt"]).to_pylist()
+
+
+def test_an_open_quote_cannot_give_rows_to_the_wrong_symbol():
+    # The first file is made up for the test, and cut off inside a quoted field.
+    files = [b'Date,note\n2024-01-02,"a', b"Date,note\n2024-01-02,b\n"]
+    with pytest.raises(ValueError, match="never closed"):
+        _parse_together(files, ["A", "B"], ["dt", "note"])
