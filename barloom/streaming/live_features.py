@@ -117,8 +117,8 @@ class VolumeSpikes(FeedJob):
         return traded(stream).select("symbol", "ts", "volume", "received_at")
 
     def process_bars(self, bars: DataFrame, version: int) -> None:
-        state = self.levels.lookup(bars, before=version)
-        with cached(_mark_late(bars, state)) as marked:
+        # Each use of the state would otherwise scan the batch for its symbols and rank their saved levels anew.
+        with cached(self.levels.lookup(bars, before=version)) as state, cached(_mark_late(bars, state)) as marked:
             self.late_bars.commit(marked.where("is_late"), version)
             volumes = marked.where("NOT is_late").selectExpr("symbol", "ts", "volume", "ln(volume) AS log_volume")
             series = volumes.unionByName(state, allowMissingColumns=True)

@@ -1,10 +1,12 @@
 """Streams end the same however they are batched and wherever they are stopped."""
 
+import math
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from barloom import INTRADAY
 from barloom.plain_sql import FEED
@@ -149,6 +151,36 @@ def test_volume_levels_carry_across_many_batches(spark, awkward_dir, tmp_path, r
     assert_matches_sql(job.late_bars.read(), live_features_sql.LATE_BARS, awkward_dir)
 
 
+def volume_batch(spark, *bars):
+    """A batch from symbol, hour and volume. Its bars have no time of arrival, so only their batch orders them."""
+    rows = [(symbol, hour and datetime(2024, 1, 1, hour), volume, None) for symbol, hour, volume in bars]
+    return spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, volume bigint, received_at timestamp_ntz")
+
+
+def test_a_batch_reads_the_saved_level_of_each_symbol_once(spark, tmp_path, monkeypatch):
+    job = live_features.VolumeSpikes(spark, str(tmp_path), replace(INTRADAY, chunk_rows=2))
+    job.process_bars(volume_batch(spark, ("A", 1, 100), ("B", 1, 100)), 0)
+    lookup, n_read = job.levels.lookup, spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(level):
+        n_read.add(1)
+        return level
+
+    monkeypatch.setattr(job.levels, "lookup", lambda rows, before: lookup(rows, before).where(counted("level") > 0))
+    job.process_bars(volume_batch(spark, ("A", 2, 100), ("A", 3, 100), ("B", 2, 100)), 1)
+    assert n_read.value == 2
+
+
+def test_volume_levels_pass_over_empty_batches_and_bars_without_keys(spark, tmp_path):
+    job = live_features.VolumeSpikes(spark, str(tmp_path))
+    keyless = (None, 2, 9000), ("A", None, 9000)
+    for version, bars in enumerate([[("A", 2, 100), *keyless], [], [("A", 1, 9000), ("A", 3, 900), *keyless]]):
+        job.process_bars(volume_batch(spark, *bars), version)
+    assert_rows(job.alerts.read(), [("A", datetime(2024, 1, 1, 3), 900, math.log(9) * 10 / 21)])
+    assert_rows(job.late_bars.read(), [("A", datetime(2024, 1, 1, 1), 9000, None)])
+
+
 def test_each_bar_is_either_clean_or_quarantined_once(spark, awkward_dir, tmp_path, redelivered_feed):
     job = feed.PriceChecks(spark, str(tmp_path))
     replay(redelivered_feed, job)
